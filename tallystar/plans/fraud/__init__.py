@@ -7,6 +7,7 @@ from tallystar.plans.fraud.exposure import (
     location_fraud_rollup,
 )
 from tallystar.plans.fraud.patterns import (
+    compromised_merchants,
     double_charges,
     fan_in_alerts,
     sender_velocity,
@@ -23,6 +24,7 @@ from tallystar.plans.fraud.scorecard import (
 __all__ = [
     "amount_drift",
     "band_fraud_exposure_as_of",
+    "compromised_merchants",
     "daily_review_queue",
     "double_charges",
     "fan_in_alerts",

@@ -5,11 +5,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.decimals import money_sum
+from tallystar.functions.decimals import money_sum, percent
 from tallystar.functions.signals import Thresholds
 from tallystar.functions.steps import step_date
 from tallystar.operators.joins import lookup_join
-from tallystar.operators.ledger import each_once, movements, transfers
+from tallystar.operators.ledger import each_once, merchant_payments, movements, transfers
 from tallystar.operators.ordering import key_range, with_previous
 from tallystar.operators.velocity import contacts, trailing_activity
 from tallystar.sources.warehouse import Warehouse
@@ -97,6 +97,33 @@ def fan_in_alerts(
     )
 
 
+def compromised_merchants(
+    spark: SparkSession, source: str, *, hours: int = 168, min_victims: int = 3
+) -> DataFrame:
+    """Merchants ranked by the share of their payers who suffered a first fraud soon after paying.
+
+    Only distinct payers are counted, so repeated deliveries need not be removed first.
+    """
+    ledger = Warehouse(spark, source)["ledger"]
+    victims = (
+        movements(ledger).where("is_fraud").groupBy("orig_id").agg(F.min("step").alias("fraud_step"))
+    )
+    is_exposure = (F.col("fraud_step").cast("bigint") - F.col("step")).between(1, hours)
+    merchants = (
+        lookup_join(merchant_payments(ledger), victims, "orig_id", "left")
+        .groupBy("merchant_id", "orig_id")
+        .agg(F.bool_or(is_exposure).alias("is_exposed"))
+        .groupBy("merchant_id")
+        .agg(F.count("*").alias("payers"), F.count_if("is_exposed").alias("exposed_victims"))
+        .where(F.col("exposed_victims") >= min_victims)
+        .withColumn("victim_pct", percent("exposed_victims", "payers"))
+    )
+    # A rounded percentage has 10,001 possible values, so ranking those fits in one task.
+    ahead = F.sum("count").over(Window.orderBy(F.desc("victim_pct"))) - F.col("count")
+    ranks = merchants.groupBy("victim_pct").count().withColumn("suspicion_rank", ahead + 1)
+    return lookup_join(merchants, ranks.drop("count"), "victim_pct")
+
+
 def double_charges(spark: SparkSession, source: str, *, within_hours: int = 1) -> DataFrame:
     """Payments that repeat the payer, receiver and amount of another one shortly before.
 
