@@ -44,3 +44,8 @@ def both_sides(**columns: tuple[str, str]) -> Column:
         for side in (0, 1)
     ]
     return F.inline(F.array(*sides))
+
+
+def side_name() -> Column:
+    """ORIG or DEST, for a row of ``both_sides``."""
+    return F.when(F.col("is_receiver"), "DEST").otherwise("ORIG")

@@ -3,65 +3,57 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.functions.accounts import both_sides
 from tallystar.functions.signals import signal_mask
 from tallystar.operators.joins import lookup_join
 from tallystar.operators.ledger import each_once, movements
 
 RECENT_HOURS = 24
 
-# Places are hashed into this many slots, so that made-up ids cannot inflate an account's history.
+# Places are folded into this many slots, so that stray ids cannot inflate an account's history.
 PLACE_SLOTS = 1024
+NO_PLACE = -1
 
 
 def with_sender_history(ledger: DataFrame) -> DataFrame:
-    """One row per movement, with its ``signals`` and its sender's past. No later step is used.
+    """One row per movement, with its ``signals``, its ``place`` and its sender's past.
 
     - ``sent_before`` and ``sent_here_before``: transactions at earlier steps, anywhere and at this
       row's place;
-    - ``usual_size``: their mean ``size``, which is the logarithm of one plus the amount;
+    - ``usual_size``: the mean logarithm of one plus their amounts;
     - ``sent_recently``: those of the last day;
     - ``recent_inflow``: the money transferred to the sender in the last day, this hour included.
 
-    The windows run over one row per account, hour and place.
+    No later step is used. The windows run over one row per account, hour and place.
     """
-    place = F.when(
-        F.col("location_id").isNotNull(), F.pmod("location_id", F.lit(PLACE_SLOTS))
-    ).otherwise(-1)
+    place = F.coalesce(F.pmod("location_id", F.lit(PLACE_SLOTS)), F.lit(NO_PLACE))
     transactions = each_once(
         movements(ledger),
-        "step",
-        "type_code",
-        "amount",
-        "orig_id",
-        "orig_before",
-        "dest_id",
-        "is_fraud",
+        *("step", "type_code", "amount", "orig_id", "orig_before", "dest_id", "is_fraud"),
         place.alias("place"),
         signal_mask().alias("signals"),
-    ).withColumn("size", F.log1p("amount"))
-
-    sends = transactions.select("orig_id", "step", "place", "size")
-    receipts = transactions.where(F.col("type_code") == "TRANSFER").select(
-        F.col("dest_id").alias("orig_id"), "step", F.col("amount").alias("inflow")
     )
+    receives, amount, sent = F.col("is_receiver"), F.col("amount"), F.sum("sent")
     moment = ["orig_id", "step", "place"]
-    by_step = Window.partitionBy("orig_id").orderBy(F.col("step").cast("bigint"))
+    by_step = Window.partitionBy("orig_id").orderBy("step")
     before = by_step.rangeBetween(Window.unboundedPreceding, -1)
-    before_here = before.partitionBy("orig_id", "place")
     history = (
-        sends.unionByName(receipts, allowMissingColumns=True)
+        transactions.select(
+            "step", "place", "type_code", amount, both_sides(orig_id=("orig_id", "dest_id"))
+        )
+        .where(~receives | (F.col("type_code") == "TRANSFER"))
         .groupBy(*moment)
         .agg(
-            F.count("size").alias("sent"),
-            F.sum("size").alias("sizes"),
-            F.sum("inflow").cast("double").alias("inflow"),
+            F.count_if(~receives).alias("sent"),
+            F.sum(F.when(~receives, F.log1p(amount))).alias("sizes"),
+            F.sum(F.when(receives, amount)).cast("double").alias("inflow"),
         )
         .select(
             *moment,
-            F.sum("sent").over(before).alias("sent_before"),
-            F.sum("sent").over(before_here).alias("sent_here_before"),
-            F.try_divide(F.sum("sizes").over(before), F.sum("sent").over(before)).alias("usual_size"),
-            F.sum("sent").over(by_step.rangeBetween(-RECENT_HOURS, -1)).alias("sent_recently"),
+            sent.over(before).alias("sent_before"),
+            sent.over(before.partitionBy("orig_id", "place")).alias("sent_here_before"),
+            F.try_divide(F.sum("sizes").over(before), sent.over(before)).alias("usual_size"),
+            sent.over(by_step.rangeBetween(-RECENT_HOURS, -1)).alias("sent_recently"),
             F.sum("inflow").over(by_step.rangeBetween(-RECENT_HOURS, 0)).alias("recent_inflow"),
         )
         .fillna(0, ["sent_before", "sent_here_before", "sent_recently", "recent_inflow"])

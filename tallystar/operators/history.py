@@ -18,6 +18,7 @@ from tallystar.operators.joins import lookup_join
 from tallystar.sources.scratch import materialize
 
 START, END = "effective_from_date", "effective_to_date"
+PERIOD = ("period_start", "period_end")
 
 # A change in a tracked column opens a new version. Figures are overwritten in place.
 TRACKED = ("account_class", "activity_band")
@@ -87,16 +88,15 @@ def version_timeline(
     )
 
 
+def in_period() -> Column:
+    """A period of the timeline, which includes both its ends, covers the ``calendar_date``."""
+    return F.col("calendar_date").between(*map(F.col, PERIOD))
+
+
 def with_version(rows: DataFrame, timeline: DataFrame, account_id: str, name: str) -> DataFrame:
     """Add the struct ``name``: the account's version on the row's ``calendar_date``, or null."""
-    periods = timeline.select(
-        F.col("account_id").alias(account_id),
-        "period_start",
-        "period_end",
-        F.col("version").alias(name),
-    )
-    covers = F.col("calendar_date").between(F.col("period_start"), F.col("period_end"))
-    return lookup_join(rows, periods, account_id, "left", covers).drop("period_start", "period_end")
+    periods = timeline.select("account_id", "version", *PERIOD).toDF(account_id, name, *PERIOD)
+    return lookup_join(rows, periods, account_id, "left", in_period()).drop(*PERIOD)
 
 
 def apply_snapshots(

@@ -20,8 +20,13 @@ def each_once(ledger: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def movements(ledger: DataFrame, *type_codes: str) -> DataFrame:
-    """The rows that move money to a known receiver, optionally of some types only."""
-    rows = ledger.where(F.col("dest_id").isNotNull() & (F.col("amount") >= 0))
+    """The rows that move money to a known receiver, optionally of some types only.
+
+    Sender and step are never null. Saying so here keeps a later join from pushing that filter into
+    just one branch of a plan, after which the branches could no longer share a scan and a shuffle.
+    """
+    is_complete = F.isnotnull("orig_id") & F.isnotnull("step") & F.isnotnull("dest_id")
+    rows = ledger.where(is_complete & (F.col("amount") >= 0))
     return rows.where(F.col("type_code").isin(*type_codes)) if type_codes else rows
 
 
@@ -38,7 +43,7 @@ def merchant_payments(ledger: DataFrame) -> DataFrame:
 
 def with_type_check(ledger: DataFrame, dim_type: DataFrame) -> DataFrame:
     """Add ``is_mapped``: whether the type mapping has exactly the row's code."""
-    mapped = dim_type.select("type_code", F.lit(True).alias("is_mapped"))
+    mapped = dim_type.select("type_code", F.lit(True).alias("is_mapped")).distinct()
     return ledger.join(mapped, "type_code", "left").select(
         *ledger.columns, F.col("is_mapped").isNotNull().alias("is_mapped")
     )

@@ -99,7 +99,7 @@ def order_statistics(
 ) -> DataFrame:
     """The exact values at some positions of each group's ascending order, counting from 1.
 
-    ``histogram`` has one row per group and non-null ``value``, with its ``weight`` in rows.
+    ``histogram`` has one row per group and ``value``, none null, with its ``weight`` in rows.
     ``positions`` turns a group's size into the wanted positions. The result has one row per group
     with the sorted array ``picked``.
 
@@ -108,7 +108,10 @@ def order_statistics(
     """
     value = F.col("value").cast("double")
     bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)
-    bucketed = histogram.withColumn("bucket", bucket)
+    # With no nullable join key left, both readers below share one computation of the histogram.
+    bucketed = histogram.withColumn("bucket", F.coalesce(bucket, F.lit(0)))
+    for column in group:
+        bucketed = bucketed.where(F.isnotnull(column))
 
     by_bucket = Window.partitionBy(*group).orderBy("bucket")
     whole = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

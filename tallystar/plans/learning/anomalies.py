@@ -4,86 +4,70 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.flags import first_that_holds
-from tallystar.functions.signals import SIGNALS, fires
-from tallystar.functions.steps import step_hour
-from tallystar.operators.behaviour import with_sender_history
-from tallystar.plans.learning import features
+from tallystar.plans.learning.features import transaction_traits
 from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse, open_target
 
 MODEL = "anomaly_model"
-
-
-def binned_traits() -> dict[str, Column]:
-    """The traits of a transaction, each as a bin. Money has a limit, so no trait has 100 bins."""
-    ledger_gap, emptied = (fires(F.col("signals"), signal) for signal in SIGNALS[:2])
-    traits = {
-        "AMOUNT": F.floor(F.col("size") * 1.5),
-        "AMOUNT_FOR_SENDER": F.floor(F.greatest(features.size_surprise(), F.lit(0.0))),
-        "BALANCE_SHARE": F.when(emptied, 5).otherwise(F.floor(features.balance_share() * 4)),
-        "HOUR": F.floor(step_hour() / 3),
-        "LEDGER_GAP": ledger_gap,
-        "PASS_THROUGH": features.passes_money_on(),
-        "PLACE": features.is_unfamiliar_place(),
-    }
-    return {name: F.zeroifnull(trait.cast("int")) for name, trait in traits.items()}
+PEERS = "TYPE"
+TRAITS = (
+    "AMOUNT",
+    "AMOUNT_FOR_SENDER",
+    "BALANCE_SHARE",
+    "HOUR",
+    "LEDGER_GAP",
+    "PASS_THROUGH",
+    "UNFAMILIAR_PLACE",
+)
 
 
 def transaction_anomaly_scores(
     spark: SparkSession, source: str, target: str | None = None, *, retrain: bool = True
 ) -> DataFrame:
-    """How unusual each transaction is for its type and its sender, and which trait stands out most.
+    """How unusual each transaction is for its type and sender, and which trait stands out most.
 
     Normal behaviour is one histogram per type and trait, stored as the table ``anomaly_model``. A
-    trait scores the logarithm of how much rarer its bin is than the commonest, and the traits add
+    trait scores the logarithm of how much rarer its level is than the commonest, and the traits add
     up: the histogram-based outlier score of Goldstein and Dengel (2012). ``signal_count`` and
-    ``is_fraud`` are only copied, so that the high scores that the scorecard misses can be picked out.
+    ``is_fraud`` are only copied, to pick out the high scores that the scorecard misses.
     """
-    warehouse, traits = open_target(spark, target), binned_traits()
-    code = F.col("type_code")
-    binned = materialize(
-        with_sender_history(Warehouse(spark, source)["ledger"]).select(
-            "transaction_key",
-            F.when(code.isin(*features.TYPE_CODES), code).otherwise("OTHER").alias("peer_group"),
-            F.bit_count("signals").alias("signal_count"),
-            "is_fraud",
-            *(trait.alias(name) for name, trait in traits.items()),
-        )
-    )
+    warehouse = open_target(spark, target)
+    rows = materialize(transaction_traits(Warehouse(spark, source)["ledger"], [PEERS, *TRAITS]))
     if retrain:
-        cells = binned.unpivot("peer_group", list(traits), "trait", "bin")
-        warehouse.publish(warehouse.stage(MODEL, cells.groupBy(*cells.columns).count()))
+        levels = rows.unpivot(PEERS, list(TRAITS), "trait", "level")
+        warehouse.publish(warehouse.stage(MODEL, levels.groupBy(*levels.columns).count()))
 
-    peak = F.max("count").over(Window.partitionBy("peer_group", "trait"))
-    entry = F.struct("bin", F.log(F.col("peak") / F.col("count")))
-    # One row per peer group, with a map of fewer than 100 bins for each trait.
-    rarity = (
-        warehouse[MODEL]
-        .withColumn("peak", peak)
-        .groupBy("peer_group")
-        .agg(
-            F.log(2 * F.max("peak")).alias("unseen"),
-            *(
-                F.map_from_entries(F.collect_list(F.when(F.col("trait") == name, entry))).alias(
-                    f"{name}_rarity"
-                )
-                for name in traits
-            ),
-        )
-    )
     scores = {
         name: F.coalesce(F.try_element_at(f"{name}_rarity", name), "unseen", F.lit(0.0))
-        for name in traits
+        for name in TRAITS
     }
-    top = F.greatest(*traits)
+    top = F.greatest(*TRAITS)
+    reason = first_that_holds({name: (top > 0) & (F.col(name) == top) for name in TRAITS})
     return (
-        binned.join(F.broadcast(rarity), "peer_group", "left")
+        rows.join(_rarities(warehouse[MODEL]), PEERS, "left")
         .withColumns(scores)
         .select(
             "transaction_key",
-            sum(map(F.col, traits), F.lit(0.0)).alias("anomaly_score"),
-            first_that_holds({n: (top > 0) & (F.col(n) == top) for n in traits}).alias("top_reason"),
+            sum(map(F.col, TRAITS)).alias("anomaly_score"),
+            reason.alias("top_reason"),
             "signal_count",
             "is_fraud",
         )
     )
+
+
+def _rarities(histograms: DataFrame) -> DataFrame:
+    """Per type, a map from level to score for each trait. An ``unseen`` level counts half a row."""
+
+    def score_map(trait: str) -> Column:
+        entry = F.struct("level", F.log(F.col("peak") / F.col("count")))
+        return F.map_from_entries(F.collect_list(F.when(F.col("trait") == trait, entry)))
+
+    return (
+        histograms.withColumn("peak", F.max("count").over(Window.partitionBy(PEERS, "trait")))
+        .groupBy(PEERS)
+        .agg(
+            F.log(2 * F.max("peak")).alias("unseen"),
+            *(score_map(name).alias(f"{name}_rarity") for name in TRAITS),
+        )
+    )

@@ -2,40 +2,34 @@
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.signals import SIGNALS, fires
-from tallystar.operators.behaviour import with_sender_history
-from tallystar.plans.learning import features
+from tallystar.functions.signals import SIGNALS
+from tallystar.operators.logistic import count_cells, fit_logistic
+from tallystar.plans.learning.features import transaction_traits
 from tallystar.sources.literals import literal_rows
-from tallystar.sources.scratch import snapshot
+from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse, open_target
 
-MODEL = "fraud_model"
-INTERCEPT = "intercept"
+MODEL, QUALITY = "fraud_model", "fraud_model_quality"
+BASE_RATE = "BASE_RATE"
+PENALTY = 1e-5
 
-# The area under the ROC curve is computed on scores cut to this many places.
-SCORE_PLACES = 5
+# The levels of these traits allow 55,296 combinations, which bounds the cells of the fit.
+TRAITS = (
+    "TYPE",
+    *(signal.reason for signal in SIGNALS),
+    "AMOUNT_FOR_SENDER",
+    "WHOLE_TENS",
+    "BALANCE_SHARE",
+    "UNFAMILIAR_PLACE",
+    "PASS_THROUGH",
+    "PACE",
+)
 
-
-def model_inputs() -> dict[str, Column]:
-    """The model's numeric inputs by name. None is ever null."""
-    inputs = {
-        **{f"is_{code.lower()}": F.col("type_code") == code for code in features.TYPE_CODES},
-        **{signal.column: fires(F.col("signals"), signal) for signal in SIGNALS},
-        "size": F.col("size"),
-        "size_surprise": features.size_surprise(),
-        "balance_share": F.zeroifnull(features.balance_share()),
-        "is_whole_tens": F.col("amount") % 10 == 0,
-        "is_unfamiliar_place": features.is_unfamiliar_place(),
-        "had_recent_inflow": F.col("recent_inflow") > 0,
-        "passes_money_on": features.passes_money_on(),
-        "recent_pace": F.log1p("sent_recently"),
-    }
-    return {name: value.cast("double") for name, value in inputs.items()}
+Points = list[tuple[str, int, float]]
 
 
 def fraud_classifier(
@@ -48,66 +42,61 @@ def fraud_classifier(
 ) -> DataFrame:
     """The probability of fraud for each transaction after a step, learned from labels up to it.
 
-    The model is a logistic regression over the signals and the sender's history. Its weights are
-    stored as the table ``fraud_model``, from which a run without ``retrain`` scores directly. The
-    table ``fraud_model_quality`` sets its area under the ROC curve beside the scorecard's.
+    The model is a logistic regression over the signals and the sender's history: each level of a
+    trait adds points to the log odds. The points are stored as the table ``fraud_model``, from
+    which a run without ``retrain`` scores directly. The table ``fraud_model_quality`` sets the
+    model's area under the ROC curve on the later period beside the scorecard's.
     """
-    warehouse, inputs = open_target(spark, target), model_inputs()
-    is_training = (F.col("step") <= train_until_step) & F.col("is_fraud").isNotNull()
-    examples = snapshot(
-        with_sender_history(Warehouse(spark, source)["ledger"]).select(
-            "transaction_key",
-            "step",
-            "is_fraud",
-            F.bit_count("signals").alias("signal_count"),
-            *(value.alias(name) for name, value in inputs.items()),
-        ),
-        frauds=F.count_if(is_training & F.col("is_fraud")),
-        genuine=F.count_if(is_training & ~F.col("is_fraud")),
-    )
+    warehouse = open_target(spark, target)
+    examples = materialize(transaction_traits(Warehouse(spark, source)["ledger"], TRAITS))
+    is_later, outputs = F.col("step") > train_until_step, {}
     if retrain:
-        weights = _fit(examples.rows.where(is_training), list(inputs), **examples.figures)
+        points = _fit(examples.where(~is_later & F.col("is_fraud").isNotNull()))
+        outputs[MODEL] = literal_rows(spark, points, "trait string, level int, points double")
     else:
-        weights = dict(warehouse[MODEL].collect())
-
-    terms = (F.col(name) * weight for name, weight in weights.items() if name != INTERCEPT)
-    log_odds = sum(terms, F.lit(weights[INTERCEPT]))
-    scored = examples.rows.where(F.col("step") > train_until_step).withColumn(
-        "fraud_probability", 1 / (1 + F.exp(-log_odds))
-    )
-    outputs = {"fraud_model_quality": _quality(scored)}
-    if retrain:
-        outputs[MODEL] = literal_rows(spark, list(weights.items()), "term string, weight double")
-    warehouse.publish(*warehouse.stage_all(outputs))
+        points = warehouse[MODEL].collect()
+    scored = examples.where(is_later).withColumn("fraud_probability", _probability(points))
+    warehouse.publish(*warehouse.stage_all(outputs | {QUALITY: _quality(scored)}))
     return scored.select("transaction_key", "is_fraud", "fraud_probability")
 
 
-def _fit(examples: DataFrame, inputs: list[str], frauds: int, genuine: int) -> dict[str, float]:
-    """Without both labels there is nothing to learn but a smoothed base rate."""
-    if not (frauds and genuine):
-        return {INTERCEPT: math.log((frauds + 1) / (genuine + 1))}
-    training = examples.select(
-        array_to_vector(F.array(*inputs)).alias("features"),
-        F.col("is_fraud").cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(training)
-    return {INTERCEPT: model.intercept, **dict(zip(inputs, model.coefficients.toArray().tolist()))}
+def _fit(examples: DataFrame) -> Points:
+    cells = count_cells(examples, TRAITS, "is_fraud")
+    if not cells.has_both_labels:
+        frauds = cells.positives.sum()
+        return [(BASE_RATE, 0, math.log((frauds + 1) / (cells.rows.sum() - frauds + 1)))]
+    indicators = {
+        (trait, int(level)): column == level
+        for trait, column in zip(TRAITS, cells.values.T)
+        for level in np.unique(column[column > 0])
+    }
+    inputs = np.array(list(indicators.values())).reshape(len(indicators), len(cells.rows)).T
+    intercept, weights = fit_logistic(cells._replace(values=inputs), PENALTY)
+    return [(BASE_RATE, 0, intercept), *((*term, w) for term, w in zip(indicators, weights))]
+
+
+def _probability(points: Points) -> Column:
+    log_odds = F.lit(0.0)
+    for trait, level, weight in points:
+        applies = F.lit(True) if trait == BASE_RATE else F.col(trait) == level
+        log_odds += F.when(applies, weight).otherwise(0.0)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _quality(scored: DataFrame) -> DataFrame:
-    """The area under the ROC curve of model and scorecard, from a bounded histogram of scores."""
+    """The area under the ROC curve, ties counting half. There is at most one score per cell."""
     scores = scored.where(F.col("is_fraud").isNotNull()).select(
         "is_fraud",
-        F.round("fraud_probability", SCORE_PLACES).alias("fraud_classifier"),
-        F.col("signal_count").cast("double").alias("four_signal_scorecard"),
+        F.col("fraud_probability").alias("fraud_classifier"),
+        F.col("signal_count").alias("four_signal_scorecard"),
     )
-    frauds, genuine = F.col("frauds"), F.col("genuine")
+    is_fraud, frauds, genuine = F.col("is_fraud"), F.col("frauds"), F.col("genuine")
     outranked = F.sum(genuine).over(Window.partitionBy("model").orderBy("score")) - genuine / 2
     all_pairs = F.sum(frauds).cast("double") * F.sum(genuine)
     return (
         scores.unpivot("is_fraud", None, "model", "score")
         .groupBy("model", "score")
-        .agg(F.count_if("is_fraud").alias("frauds"), F.count_if(~F.col("is_fraud")).alias("genuine"))
+        .agg(F.count_if(is_fraud).alias("frauds"), F.count_if(~is_fraud).alias("genuine"))
         .withColumn("wins", frauds * outranked)
         .groupBy("model")
         .agg(

@@ -1,35 +1,54 @@
-"""Traits of a transaction, read from the columns of ``with_sender_history``. None uses a label."""
+"""Traits of a transaction for the learned models. None uses a label or a later step."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.flags import holds
+from tallystar.functions.flags import how_many
+from tallystar.functions.signals import SIGNALS, fires
+from tallystar.functions.steps import step_hour
+from tallystar.operators.behaviour import with_sender_history
 
-TYPE_CODES = ("CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER")
+TYPE_CODES = ["CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER"]
 
 # A sender has habits from this many earlier transactions on.
 MIN_HISTORY = 3
 
 
-def balance_share() -> Column:
-    """The part of the sender's balance that the amount makes up, at most 1; null without one."""
-    share = F.col("amount").cast("double") / F.col("orig_before").cast("double")
-    return F.when(F.col("orig_before") > 0, F.least(share, F.lit(1.0)))
+def _level(value: Column, *cuts: float) -> Column:
+    return how_many(value >= cut for cut in cuts)
 
 
-def size_surprise() -> Column:
-    """How far the logarithm of the amount lies above the sender's usual; 0 without habits."""
+def _traits() -> dict[str, Column]:
+    """Each trait is a level from 0 up, and none has more than eight."""
+    amount, inflow = F.col("amount").cast("double"), F.col("recent_inflow")
     has_habits = F.col("sent_before") >= MIN_HISTORY
-    return F.when(has_habits, F.col("size") - F.col("usual_size")).otherwise(0.0)
-
-
-def is_unfamiliar_place() -> Column:
-    """A sender with habits has made fewer than a fifth of its transactions at this place."""
-    rarely_here = F.col("sent_here_before") * 5 < F.col("sent_before")
-    return (F.col("place") >= 0) & (F.col("sent_before") >= MIN_HISTORY) & rarely_here
-
-
-def passes_money_on() -> Column:
-    """The amount is most of what was transferred to the sender during the last day."""
-    inflow = F.col("recent_inflow")
-    return holds((inflow > 0) & F.col("amount").cast("double").between(0.8 * inflow, inflow))
+    times_usual = F.when(has_habits, F.exp(F.log1p(amount) - F.col("usual_size")))
+    balance_share = F.try_divide(amount, F.col("orig_before").cast("double"))
+    rarely_here = (F.col("place") >= 0) & (F.col("sent_here_before") * 5 < F.col("sent_before"))
+    return {
+        "TYPE": F.array_position(F.lit(TYPE_CODES), F.col("type_code")),
+        **{signal.reason: fires(F.col("signals"), signal) for signal in SIGNALS},
+        "HOUR": F.floor(step_hour() / 3),
+        "AMOUNT": _level(amount, 50, 100, 200, 400, 1_000, 10_000, 100_000),
+        "AMOUNT_FOR_SENDER": _level(times_usual, 2, 5, 12),
+        "WHOLE_TENS": amount % 10 == 0,
+        "BALANCE_SHARE": _level(balance_share, 0.3, 0.7, 1),
+        "UNFAMILIAR_PLACE": has_habits & rarely_here,
+        # 1 after money came in during the last day, and 2 if most of it is now sent on.
+        "PASS_THROUGH": how_many([inflow > 0, (inflow > 0) & amount.between(0.8 * inflow, inflow)]),
+        "PACE": _level(F.col("sent_recently"), 1, 5),
+    }
+
+
+def transaction_traits(ledger: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per movement: its key, step, label and ``signal_count``, and the named traits."""
+    traits = _traits()
+    return with_sender_history(ledger).select(
+        "transaction_key",
+        "step",
+        "is_fraud",
+        F.bit_count("signals").alias("signal_count"),
+        *(traits[name].cast("int").alias(name) for name in names),
+    )

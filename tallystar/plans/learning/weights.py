@@ -1,63 +1,33 @@
 """Learning the scorecard's weights from fraud labels."""
 
-import numpy as np
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.signals import SIGNAL_COLUMNS, SIGNALS, stored_signal_mask
+from tallystar.functions.flags import is_set
+from tallystar.functions.signals import SIGNAL_COLUMNS
+from tallystar.operators.logistic import count_cells, fit_logistic
 from tallystar.sources.literals import literal_rows
 from tallystar.sources.warehouse import Warehouse
 
-COLUMNS = "term string, odds_ratio double, rows_with_term bigint"
-
 
 def scorecard_weight_fit(spark: SparkSession, source: str, *, penalty: float = 5e-5) -> DataFrame:
     """The factor by which each signal multiplies the odds of fraud, by logistic regression.
 
     The mean log loss plus ``penalty`` times the squared weights is minimised; the intercept is
-    free. Four flags allow only 16 kinds of row, so one aggregation holds all that the facts say,
-    and the fit needs no further pass over them.
+    free. Facts without a clear label are left out, and there is no result unless both labels occur.
     """
     tables = Warehouse(spark, source)
-    label = F.col("is_fraud").cast("int")
-    cells = (
+    examples = (
         tables["fact_transaction"]
-        .where(label.isin(0, 1))
+        .where(F.col("is_fraud").cast("int").isin(0, 1))
         .join(tables["dim_risk_signal"], "risk_signal_key")
-        .groupBy(stored_signal_mask().alias("mask"))
-        .agg(F.count("*").alias("facts"), F.sum(label).alias("frauds"))
-        .collect()
+        .select(*(is_set(flag).alias(flag) for flag in (*SIGNAL_COLUMNS, "is_fraud")))
     )
-    facts = np.array([cell.facts for cell in cells])
-    frauds = np.array([cell.frauds for cell in cells])
-    if not 0 < frauds.sum() < facts.sum():
-        return literal_rows(spark, [], COLUMNS)
-    inputs = np.array([[1, *(bool(cell.mask & s.bit) for s in SIGNALS)] for cell in cells])
-    odds_ratios = np.exp(_minimise_loss(inputs, facts, frauds, penalty))
-    terms = zip(("intercept", *SIGNAL_COLUMNS), odds_ratios.tolist(), (facts @ inputs).tolist())
-    return literal_rows(spark, list(terms), COLUMNS)
-
-
-def _minimise_loss(
-    inputs: np.ndarray, facts: np.ndarray, frauds: np.ndarray, penalty: float
-) -> np.ndarray:
-    """Newton's method, halving any step that would raise the loss. The first input is constant."""
-    share, fraud_share = facts / facts.sum(), frauds / facts.sum()
-    ridge = np.diag([0.0] + [2 * penalty] * (inputs.shape[1] - 1))
-
-    def loss(weights: np.ndarray) -> float:
-        log_odds = inputs @ weights
-        fit = share @ np.logaddexp(0, log_odds) - fraud_share @ log_odds
-        return fit + weights @ ridge @ weights / 2
-
-    weights = np.zeros(inputs.shape[1])
-    while True:
-        probability = np.exp(-np.logaddexp(0, -inputs @ weights))
-        gradient = inputs.T @ (share * probability - fraud_share) + ridge @ weights
-        curvature = (inputs.T * (share * probability * (1 - probability))) @ inputs + ridge
-        step = np.linalg.lstsq(curvature, gradient, rcond=None)[0]
-        while loss(weights - step) >= loss(weights):
-            step /= 2
-            if np.abs(step).max() < 1e-10:
-                return weights
-        weights = weights - step
+    cells, terms = count_cells(examples, SIGNAL_COLUMNS, "is_fraud"), []
+    if cells.has_both_labels:
+        intercept, weights = fit_logistic(cells, penalty)
+        terms.append(("intercept", math.exp(intercept), int(cells.rows.sum())))
+        terms += zip(SIGNAL_COLUMNS, map(math.exp, weights), (cells.rows @ cells.values).tolist())
+    return literal_rows(spark, terms, "term string, odds_ratio double, rows_with_term bigint")

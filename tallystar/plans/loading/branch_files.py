@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.flags import any_of, first_that_holds
 from tallystar.model import BIGINT, FLAG, INT, MONEY
 from tallystar.operators.ledger import REQUIRED_FIELDS
+from tallystar.operators.ordering import running_totals
 from tallystar.sources.feeds import TRANSACTION_FIELDS
 from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse, open_target
@@ -31,6 +32,18 @@ REPORTED_FIELDS = (
 )
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder of text files, numbered by file name and then in file order."""
+    place = {
+        "file_name": F.col("_metadata.file_path"),
+        "block": F.col("_metadata.file_block_start"),
+        "position": F.monotonically_increasing_id(),
+    }
+    lines = materialize(spark.read.text(folder, lineSep="\n").withColumns(place))
+    numbered = running_totals(lines, list(place), {"line_id": F.lit(1)})
+    return numbered.select("line_id", "file_name", F.col("value").alias("line_text"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields of ``line_text``, and the line's first ``defect`` or null.
 
@@ -68,16 +81,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def ledger_file_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def ledger_file_ingest(
+    spark: SparkSession, source: str, target: str | None = None, *, text_files: bool = False
+) -> DataFrame:
     """Turn raw ledger lines into typed transactions and quarantine the rest with a reason.
 
+    The lines are the table ``ledger_lines`` or, with ``text_files``, the files in ``source``.
     The first sound line of each transaction key goes to ``branch_transactions``. Every other line
     goes to ``quarantined_lines`` with its file and text, so no line can stop the job. The result
     has the status of every line, and the main fields of those that were taken.
     """
     warehouse = open_target(spark, target)
+    lines = read_lines(spark, source) if text_files else Warehouse(spark, source)["ledger_lines"]
     # Written down once, because a filter on the defect would otherwise repeat the whole parse.
-    parsed = materialize(parse_lines(Warehouse(spark, source)["ledger_lines"]))
+    parsed = materialize(parse_lines(lines))
     first_lines = (
         parsed.where(F.col("defect").isNull())
         .groupBy("transaction_key")

@@ -1,47 +1,21 @@
 """Applying later amendments and voids to stored transactions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.flags import holds
 from tallystar.model import FLAG
+from tallystar.operators.corrections import net_changes
 from tallystar.operators.joins import lookup_join
 from tallystar.sources.warehouse import Warehouse, open_target
 
 
-def net_changes(corrections: DataFrame) -> DataFrame:
-    """Fold each transaction's corrections into one change, by their time and not their delivery.
-
-    A void stands only if nothing follows it. The amount and the label each come from the last
-    amendment that sets them.
-    """
-    kind = F.col("change_kind")
-
-    def latest(column: str, counts: Column) -> Column:
-        return F.max_by(column, F.when(counts, F.struct("corrected_ts", "correction_id")))
-
-    def amended(column: str) -> Column:
-        return latest(column, (kind == "AMEND") & F.col(column).isNotNull()).alias(column)
-
-    return (
-        corrections.where(kind.isin("AMEND", "VOID"))
-        .drop("case_note")
-        .distinct()
-        .groupBy("transaction_key")
-        .agg(
-            (latest("change_kind", F.lit(True)) == "VOID").alias("is_void"),
-            amended("new_amount"),
-            amended("new_is_fraud"),
-            F.count("*").alias("corrections"),
-        )
-    )
-
-
 def fact_corrections_merge(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Write the transaction fact with amended amounts and labels, and without voided transactions.
 
+    The merge always starts from the fact in ``source``, because a later amendment can undo a void.
     Nothing else in a row changes, so ``derived_measure_audit`` will show variances that a new
     amount has outdated. Corrections of unknown transactions go to ``unmatched_corrections``. The
     result is the merged fact, with the number of corrections behind each row.

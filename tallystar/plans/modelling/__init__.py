@@ -1,6 +1,10 @@
 """Building and maintaining single dimensions, facts and summaries."""
 
-from tallystar.plans.modelling.accounts import account_history_merge, account_history_repair
+from tallystar.plans.modelling.accounts import (
+    account_history_merge,
+    account_history_repair,
+    fact_account_rekey,
+)
 from tallystar.plans.modelling.dimensions import (
     account_profiles,
     calendar_extension,
@@ -27,6 +31,7 @@ __all__ = [
     "calendar_extension",
     "daily_activity_refresh",
     "daily_financial_activity",
+    "fact_account_rekey",
     "location_lookup",
     "merchant_daily_revenue",
     "risk_signal_combinations",

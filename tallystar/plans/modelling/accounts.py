@@ -1,10 +1,14 @@
 """Maintaining the history of the account dimension."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallystar.functions.accounts import both_sides, side_name
 from tallystar.operators import history
+from tallystar.operators.joins import lookup_join
+from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse, open_target
 
 VERSION_COLUMNS = (
@@ -18,16 +22,26 @@ VERSION_COLUMNS = (
 
 
 def account_history_merge(
-    spark: SparkSession, source: str, target: str | None = None, *, load_ts: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    as_of: date | None = None,
+    load_ts: datetime | None = None,
 ) -> DataFrame:
     """Write the account dimension with dated snapshots applied as type 2 history.
 
     A changed class or band closes the account's latest version and opens another; changed figures
     are overwritten in place. Snapshots that are not newer than the latest version are ignored, so
-    applying them again changes nothing. The result is every version.
+    applying them again changes nothing. All dates are applied at once, or only ``as_of``. The
+    dimension is taken from ``target`` if it has one already. The result is every version.
     """
     tables, warehouse = Warehouse(spark, source), open_target(spark, target)
-    versions = history.apply_snapshots(tables["dim_account"], tables["account_snapshots"], load_ts)
+    stored = (warehouse if "dim_account" in warehouse else tables)["dim_account"]
+    snapshots = tables["account_snapshots"]
+    if as_of is not None:
+        snapshots = snapshots.where(F.col("as_of_date") == as_of)
+    versions = history.apply_snapshots(stored, snapshots, load_ts)
     dimension = warehouse.stage("dim_account", versions)
     warehouse.publish(dimension)
     return dimension.rows.select(*VERSION_COLUMNS, *history.FIGURES)
@@ -47,3 +61,42 @@ def account_history_repair(
     audit = ("merged_versions", "was_changed")
     warehouse.publish(dimension.hiding(*audit), mapping)
     return dimension.rows.select(*VERSION_COLUMNS, "total_txn_count", *audit)
+
+
+def fact_account_rekey(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the transaction fact with each account key moved to the version valid on its day.
+
+    A key stays as it is if it is unknown, or if the fact has no date or the account no valid
+    version. The result has one row for each key that was moved.
+    """
+    tables, warehouse = Warehouse(spark, source), open_target(spark, target)
+    facts, dim_account = tables["fact_transaction"], tables["dim_account"]
+    days = tables["dim_date"].select("date_key", "calendar_date")
+    span = days.agg(F.min("calendar_date"), F.max("calendar_date")).first()
+    periods = history.version_timeline(dim_account, *span).where("is_valid")
+    redirects = materialize(
+        lookup_join(dim_account.select("account_key", "account_id"), periods, "account_id")
+        .select("account_key", F.col("version.account_key").alias("valid_key"), *history.PERIOD)
+        .where(F.col("account_key") != F.col("valid_key"))
+    )
+
+    rows = facts.join(days, "date_key", "left")
+    for side in ("orig", "dest"):
+        key, stored, valid = f"{side}_account_key", f"{side}_stored", f"{side}_valid"
+        lookup = redirects.toDF(key, valid, *history.PERIOD)
+        rows = lookup_join(rows, lookup, key, "left", history.in_period()).drop(*history.PERIOD)
+        moved_from = F.when(F.col(valid).isNotNull(), F.col(key))
+        rows = rows.withColumns({stored: moved_from, key: F.coalesce(valid, key)})
+    trace = ("calendar_date", "orig_stored", "dest_stored")
+    rekeyed = warehouse.stage("fact_transaction", rows.select(*facts.columns, *trace))
+    warehouse.publish(rekeyed.hiding(*trace))
+
+    keys = {
+        "stored_account_key": ("orig_stored", "dest_stored"),
+        "valid_account_key": ("orig_account_key", "dest_account_key"),
+    }
+    return (
+        rekeyed.rows.select("transaction_key", "calendar_date", both_sides(**keys))
+        .where(F.col("stored_account_key").isNotNull())
+        .select("transaction_key", "calendar_date", side_name().alias("side"), *keys)
+    )

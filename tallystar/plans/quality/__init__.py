@@ -12,6 +12,7 @@ from tallystar.plans.quality.constraints import (
     fact_quarantine,
     quality_report,
 )
+from tallystar.plans.quality.coverage import daily_restatement, report_coverage
 from tallystar.plans.quality.profiles import fact_column_profile, feed_lateness_report
 from tallystar.plans.quality.reconciliation import load_column_diff
 
@@ -19,6 +20,7 @@ __all__ = [
     "account_history_check",
     "account_totals_reconciliation",
     "balance_continuity_breaks",
+    "daily_restatement",
     "derived_measure_audit",
     "fact_column_profile",
     "fact_deduplication",
@@ -27,4 +29,5 @@ __all__ = [
     "load_column_diff",
     "orphan_key_audit",
     "quality_report",
+    "report_coverage",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallystar import model
-from tallystar.functions.accounts import both_sides, is_merchant
+from tallystar.functions.accounts import both_sides, is_merchant, side_name
 from tallystar.functions.decimals import count_sum, money_sum
 from tallystar.functions.flags import any_of, is_set
 from tallystar.operators.facts import balance_measures
@@ -145,7 +145,7 @@ def balance_continuity_breaks(spark: SparkSession, source: str) -> DataFrame:
     before, previous_after = F.col("balance_before"), F.col("previous.balance_after")
     return linked.where(before != previous_after).select(
         "transaction_key",
-        F.when(F.col("is_receiver"), "DEST").otherwise("ORIG").alias("side"),
+        side_name().alias("side"),
         "account_id",
         "step",
         F.col("previous.transaction_key").alias("previous_transaction_key"),

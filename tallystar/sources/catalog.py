@@ -37,6 +37,13 @@ def register_tables(warehouse: Warehouse, database: str) -> None:
         spark.sql(f"CREATE TABLE {table} ({_column_list(spec)}) USING parquet {location}")
 
 
+def create_views(warehouse: Warehouse) -> None:
+    """Give the session a temporary view of each star table as it is now, however it was written."""
+    for name in TABLES:
+        if name in warehouse:
+            warehouse[name].createOrReplaceTempView(name)
+
+
 def _column_list(spec: TableSpec) -> str:
     definitions = []
     for name, kind in spec.columns.items():

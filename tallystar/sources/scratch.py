@@ -1,7 +1,9 @@
 """Intermediate results on shared storage, where they outlive the loss of any executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -44,6 +46,25 @@ class Snapshot:
         StoragePath(self.rows.sparkSession, self._folder).remove()
 
 
+_scope: ContextVar[list[Snapshot]] = ContextVar("scratch_scope")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the snapshots taken inside the block when it ends.
+
+    A job's result may still read them, so it has to be used up inside the block.
+    """
+    taken: list[Snapshot] = []
+    token = _scope.set(taken)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for part in taken:
+            part.discard()
+
+
 def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
     """Compute ``rows`` once and cut their lineage. The aggregates in ``figures`` cost no pass.
 
@@ -57,7 +78,9 @@ def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
     observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     measured = observation.get
     stored = spark.read.schema(rows.schema).parquet(folder)
-    return Snapshot(stored, measured.pop("row_count"), measured, folder)
+    taken = Snapshot(stored, measured.pop("row_count"), measured, folder)
+    _scope.get([]).append(taken)
+    return taken
 
 
 def advance(earlier: Snapshot | None, rows: DataFrame, **figures: Column) -> Snapshot:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial, reduce
 from itertools import groupby
@@ -57,8 +57,12 @@ class Draft:
 
     name: str
     table: TableFiles
-    rows: DataFrame
     row_count: int
+    _read: Callable[[], DataFrame]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._read()
 
     def hiding(self, *columns: str) -> Draft:
         """Keep audit columns in the files and in ``rows``, but out of the published table."""
@@ -117,7 +121,7 @@ class Warehouse:
         folder = f"{self.root}/{name}{_DRAFT_PREFIX}{unique_name()}"
         row_count = write_parquet(rows, folder, partition_by)
         table = TableFiles(rows.schema, (folder,), partition_by)
-        return Draft(name, table, table.read(self.spark), row_count)
+        return Draft(name, table, row_count, partial(table.read, self.spark))
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> list[Draft]:
         """Stage several independent tables at the same time."""
