@@ -90,7 +90,8 @@ def _add_folder(command: argparse.ArgumentParser, name: str) -> None:
 def _add_setting(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     flag, hint = f"--{name.replace('_', '-')}", f"default: {default}"
     if kind is bool:
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=hint)
+        switch = argparse.BooleanOptionalAction
+        command.add_argument(flag, action=switch, default=default, help=hint)
         return
     kind = next(iter(typing.get_args(kind)), kind)
     parse = kind.fromisoformat if kind in (date, datetime) else kind

@@ -38,7 +38,7 @@ def find_communities(links: DataFrame, cohesion: float, min_gain: float) -> Data
 
 
 def _best_partners(links: DataFrame, total_weight: int, cohesion: float) -> DataFrame:
-    """Ties are broken alike at both ends of a link, so the only cycles of picks are mutual pairs."""
+    """Ties break alike at both ends of a link, so the only cycles of picks are mutual pairs."""
     is_loop = F.col("node") == F.col("neighbour")
     volumes = links.groupBy("node").agg(
         (F.sum("weight") / total_weight).alias("volume"),

@@ -27,6 +27,12 @@ def lower_case_names(staged: DataFrame) -> DataFrame:
     return staged if names == staged.columns else staged.toDF(*names)
 
 
+def require_columns(staged: DataFrame, spec: TableSpec) -> None:
+    missing = [n for n in spec.required if n not in staged.columns and not spec.default(n)]
+    if missing:
+        raise SchemaError(f"{spec.name} needs the columns {', '.join(missing)}")
+
+
 def conform(
     staged: DataFrame, spec: TableSpec, load_ts: datetime | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -38,10 +44,8 @@ def conform(
     fails the job when the rows are computed, with or without ANSI mode.
     """
     staged = lower_case_names(staged)
+    require_columns(staged, spec)
     given = _types(staged)
-    missing = [name for name in spec.required if name not in given and not spec.default(name)]
-    if missing:
-        raise SchemaError(f"{spec.name} needs the columns {', '.join(missing)}")
 
     def value(name: str, kind: DataType) -> Column:
         if name not in given:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup_join
-from tallystar.sources.scratch import advance, read_together, snapshot
+from tallystar.sources.scratch import Snapshot, advance, materialize, read_together, snapshot
 
 STEPS_PER_PASS = 6
 
@@ -87,7 +87,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
                 .select("node", "best.*")
             )
             level += 1
-        passes.append(snapshot(state.withColumn("is_new", hops > settled_before), depth=F.max(hops)))
+        marked = state.withColumn("is_new", hops > settled_before)
+        passes.append(snapshot(marked, depth=F.max(hops)))
         state = passes[-1].rows.where(hops >= level - 1).drop("is_new")
     routes.discard()
     return read_together(passes).where("is_new").drop("is_new")
@@ -126,35 +127,41 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     average mass per step, which is what lets a hub converge in a number of steps that does not
     depend on the size of the graph. The test below mixes the two bounds.
     """
-    sent = links.groupBy("node").agg(F.sum("weight").alias("sent"))
-    share = F.col("weight").cast("double") / F.col("sent").cast("double") * damping
-    shares = snapshot(
-        lookup_join(links, sent, "node").select("node", "neighbour", share.alias("share"))
-    )
-    nodes = shares.rows.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
-    # A link from each node to itself, without a share, carries its tally through the same join.
-    itself = nodes.withColumn("neighbour", F.col("node"))
-    routes = advance(shares, shares.rows.unionByName(itself, allowMissingColumns=True))
-
-    tally, mass = F.col("tally"), F.col("mass")
-    stays = F.col("share").isNull()
-    rows = routes.rows.where(stays).select(
-        "node", F.lit(0.0).alias("tally"), F.lit(1.0).alias("mass")
-    )
+    nodes, routes = _numbered_routes(links, damping)
+    tally, mass, stays = F.col("tally"), F.col("mass"), F.isnull("share")
+    rows = nodes.select("node", F.lit(0.0).alias("tally"), F.lit(1.0).alias("mass"))
+    step = [
+        F.sum(F.when(stays, tally + mass)).alias("tally"),
+        F.zeroifnull(F.sum(mass * F.col("share"))).alias("mass"),
+    ]
     state, steps = None, 0
     while state is None or (state.row_count and state.figures["error"] > tolerance):
         for _ in range(STEPS_PER_PASS):
-            rows = (
-                send(routes.rows, rows)
-                .groupBy("node")
-                .agg(
-                    F.sum(F.when(stays, tally + mass)).alias("tally"),
-                    F.zeroifnull(F.sum(mass * F.col("share"))).alias("mass"),
-                )
-            )
+            rows = send(routes.rows, rows).groupBy("node").agg(*step)
         steps += STEPS_PER_PASS
         shortfall = F.max(2 * mass / (1 + tally / steps))
         state = advance(state, rows, error=shortfall * (1 + tolerance), total=F.sum(tally + mass))
         rows = state.rows
     routes.discard()
-    return rows.select("node", ((tally + mass) / state.figures["total"]).alias("rank"))
+    rank = (tally + mass) / state.figures["total"]
+    return rows.join(nodes, "node").select(F.col("name").alias("node"), rank.alias("rank"))
+
+
+def _numbered_routes(links: DataFrame, damping: float) -> tuple[DataFrame, Snapshot]:
+    """Number the nodes, which are shuffled dozens of times, and give each link its ``share``.
+
+    A link from each node to itself, without a share, carries its tally through the same join.
+    """
+    edges = snapshot(links)
+    ends = F.stack(F.lit(2), "node", "weight", "neighbour", F.lit(None)).alias("name", "sent")
+    nodes = materialize(
+        edges.rows.select(ends)
+        .groupBy("name")
+        .agg(F.sum("sent").cast("double").alias("sent"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    numbered = lookup_join(edges.rows, nodes.toDF("node", "sent", "source"), "node")
+    numbered = lookup_join(numbered, nodes.drop("sent").toDF("neighbour", "sink"), "neighbour")
+    shares = numbered.select("source", "sink", F.col("weight") / F.col("sent") * damping)
+    routes = shares.union(nodes.select("node", "node", F.lit(None)))
+    return nodes, advance(edges, routes.toDF("node", "neighbour", "share"))

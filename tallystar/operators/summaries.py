@@ -130,16 +130,14 @@ def stage_refresh(
 ) -> Draft:
     """Recompute, from ``tables``, the days of a summary in ``target`` that changed facts touch.
 
-    Medians and distinct counts cannot be patched, so a touched day is rebuilt whole. The range of
-    touched date keys reaches the scan of the clustered fact, and other days keep their files.
+    Medians and distinct counts cannot be patched, so a touched day is rebuilt whole. The touched
+    date keys reach the scan of the clustered fact, and other days keep their files.
     """
     dim_date = tables["dim_date"]
     days = with_calendar_date(changed_facts.select("date_key").distinct(), dim_date)
     hours = dim_date.join(days.select("calendar_date"), "calendar_date", "left_semi")
     # At most 24 keys per day of the calendar.
     date_keys = [row.date_key for row in hours.select("date_key").collect()]
-    key = F.col("date_key")
-    in_range = key.between(min(date_keys, default=0), max(date_keys, default=0))
-    facts = tables["fact_transaction"].where(in_range).join(hours, "date_key", "left_semi")
+    facts = tables["fact_transaction"].where(F.col("date_key").isin(date_keys))
     rows = conform(_BUILDERS[spec.name](facts, tables), spec, load_ts)
     return target.stage_partitions(spec.name, rows, DAY_KEY, date_keys)

@@ -45,7 +45,7 @@ def trailing_activity(
             F.sum(F.when(is_contact, F.col("transactions"))).alias("transactions"),
             F.sum(F.when(is_contact, F.col("amount"))).alias("amount"),
             F.count_if(is_contact).alias("contacts"),
-            (F.count_if(is_contact & F.col("is_repeat")) - F.count_if(~is_contact)).alias("repeats"),
+            F.sum(F.when(is_contact, F.col("is_repeat").cast("int")).otherwise(-1)).alias("excess"),
         )
     )
 
@@ -55,7 +55,7 @@ def trailing_activity(
     so_far = in_order.rangeBetween(Window.unboundedPreceding, end)
     before = in_order.rangeBetween(Window.unboundedPreceding, -1)
     is_active = F.col("contacts") > 0
-    partners = F.sum("contacts").over(window) - F.sum("repeats").over(so_far)
+    partners = F.sum("contacts").over(window) - F.sum("excess").over(so_far)
     return (
         hourly.withColumns(
             {
@@ -67,5 +67,5 @@ def trailing_activity(
         )
         .where(is_active)
         .withColumn("step", F.col("at").cast("int"))
-        .drop("at", "contacts", "repeats")
+        .drop("at", "contacts", "excess")
     )

@@ -22,7 +22,7 @@ def approx_similar_merchants(
     - Merchants of very different sizes cannot be similar and never meet: the join is on size class.
     - Each merchant holds back its most widespread payers, too few to make a match by themselves.
       Someone who pays everybody thus proposes no pair.
-    - The held-back payers are looked up only for the pairs that they could still carry over the line.
+    - Held-back payers are looked up only for pairs that they could still carry over the line.
     """
     payments = merchant_payments(Warehouse(spark, source)["ledger"])
     clientele = materialize(
@@ -83,7 +83,7 @@ def _size_class(payers: Column) -> Column:
 def _with_held_back(clientele: DataFrame, share_pct: int) -> DataFrame:
     """Add each merchant's ``payers``, and mark up to ``share_pct`` of them, widest reach first.
 
-    The cut is found on a histogram of reach, so a large merchant's payers are never sorted together.
+    The cut is found on a histogram of reach, so no merchant's payers are sorted in one task.
     """
     reach = clientele.groupBy("orig_id").agg(F.count("*").alias("reach"))
     with_reach = lookup_join(clientele, reach, "orig_id")

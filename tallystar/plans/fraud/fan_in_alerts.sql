@@ -1,5 +1,6 @@
 WITH transfers AS (
-    SELECT DISTINCT * FROM ledger WHERE type_code = 'TRANSFER' AND orig_id <> dest_id AND amount >= 0
+    SELECT DISTINCT * FROM ledger
+    WHERE type_code = 'TRANSFER' AND orig_id <> dest_id AND amount >= 0
 ), windows AS (
     SELECT e.dest_id, e.step AS window_end_step, count(DISTINCT orig_id) AS senders,
         count(*) AS transfer_count, sum(amount) AS received_amount

@@ -33,11 +33,8 @@ def sender_velocity(spark: SparkSession, source: str, *, hours: int = 24) -> Dat
         (F.col("step") - F.col("previous_step")).alias("hours_since_last"),
     )
     first_dealings = dealings.groupBy("orig_id", "dest_id").agg(F.min("step").alias("first_step"))
-    marked = lookup_join(transactions, first_dealings, ["orig_id", "dest_id"]).select(
-        "transaction_key",
-        "orig_id",
-        "step",
-        (F.col("step") == F.col("first_step")).alias("is_new_receiver"),
+    marked = lookup_join(transactions, first_dealings, ["orig_id", "dest_id"]).withColumn(
+        "is_new_receiver", F.col("step") == F.col("first_step")
     )
     return lookup_join(marked, recent, ["orig_id", "step"]).select(
         "transaction_key", *recent.columns, "is_new_receiver"
@@ -105,9 +102,8 @@ def compromised_merchants(
     Only distinct payers are counted, so repeated deliveries need not be removed first.
     """
     ledger = Warehouse(spark, source)["ledger"]
-    victims = (
-        movements(ledger).where("is_fraud").groupBy("orig_id").agg(F.min("step").alias("fraud_step"))
-    )
+    frauds = movements(ledger).where("is_fraud")
+    victims = frauds.groupBy("orig_id").agg(F.min("step").alias("fraud_step"))
     is_exposure = (F.col("fraud_step").cast("bigint") - F.col("step")).between(1, hours)
     merchants = (
         lookup_join(merchant_payments(ledger), victims, "orig_id", "left")

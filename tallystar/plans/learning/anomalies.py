@@ -10,15 +10,17 @@ from tallystar.sources.warehouse import Warehouse, open_target
 
 MODEL = "anomaly_model"
 PEERS = "TYPE"
-TRAITS = (
-    "AMOUNT",
-    "AMOUNT_FOR_SENDER",
-    "BALANCE_SHARE",
-    "HOUR",
-    "LEDGER_GAP",
-    "PASS_THROUGH",
-    "UNFAMILIAR_PLACE",
-)
+
+# The weight of each trait. The three that measure size rise together, so they share one vote.
+TRAITS = {
+    "AMOUNT": 1 / 3,
+    "AMOUNT_FOR_SENDER": 1 / 3,
+    "BALANCE_SHARE": 1 / 3,
+    "HOUR": 1,
+    "LEDGER_GAP": 1,
+    "PASS_THROUGH": 1,
+    "UNFAMILIAR_PLACE": 1,
+}
 
 
 def transaction_anomaly_scores(
@@ -26,10 +28,10 @@ def transaction_anomaly_scores(
 ) -> DataFrame:
     """How unusual each transaction is for its type and sender, and which trait stands out most.
 
-    Normal behaviour is one histogram per type and trait, stored as the table ``anomaly_model``. A
-    trait scores the logarithm of how much rarer its level is than the commonest, and the traits add
-    up: the histogram-based outlier score of Goldstein and Dengel (2012). ``signal_count`` and
-    ``is_fraud`` are only copied, to pick out the high scores that the scorecard misses.
+    Normal behaviour is one histogram per type and trait, stored as the table ``anomaly_model``. The
+    type and each trait score the logarithm of how much rarer they are than the commonest, and the
+    scores add up: the histogram-based outlier score of Goldstein and Dengel (2012).
+    ``signal_count`` and ``is_fraud`` are only copied, to pick out what the scorecard misses.
     """
     warehouse = open_target(spark, target)
     rows = materialize(transaction_traits(Warehouse(spark, source)["ledger"], [PEERS, *TRAITS]))
@@ -38,17 +40,17 @@ def transaction_anomaly_scores(
         warehouse.publish(warehouse.stage(MODEL, levels.groupBy(*levels.columns).count()))
 
     scores = {
-        name: F.coalesce(F.try_element_at(f"{name}_rarity", name), "unseen", F.lit(0.0))
-        for name in TRAITS
-    }
-    top = F.greatest(*TRAITS)
-    reason = first_that_holds({name: (top > 0) & (F.col(name) == top) for name in TRAITS})
+        name: F.zeroifnull(F.coalesce(F.try_element_at(f"{name}_rarity", name), "unseen")) * weight
+        for name, weight in TRAITS.items()
+    } | {PEERS: F.zeroifnull("type_rarity")}
+    top = F.greatest(*scores)
+    reason = first_that_holds({name: (top > 0) & (F.col(name) == top) for name in scores})
     return (
         rows.join(_rarities(warehouse[MODEL]), PEERS, "left")
         .withColumns(scores)
         .select(
             "transaction_key",
-            sum(map(F.col, TRAITS)).alias("anomaly_score"),
+            sum(map(F.col, scores)).alias("anomaly_score"),
             reason.alias("top_reason"),
             "signal_count",
             "is_fraud",
@@ -57,7 +59,10 @@ def transaction_anomaly_scores(
 
 
 def _rarities(histograms: DataFrame) -> DataFrame:
-    """Per type, a map from level to score for each trait. An ``unseen`` level counts half a row."""
+    """One row for each of the six kinds of type, with a map from level to score for each trait.
+
+    An ``unseen`` level is scored as if it had half a row.
+    """
 
     def score_map(trait: str) -> Column:
         entry = F.struct("level", F.log(F.col("peak") / F.col("count")))
@@ -67,7 +72,9 @@ def _rarities(histograms: DataFrame) -> DataFrame:
         histograms.withColumn("peak", F.max("count").over(Window.partitionBy(PEERS, "trait")))
         .groupBy(PEERS)
         .agg(
+            F.sum("count").alias("size"),
             F.log(2 * F.max("peak")).alias("unseen"),
             *(score_map(name).alias(f"{name}_rarity") for name in TRAITS),
         )
+        .withColumn("type_rarity", F.log(F.max("size").over(Window.partitionBy()) / F.col("size")))
     )

@@ -1,7 +1,6 @@
 """Behavioural segments of customers."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +8,12 @@ from tallystar.functions.accounts import both_sides, is_merchant
 from tallystar.functions.decimals import money_sum
 from tallystar.operators.ledger import each_once, movements
 from tallystar.sources.literals import literal_rows
-from tallystar.sources.scratch import snapshot
+from tallystar.sources.scratch import materialize, snapshot
 from tallystar.sources.warehouse import Warehouse, open_target
 
 CENTRES = "segment_centres"
 MEASURES = ("sent_count", "sent_amount", "received_count", "received_amount")
+GRID_WIDTH = 0.125
 
 
 def account_segments(
@@ -31,14 +31,14 @@ def account_segments(
     accounts are assigned to the stored centres.
     """
     warehouse = open_target(spark, target)
-    customers = snapshot(_activity(Warehouse(spark, source)["ledger"]))
+    customers = materialize(_activity(Warehouse(spark, source)["ledger"]))
     if retrain:
-        centres = _fit(customers.rows, segments) if customers.row_count else []
+        centres = _fit(customers, segments)
         columns = ", ".join(["segment int", *(f"log_{name} double" for name in MEASURES)])
         warehouse.publish(warehouse.stage(CENTRES, literal_rows(spark, centres, columns)))
     else:
         centres = warehouse[CENTRES].collect()
-    return customers.rows.withColumn("segment", _nearest(centres))
+    return customers.withColumn("segment", _nearest(centres))
 
 
 def _activity(ledger: DataFrame) -> DataFrame:
@@ -58,10 +58,20 @@ def _activity(ledger: DataFrame) -> DataFrame:
 
 
 def _fit(customers: DataFrame, segments: int) -> list[tuple]:
-    points = customers.select(array_to_vector(F.array(*map(F.log1p, MEASURES))).alias("features"))
-    model = KMeans(k=segments, seed=1, maxIter=100, tol=5e-3).fit(points)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-    return [(segment, *centre) for segment, centre in enumerate(centres)]
+    """Customers in one cell of a fine grid become one weighted point before k-means iterates."""
+    point = [F.log1p(name) for name in MEASURES]
+    cells = snapshot(
+        customers.groupBy(*(F.floor(axis / GRID_WIDTH) for axis in point))
+        .agg(F.array(*map(F.avg, point)).alias("features"), F.count("*").alias("customers"))
+        .select("features", "customers")
+    )
+    if cells.row_count > segments:
+        k_means = KMeans(k=segments, weightCol="customers", seed=1, maxIter=100, tol=0.01)
+        centres = [centre.tolist() for centre in k_means.fit(cells.rows).clusterCenters()]
+    else:
+        centres = [cell.features for cell in cells.rows.collect()]
+    cells.discard()
+    return [(segment, *centre) for segment, centre in enumerate(sorted(centres, key=sum))]
 
 
 def _nearest(centres: list[tuple]) -> Column:

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from tallystar.functions.decimals import money_sum
 from tallystar.functions.flags import any_of, first_that_holds, names_that_hold
 from tallystar.model import FACT_TRANSACTION, FLAG, LOAD_TIME, MONEY, MONEY_TOTAL
-from tallystar.operators.conform import conform, has_misfit, load_time, lower_case_names
+from tallystar.operators.conform import (
+    conform,
+    has_misfit,
+    load_time,
+    lower_case_names,
+    require_columns,
+)
 from tallystar.operators.joins import lookup_join
 from tallystar.session import run_together
 from tallystar.sources.scratch import materialize
@@ -63,6 +69,7 @@ def staged_file_load(
         done = warehouse["load_history"].where(is_loaded)
         staged = lookup_join(staged, done, "source_file", "left_anti")
 
+    require_columns(staged, FACT_TRANSACTION)
     judged = _with_reasons(staged)
     is_bad = F.col("reasons").isNotNull()
     typed = conform(judged.where(~is_bad), FACT_TRANSACTION, load_ts, keep=LINEAGE)

@@ -103,7 +103,7 @@ def ledger_file_ingest(
     )
     taken = parsed.join(first_lines, "line_id", "left_semi").select(*TRANSACTION_FIELDS, "line_id")
     refused = parsed.join(first_lines, "line_id", "left_anti").select(
-        "line_id", "file_name", "line_text", F.coalesce("defect", F.lit("DUPLICATE")).alias("reason")
+        *lines.columns, F.coalesce("defect", F.lit("DUPLICATE")).alias("reason")
     )
     transactions, quarantine = warehouse.stage_all(
         {"branch_transactions": taken, "quarantined_lines": refused}

@@ -9,20 +9,26 @@ from pyspark.sql import functions as F
 from tallystar.errors import GateError
 from tallystar.functions.decimals import count_sum
 from tallystar.model import BASE_TABLES, FACT_TRANSACTION, FLAG, MONEY, MONEY_TOTAL, TableSpec
+from tallystar.operators import reports
 from tallystar.plans.migration.export import warehouse_export
 from tallystar.plans.migration.load import stage_full_refresh
-from tallystar.plans.reports import core
 from tallystar.session import run_together
 from tallystar.sources.catalog import check_database, register_tables
 from tallystar.sources.warehouse import Draft, Warehouse, open_target
 
 CONTROL_COLUMNS = {"fact_transaction": "transaction_amount", "dim_account": "total_txn_amount"}
 
-REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "report_fraud_scorecard": core.fraud_scorecard,
-    "report_top_value_days": partial(core.top_value_days, from_summary=True),
-    "report_merchant_revenue_trend": partial(core.merchant_revenue_trend, from_summary=True),
-    "report_band_fraud_exposure": core.band_fraud_exposure,
+
+def _scorecard(tables: Warehouse) -> DataFrame:
+    facts = _with_boolean_flags(tables["fact_transaction"], FACT_TRANSACTION)
+    return reports.compare_models(facts, tables["dim_risk_signal"])
+
+
+REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "report_fraud_scorecard": _scorecard,
+    "report_top_value_days": partial(reports.top_days, from_summary=True),
+    "report_merchant_revenue_trend": partial(reports.revenue_trend, from_summary=True),
+    "report_band_fraud_exposure": reports.band_exposure,
 }
 
 
@@ -32,9 +38,9 @@ def warehouse_migration(
     """Move the warehouse through exported files into typed tables and prove that nothing changed.
 
     The loaded tables are compared with the source row by row, and the fraud scorecard is run on
-    both sides. Only if they agree are the tables published and the four reports written beside
-    them; otherwise ``GateError`` is raised and the target stays as it was. Every step replaces its
-    output whole, so a stopped run is simply started again. The result is the comparison.
+    both sides. Only if they agree are the tables published, together with the four reports and the
+    comparison, which is the result. Otherwise ``GateError`` is raised and the tables in the target
+    stay as they were. Every step replaces its output whole, so a stopped run is just started again.
     """
     if database is not None:
         check_database(spark, database)
@@ -43,15 +49,24 @@ def warehouse_migration(
     warehouse_export(spark, source, transit)
 
     drafts = stage_full_refresh(Warehouse(spark, transit), warehouse)
-    comparison = _verify(original, warehouse.preview(*drafts))
-    warehouse.publish(*drafts, comparison)
-    if database is not None:
-        register_tables(warehouse, database)
+    loaded = warehouse.preview(*drafts)
+    checks = [
+        partial(_stage_comparison, original, loaded),
+        _scorecard(original).collect,
+        partial(warehouse.stage_all, {name: report(loaded) for name, report in REPORTS.items()}),
+    ]
+    comparison, expected_scorecard, results = run_together(spark, checks)
 
-    def stage_report(name: str) -> Draft:
-        return warehouse.stage(name, REPORTS[name](spark, str(warehouse.root)))
+    differing = [row.table_name for row in comparison.rows.collect() if row.differing_rows]
+    if differing:
+        raise GateError(f"the migration changed rows of {', '.join(sorted(differing))}")
+    scorecard = warehouse.preview(*results)["report_fraud_scorecard"]
+    if set(scorecard.collect()) != set(expected_scorecard):
+        raise GateError("the fraud scorecard differs between source and target")
 
-    warehouse.publish(*run_together(spark, (partial(stage_report, name) for name in REPORTS)))
+    warehouse.publish(*drafts, *results, comparison)
+    if database is not None:
+        register_tables(warehouse, database)
     return comparison.rows
 
 
@@ -86,24 +101,9 @@ def compare_table(original: DataFrame, loaded: DataFrame, spec: TableSpec) -> Da
     )
 
 
-def _verify(original: Warehouse, loaded: Warehouse) -> Draft:
-    def stage_comparison() -> Draft:
-        rows = (compare_table(original[s.name], loaded[s.name], s) for s in BASE_TABLES)
-        return loaded.stage("migration_comparison", reduce(DataFrame.union, rows))
-
-    def scorecard(tables: Warehouse) -> set[tuple]:
-        facts = _with_boolean_flags(tables["fact_transaction"], FACT_TRANSACTION)
-        return set(core.compare_models(facts, tables["dim_risk_signal"]).collect())
-
-    comparison, before, after = run_together(
-        loaded.spark, [stage_comparison, partial(scorecard, original), partial(scorecard, loaded)]
-    )
-    differing = [row.table_name for row in comparison.rows.collect() if row.differing_rows]
-    if differing:
-        raise GateError(f"the migration changed rows of {', '.join(sorted(differing))}")
-    if before != after:
-        raise GateError("the fraud scorecard differs between source and target")
-    return comparison
+def _stage_comparison(original: Warehouse, loaded: Warehouse) -> Draft:
+    rows = (compare_table(original[spec.name], loaded[spec.name], spec) for spec in BASE_TABLES)
+    return loaded.stage("migration_comparison", reduce(DataFrame.union, rows))
 
 
 def _with_boolean_flags(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH RECURSIVE transfers AS (
-    SELECT DISTINCT * FROM ledger WHERE type_code = 'TRANSFER' AND orig_id <> dest_id AND amount >= 0
+    SELECT DISTINCT * FROM ledger
+    WHERE type_code = 'TRANSFER' AND orig_id <> dest_id AND amount >= 0
 ), links AS (
     SELECT orig_id AS account_id, dest_id AS partner FROM transfers
     UNION SELECT dest_id, orig_id FROM transfers

@@ -1,5 +1,6 @@
 WITH transfers AS (
-    SELECT DISTINCT * FROM ledger WHERE type_code = 'TRANSFER' AND orig_id <> dest_id AND amount >= 0
+    SELECT DISTINCT * FROM ledger
+    WHERE type_code = 'TRANSFER' AND orig_id <> dest_id AND amount >= 0
 )
 SELECT a.transaction_key AS first_key, b.transaction_key AS second_key,
     c.transaction_key AS third_key, a.orig_id AS origin_id, c.step - a.step AS elapsed_hours,

@@ -48,7 +48,8 @@ def _account_cycles(rows: DataFrame) -> DataFrame:
     No account has more busier partners than about the square root of the number of edges.
     """
     # An edge lists each hour once, so the list is bounded by the calendar.
-    edges = materialize(rows.groupBy("orig_id", "dest_id").agg(F.collect_set("step").alias("steps")))
+    hours = F.collect_set("step").alias("steps")
+    edges = materialize(rows.groupBy("orig_id", "dest_id").agg(hours))
     degrees = edges.select(F.explode(F.array("orig_id", "dest_id"))).groupBy("col").count()
     ranked = lookup_join(edges, degrees.toDF("orig_id", "orig_degree"), "orig_id")
     ranked = lookup_join(ranked, degrees.toDF("dest_id", "dest_degree"), "dest_id")

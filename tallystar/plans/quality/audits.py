@@ -1,4 +1,4 @@
-"""Audits of what the constraints do not cover: references, derived values and running balances."""
+"""Audits of what the constraints do not cover: foreign keys, derived values and balances."""
 
 from functools import reduce
 

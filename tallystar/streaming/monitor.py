@@ -88,7 +88,7 @@ def _count_changes(before: Warehouse, new_facts: DataFrame, new_verdicts: DataFr
 
     def with_earlier(name: str, new: DataFrame, keys: DataFrame) -> DataFrame:
         earlier = lookup_join(before.get(name, new.schema), keys.distinct(), key, "left_semi")
-        return new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+        return new.withColumn("is_new", F.lit(True)).union(earlier.select("*", F.lit(False)))
 
     judged_keys = new_verdicts.select(key)
     facts = with_earlier(FACTS, new_facts, judged_keys)

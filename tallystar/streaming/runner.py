@@ -57,7 +57,9 @@ def read_feed(spark: SparkSession, source: str, name: str, options: StreamOption
     return reader.parquet(f"{path}*" if path.is_file() else str(path))
 
 
-def first_deliveries(ledger: DataFrame, options: StreamOptions, *columns: Column | str) -> DataFrame:
+def first_deliveries(
+    ledger: DataFrame, options: StreamOptions, *columns: Column | str
+) -> DataFrame:
     """Each transaction of a ledger stream once, with its key and ``columns``."""
     if options.max_disorder is None:
         return ledger.select("transaction_key", *columns).dropDuplicates(["transaction_key"])

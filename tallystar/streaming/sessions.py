@@ -15,7 +15,7 @@ from tallystar.model import BIGINT, INT, MONEY_TOTAL, TEXT
 from tallystar.operators.joins import lookup_join
 from tallystar.operators.ledger import movements
 from tallystar.sources.scratch import snapshot
-from tallystar.sources.warehouse import Draft, Warehouse, open_target
+from tallystar.sources.warehouse import Draft, open_target
 from tallystar.streaming.runner import StreamOptions, first_deliveries, read_feed, run_stream
 from tallystar.streaming.upserts import UpsertTable
 

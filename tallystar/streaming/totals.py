@@ -25,10 +25,10 @@ def stream_daily_activity(
 ) -> DataFrame:
     """Keep volume and fraud by day and type code current in the table ``daily_activity``."""
     ledger = movements(read_feed(spark, source, "ledger", options))
-    day = step_date().alias("calendar_date")
+    day, flags = step_date().alias("calendar_date"), ("is_fraud", "is_flagged_fraud")
     key = ["calendar_date", "type_code"]
     activity = (
-        first_deliveries(ledger, options, day, "type_code", "amount", "is_fraud", "is_flagged_fraud")
+        first_deliveries(ledger, options, day, "type_code", "amount", *flags)
         .groupBy(*key)
         .agg(
             F.count("*").alias("transaction_count"),

@@ -28,7 +28,7 @@ class UpsertTable:
     key: Sequence[str]
 
     def current(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as of the last published batch, optionally only for some values of key columns."""
+        """The rows as of the last published batch, optionally of the ``matching`` keys only."""
         stored = self._stored()
         if matching is not None:
             stored = stored.join(matching, matching.columns, "left_semi")

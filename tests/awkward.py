@@ -14,9 +14,10 @@ CUSTOMERS = [f"C{n}" for n in range(14)] + ["", " M1", "m1", "Cé", "Cé", "C\U
 MERCHANTS = [f"M{n}" for n in range(13)] + ["M"]
 AMOUNTS = ["0", "0.01", "-0.01", "-5", "10", "10.01", "90", "99.99", "100", "135", "149.99", "150"]
 FLAGS = [0, 0, 0, 0, 0, 1, 1, -1, 2, None]
+REFRESH_CUTOFF = datetime(2024, 2, 15)
 
 # Steps around the epoch, the end of a month, a leap day and a change of clocks.
-STEPS = [*range(-30, 100), *range(720, 770), *range(1410, 1450), *range(1650, 1670)]
+STEPS = [*range(-30, 100), *range(720, 770), *range(1410, 1450), *range(1650, 1670), 2800]
 
 FIELD_FAULTS = [
     *["", " ", "-", "+1", "1.", ".5", "1.234", "1e3", "-0.00", "-0.01", "007", "0" * 30 + "7"],
@@ -98,7 +99,7 @@ def _facts(rng: random.Random, account_keys: list[int]) -> list[dict]:
             balance_drain_ratio=rng.choice(["0.000001", "999999999.999999", None]),
             is_fraud=1 if mask == 12 else rng.choice(FLAGS + [0] * 40),
             is_flagged_fraud=rng.choice(FLAGS),
-            dw_load_ts=datetime(2024, 2, 15) + timedelta(microseconds=rng.choice([-1] * 6 + [0, 1])),
+            dw_load_ts=REFRESH_CUTOFF + timedelta(microseconds=rng.choice([-1] * 6 + [0, 1])),
         )
         rows.append(_holes(rng, row, tables.FACT_MONEY))
     rows.append(tables.fact(2**63 - 1, 200, "1234567890123456.77", dest_account_key=1))
@@ -139,7 +140,7 @@ def _ledger(rng: random.Random) -> list[dict]:
             "memo": rng.choice([None, "", " rent\n", "\U0001f381" * 300]),
         }
         if rng.random() < 0.2:
-            row |= {"orig_before": rng.choice([0, "0.01", -3, 640]), "orig_after": 0, "dest_after": 0}
+            row.update(orig_before=rng.choice([0, "0.01", -3, 640]), orig_after=0, dest_after=0)
         rows.append(_holes(rng, row, nullable))
     rows.append(tables.entry(9001, 5, amount="1234567890123456.77", orig_before=Decimal("0.01")))
     return _redelivered(rng, rows)

@@ -35,7 +35,7 @@ def assert_rows(result: DataFrame, columns: str, expected: list[tuple]) -> None:
     assert bag(result, *columns.split()) == Counter(expected)
 
 
-def assert_matches_sql(result: DataFrame, job: Job, folder: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, job: Job, folder: str | Path) -> None:
     """Compare on the columns that the SQL gives, which leaves out keys, sizes and load times."""
     expected = query(folder, equivalent_sql(job))
     ours, theirs = bag(result, *expected.column_names), bag(expected)

@@ -1,9 +1,12 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from tallystar.session import build_session
+from tallystar.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.tables import SCHEMAS, write_tables
 
@@ -53,3 +56,29 @@ def source(tmp_path) -> Path:
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+class Stopped(Exception):
+    """Stands for a process that dies."""
+
+
+@pytest.fixture
+def stop_at_publish(monkeypatch):
+    """A context in which a job dies just before, or just after, its n-th publish."""
+
+    @contextmanager
+    def stopping(nth: int = 1, after: bool = False):
+        publish, calls = Warehouse.publish, count(1)
+
+        def fragile_publish(*arguments, **keywords):
+            is_fatal = next(calls) == nth
+            if after or not is_fatal:
+                publish(*arguments, **keywords)
+            if is_fatal:
+                raise Stopped("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Warehouse, "publish", fragile_publish)
+            yield
+
+    return stopping

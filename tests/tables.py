@@ -130,14 +130,14 @@ TYPES = _rows(
     (5, "TRANSFER", "Transfer", "OUT", "CUSTOMER", 1, 0),
 )
 
-# Keyed by 100 plus the mask, so that a mask used in place of a key finds nothing.
-RISK_SIGNALS = _rows(
-    model.DIM_RISK_SIGNAL,
-    *(
-        (100 + m, *(int(m & s.bit > 0) for s in SIGNALS), m.bit_count(), f"R{m}", m // 3 * 20, "LOW")
-        for m in range(16)
-    ),
-)
+
+def _risk_signal(mask: int) -> tuple:
+    """Keyed by 100 plus the mask, so that a mask used in place of a key finds nothing."""
+    flags = (int(mask & signal.bit > 0) for signal in SIGNALS)
+    return 100 + mask, *flags, mask.bit_count(), f"R{mask}", mask // 3 * 20, "LOW"
+
+
+RISK_SIGNALS = _rows(model.DIM_RISK_SIGNAL, *map(_risk_signal, range(16)))
 
 LOCATIONS = _rows(
     model.DIM_LOCATION,
