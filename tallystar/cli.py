@@ -28,6 +28,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         if options.command in JOBS:
             _run_job(spark, JOBS[options.command], options)
+        elif options.command == "compact":
+            Warehouse(spark, options.target).compact(options.table)
         else:
             print(*Warehouse(spark, options.target).unused_folders(), sep="\n")
     except TallystarError as error:
@@ -75,6 +77,9 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 _add_setting(command, setting, kind, job.__kwdefaults__[setting])
         command.add_argument("--output", help="new folder for the whole result; default: a preview")
+    compact = commands.add_parser("compact", help="Rewrite a table that appends have scattered.")
+    compact.add_argument("table")
+    _add_folder(compact, "target")
     unused = commands.add_parser("unused_folders", help="List the folders that no table uses.")
     _add_folder(unused, "target")
     return parser

@@ -1,6 +1,7 @@
 """Behavioural segments of customers."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +68,8 @@ def _fit(customers: DataFrame, segments: int) -> list[tuple]:
     )
     if cells.row_count > segments:
         k_means = KMeans(k=segments, weightCol="customers", seed=1, maxIter=100, tol=0.01)
-        centres = [centre.tolist() for centre in k_means.fit(cells.rows).clusterCenters()]
+        model = k_means.fit(cells.rows.withColumn("features", array_to_vector("features")))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
     else:
         centres = [cell.features for cell in cells.rows.collect()]
     cells.discard()

@@ -74,7 +74,7 @@ def ledger_incremental_load(
         (
             partial(stage_refresh, star.preview(facts), warehouse, spec, facts.rows, load_ts)
             for spec in model.SUMMARY_TABLES
-            if spec.name in warehouse and facts.row_count
+            if spec.name in warehouse and not facts.is_empty
         ),
     )
     warehouse.publish(accounts, *others, facts, *summaries)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.flags import any_of, holds, names_that_hold
+from tallystar.functions.flags import any_of, names_that_hold
 from tallystar.model import BASE_TABLES, FACT_TRANSACTION, LOAD_TIME, SUMMARY_TABLES
 from tallystar.operators.facts import repeated_keys
 from tallystar.operators.gates import gate_report, require_pass
@@ -12,6 +12,8 @@ from tallystar.operators.joins import lookup_join
 from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse, open_target
 
+FACTS = FACT_TRANSACTION.name
+
 
 def quality_report(
     spark: SparkSession, source: str, *, with_summaries: bool = False, strict: bool = False
@@ -43,11 +45,11 @@ def fact_deduplication(spark: SparkSession, source: str, target: str | None = No
     and ``variants``; more than one variant means conflicting loads rather than mere repeats. Only
     the rows of repeated keys are compared, and a row's place in its file tells equal copies apart.
     """
-    facts = Warehouse(spark, source)["fact_transaction"]
+    facts = Warehouse(spark, source)[FACTS]
     warehouse = open_target(spark, target)
     place = F.struct("_metadata.file_path", "_metadata.row_index")
     placed = facts.withColumn("claim", F.struct(LOAD_TIME, "transaction_amount", place))
-    contests = materialize(
+    contests = (
         lookup_join(placed, repeated_keys(facts), "transaction_key", "left_semi")
         .groupBy(*facts.drop(LOAD_TIME).columns)
         .agg(F.count("*").alias("copies"), F.max("claim").alias("claim"))
@@ -58,18 +60,15 @@ def fact_deduplication(spark: SparkSession, source: str, target: str | None = No
             F.max("claim").alias("best_claim"),
         )
     )
-    judged = lookup_join(placed, contests, "transaction_key", "left")
-    survives = F.col("best_claim").isNull() | (F.col("claim") == F.col("best_claim"))
     counts = ("copies", "variants")
-    survivors, surplus = warehouse.stage_all(
-        {
-            "fact_transaction": judged.where(survives)
-            .select(*facts.columns, *counts)
-            .fillna(1, counts),
-            "surplus_facts": judged.where(~survives).select(*facts.columns),
-        }
+    survives = F.col("claim") == F.coalesce("best_claim", "claim")
+    judged = (
+        lookup_join(placed, materialize(contests), "transaction_key", "left")
+        .select(*facts.columns, *counts, survives.alias("survives"))
+        .fillna(1, counts)
     )
-    warehouse.publish(survivors.hiding(*counts), surplus)
+    survivors, surplus = warehouse.stage_split(FACTS, judged, F.col("survives"), "surplus_facts")
+    warehouse.publish(survivors.hiding(*counts, "survives"), surplus.hiding(*counts, "survives"))
     return survivors.rows.select("transaction_key", LOAD_TIME, "transaction_amount", *counts)
 
 
@@ -79,27 +78,18 @@ def fact_quarantine(spark: SparkSession, source: str, target: str | None = None)
     All copies of a repeated key are held back. The result lists each quarantined row with all of
     its reasons and its null columns.
     """
-    facts = Warehouse(spark, source)["fact_transaction"]
+    facts = Warehouse(spark, source)[FACTS]
     warehouse = open_target(spark, target)
     nulls = {name: F.isnull(name) for name in FACT_TRANSACTION.required}
     faults = {
         "DUPLICATE_KEY": F.col("copies").isNotNull(),
         "NULL_REQUIRED": any_of(nulls.values()),
-        "NEGATIVE_AMOUNT": holds(F.col("transaction_amount") < 0),
+        "NEGATIVE_AMOUNT": F.col("transaction_amount") < 0,
     }
     judged = lookup_join(facts, materialize(repeated_keys(facts)), "transaction_key", "left")
-    is_faulty = any_of(faults.values())
-    clean, quarantine = warehouse.stage_all(
-        {
-            "fact_transaction": judged.where(~is_faulty).select(*facts.columns),
-            "quarantined_facts": judged.where(is_faulty).select(
-                *facts.columns,
-                names_that_hold(faults).alias("reasons"),
-                names_that_hold(nulls).alias("null_columns"),
-            ),
-        }
-    )
-    warehouse.publish(clean, quarantine)
-    return quarantine.rows.select(
-        "transaction_key", LOAD_TIME, "transaction_amount", "reasons", "null_columns"
+    verdict = {"reasons": names_that_hold(faults), "null_columns": names_that_hold(nulls)}
+    clean, quarantine = warehouse.stage_split(
+        FACTS, judged.withColumns(verdict).drop("copies"), F.isnull("reasons"), "quarantined_facts"
     )
+    warehouse.publish(clean.hiding(*verdict), quarantine)
+    return quarantine.rows.select("transaction_key", LOAD_TIME, "transaction_amount", *verdict)

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial, reduce
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,7 @@ from tallystar.sources.literals import no_rows
 from tallystar.sources.paths import StoragePath, unique_name
 from tallystar.sources.scratch import scratch_folder
 
+# Named like a partition, so that Spark can prune the real partitions of several drafts at once.
 _DRAFT_PREFIX = "/draft=d"
 
 
@@ -57,7 +58,7 @@ class Draft:
 
     name: str
     table: TableFiles
-    row_count: int
+    is_empty: bool
     _read: Callable[[], DataFrame]
 
     @property
@@ -114,14 +115,23 @@ class Warehouse:
 
     def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Draft:
         """Write ``rows`` as the next content of a table, clustered if its model says so."""
-        if partition_by:
-            rows = rows.hint("rebalance", partition_by)
-        elif name in TABLES and TABLES[name].cluster_by:
-            rows = _clustered(rows, TABLES[name].cluster_by)
-        folder = f"{self.root}/{name}{_DRAFT_PREFIX}{unique_name()}"
+        rows = rows.hint("rebalance", partition_by) if partition_by else _clustered(rows, name)
+        folder = self._new_folder(name)
         row_count = write_parquet(rows, folder, partition_by)
-        table = TableFiles(rows.schema, (folder,), partition_by)
-        return Draft(name, table, row_count, partial(table.read, self.spark))
+        return self._draft(name, TableFiles(rows.schema, (folder,), partition_by), row_count == 0)
+
+    def stage_split(
+        self, name: str, rows: DataFrame, keep: Column, others: str
+    ) -> tuple[Draft, Draft]:
+        """Stage the rows to ``keep`` as one table and the rest as ``others``, in a single pass."""
+        folder = self._new_folder(name)
+        marked = rows.withColumn("_kept", keep.eqNullSafe(True))
+        write_parquet(_clustered(marked, name, "_kept"), folder, "_kept")
+        kept, rest = ((self.root / folder).matches(f"_kept={side}") for side in ("true", "false"))
+        return (
+            self._draft(name, TableFiles(rows.schema, tuple(kept)), not kept),
+            self._draft(others, TableFiles(rows.schema, tuple(rest)), not rest),
+        )
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> list[Draft]:
         """Stage several independent tables at the same time."""
@@ -133,7 +143,7 @@ class Warehouse:
             return self.stage(name, rows, partition_by)
         stored = self.files(name)
         draft = self.stage(name, cast_like(rows, stored.schema), stored.partition_by)
-        added = draft.table.folders if draft.row_count else ()
+        added = () if draft.is_empty else draft.table.folders
         return replace(draft, table=replace(stored, folders=stored.folders + added))
 
     def stage_partitions(
@@ -174,12 +184,22 @@ class Warehouse:
         if missing:
             self._commit(missing, {})
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered, which also restores its clustering."""
+        self.publish(self.stage(name, self[name], self.files(name).partition_by))
+
     def unused_folders(self) -> list[str]:
         """Draft folders that the latest commit does not list: superseded or never published."""
         used = [folder for table in self._tables.values() for folder in table.folders]
         drafts = self.root.matches(f"*{_DRAFT_PREFIX}*")
         return [draft for draft in drafts if not any(folder.startswith(draft) for folder in used)]
 
+    def _new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}{_DRAFT_PREFIX}{unique_name()}"
+
+    def _draft(self, name: str, written: TableFiles, is_empty: bool) -> Draft:
+        return Draft(name, written, is_empty, partial(written.read, self.spark))
+
     def _commit(self, changes: dict[str, TableFiles], progress: dict[str, int]) -> None:
         own = f"{self.root}/"
         commit = {
@@ -228,16 +248,19 @@ def cast_like(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
-def _clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _clustered(rows: DataFrame, table: str, *first: str) -> DataFrame:
     """Sort rows into disjoint ranges, so that Parquet statistics let a range read skip files.
 
     The input partition is the last range column: it spreads even a flood of identical rows.
     """
+    columns = TABLES[table].cluster_by if table in TABLES else ()
+    if not columns:
+        return rows
     return (
         rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(*columns, "_input")
+        .repartitionByRange(*first, *columns, "_input")
         .drop("_input")
-        .sortWithinPartitions(*columns)
+        .sortWithinPartitions(*first, *columns)
     )
 
 

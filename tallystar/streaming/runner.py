@@ -54,7 +54,8 @@ def read_feed(spark: SparkSession, source: str, name: str, options: StreamOption
     else:
         reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # A stream takes only folders and patterns, so a feed of one file is named by a pattern.
-    return reader.parquet(f"{path}*" if path.is_file() else str(path))
+    folder, _, leaf = str(path).rpartition("/")
+    return reader.parquet(f"{folder}/{{{leaf}}}" if path.is_file() else str(path))
 
 
 def first_deliveries(

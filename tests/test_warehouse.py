@@ -71,6 +71,23 @@ def test_a_working_copy_appends_without_touching_its_origin_and_can_move(spark,
     spark.catalog.dropTempView("fact_transaction")
 
 
+def test_a_split_puts_every_row_on_one_side_even_if_the_other_is_empty(spark, target):
+    warehouse = Warehouse(spark, target)
+    kept, rest = warehouse.stage_split("a", spark.range(3), F.nullif("id", F.lit(1)) == 0, "b")
+    assert (ids(kept.rows), ids(rest.rows)) == ([0], [1, 2])
+    warehouse.publish(*warehouse.stage_split("a", spark.range(2), F.lit(True), "b"))
+    assert (ids(warehouse["a"]), ids(warehouse["b"])) == ([0, 1], [])
+
+
+def test_compaction_gathers_appends(spark, target):
+    warehouse = Warehouse(spark, target)
+    for size in (1, 0, 2):
+        warehouse.publish(warehouse.stage_append("t", spark.range(size)))
+    assert len(warehouse.files("t").folders) == 2
+    warehouse.compact("t")
+    assert len(warehouse.files("t").folders) == 1 and ids(warehouse["t"]) == [0, 0, 1]
+
+
 def test_a_missing_table_is_named(spark, target):
     with pytest.raises(SettingsError, match="no table ledger"):
         Warehouse(spark, target)["ledger"]
