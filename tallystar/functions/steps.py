@@ -12,13 +12,13 @@ EPOCH = date(2024, 1, 1)
 HOURS_PER_DAY = 24
 
 
-def hour_block(step: str, hours: int) -> Column:
+def hour_block(step: Column, hours: int) -> Column:
     """The number of whole blocks of ``hours`` between the epoch and the step."""
-    return F.floor((F.col(step).cast("bigint") - 1) / hours)
+    return F.floor((step.cast("bigint") - 1) / hours)
 
 
 def step_date(step: str = "step") -> Column:
-    return F.date_add(F.lit(EPOCH), hour_block(step, HOURS_PER_DAY).cast("int"))
+    return F.date_add(F.lit(EPOCH), hour_block(F.col(step), HOURS_PER_DAY).cast("int"))
 
 
 def step_hour(step: str = "step") -> Column:

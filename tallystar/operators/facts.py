@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.decimals import rounded_quotient
+from tallystar.functions.decimals import money_sum, rounded_quotient
 from tallystar.functions.flags import is_set
 from tallystar.functions.signals import (
     Thresholds,
@@ -86,6 +86,20 @@ def of_types_with(facts: DataFrame, dim_type: DataFrame, flag: str) -> DataFrame
     return facts.join(types, "transaction_type_key", "left_semi")
 
 
+def fact_totals(facts: DataFrame, *keys: Column | str) -> DataFrame:
+    """Reduce facts to their number, ``amount``, ``frauds`` and ``fraud_amount`` per key.
+
+    Doing this before a join leaves one row per key, however hot the key is.
+    """
+    is_fraud = is_set("is_fraud")
+    return facts.groupBy(*keys).agg(
+        F.count("*").alias("facts"),
+        money_sum("transaction_amount").alias("amount"),
+        F.count_if(is_fraud).alias("frauds"),
+        money_sum("transaction_amount", is_fraud).alias("fraud_amount"),
+    )
+
+
 def repeated_keys(facts: DataFrame) -> DataFrame:
     """The transaction keys that have more than one row, with their number of ``copies``."""
     counts = facts.groupBy("transaction_key").agg(F.count("*").alias("copies"))

@@ -7,7 +7,7 @@ from pyspark.sql.types import DecimalType
 from tallystar.functions.decimals import fine_percent, money_sum, percent, rounded_quotient
 from tallystar.functions.flags import is_set
 from tallystar.model import MONEY
-from tallystar.operators.facts import with_calendar_date
+from tallystar.operators.facts import fact_totals, with_calendar_date
 from tallystar.operators.summaries import DAY_KEY, revenue_by_merchant_version
 from tallystar.sources.warehouse import Warehouse
 
@@ -97,18 +97,15 @@ def band_exposure(tables: Warehouse) -> DataFrame:
 
     Facts are counted per sender before the join, which removes skew and makes senders distinct.
     """
-    senders = (
-        tables["fact_transaction"]
-        .groupBy(F.col("orig_account_key").alias("account_key"))
-        .agg(F.count("*").alias("sent"), F.count_if(is_set("is_fraud")).alias("frauds"))
-    )
+    sender = F.col("orig_account_key").alias("account_key")
+    senders = fact_totals(tables["fact_transaction"], sender)
     return (
         senders.join(tables["dim_account"].where(is_set("is_current_row")), "account_key")
         .groupBy("activity_band")
         .agg(
             F.count("*").alias("accounts"),
             F.sum("frauds").alias("fraud_txn_count"),
-            fine_percent(F.sum("frauds"), F.sum("sent")).alias("fraud_rate_pct"),
+            fine_percent(F.sum("frauds"), F.sum("facts")).alias("fraud_rate_pct"),
         )
         .orderBy(F.desc("fraud_rate_pct"), "activity_band")
     )

@@ -56,14 +56,19 @@ def daily_activity(facts: DataFrame, tables: Warehouse) -> DataFrame:
         money_sum(AMOUNT).cast(MONEY).alias("total_amount"),
         _mean_amount().alias("avg_amount"),
         F.max(AMOUNT).alias("max_amount"),
-        F.count_distinct("orig_account_key").alias("distinct_orig_accounts"),
-        F.count_distinct("dest_account_key").alias("distinct_dest_accounts"),
         F.count_if(is_fraud).alias("fraud_count"),
         money_sum(AMOUNT, is_fraud).cast(MONEY).alias("fraud_amount"),
         F.count_if(is_set("is_flagged_fraud")).alias("flagged_count"),
     )
-    summary = measures.join(_median_amounts(dated, group), group, "left").withColumn(
-        "fraud_rate_pct", percent("fraud_count", "transaction_count", RATIO)
+    # Apart from the other measures, which would otherwise be shuffled along with every account.
+    parties = dated.groupBy(*group).agg(
+        F.count_distinct("orig_account_key").alias("distinct_orig_accounts"),
+        F.count_distinct("dest_account_key").alias("distinct_dest_accounts"),
+    )
+    summary = (
+        measures.join(parties, group)
+        .join(_median_amounts(dated, group), group, "left")
+        .withColumn("fraud_rate_pct", percent("fraud_count", "transaction_count", RATIO))
     )
     return _with_day_key(summary, dim_date).select(*FACT_DAILY_ACTIVITY.attributes)
 

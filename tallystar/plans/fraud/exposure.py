@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.decimals import count_sum, fine_percent, money_sum
 from tallystar.functions.flags import is_set
 from tallystar.functions.steps import HOURS_PER_DAY, day_of_week
-from tallystar.operators.facts import with_calendar_date
+from tallystar.operators.facts import fact_totals, with_calendar_date
 from tallystar.operators.history import version_timeline, with_version
 from tallystar.operators.joins import lookup_join
 from tallystar.operators.ledger import each_once
@@ -27,12 +27,10 @@ def band_fraud_exposure_as_of(spark: SparkSession, source: str) -> DataFrame:
     dim_date, dim_account = tables["dim_date"], tables["dim_account"]
     span = dim_date.agg(F.min("calendar_date"), F.max("calendar_date")).first()
     timeline = version_timeline(dim_account, *span).where("is_valid")
-    sender_days = (
-        with_calendar_date(tables["fact_transaction"], dim_date)
-        .groupBy(F.col("orig_account_key").alias("account_key"), "calendar_date")
-        .agg(F.count("*").alias("sent"), F.count_if(is_set("is_fraud")).alias("frauds"))
-        .join(dim_account.select("account_key", "account_id"), "account_key")
-    )
+    dated = with_calendar_date(tables["fact_transaction"], dim_date)
+    sender = F.col("orig_account_key").alias("account_key")
+    owners = dim_account.select("account_key", "account_id")
+    sender_days = fact_totals(dated, sender, "calendar_date").join(owners, "account_key")
     is_miskeyed = F.col("account_key") != F.col("valid.account_key")
     return (
         with_version(sender_days, timeline, "account_id", "valid")
@@ -40,10 +38,10 @@ def band_fraud_exposure_as_of(spark: SparkSession, source: str) -> DataFrame:
         .groupBy(F.col("valid.activity_band").alias("activity_band"))
         .agg(
             F.count_distinct("account_id").alias("accounts"),
-            F.sum("sent").alias("transaction_count"),
-            count_sum("sent", is_miskeyed).alias("miskeyed_count"),
+            F.sum("facts").alias("transaction_count"),
+            count_sum("facts", is_miskeyed).alias("miskeyed_count"),
             F.sum("frauds").alias("fraud_txn_count"),
-            fine_percent(F.sum("frauds"), F.sum("sent")).alias("fraud_rate_pct"),
+            fine_percent(F.sum("frauds"), F.sum("facts")).alias("fraud_rate_pct"),
         )
     )
 
@@ -100,13 +98,7 @@ def location_fraud_rollup(spark: SparkSession, source: str) -> DataFrame:
         "fraud_rate_pct": fine_percent(F.sum("frauds"), F.sum("facts")),
     }
     return (
-        tables["fact_transaction"]
-        .groupBy("location_key", "orig_account_key")
-        .agg(
-            F.count("*").alias("facts"),
-            F.sum("transaction_amount").alias("amount"),
-            F.count_if(is_set("is_fraud")).alias("frauds"),
-        )
+        fact_totals(tables["fact_transaction"], "location_key", "orig_account_key")
         .join(tables["dim_location"], "location_key", "left")
         .rollup(*map(F.col, names))
         .agg(

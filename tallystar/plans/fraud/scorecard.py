@@ -1,18 +1,18 @@
 """Tuning and using the four-signal scorecard.
 
-Facts are first counted by their small dimension keys. Everything after that works on a number of
-rows that does not grow with the data.
+Where they can, the jobs first count facts by their small dimension keys. What follows then works on
+a number of rows that does not grow with the data.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallystar.functions.decimals import count_sum, fraction_order, money_sum, percent
+from tallystar.functions.decimals import count_sum, fraction_order, percent
 from tallystar.functions.flags import how_many, is_set
 from tallystar.functions.signals import SIGNAL_COLUMNS
 from tallystar.model import MONEY_TOTAL
-from tallystar.operators.facts import of_types_with, with_calendar_date
+from tallystar.operators.facts import fact_totals, of_types_with, with_calendar_date
 from tallystar.operators.ordering import running_totals
 from tallystar.sources.warehouse import Warehouse
 
@@ -20,19 +20,10 @@ from tallystar.sources.warehouse import Warehouse
 RULE_TERMS = dict(zip(SIGNAL_COLUMNS, ("GAP", "EMPTIED", "OFF_HOURS", "HIGH_VALUE")))
 
 
-def _fraud_counts(facts: DataFrame, *keys: str) -> DataFrame:
-    is_fraud = is_set("is_fraud")
-    return facts.groupBy(*keys).agg(
-        F.count("*").alias("facts"),
-        F.count_if(is_fraud).alias("frauds"),
-        money_sum("transaction_amount", is_fraud).alias("fraud_amount"),
-    )
-
-
 def scorecard_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
     """The confusion matrix at every cutoff of signal count and of risk score, for choosing one."""
     tables = Warehouse(spark, source)
-    counts = _fraud_counts(tables["fact_transaction"], "risk_signal_key")
+    counts = fact_totals(tables["fact_transaction"], "risk_signal_key")
     measures = ["facts", "frauds", "fraud_amount"]
     at_or_above = Window.partitionBy("measure_name").orderBy(F.desc("cutoff"))
     below = at_or_above.rowsBetween(1, Window.unboundedFollowing)
@@ -63,7 +54,7 @@ def signal_effectiveness(spark: SparkSession, source: str) -> DataFrame:
     tables = Warehouse(spark, source)
     fires, alone = F.col("fires"), F.col("fires") & (F.col("firing") == 1)
     return (
-        _fraud_counts(tables["fact_transaction"], "transaction_type_key", "risk_signal_key")
+        fact_totals(tables["fact_transaction"], "transaction_type_key", "risk_signal_key")
         .join(tables["dim_risk_signal"], "risk_signal_key")
         .join(tables["dim_transaction_type"], "transaction_type_key")
         .select(
@@ -99,8 +90,9 @@ def high_value_threshold_curve(spark: SparkSession, source: str) -> DataFrame:
         "is_fraud_capable",
     )
     threshold, caught = F.col("threshold"), F.col("true_positives")
+    amounts = fact_totals(facts.where(threshold.isNotNull()), threshold)
     curve = running_totals(
-        _fraud_counts(facts.where(threshold.isNotNull()), "threshold").drop("fraud_amount"),
+        amounts.select(threshold, "facts", "frauds"),
         order=[threshold.desc()],
         totals={"flagged": F.col("facts"), "true_positives": F.col("frauds")},
     )
@@ -177,7 +169,7 @@ def fraud_rule_mining(
     chosen = F.filter("terms", lambda _, index: F.bit_get("choice", index) == 1)
     keys = ("transaction_type_key", "risk_signal_key", "location_key")
     rules = (
-        _fraud_counts(tables["fact_transaction"], *keys)
+        fact_totals(tables["fact_transaction"], *keys)
         .join(tables["dim_transaction_type"], "transaction_type_key")
         .join(tables["dim_risk_signal"], "risk_signal_key")
         .join(tables["dim_location"], "location_key", "left")

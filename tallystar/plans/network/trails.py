@@ -111,15 +111,20 @@ def stolen_funds_trace(
         )
     )
     frontier = moves.rows.where("is_fraud").withColumn("origin_key", F.col("transaction_key"))
-    trail, levels = ["origin_key", "transaction_key"], []
-    while not levels or levels[-1].figures["transfers"]:
-        open_ends = frontier.where(~F.col("is_cash_out"))
-        reached = _continuations(open_ends, moves.rows, within_hours, min_kept_pct)
+    trail, levels, seen = ["origin_key", "transaction_key"], [], []
+    goes_on = ~F.col("is_cash_out")
+    span = {"earliest_open": F.min(F.when(goes_on, F.col("step"))), "latest": F.max("step")}
+    while True:
+        reached = _continuations(frontier.where(goes_on), moves.rows, within_hours, min_kept_pct)
         reached = reached.select(*trail, F.lit(len(levels) + 1).alias("hops"), *details).distinct()
-        if levels:
-            reached = reached.join(read_together(levels), trail, "left_anti")
-        levels.append(snapshot(reached, transfers=F.count_if(~F.col("is_cash_out"))))
-        frontier = levels[-1].rows
+        if seen:
+            reached = reached.join(read_together(seen), trail, "left_anti")
+        levels.append(snapshot(reached, **span))
+        frontier, earliest_open = levels[-1].rows, levels[-1].figures["earliest_open"]
+        if earliest_open is None:
+            break
+        # Trails only run forward in time, so levels that lie wholly behind cannot be met again.
+        seen = [level for level in levels if level.figures["latest"] >= earliest_open]
     moves.discard()
     return read_together(levels).drop("step")
 
@@ -133,7 +138,7 @@ def _continuations(
     def band(amount: Column) -> Column:
         return F.floor(F.log1p(amount) / band_width)
 
-    amount, block = F.col("amount"), hour_block("step", block_hours)
+    amount, block = F.col("amount"), hour_block(F.col("step"), block_hours)
     least = amount * min_kept_pct / 100
     probes = (
         received.withColumn("block", F.explode(F.array(block, block + 1)))

@@ -13,8 +13,12 @@ from tallystar.plans.quality.constraints import (
     quality_report,
 )
 from tallystar.plans.quality.coverage import daily_restatement, report_coverage
-from tallystar.plans.quality.profiles import fact_column_profile, feed_lateness_report
-from tallystar.plans.quality.reconciliation import load_column_diff
+from tallystar.plans.quality.profiles import (
+    fact_column_profile,
+    fact_daily_checksums,
+    feed_lateness_report,
+)
+from tallystar.plans.quality.reconciliation import ledger_fact_reconciliation, load_column_diff
 
 __all__ = [
     "account_history_check",
@@ -23,9 +27,11 @@ __all__ = [
     "daily_restatement",
     "derived_measure_audit",
     "fact_column_profile",
+    "fact_daily_checksums",
     "fact_deduplication",
     "fact_quarantine",
     "feed_lateness_report",
+    "ledger_fact_reconciliation",
     "load_column_diff",
     "orphan_key_audit",
     "quality_report",

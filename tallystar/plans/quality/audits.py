@@ -9,8 +9,8 @@ from pyspark.sql.types import DecimalType
 from tallystar import model
 from tallystar.functions.accounts import both_sides, is_merchant, side_name
 from tallystar.functions.decimals import count_sum, money_sum
-from tallystar.functions.flags import any_of, is_set
-from tallystar.operators.facts import balance_measures
+from tallystar.functions.flags import any_of
+from tallystar.operators.facts import balance_measures, fact_totals
 from tallystar.operators.history import of_latest_version
 from tallystar.operators.ledger import each_once
 from tallystar.operators.ordering import key_range, with_previous
@@ -33,16 +33,9 @@ def orphan_key_audit(spark: SparkSession, source: str) -> DataFrame:
     The fact is scanned once and reduced to one row per key value before any dimension is joined.
     """
     tables = Warehouse(spark, source)
-    usage = (
-        tables["fact_transaction"]
-        .unpivot(["transaction_amount", "is_fraud"], list(FOREIGN_KEYS), "fact_column", "key")
-        .groupBy("fact_column", "key")
-        .agg(
-            F.count("*").alias("facts"),
-            F.sum("transaction_amount").alias("amount"),
-            F.count_if(is_set("is_fraud")).alias("frauds"),
-        )
-    )
+    measures = ["transaction_amount", "is_fraud"]
+    keys = tables["fact_transaction"].unpivot(measures, list(FOREIGN_KEYS), "fact_column", "key")
+    usage = fact_totals(keys, "fact_column", "key")
     known = (
         tables[spec.name].select(F.lit(column).alias("fact_column"), F.col(*spec.key).alias("key"))
         for column, spec in FOREIGN_KEYS.items()

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.decimals import count_sum, money_sum
 from tallystar.functions.flags import first_that_holds, holds, is_set
+from tallystar.model import DIM_DATE, DIM_RISK_SIGNAL, DIM_TRANSACTION_TYPE
 from tallystar.operators.corrections import net_changes
-from tallystar.operators.facts import with_calendar_date
+from tallystar.operators.facts import fact_totals, with_calendar_date
 from tallystar.operators.joins import lookup_join
 from tallystar.sources.warehouse import Warehouse
 
@@ -48,17 +49,11 @@ def report_coverage(spark: SparkSession, source: str) -> DataFrame:
     for key, trait in roles.items():
         accounts = tables["dim_account"].select(F.col("account_key").alias(key), trait)
         rows = lookup_join(rows, accounts, key, "left")
+    for spec in (DIM_DATE, DIM_TRANSACTION_TYPE, DIM_RISK_SIGNAL):
+        rows = rows.join(tables[spec.name], list(spec.key), "left")
     outcomes = {name: first_that_holds(why, "COUNTED") for name, why in _exclusions().items()}
     return (
-        rows.join(tables["dim_date"], "date_key", "left")
-        .join(tables["dim_transaction_type"], "transaction_type_key", "left")
-        .join(tables["dim_risk_signal"], "risk_signal_key", "left")
-        .groupBy(*(outcome.alias(report) for report, outcome in outcomes.items()))
-        .agg(
-            F.count("*").alias("facts"),
-            F.sum("transaction_amount").alias("amount"),
-            F.count_if(is_set("is_fraud")).alias("frauds"),
-        )
+        fact_totals(rows, *(outcome.alias(report) for report, outcome in outcomes.items()))
         .unpivot(["facts", "amount", "frauds"], list(outcomes), "report", "outcome")
         .groupBy("report", "outcome")
         .agg(

@@ -1,12 +1,12 @@
 """Control figures that describe the transaction fact and the ledger feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, NumericType
+from pyspark.sql.types import BooleanType, DecimalType, IntegralType, NumericType
 
 from tallystar.functions.decimals import count_sum
 from tallystar.functions.steps import delivery_delay, step_date
-from tallystar.model import BIGINT
+from tallystar.model import BIGINT, FACT_TRANSACTION, FLAG
 from tallystar.sources.literals import literal_rows
 from tallystar.sources.warehouse import Warehouse
 
@@ -19,12 +19,12 @@ def numeric_profile(rows: DataFrame) -> DataFrame:
     Each value travels in a slot of its own type. Only distinct values are widened to the common
     decimal, which is far slower to hash than the stored types.
     """
+    whole = (BooleanType, IntegralType)
     kinds = {
-        field.name: BIGINT if isinstance(field.dataType, IntegralType) else field.dataType
+        field.name: BIGINT if isinstance(field.dataType, whole) else field.dataType
         for field in rows.schema
-        if isinstance(field.dataType, NumericType)
+        if isinstance(field.dataType, (BooleanType, NumericType))
     }
-    kinds |= {name: BIGINT for name, kind in rows.dtypes if kind == "boolean"}
     slots = {kind: f"slot_{index}" for index, kind in enumerate(dict.fromkeys(kinds.values()))}
     cells = []
     for index, (name, kind) in enumerate(kinds.items()):
@@ -65,6 +65,28 @@ def fact_column_profile(spark: SparkSession, source: str) -> DataFrame:
     return numeric_profile(Warehouse(spark, source)["fact_transaction"])
 
 
+def fact_daily_checksums(spark: SparkSession, source: str) -> DataFrame:
+    """A fingerprint of each day's facts, to compare two copies without moving rows between them.
+
+    A row is written as its values joined by "|", with flags as 0 or 1, null as nothing and no load
+    time. The checksum adds up the first 60 bits of each row's MD5, so it ignores order but not
+    repeats, and any SQL engine can compute it. ``day_key`` is the date key without its hour.
+    """
+
+    def text(name: str) -> Column:
+        is_flag = FACT_TRANSACTION.attributes[name] == FLAG
+        value = F.col(name).cast(FLAG).cast("int") if is_flag else F.col(name)
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    digest = F.md5(F.concat_ws("|", *map(text, FACT_TRANSACTION.attributes)))
+    fingerprint = F.conv(F.substring(digest, 1, 15), 16, 10).cast(DecimalType(28, 0))
+    return (
+        Warehouse(spark, source)["fact_transaction"]
+        .groupBy(F.expr("date_key div 100").alias("day_key"))
+        .agg(F.count("*").alias("row_count"), F.sum(fingerprint).alias("checksum"))
+    )
+
+
 def feed_lateness_report(spark: SparkSession, source: str, *, late_hours: int = 24) -> DataFrame:
     """Per day, how many ledger rows came again, early or late, and how long 99% of them took.
 

@@ -1,13 +1,17 @@
-"""Comparing a fresh extract with the loaded facts, column by column."""
+"""Comparing the loaded facts with the feeds that they came from."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallystar.functions.decimals import count_sum
-from tallystar.model import FACT_TRANSACTION, FLAG, MONEY
+from tallystar.functions.flags import names_that_hold
+from tallystar.functions.steps import date_key, step_date, step_hour
+from tallystar.model import FACT_TRANSACTION, FLAG, LOAD_TIME, MONEY
 from tallystar.operators.conform import lower_case_names
+from tallystar.operators.facts import FACT_NAMES
 from tallystar.operators.joins import lookup_join
+from tallystar.operators.ledger import each_once
 from tallystar.sources.scratch import snapshot
 from tallystar.sources.warehouse import Warehouse
 
@@ -18,6 +22,36 @@ ANY_VALUE = DecimalType(38, 6)
 PAIRING_LIMIT = 16
 
 
+def ledger_fact_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Each stored fact that the ledger delivers again, with the ``differences`` between the two.
+
+    An incremental load skips these transactions, which is only right where nothing differs. Hour,
+    type, amount, balances and label are compared; null equals only null.
+    """
+    tables = Warehouse(spark, source)
+    delivered = each_once(
+        tables["ledger"],
+        date_key(step_date(), step_hour()).alias("hour"),
+        F.col("type_code").alias("code"),
+        F.col("is_fraud").alias("label"),
+        *FACT_NAMES,
+    )
+    stored = (
+        lookup_join(tables["fact_transaction"], delivered, KEY)
+        .join(tables["dim_transaction_type"].drop(LOAD_TIME), "transaction_type_key", "left")
+        .withColumn("is_fraud", F.col("is_fraud").cast(FLAG))
+    )
+    compared = {"hour": "date_key", "code": "type_code", **FACT_NAMES, "label": "is_fraud"}
+    differs = {ours: ~F.col(ours).eqNullSafe(F.col(theirs)) for theirs, ours in compared.items()}
+    return stored.select(
+        KEY,
+        LOAD_TIME,
+        F.col("transaction_amount").alias("stored_amount"),
+        F.col("amount").alias("ledger_amount"),
+        names_that_hold(differs).alias("differences"),
+    )
+
+
 def load_column_diff(spark: SparkSession, source: str) -> DataFrame:
     """Per column, how many pairs of a staged and a loaded row of the same transaction disagree.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import SettingsError
+from tallystar.session import is_local
 from tallystar.sources.paths import StoragePath, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -26,7 +27,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallystar-"))
     return context.getCheckpointDir()

@@ -73,12 +73,15 @@ def stream_transfer_cash_out(
     """
     warehouse = open_target(spark, target)
     ledger = read_feed(spark, source, "ledger", options).where(F.col("amount") > 0)
-    block = hour_block("step", max(within_hours, 1))
+    # Blocks are several windows long, so that most transfers wait in just one of them.
+    block_hours = 4 * max(within_hours, 1)
+    block = hour_block(F.col("step"), block_hours)
+    last_block = hour_block(F.col("step") + within_hours, block_hours)
     transfers = (
         first_deliveries(
             movements(ledger, "TRANSFER"), options, "orig_id", "dest_id", "amount", "step"
         )
-        .withColumn("block", F.explode(F.array(block, block + 1)))
+        .withColumn("block", F.explode(F.sequence(block, last_block)))
         .toDF("transfer_key", "source_id", "mule_id", "amount", "transfer_step", "block")
     )
     cash_outs = (

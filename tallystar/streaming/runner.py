@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import SettingsError
-from tallystar.session import scoped_settings
+from tallystar.session import is_local, scoped_settings
 from tallystar.sources.feeds import FEED_SCHEMAS
 from tallystar.sources.warehouse import Draft, Warehouse
 
@@ -102,10 +102,7 @@ def run_stream(
             warehouse.publish(*step(batch, batch_id), progress={name: batch_id})
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    # State keeps its first number of partitions, and nothing coalesces them at run time.
-    partitions = "spark.sql.shuffle.partitions"
-    sizing = {partitions: spark.conf.get(partitions, str(spark.sparkContext.defaultParallelism))}
-    with scoped_settings(spark, STATE_SETTINGS | sizing):
+    with scoped_settings(spark, STATE_SETTINGS | _state_sizing(spark)):
         query = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", str(checkpoint))
@@ -117,3 +114,11 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _state_sizing(spark: SparkSession) -> dict[str, str]:
+    """Nothing merges small state partitions, so one machine gets no more than it has cores."""
+    setting = "spark.sql.shuffle.partitions"
+    if not is_local(spark):
+        return {}
+    return {setting: str(min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism))}

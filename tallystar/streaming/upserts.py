@@ -1,26 +1,44 @@
-"""Keeping a keyed table current from a stream, at a cost that follows the changes."""
+"""Keeping a keyed table current from a stream, at a cost that follows the changes.
+
+Each batch appends the new state of the keys that it changed, with its ``batch_id`` and a mark
+``is_deleted``; the latest row of a key counts. Every so many batches the table is rewritten with
+current rows only, which keeps reads short.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tallystar.model import BIGINT, FLAG
+from tallystar.sources.literals import no_rows
 from tallystar.sources.warehouse import Draft, Warehouse, cast_like
 from tallystar.streaming.runner import StreamOptions, run_stream
 
 BATCHES_PER_COMPACTION = 16
+KEY_MARK = "is_upsert_key"
+
+
+def current_rows(warehouse: Warehouse, name: str, matching: DataFrame | None = None) -> DataFrame:
+    """An upserted table as of its last batch, optionally for ``matching`` key values only."""
+    rows = warehouse[name]
+    if matching is not None:
+        rows = rows.join(matching, matching.columns, "left_semi")
+    if len(warehouse.files(name).folders) > 1:
+        rows = _latest(rows)
+    return rows.where(~F.col("is_deleted")).drop("batch_id", "is_deleted")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    key = [field.name for field in rows.schema if KEY_MARK in field.metadata]
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch_id")))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table to which each batch appends the new state of the keys that it changed.
-
-    Stored rows carry their ``batch_id`` and ``is_deleted``; the latest row of a key counts. Every
-    so many batches the table is rewritten with current rows only, which keeps reads short.
-    """
+    """The writing side of an upserted table. Its key is recorded in the schema, for readers."""
 
     warehouse: Warehouse
     name: str
@@ -28,34 +46,23 @@ class UpsertTable:
     key: Sequence[str]
 
     def current(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as of the last published batch, optionally of the ``matching`` keys only."""
-        stored = self._stored()
-        if matching is not None:
-            stored = stored.join(matching, matching.columns, "left_semi")
-        return self._latest(stored).select(*self.schema.names)
+        if self.name not in self.warehouse:
+            return no_rows(self.warehouse.spark, self.schema)
+        return current_rows(self.warehouse, self.name, matching)
 
     def stage(self, changed: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> Draft:
         """Write the ``changed`` rows of a batch, and the keys that it ``deleted``."""
-        rows = changed.withColumn("is_deleted", F.lit(False))
+        rows = cast_like(changed, self.schema).withColumn("is_deleted", F.lit(False))
         if deleted is not None:
             removals = deleted.withColumn("is_deleted", F.lit(True))
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        rows = cast_like(rows.withColumn("batch_id", F.lit(batch_id)), self._stored_schema())
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        for column in self.key:
+            rows = rows.withMetadata(column, {KEY_MARK: True})
         if (batch_id + 1) % BATCHES_PER_COMPACTION:
             return self.warehouse.stage_append(self.name, rows)
-        return self.warehouse.stage(self.name, self._latest(rows.unionByName(self._stored())))
-
-    def _stored_schema(self) -> StructType:
-        bookkeeping = [StructField("batch_id", BIGINT), StructField("is_deleted", FLAG)]
-        return StructType([*self.schema, *bookkeeping])
-
-    def _stored(self) -> DataFrame:
-        return self.warehouse.get(self.name, self._stored_schema())
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch_id"))
-        ranked = rows.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where((F.col("_age") == 1) & ~F.col("is_deleted")).drop("_age")
+        everything = rows.unionByName(self.warehouse.get(self.name, rows.schema))
+        return self.warehouse.stage(self.name, _latest(everything).where(~F.col("is_deleted")))
 
 
 def keep_current(
