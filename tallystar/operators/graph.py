@@ -11,6 +11,7 @@ only once. Each pass is written to shared storage, so a lost executor costs one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.errors import SettingsError
 from tallystar.operators.joins import lookup_join
 from tallystar.sources.scratch import Snapshot, advance, materialize, read_together, snapshot
 
@@ -127,6 +128,8 @@ def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     average mass per step, which is what lets a hub converge in a number of steps that does not
     depend on the size of the graph. The test below mixes the two bounds.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise SettingsError("PageRank needs a damping below 1 and a tolerance above 0 to converge")
     nodes, routes = _numbered_routes(links, damping)
     tally, mass, stays = F.col("tally"), F.col("mass"), F.isnull("share")
     rows = nodes.select("node", F.lit(0.0).alias("tally"), F.lit(1.0).alias("mass"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallystar.errors import SettingsError
 from tallystar.functions.decimals import count_sum
 from tallystar.functions.flags import holds
 from tallystar.operators.joins import lookup_join
@@ -24,9 +25,13 @@ def approx_similar_merchants(
       Someone who pays everybody thus proposes no pair.
     - Held-back payers are looked up only for pairs that they could still carry over the line.
     """
+    if not 0 < min_similarity_pct <= 100:
+        raise SettingsError("min_similarity_pct must be between 1 and 100")
     payments = merchant_payments(Warehouse(spark, source)["ledger"])
+    # At similarity t, the smaller merchant shares at least 2t / (1 + t) of its payers.
+    held_back_pct = min(min_similarity_pct, 50)
     clientele = materialize(
-        _with_held_back(payments.select("merchant_id", "orig_id").distinct(), min_similarity_pct)
+        _with_held_back(payments.select("merchant_id", "orig_id").distinct(), held_back_pct)
         .where(F.col("payers") >= min_payers)
         .select("merchant_id", "orig_id", "payers", "held_back", "is_held_back")
     )

@@ -13,6 +13,8 @@ from tallystar.operators.facts import with_calendar_date
 from tallystar.operators.summaries import DAY_KEY, daily_activity, stage_refresh, summary_table
 from tallystar.sources.warehouse import Warehouse, open_target
 
+REFRESHED = "daily_activity_refreshed_until"
+
 
 def _write_summary(
     tables: Warehouse, warehouse: Warehouse, spec: TableSpec, load_ts: datetime | None
@@ -43,23 +45,30 @@ def daily_activity_refresh(
     source: str,
     target: str | None = None,
     *,
-    loaded_since: datetime = datetime(2024, 2, 15),
+    first_cutoff: datetime = datetime(2024, 2, 15),
     load_ts: datetime | None = None,
 ) -> DataFrame:
-    """Recompute only the days of the daily summary that facts loaded since a given time touch.
+    """Recompute only the days of the daily summary that newly loaded facts touch.
 
-    Late facts reopen their own, earlier day. If ``target`` has no summary yet, that of the older
-    facts is stored first. The result marks each row as KEPT, UPDATED or INSERTED by this run.
+    Late facts reopen their own, earlier day. A refresh records the latest load time that it has
+    seen, and the next one starts there. The first starts at ``first_cutoff``; if ``target`` has no
+    summary yet, that of the facts loaded before then is stored first. The result marks each row as
+    KEPT, UPDATED or INSERTED by this run.
     """
     spec = FACT_DAILY_ACTIVITY
     tables, warehouse = Warehouse(spark, source), open_target(spark, target)
-    facts, is_new = tables["fact_transaction"], F.col(LOAD_TIME) >= wall_clock(loaded_since)
+    cutoff = datetime.fromisoformat(warehouse.progress.get(REFRESHED, first_cutoff.isoformat()))
+    facts, is_new = tables["fact_transaction"], F.col(LOAD_TIME) >= wall_clock(cutoff)
     if spec.name not in warehouse:
         starting = conform(daily_activity(facts.where(~is_new), tables), spec, load_ts)
         warehouse.publish(warehouse.stage(spec.name, starting, partition_by=DAY_KEY))
 
     before = warehouse[spec.name].select(*spec.key, F.col("transaction_count").alias("counted"))
-    warehouse.publish(stage_refresh(tables, warehouse, spec, facts.where(is_new), load_ts))
+    latest_load = facts.where(is_new).agg(F.max(LOAD_TIME)).first()[0] or cutoff
+    warehouse.publish(
+        stage_refresh(tables, warehouse, spec, facts.where(is_new), load_ts),
+        progress={REFRESHED: latest_load.isoformat()},
+    )
 
     counted = F.col("counted")
     action = first_that_holds(

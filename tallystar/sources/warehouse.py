@@ -31,6 +31,9 @@ from tallystar.sources.scratch import scratch_folder
 # Named like a partition, so that Spark can prune the real partitions of several drafts at once.
 _DRAFT_PREFIX = "/draft=d"
 
+# How far each stream or incremental job has come, under a name of its choosing.
+Progress = dict[str, int | str]
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -78,7 +81,7 @@ class Warehouse:
         self.spark = spark
         self.root = StoragePath(spark, root)
         self.version = 0
-        self.progress: dict[str, int] = {}
+        self.progress: Progress = {}
         self._tables: dict[str, TableFiles] = {}
         commits = self.root.matches("_commits/*.json")
         if commits:
@@ -174,8 +177,8 @@ class Warehouse:
         future._tables = self._tables | {draft.name: draft.table for draft in drafts}
         return future
 
-    def publish(self, *drafts: Draft, progress: dict[str, int] | None = None) -> None:
-        """Make all the drafts visible at once, together with a stream's position."""
+    def publish(self, *drafts: Draft, progress: Progress | None = None) -> None:
+        """Make all the drafts visible at once, together with the job's progress."""
         self._commit({draft.name: draft.table for draft in drafts}, progress or {})
 
     def adopt(self, other: Warehouse, names: Iterable[str]) -> None:
@@ -200,7 +203,7 @@ class Warehouse:
     def _draft(self, name: str, written: TableFiles, is_empty: bool) -> Draft:
         return Draft(name, written, is_empty, partial(written.read, self.spark))
 
-    def _commit(self, changes: dict[str, TableFiles], progress: dict[str, int]) -> None:
+    def _commit(self, changes: dict[str, TableFiles], progress: Progress) -> None:
         own = f"{self.root}/"
         commit = {
             "version": self.version + 1,

@@ -1,5 +1,7 @@
+import random
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ from tallystar.plans import estimates
 from tallystar.plans.estimates.sketches import SENDER_SKETCHES, active_senders
 from tallystar.sources.warehouse import Warehouse
 from tests import tables
-from tests.compare import query, records
+from tests.compare import assert_rows, query, records
 
 MOVEMENTS = """(
     SELECT DISTINCT *, DATE '2024-01-01' + floor((step - 1) / 24)::INT AS day
@@ -122,3 +124,21 @@ def test_someone_who_pays_every_merchant_creates_no_pairs(spark, source):
     ledger = [tables.entry(key, 1, "PAYMENT", 1, *pair) for key, pair in enumerate(pairs)]
     similar = estimates.approx_similar_merchants(spark, tables.write_tables(source, ledger=ledger))
     assert similar.collect() == [("M7", "Mtwin", 2, 0.2)]
+
+
+@pytest.mark.parametrize("percent", [5, 60, 100])
+def test_no_similar_pair_is_missed_at_other_thresholds(spark, source, percent):
+    rng = random.Random(percent)
+    clientele = {f"M{n:02}": set(rng.sample(range(7), rng.randint(1, 7))) for n in range(40)}
+    pairs = [(f"C{payer}", merchant) for merchant, payers in clientele.items() for payer in payers]
+    ledger = [tables.entry(key, 1, "PAYMENT", 1, *pair) for key, pair in enumerate(pairs)]
+    similar = estimates.approx_similar_merchants(
+        spark, tables.write_tables(source, ledger=ledger), min_payers=1, min_similarity_pct=percent
+    )
+    expected = [
+        (a, b, len(ours & theirs))
+        for (a, ours), (b, theirs) in combinations(clientele.items(), 2)
+        if 100 * len(ours & theirs) >= percent * len(ours | theirs)
+    ]
+    assert expected
+    assert_rows(similar, "merchant_a merchant_b shared_payers", expected)

@@ -104,3 +104,14 @@ def test_refresh_rewrites_only_the_touched_days(spark, source, target, stop_at_p
     modelling.daily_activity_refresh(spark, folder, target)
     repeated = Warehouse(spark, target)[FACT_DAILY_ACTIVITY.name]
     assert bag(repeated, *FACT_DAILY_ACTIVITY.attributes) == rebuilt
+
+
+def test_a_refresh_starts_where_the_last_one_ended(spark, source, target):
+    def refresh(loads: int) -> set[str]:
+        facts = [fact(n, 24 * n, dw_load_ts=datetime(2024, 3, n)) for n in range(1, loads + 1)]
+        folder = tables.write_tables(source, fact_transaction=facts)
+        assert modelling.daily_activity_refresh(spark, folder, target).count() == loads
+        return set(Warehouse(spark, target)[FACT_DAILY_ACTIVITY.name].inputFiles())
+
+    # The last load that was seen is looked at again, in case it was still being written.
+    assert len(refresh(loads=3) & refresh(loads=4)) == 2
