@@ -1,4 +1,4 @@
-"""Joining a large frame that has hot keys to a lookup that grows with the data."""
+"""Joins between frames that both grow with the data."""
 
 from collections.abc import Sequence
 
@@ -32,3 +32,13 @@ def lookup_join(
     if where is not None:
         conditions.append(where)
     return rows.join(lookup.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+
+
+def within_span_of(history: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+    """The part of a long ``history`` that can match a small ``increment`` on ``key``.
+
+    The two ends are fetched first, because only as literals do they reach the Parquet scan. Where
+    keys rise over time, old files are then not read at all.
+    """
+    low, high = increment.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).between(F.lit(low), F.lit(high)))

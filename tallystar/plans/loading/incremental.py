@@ -17,6 +17,7 @@ from tallystar.operators import dimensions
 from tallystar.operators.conform import conform
 from tallystar.operators.facts import derive_facts, with_signal_key
 from tallystar.operators.history import START, version_timeline, with_version
+from tallystar.operators.joins import within_span_of
 from tallystar.operators.ledger import screen_for_warehouse
 from tallystar.operators.summaries import stage_refresh
 from tallystar.plans.loading.build import REJECTED
@@ -82,13 +83,9 @@ def ledger_incremental_load(
 
 
 def _with_outcome(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Only stored keys inside the ledger's key range are shuffled, not the whole history."""
-    key = F.col("transaction_key")
-    lowest, highest = ledger.agg(F.min(key), F.max(key)).first()
     loaded = (
-        warehouse["fact_transaction"]
-        .where(key.between(F.lit(lowest), F.lit(highest)))
-        .select(key, F.lit(True).alias("is_loaded"))
+        within_span_of(warehouse["fact_transaction"], ledger, "transaction_key")
+        .select("transaction_key", F.lit(True).alias("is_loaded"))
         .distinct()
     )
     outcome = first_that_holds(

@@ -10,7 +10,7 @@ from tallystar.functions.steps import date_key, step_date, step_hour
 from tallystar.model import FACT_TRANSACTION, FLAG, LOAD_TIME, MONEY
 from tallystar.operators.conform import lower_case_names
 from tallystar.operators.facts import FACT_NAMES
-from tallystar.operators.joins import lookup_join
+from tallystar.operators.joins import lookup_join, within_span_of
 from tallystar.operators.ledger import each_once
 from tallystar.sources.scratch import snapshot
 from tallystar.sources.warehouse import Warehouse
@@ -36,8 +36,9 @@ def ledger_fact_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         F.col("is_fraud").alias("label"),
         *FACT_NAMES,
     )
+    facts = within_span_of(tables["fact_transaction"], tables["ledger"], KEY)
     stored = (
-        lookup_join(tables["fact_transaction"], delivered, KEY)
+        lookup_join(facts, delivered, KEY)
         .join(tables["dim_transaction_type"].drop(LOAD_TIME), "transaction_type_key", "left")
         .withColumn("is_fraud", F.col("is_fraud").cast(FLAG))
     )

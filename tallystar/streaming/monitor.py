@@ -10,7 +10,7 @@ from tallystar.functions.decimals import count_sum, percent
 from tallystar.functions.flags import is_set
 from tallystar.model import BIGINT, DATE
 from tallystar.operators.facts import with_calendar_date
-from tallystar.operators.joins import lookup_join
+from tallystar.operators.joins import lookup_join, within_span_of
 from tallystar.session import run_together
 from tallystar.sources.warehouse import Draft, Warehouse, open_target
 from tallystar.streaming.runner import StreamOptions, read_feed, run_stream
@@ -87,8 +87,11 @@ def _count_changes(before: Warehouse, new_facts: DataFrame, new_verdicts: DataFr
     key, is_new = "transaction_key", F.col("is_new")
 
     def with_earlier(name: str, new: DataFrame, keys: DataFrame) -> DataFrame:
-        earlier = lookup_join(before.get(name, new.schema), keys.distinct(), key, "left_semi")
-        return new.withColumn("is_new", F.lit(True)).union(earlier.select("*", F.lit(False)))
+        rows = new.withColumn("is_new", F.lit(True))
+        if name not in before:
+            return rows
+        log = within_span_of(before[name], keys, key).withColumn("is_new", F.lit(False))
+        return rows.unionByName(lookup_join(log, keys.distinct(), key, "left_semi"))
 
     judged_keys = new_verdicts.select(key)
     facts = with_earlier(FACTS, new_facts, judged_keys)

@@ -5,6 +5,8 @@ distinct values. Here open sessions are visible and any late row may still join
 batch rebuilds just the sessions that its rows touch from a log of hourly activity.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -55,7 +57,7 @@ def stream_sender_sessions(
                 F.count("*").alias("transactions"), money_sum("amount").alias("amount")
             ),
         )
-        stored = sessions.current(matching=arrivals.rows.select("orig_id").distinct())
+        stored = sessions.current(partial(_within_reach, arrivals.rows, max_gap_hours))
         spans = snapshot(
             _touched_spans(arrivals.rows, stored, max_gap_hours), earliest=F.min("session_start")
         )
@@ -64,9 +66,8 @@ def stream_sender_sessions(
         absorbed = spans.rows.where(
             F.col("is_stored") & (F.col("first_step") != F.col("session_start"))
         )
-        changes = sessions.stage(
-            _rebuild(spans.rows, recent), batch_id, deleted=absorbed.select(*sessions.key)
-        )
+        deleted = absorbed.select(*sessions.key, "last_step")
+        changes = sessions.stage(_rebuild(spans.rows, recent), batch_id, deleted)
         spans.discard()
         return [arrivals, changes]
 
@@ -75,6 +76,13 @@ def stream_sender_sessions(
     return sessions.current()
 
 
+def _within_reach(arrivals: DataFrame, max_gap: int, sessions: DataFrame) -> DataFrame:
+    """Sessions of the arriving senders that had not ended too early. A session's end only rises."""
+    earliest = F.lit(arrivals.agg(F.min("step") - max_gap).first()[0])
+    senders = arrivals.select("orig_id").distinct()
+    return sessions.where(F.col("last_step") >= earliest).join(senders, "orig_id", "left_semi")
+
+
 def _touched_spans(arrivals: DataFrame, stored: DataFrame, max_gap: int) -> DataFrame:
     """The new hours and the stored sessions that they reach, each with its ``session_start``.
 

@@ -5,7 +5,7 @@ Each batch appends the new state of the keys that it changed, with its ``batch_i
 current rows only, which keeps reads short.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -19,12 +19,15 @@ from tallystar.streaming.runner import StreamOptions, run_stream
 BATCHES_PER_COMPACTION = 16
 KEY_MARK = "is_upsert_key"
 
+Narrowing = Callable[[DataFrame], DataFrame]
 
-def current_rows(warehouse: Warehouse, name: str, matching: DataFrame | None = None) -> DataFrame:
-    """An upserted table as of its last batch, optionally for ``matching`` key values only."""
-    rows = warehouse[name]
-    if matching is not None:
-        rows = rows.join(matching, matching.columns, "left_semi")
+
+def current_rows(warehouse: Warehouse, name: str, narrow: Narrowing | None = None) -> DataFrame:
+    """An upserted table as of its last batch.
+
+    ``narrow`` may drop rows beforehand, as long as it drops a key's older rows with its latest.
+    """
+    rows = narrow(warehouse[name]) if narrow else warehouse[name]
     if len(warehouse.files(name).folders) > 1:
         rows = _latest(rows)
     return rows.where(~F.col("is_deleted")).drop("batch_id", "is_deleted")
@@ -45,10 +48,10 @@ class UpsertTable:
     schema: StructType
     key: Sequence[str]
 
-    def current(self, matching: DataFrame | None = None) -> DataFrame:
+    def current(self, narrow: Narrowing | None = None) -> DataFrame:
         if self.name not in self.warehouse:
             return no_rows(self.warehouse.spark, self.schema)
-        return current_rows(self.warehouse, self.name, matching)
+        return current_rows(self.warehouse, self.name, narrow)
 
     def stage(self, changed: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> Draft:
         """Write the ``changed`` rows of a batch, and the keys that it ``deleted``."""

@@ -1,10 +1,12 @@
 """Properties of the physical plans that keep the jobs workable on large, skewed data."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallystar.jobs import JOBS
-from tallystar.operators.joins import lookup_join
+from tallystar.operators.joins import lookup_join, within_span_of
 from tallystar.session import scoped_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -57,6 +59,18 @@ def test_a_date_range_reaches_the_scan(spark, sample, final_plan):
     assert "GreaterThanOrEqual(date_key,2024011500)" in plan
 
 
+def test_history_outside_an_increment_is_not_read(spark, tmp_path):
+    for first in (0, 1000):
+        keys = pa.table({"key": range(first, first + 1000)})
+        pq.write_table(keys, tmp_path / f"{first}.parquet")
+    # The older file is damaged on purpose, all but its footer, so reading it would fail.
+    with open(tmp_path / "0.parquet", "r+b") as older:
+        older.seek(4)
+        older.write(bytes(500))
+    increment = spark.range(1500, 1510).toDF("key")
+    assert within_span_of(spark.read.parquet(str(tmp_path)), increment, "key").count() == 10
+
+
 def test_velocity_deduplicates_the_ledger_once_and_without_memos(spark, sample, final_plan):
     plan = final_plan(JOBS["sender_velocity"](spark, sample))
     assert plan.count("FileScan parquet [transaction_key") == 1 and "memo" not in plan

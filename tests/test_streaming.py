@@ -78,6 +78,15 @@ def test_a_late_row_merges_two_sessions(spark, inbox, target):
     assert sorted(sessions.collect()) == [("C1", 1, 13, 3, 30, 2), ("C1", 20, 20, 1, 10, 1)]
 
 
+def test_sessions_stay_right_as_older_ones_fall_out_of_reach(spark, awkward, inbox, target):
+    ledger = pq.read_table(f"{awkward}/ledger.parquet").sort_by("received_ts")
+    for first in range(0, len(ledger), 600):
+        deliver(inbox, ledger.slice(first, 600))
+    streaming.stream_sender_sessions(spark, str(inbox), target, options=FILE_BY_FILE)
+    sessions = upserts.current_rows(Warehouse(spark, target), "sender_sessions")
+    assert_matches_sql(sessions, streaming.stream_sender_sessions, awkward)
+
+
 def test_accepted_rows_land_whole_in_folders_by_day(spark, inbox, target):
     rows = [entry(1, 1, memo=" rent "), entry(2, 30), entry(3, 30, amount=-1)]
     deliver(inbox, rows)
