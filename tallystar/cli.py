@@ -8,6 +8,7 @@ import sys
 import typing
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -99,5 +100,11 @@ def _add_setting(command: argparse.ArgumentParser, name: str, kind: type, defaul
         command.add_argument(flag, action=switch, default=default, help=hint)
         return
     kind = next(iter(typing.get_args(kind)), kind)
-    parse = kind.fromisoformat if kind in (date, datetime) else kind
-    command.add_argument(flag, type=parse, default=default, help=hint)
+    command.add_argument(flag, type=partial(_parse, kind), default=default, help=hint)
+
+
+def _parse(kind: type, text: str) -> object:
+    try:
+        return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)
+    except (ArithmeticError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a valid {kind.__name__}") from error

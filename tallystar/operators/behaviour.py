@@ -27,11 +27,9 @@ def with_sender_history(ledger: DataFrame) -> DataFrame:
     No later step is used. The windows run over one row per account, hour and place.
     """
     place = F.coalesce(F.pmod("location_id", F.lit(PLACE_SLOTS)), F.lit(NO_PLACE))
+    fields = ["step", "type_code", "amount", "orig_id", "orig_before", "dest_id", "is_fraud"]
     transactions = each_once(
-        movements(ledger),
-        *("step", "type_code", "amount", "orig_id", "orig_before", "dest_id", "is_fraud"),
-        place.alias("place"),
-        signal_mask().alias("signals"),
+        movements(ledger), *fields, place.alias("place"), signal_mask().alias("signals")
     )
     receives, amount, sent = F.col("is_receiver"), F.col("amount"), F.sum("sent")
     moment = ["orig_id", "step", "place"]

@@ -106,14 +106,15 @@ def k_core(links: DataFrame, k: int) -> DataFrame:
         degrees = received.groupBy("node").agg(F.count("*").alias("degree"))
         return degrees.where(F.col("degree") >= k)
 
-    core, state, size = survivors(links), None, None
-    while state is None or state.row_count not in (0, size):
-        size = state and state.row_count
+    core, state = survivors(links), None
+    while True:
         for _ in range(STEPS_PER_PASS):
             core = survivors(send(links, core.select("node")))
+        size_before = state.row_count if state else None
         state = advance(state, core)
         core = state.rows
-    return core
+        if state.row_count in (0, size_before):
+            return core
 
 
 def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.flags import how_many
 from tallystar.functions.signals import SIGNALS, fires
 from tallystar.functions.steps import step_hour
-from tallystar.operators.behaviour import with_sender_history
+from tallystar.operators.behaviour import NO_PLACE, with_sender_history
 
 TYPE_CODES = ["CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER"]
 
@@ -26,7 +26,7 @@ def _traits() -> dict[str, Column]:
     has_habits = F.col("sent_before") >= MIN_HISTORY
     times_usual = F.when(has_habits, F.exp(F.log1p(amount) - F.col("usual_size")))
     balance_share = F.try_divide(amount, F.col("orig_before").cast("double"))
-    rarely_here = (F.col("place") >= 0) & (F.col("sent_here_before") * 5 < F.col("sent_before"))
+    rarely_here = F.col("sent_here_before") * 5 < F.col("sent_before")
     return {
         "TYPE": F.array_position(F.lit(TYPE_CODES), F.col("type_code")),
         **{signal.reason: fires(F.col("signals"), signal) for signal in SIGNALS},
@@ -35,7 +35,7 @@ def _traits() -> dict[str, Column]:
         "AMOUNT_FOR_SENDER": _level(times_usual, 2, 5, 12),
         "WHOLE_TENS": amount % 10 == 0,
         "BALANCE_SHARE": _level(balance_share, 0.3, 0.7, 1),
-        "UNFAMILIAR_PLACE": has_habits & rarely_here,
+        "UNFAMILIAR_PLACE": has_habits & (F.col("place") != NO_PLACE) & rarely_here,
         # 1 after money came in during the last day, and 2 if most of it is now sent on.
         "PASS_THROUGH": how_many([inflow > 0, (inflow > 0) & amount.between(0.8 * inflow, inflow)]),
         "PACE": _level(F.col("sent_recently"), 1, 5),

@@ -5,14 +5,12 @@ with a splittable join instead of being spread by a window.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.decimals import money_sum
 from tallystar.functions.flags import any_of, first_that_holds, names_that_hold
-from tallystar.model import FACT_TRANSACTION, FLAG, LOAD_TIME, MONEY, MONEY_TOTAL
+from tallystar.model import FACT_TRANSACTION, FLAG, LOAD_TIME, MONEY_TOTAL
 from tallystar.operators.conform import (
     conform,
     has_misfit,
@@ -20,12 +18,13 @@ from tallystar.operators.conform import (
     lower_case_names,
     require_columns,
 )
+from tallystar.operators.facts import fact_totals
 from tallystar.operators.joins import lookup_join
-from tallystar.session import run_together
 from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse, cast_like, open_target
 
 FACTS = FACT_TRANSACTION.name
+HISTORY = "load_history"
 LINEAGE = ("staged_id", "source_file")
 
 
@@ -64,29 +63,30 @@ def staged_file_load(
     """
     staged = lower_case_names(Warehouse(spark, source)["staged_facts"])
     warehouse = open_target(spark, target)
-    is_loaded = F.col("status") == "LOADED"
-    if "load_history" in warehouse:
-        done = warehouse["load_history"].where(is_loaded)
+    require_columns(staged, FACT_TRANSACTION)
+    if HISTORY in warehouse:
+        done = warehouse[HISTORY].where(F.col("status") == "LOADED")
         staged = lookup_join(staged, done, "source_file", "left_anti")
 
-    require_columns(staged, FACT_TRANSACTION)
-    judged = _with_reasons(staged)
-    is_bad = F.col("reasons").isNotNull()
+    judged, is_bad = _with_reasons(staged), F.isnotnull("reasons")
+    files = materialize(
+        judged.groupBy("source_file").agg(
+            F.count("*").alias("staged_rows"), F.count_if(is_bad).alias("bad_rows")
+        )
+    )
     typed = conform(judged.where(~is_bad), FACT_TRANSACTION, load_ts, keep=LINEAGE)
-    verdicts = materialize(_file_verdicts(judged).withColumn(LOAD_TIME, load_time(load_ts)))
+    failed = files.where(F.col("bad_rows") > 0)
+    facts = warehouse.stage_append(FACTS, lookup_join(typed, failed, "source_file", "left_anti"))
 
-    def after_earlier_files(name: str, rows: DataFrame) -> DataFrame:
-        earlier = warehouse.get(name, rows.schema)
-        others = lookup_join(earlier, verdicts.select("source_file"), "source_file", "left_anti")
+    def beside_other_files(name: str, rows: DataFrame) -> DataFrame:
+        others = lookup_join(warehouse.get(name, rows.schema), files, "source_file", "left_anti")
         return others.unionByName(rows, allowMissingColumns=True)
 
-    failed = verdicts.where(~is_loaded).select("source_file")
-    good_rows = lookup_join(typed, failed, "source_file", "left_anti")
-    logs = {"load_history": verdicts, "bad_staged_rows": judged.where(is_bad)}
-    writes = [partial(warehouse.stage, n, after_earlier_files(n, rows)) for n, rows in logs.items()]
-    writes.append(partial(warehouse.stage_append, FACTS, good_rows))
-    warehouse.publish(*run_together(spark, writes))
-    return warehouse["load_history"].drop(LOAD_TIME)
+    history = _file_history(files, facts.rows).withColumn(LOAD_TIME, load_time(load_ts))
+    entries = {HISTORY: history, "bad_staged_rows": judged.where(is_bad)}
+    logs = warehouse.stage_all({name: beside_other_files(name, entries[name]) for name in entries})
+    warehouse.publish(facts.hiding(*LINEAGE), *logs)
+    return warehouse[HISTORY].drop(LOAD_TIME)
 
 
 def _with_reasons(staged: DataFrame) -> DataFrame:
@@ -99,15 +99,14 @@ def _with_reasons(staged: DataFrame) -> DataFrame:
     return staged.withColumn("reasons", names_that_hold(faults))
 
 
-def _file_verdicts(judged: DataFrame) -> DataFrame:
-    is_clean = F.count("reasons") == 0
-    amount = money_sum(F.col("transaction_amount").try_cast(MONEY))
-    return judged.groupBy("source_file").agg(
-        F.count("*").alias("staged_rows"),
-        F.count("reasons").alias("bad_rows"),
-        F.when(is_clean, "LOADED").otherwise("FAILED").alias("status"),
-        F.when(is_clean, F.count("*")).otherwise(0).alias("rows_loaded"),
-        F.when(is_clean, amount).otherwise(0).alias("amount_loaded"),
+def _file_history(files: DataFrame, written: DataFrame) -> DataFrame:
+    """What each file loaded is counted on the rows that were written, not on those offered."""
+    loaded = fact_totals(written, "source_file")
+    return files.join(loaded, "source_file", "left").select(
+        *files.columns,
+        F.when(F.col("bad_rows") == 0, "LOADED").otherwise("FAILED").alias("status"),
+        F.zeroifnull("facts").alias("rows_loaded"),
+        F.zeroifnull("amount").alias("amount_loaded"),
     )
 
 

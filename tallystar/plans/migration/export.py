@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import SettingsError
-from tallystar.model import BASE_TABLES, LOAD_TIME, TABLES, TableSpec
+from tallystar.model import BASE_TABLES, LOAD_TIME, SUMMARY_TABLES
 from tallystar.operators.summaries import summary_table
 from tallystar.session import run_together
 from tallystar.sources.literals import literal_rows
@@ -27,9 +27,11 @@ def warehouse_export(spark: SparkSession, source: str, target: str | None = None
         raise SettingsError(f"{output.root} holds a warehouse; export to a folder of its own")
     run = unique_name()
     pending = output.root / f"_pending-{run}"
-    exports = (partial(_export_table, tables, spec, pending) for spec in TABLES.values())
-    manifest = run_together(spark, exports)
-    for name in TABLES:
+    newest_load = tables["fact_transaction"].agg(F.max(LOAD_TIME)).first()[0]
+    contents = {spec.name: tables[spec.name] for spec in BASE_TABLES}
+    contents |= {spec.name: summary_table(tables, spec, newest_load) for spec in SUMMARY_TABLES}
+    manifest = run_together(spark, (partial(_write, *table, pending) for table in contents.items()))
+    for name in contents:
         folder = output.root / name
         if folder.exists():
             folder.move_to(output.root / f"_superseded/{run}/{name}")
@@ -38,14 +40,9 @@ def warehouse_export(spark: SparkSession, source: str, target: str | None = None
     return literal_rows(spark, manifest, "table_name string, row_count bigint, size_mb double")
 
 
-def _export_table(tables: Warehouse, spec: TableSpec, into: StoragePath) -> tuple[str, int, float]:
-    if spec in BASE_TABLES:
-        rows = tables[spec.name]
-    else:
-        newest_load = tables["fact_transaction"].agg(F.max(LOAD_TIME)).first()[0]
-        rows = summary_table(tables, spec, newest_load)
-    folder = into / spec.name
+def _write(name: str, rows: DataFrame, into: StoragePath) -> tuple[str, int, float]:
+    folder = into / name
     row_count = write_parquet(rows, str(folder))
     marker = folder / "_SUCCESS"
     data_bytes = folder.size() - (marker.size() if marker.exists() else 0)
-    return spec.name, row_count, data_bytes / 1e6
+    return name, row_count, data_bytes / 1e6

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -45,8 +46,11 @@ class StoragePath:
 
     def matches(self, pattern: str) -> list[str]:
         """The locations below this folder that match a glob pattern, in name order."""
-        found = self._files.globStatus(self._path_class(self._path, pattern)) or []
-        return sorted(status.getPath().toString() for status in found)
+        return [status.getPath().toString() for status in self._glob(pattern)]
+
+    def last_match(self, pattern: str) -> StoragePath | None:
+        found = self._glob(pattern)
+        return self._at(found[-1].getPath()) if found else None
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -74,6 +78,9 @@ class StoragePath:
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def _glob(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._path_class(self._path, pattern)) or []
+
     def _at(self, path) -> StoragePath:
         sibling = copy.copy(self)
         sibling._path = path

@@ -1,9 +1,9 @@
 """A folder of Parquet tables that changes by write, audit, publish.
 
-Jobs write drafts into new folders, where readers cannot see them, and then publish any number of
-drafts by creating one small file under ``_commits`` that lists the folders of every table. A run
-that stops anywhere therefore leaves either all of the old tables or all of the new ones, and no
-data file is ever overwritten or deleted.
+Jobs write drafts into new folders under ``tables``, which no reader knows yet, and then publish any
+number of drafts by creating one small file under ``_commits`` that lists every table's folders. A
+run that stops anywhere therefore leaves either all of the old tables or all of the new ones, which
+Spark's overwrite mode cannot promise, and no data file is ever overwritten or deleted.
 
 A folder without commits is read as it lies: table ``t`` is ``t.parquet`` or ``t``.
 """
@@ -83,9 +83,9 @@ class Warehouse:
         self.version = 0
         self.progress: Progress = {}
         self._tables: dict[str, TableFiles] = {}
-        commits = self.root.matches("_commits/*.json")
-        if commits:
-            self._restore(json.loads((self.root / commits[-1]).read_text()))
+        latest = self.root.last_match("_commits/*.json")
+        if latest is not None:
+            self._restore(json.loads(latest.read_text()))
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables or self.plain_path(name) is not None
@@ -112,7 +112,7 @@ class Warehouse:
     def plain_path(self, name: str) -> StoragePath | None:
         """The file or folder of a table that was put here by something other than a commit."""
         for path in (self.root / f"{name}.parquet", self.root / name):
-            if path.exists() and not path.matches("draft=*"):
+            if path.exists():
                 return path
         return None
 
@@ -141,11 +141,12 @@ class Warehouse:
         return run_together(self.spark, (partial(self.stage, *table) for table in tables.items()))
 
     def stage_append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Draft:
-        """Write ``rows`` as an addition to a table, in the column types that it already has."""
+        """Write ``rows`` as an addition to a table, which keeps the columns and types it has."""
         if name not in self:
             return self.stage(name, rows, partition_by)
         stored = self.files(name)
-        draft = self.stage(name, cast_like(rows, stored.schema), stored.partition_by)
+        typed = {field.name: F.col(field.name).cast(field.dataType) for field in stored.schema}
+        draft = self.stage(name, rows.withColumns(typed), stored.partition_by)
         added = () if draft.is_empty else draft.table.folders
         return replace(draft, table=replace(stored, folders=stored.folders + added))
 
@@ -193,12 +194,12 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Draft folders that the latest commit does not list: superseded or never published."""
-        used = [folder for table in self._tables.values() for folder in table.folders]
-        drafts = self.root.matches(f"*{_DRAFT_PREFIX}*")
-        return [draft for draft in drafts if not any(folder.startswith(draft) for folder in used)]
+        listed = {folder for table in self._tables.values() for folder in table.folders}
+        used = listed | {folder.rpartition("/")[0] for folder in listed}
+        return sorted(set(self.root.matches(f"tables/*{_DRAFT_PREFIX}*")) - used)
 
     def _new_folder(self, name: str) -> str:
-        return f"{self.root}/{name}{_DRAFT_PREFIX}{unique_name()}"
+        return f"{self.root}/tables/{name}{_DRAFT_PREFIX}{unique_name()}"
 
     def _draft(self, name: str, written: TableFiles, is_empty: bool) -> Draft:
         return Draft(name, written, is_empty, partial(written.read, self.spark))

@@ -1,8 +1,10 @@
 """Reading arriving files as a stream, and publishing each micro-batch exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,18 +64,33 @@ def first_deliveries(
     ledger: DataFrame, options: StreamOptions, *columns: Column | str
 ) -> DataFrame:
     """Each transaction of a ledger stream once, with its key and ``columns``."""
+    key = "transaction_key"
     if options.max_disorder is None:
-        return ledger.select("transaction_key", *columns).dropDuplicates(["transaction_key"])
+        return thin_out_repeats(ledger.select(key, *columns), key).dropDuplicates([key])
     # A repeat carries the time of its first arrival, so once its key is forgotten it is too late.
     arrival = F.col("received_ts").cast("timestamp").alias("_arrival")
     return (
-        ledger.select("transaction_key", *columns, arrival)
+        thin_out_repeats(ledger.select(key, *columns, arrival), key)
         .withWatermark("_arrival", options.max_disorder)
-        .dropDuplicates(["transaction_key", "_arrival"])
+        .dropDuplicates([key, "_arrival"])
         .drop("_arrival")
     )
 
 
+def thin_out_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key within each Arrow batch of some thousand rows, without a shuffle.
+
+    Unlike a batch ``distinct``, a stream's ``dropDuplicates`` combines nothing before it shuffles,
+    so a flood of copies of one row would otherwise all land in one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def run_stream(
     name: str,
     stream: DataFrame,

@@ -19,6 +19,9 @@ REFRESH_CUTOFF = datetime(2024, 2, 15)
 # Steps around the epoch, the end of a month, a leap day and a change of clocks.
 STEPS = [*range(-30, 100), *range(720, 770), *range(1410, 1450), *range(1650, 1670), 2800]
 
+# The hours on either side of both ends of the third week.
+WEEK_EDGES = [336, 337, 504, 505]
+
 FIELD_FAULTS = [
     *["", " ", "-", "+1", "1.", ".5", "1.234", "1e3", "-0.00", "-0.01", "007", "0" * 30 + "7"],
     *["9" * 16, "9" * 17, "2147483648", "9223372036854775808", "-9223372036854775808"],
@@ -36,7 +39,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "dim_risk_signal": tables.RISK_SIGNALS[:3] + tables.RISK_SIGNALS[4:],
         "dim_location": tables.LOCATIONS[1:],
         "dim_account": accounts,
-        "fact_transaction": facts,
+        "fact_transaction": facts + [tables.fact(10_000 + step, step) for step in WEEK_EDGES],
         "staged_facts": _staged(rng, facts),
         "ledger": _ledger(rng),
         "ledger_lines": _lines(rng),

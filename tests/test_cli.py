@@ -31,6 +31,8 @@ def test_folders_come_from_the_environment(spark, source, target, monkeypatch, c
     capsys.readouterr()
     assert main(["unused_folders"], spark) == 0
     assert len(capsys.readouterr().out.splitlines()) == 2
+    assert main(["compact", "fact_transaction"], spark) == 0
+    assert bag(Warehouse(spark, target)["fact_transaction"]) == bag(facts)
 
 
 def test_a_writing_job_does_not_start_without_a_target(awkward, monkeypatch, capsys):
@@ -40,6 +42,12 @@ def test_a_writing_job_does_not_start_without_a_target(awkward, monkeypatch, cap
     assert "required: --target" in capsys.readouterr().err
 
 
+def test_a_malformed_setting_is_named(awkward, capsys):
+    with pytest.raises(SystemExit):
+        main(["scored_transactions", "--source", awkward, "--high-value", "lots"])
+    assert "--high-value: 'lots' is not a valid Decimal" in capsys.readouterr().err
+
+
 def test_failed_gates_fail_the_command(spark, awkward, empty, capsys):
     assert main(["quality_report", "--source", empty, "--strict"], spark) == 0
     assert main(["quality_report", "--source", awkward, "--strict"], spark) == 1

@@ -15,7 +15,7 @@ from tallystar.jobs import JOBS
 from tallystar.session import scoped_settings
 from tallystar.sources.warehouse import Warehouse
 from tallystar.streaming import upserts
-from tallystar.streaming.runner import StreamOptions
+from tallystar.streaming.runner import StreamOptions, thin_out_repeats
 from tests import tables
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import entry
@@ -100,6 +100,12 @@ def test_accepted_rows_land_whole_in_folders_by_day(spark, inbox, target):
     assert_rows(landed["ledger_quarantine"], "transaction_key outcome", [(3, "BAD_AMOUNT")])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flooded = spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    kept = [row.key for row in thin_out_repeats(flooded, "key").collect()]
+    assert len(set(kept)) == 40_001 and kept.count(-1) < 10
+
+
 def test_forgetting_old_keys_lets_no_repeat_through(spark, inbox, target):
     first = entry(1, 1)
     late_but_new = entry(5, 2, received_ts=tables.moment(401))

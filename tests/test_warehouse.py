@@ -36,6 +36,23 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, target):
     assert warehouse.unused_folders() == [old_folder]
 
 
+def test_a_plain_folder_can_be_updated_in_place_without_being_touched(spark, target):
+    spark.range(2).write.parquet(f"{target}/t")
+    warehouse = Warehouse(spark, target)
+    draft = warehouse.stage_append("t", spark.range(5, 6))
+    assert ids(Warehouse(spark, target)["t"]) == [0, 1]
+    warehouse.publish(draft)
+    assert ids(Warehouse(spark, target)["t"]) == [0, 1, 5]
+    assert ids(spark.read.parquet(f"{target}/t")) == [0, 1]
+
+
+def test_the_latest_of_many_commits_counts(spark, target):
+    warehouse = Warehouse(spark, target)
+    for batch in range(25):
+        warehouse.publish(progress={"stream": batch})
+    assert Warehouse(spark, target).progress == {"stream": 24}
+
+
 def test_the_second_of_two_writers_is_refused(spark, target):
     first, second = Warehouse(spark, target), Warehouse(spark, target)
     first.publish(first.stage("t", spark.range(1)))
