@@ -71,8 +71,10 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     neighbour of the frontier is at most one level behind it, so a pass only carries the last two
     levels, never everything visited.
     """
-    itself = links.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("cost"))
-    routes = snapshot(links.withColumn("cost", F.lit(1)).unionByName(itself).distinct())
+    # A link from each node to itself carries what is already known through the same join.
+    ends = F.explode(F.array("node", "neighbour")).alias("neighbour")
+    cost = (F.col("node") != F.col("neighbour")).cast("int")
+    routes = snapshot(links.select("node", ends).distinct().withColumn("cost", cost))
     hops = F.col("hops")
     state = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
     level, passes = 0, []
