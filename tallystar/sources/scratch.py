@@ -47,22 +47,37 @@ class Snapshot:
         StoragePath(self.rows.sparkSession, self._folder).remove()
 
 
-_scope: ContextVar[list[Snapshot]] = ContextVar("scratch_scope")
+class ScratchScope:
+    """The snapshots taken inside a ``scratch_scope`` block."""
+
+    def __init__(self, outer: "ScratchScope | None"):
+        self._outer = outer
+        self.taken: list[Snapshot] = []
+
+    def keep(self, result: Snapshot) -> Snapshot:
+        """Let a snapshot outlive the block. It then belongs to the enclosing block, if any."""
+        self.taken = [part for part in self.taken if part is not result]
+        if self._outer is not None:
+            self._outer.taken.append(result)
+        return result
+
+
+_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[ScratchScope]:
     """Free the snapshots taken inside the block when it ends.
 
     A job's result may still read them, so it has to be used up inside the block.
     """
-    taken: list[Snapshot] = []
-    token = _scope.set(taken)
+    scope = ScratchScope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
         _scope.reset(token)
-        for part in taken:
+        for part in scope.taken:
             part.discard()
 
 
@@ -80,7 +95,8 @@ def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
     measured = observation.get
     stored = spark.read.schema(rows.schema).parquet(folder)
     taken = Snapshot(stored, measured.pop("row_count"), measured, folder)
-    _scope.get([]).append(taken)
+    if scope := _scope.get():
+        scope.taken.append(taken)
     return taken
 
 
