@@ -75,12 +75,14 @@ def pack_documents(
             return
         whole = _tokenized(chain([first], batches), encoder, end_id)
         sequences = _sequences(whole, capacity, pool_size, max_padding)
-        rows = _rows(sequences, first["partition"][0].as_py() << 32)
+        # A row's number is its partition and its place there. The rows of a local table are all
+        # numbered as partition 0 before they are split, so the sum tells tasks apart either way.
+        rows = _rows(sequences, sum(divmod(first["number"][0].as_py(), 1 << 33)) << 32)
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=_PIECES)
 
-    partition = F.spark_partition_id().alias("partition")
-    texts = documents.select(F.col("doc_id").cast("long"), "text", partition)
+    number = F.monotonically_increasing_id().alias("number")
+    texts = documents.select(F.col("doc_id").cast("long"), "text", number)
     return texts.mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
