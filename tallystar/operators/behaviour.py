@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.accounts import both_sides
 from tallystar.functions.signals import signal_mask
+from tallystar.model import UNKNOWN_LOCATION
 from tallystar.operators.joins import lookup_join
 from tallystar.operators.ledger import each_once, movements
 
 RECENT_HOURS = 24
 
-# Places are folded into this many slots, so that stray ids cannot inflate an account's history.
-PLACE_SLOTS = 1024
-NO_PLACE = -1
-
 
 def with_sender_history(ledger: DataFrame) -> DataFrame:
     """One row per movement, with its ``signals``, its ``place`` and its sender's past.
@@ -24,36 +21,38 @@ def with_sender_history(ledger: DataFrame) -> DataFrame:
     - ``sent_recently``: those of the last day;
     - ``recent_inflow``: the money transferred to the sender in the last day, this hour included.
 
-    No later step is used. The windows run over one row per account, hour and place.
+    No later step is used. A window holds one row per hour, however busy or widely travelled the
+    account is.
     """
-    place = F.coalesce(F.pmod("location_id", F.lit(PLACE_SLOTS)), F.lit(NO_PLACE))
+    place = F.coalesce("location_id", F.lit(UNKNOWN_LOCATION))
     fields = ["step", "type_code", "amount", "orig_id", "orig_before", "dest_id", "is_fraud"]
     transactions = each_once(
         movements(ledger), *fields, place.alias("place"), signal_mask().alias("signals")
     )
     receives, amount, sent = F.col("is_receiver"), F.col("amount"), F.sum("sent")
-    moment = ["orig_id", "step", "place"]
     by_step = Window.partitionBy("orig_id").orderBy("step")
     before = by_step.rangeBetween(Window.unboundedPreceding, -1)
-    history = (
-        transactions.select(
-            "step", "place", "type_code", amount, both_sides(orig_id=("orig_id", "dest_id"))
-        )
+    anywhere = (
+        transactions.select("step", "type_code", amount, both_sides(orig_id=("orig_id", "dest_id")))
         .where(~receives | (F.col("type_code") == "TRANSFER"))
-        .groupBy(*moment)
+        .groupBy("orig_id", "step")
         .agg(
             F.count_if(~receives).alias("sent"),
             F.sum(F.when(~receives, F.log1p(amount))).alias("sizes"),
             F.sum(F.when(receives, amount)).cast("double").alias("inflow"),
         )
         .select(
-            *moment,
+            "orig_id",
+            "step",
             sent.over(before).alias("sent_before"),
-            sent.over(before.partitionBy("orig_id", "place")).alias("sent_here_before"),
             F.try_divide(F.sum("sizes").over(before), sent.over(before)).alias("usual_size"),
             sent.over(by_step.rangeBetween(-RECENT_HOURS, -1)).alias("sent_recently"),
             F.sum("inflow").over(by_step.rangeBetween(-RECENT_HOURS, 0)).alias("recent_inflow"),
         )
-        .fillna(0, ["sent_before", "sent_here_before", "sent_recently", "recent_inflow"])
+        .fillna(0, ["sent_before", "sent_recently", "recent_inflow"])
     )
-    return lookup_join(transactions, history, moment)
+    visit = ["orig_id", "step", "place"]
+    earlier_here = F.zeroifnull(F.sum("count").over(before.partitionBy("orig_id", "place")))
+    visits = transactions.groupBy(*visit).count()
+    here = visits.select(*visit, earlier_here.alias("sent_here_before"))
+    return lookup_join(transactions, lookup_join(here, anywhere, ["orig_id", "step"]), visit)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallystar.functions.flags import how_many
 from tallystar.functions.signals import SIGNALS, fires
 from tallystar.functions.steps import step_hour
-from tallystar.operators.behaviour import NO_PLACE, with_sender_history
+from tallystar.model import UNKNOWN_LOCATION
+from tallystar.operators.behaviour import with_sender_history
 
 TYPE_CODES = ["CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER"]
 
@@ -35,7 +36,7 @@ def _traits() -> dict[str, Column]:
         "AMOUNT_FOR_SENDER": _level(times_usual, 2, 5, 12),
         "WHOLE_TENS": amount % 10 == 0,
         "BALANCE_SHARE": _level(balance_share, 0.3, 0.7, 1),
-        "UNFAMILIAR_PLACE": has_habits & (F.col("place") != NO_PLACE) & rarely_here,
+        "UNFAMILIAR_PLACE": has_habits & (F.col("place") != UNKNOWN_LOCATION) & rarely_here,
         # 1 after money came in during the last day, and 2 if most of it is now sent on.
         "PASS_THROUGH": how_many([inflow > 0, (inflow > 0) & amount.between(0.8 * inflow, inflow)]),
         "PACE": _level(F.col("sent_recently"), 1, 5),

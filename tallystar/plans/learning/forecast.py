@@ -17,31 +17,24 @@ WEEK = 7
 
 
 def merchant_revenue_forecast(
-    spark: SparkSession,
-    source: str,
-    *,
-    first_day: date = date(2024, 4, 24),
-    history_weeks: int = 7,
+    spark: SparkSession, source: str, *, first_day: date = date(2024, 4, 24)
 ) -> DataFrame:
     """Seven days of revenue per merchant from ``first_day``, beside the actual and last week's.
 
-    Only earlier days are learned from. The forecast is the merchant's typical day times a weekday
+    All earlier days are learned from. The forecast is the merchant's typical day times a weekday
     factor that all merchants share. The typical day is a median with quiet days as zero, and the
     factors count payments rather than money, so one huge payment bends neither.
     """
     payments = merchant_payments(Warehouse(spark, source)["ledger"])
-    day, history_days = F.col("day"), history_weeks * WEEK
-    in_history = day.between(-history_days, -1)
-    # Days count from the first forecast day. Older history is folded into one day, which only
-    # shows that the merchant existed, so a merchant's series has a fixed length.
-    offset = F.greatest(F.datediff(step_date(), F.lit(first_day)), F.lit(-history_days - 1))
+    # Days count from the first forecast day. A merchant's series is bounded by the calendar.
+    day, offset = F.col("day"), F.datediff(step_date(), F.lit(first_day))
     daily = snapshot(
         each_once(payments, "merchant_id", offset.alias("day"), "amount")
         .where(day < WEEK)
         .groupBy("merchant_id", day)
         .agg(F.count("*").alias("payments"), money_sum("amount").alias("revenue"))
     )
-    volumes = daily.rows.where(in_history).groupBy(day).agg(F.sum("payments")).collect()
+    volumes = daily.rows.where(day < 0).groupBy(day).agg(F.sum("payments")).collect()
     factors = F.lit(_weekday_factors(dict(volumes)))
 
     def revenue_on(some_day: Column) -> Column:
@@ -50,7 +43,7 @@ def merchant_revenue_forecast(
     def adjusted(some_day: Column) -> Column:
         return revenue_on(some_day).cast("double") / factors[F.pmod(some_day, F.lit(WEEK))]
 
-    known_days = F.sequence(F.greatest("first_seen", F.lit(-history_days)), F.lit(-1))
+    busy_days = F.filter(F.map_keys("revenue"), lambda some_day: some_day < 0)
     return (
         daily.rows.groupBy("merchant_id")
         .agg(
@@ -58,8 +51,8 @@ def merchant_revenue_forecast(
             F.map_from_entries(F.collect_list(F.struct(day, "revenue"))).alias("revenue"),
         )
         .where(F.col("first_seen") < 0)
-        .withColumn("history", F.sort_array(F.transform(known_days, adjusted)))
-        .withColumn("typical", _median(F.col("history")))
+        .withColumn("history", F.sort_array(F.transform(busy_days, adjusted)))
+        .withColumn("typical", _median(F.col("history"), -F.col("first_seen")))
         .withColumn("day", F.explode(F.lit(list(range(WEEK)))))
         .select(
             "merchant_id",
@@ -81,6 +74,8 @@ def _weekday_factors(payments_by_day: dict[int, int]) -> list[float]:
     ]
 
 
-def _median(ascending: Column) -> Column:
-    size = F.size(ascending)
-    return (ascending[F.shiftright(size - 1, 1)] + ascending[F.shiftright(size, 1)]) / 2
+def _median(ascending: Column, size: Column) -> Column:
+    """The median of ``size`` values, of which all but those given are zero."""
+    zeros = size - F.size(ascending)
+    middles = (F.shiftright(size - 1, 1), F.shiftright(size, 1))
+    return sum(F.zeroifnull(F.get(ascending, middle - zeros)) for middle in middles) / 2

@@ -64,10 +64,11 @@ def test_anomaly_scores_find_fraud_without_labels_even_where_no_signal_fires(spa
     assert bag(blind.drop("is_fraud")) == bag(scores.drop("is_fraud"))
 
 
-def test_a_stored_anomaly_model_explains_what_it_has_never_seen(spark, source, target):
+@pytest.mark.parametrize("place", [4, 1025])
+def test_a_stored_anomaly_model_explains_what_it_has_never_seen(spark, source, target, place):
     usual = [tables.entry(key, 10 + 24 * key, orig_before=10**6) for key in range(30)]
     learning.transaction_anomaly_scores(spark, tables.write_tables(source, ledger=usual), target)
-    abroad = tables.entry(99, 10 + 24 * 40, orig_before=10**6, location_id=4)
+    abroad = tables.entry(99, 10 + 24 * 40, orig_before=10**6, location_id=place)
     folder = tables.write_tables(source, ledger=[*usual, abroad])
     scores = learning.transaction_anomaly_scores(spark, folder, target, retrain=False)
     (odd,) = scores.where("anomaly_score > 0").collect()
@@ -146,6 +147,17 @@ def test_the_forecast_beats_last_week_and_ignores_the_future(spark, sample, sour
     assert bag(blind.drop("actual_revenue")) == bag(forecast.drop("actual_revenue"))
 
 
+def test_a_payment_from_months_ago_moves_the_forecast(spark, source):
+    def forecast(oldest_amount: int) -> set:
+        amounts = [oldest_amount, *[10, 30] * 56]
+        days = enumerate(amounts, 2)
+        ledger = [tables.entry(n, 24 * n, "PAYMENT", amount, dest_id="M1") for n, amount in days]
+        rows = learning.merchant_revenue_forecast(spark, tables.write_tables(source, ledger=ledger))
+        return set(bag(rows, "forecast_revenue"))
+
+    assert (forecast(12), forecast(25)) == ({(12,)}, {(25,)})
+
+
 def test_forecast_rows_equal_a_recount(spark, awkward):
     sql = f"""
         WITH payments AS (
