@@ -101,14 +101,14 @@ def k_core(links: DataFrame, k: int) -> DataFrame:
     """The nodes of an undirected graph's k-core, with their ``degree`` inside it.
 
     Each step counts every node's surviving neighbours. The survivors only ever shrink, so a pass
-    that ends with as many as it began with has found the core.
+    that ends with as many as it began with has found the core. The links shrink with them.
     """
 
     def survivors(received: DataFrame) -> DataFrame:
         degrees = received.groupBy("node").agg(F.count("*").alias("degree"))
         return degrees.where(F.col("degree") >= k)
 
-    core, state = survivors(links), None
+    core, state, inside = survivors(links), None, None
     while True:
         for _ in range(STEPS_PER_PASS):
             core = survivors(send(links, core.select("node")))
@@ -117,6 +117,10 @@ def k_core(links: DataFrame, k: int) -> DataFrame:
         core = state.rows
         if state.row_count in (0, size_before):
             return core
+        for end in ("node", "neighbour"):
+            links = lookup_join(links, core.select(F.col("node").alias(end)), end, "semi")
+        inside = advance(inside, links)
+        links = inside.rows
 
 
 def page_rank(links: DataFrame, damping: float, tolerance: float) -> DataFrame:

@@ -17,12 +17,18 @@ LEGS = ("first", "second", "third")
 def round_trip_transfers(spark: SparkSession, source: str, *, within_hours: int = 72) -> DataFrame:
     """Three transfers in a row that bring money back to its sender through two other accounts.
 
-    Cycles are first found among accounts, then among the hours at which those accounts dealt, and
-    only then expanded to transactions. No step pairs a hub's incoming with its outgoing transfers.
+    Cycles are first found among the accounts that dealt within one block of time, then among their
+    hours, and only then expanded to transactions. No step pairs a hub's incoming with its outgoing
+    transfers, and a longer history only adds blocks.
     """
     ledger = transfers(Warehouse(spark, source)["ledger"])
     rows = materialize(each_once(ledger, "orig_id", "dest_id", "step", "amount"))
-    trips = _timed_cycles(_account_cycles(rows), within_hours)
+    # A trip belongs to the block in which it begins, so a block also holds the hours just after it.
+    block_hours, step = 2 * max(within_hours, 1), F.col("step").cast("bigint")
+    blocks = F.sequence(hour_block(step - within_hours, block_hours), hour_block(step, block_hours))
+    cycles = _account_cycles(rows.withColumn("block", F.explode(blocks)))
+    begins_here = hour_block(F.col("first_step"), block_hours) == F.col("block")
+    trips = _timed_cycles(cycles, within_hours).where(begins_here)
     for leg, next_leg in zip(LEGS, LEGS[1:] + LEGS[:1]):
         on = [f"{leg}_id", f"{next_leg}_id", f"{leg}_step"]
         trips = lookup_join(rows.toDF(f"{leg}_key", *on, f"{leg}_amount"), trips, on)
@@ -42,25 +48,34 @@ def _moment(step: str, key: str) -> Column:
 
 
 def _account_cycles(rows: DataFrame) -> DataFrame:
-    """Each directed triangle once, as its three ``senders`` and the ``steps`` at which each paid.
+    """Each directed triangle once per ``block``: its ``senders`` and the ``steps`` when each paid.
 
     A triangle is opened only at its account with the fewest partners, and only towards busier ones.
     No account has more busier partners than about the square root of the number of edges.
     """
-    # An edge lists each hour once, so the list is bounded by the calendar.
+    # An edge lists each hour once, so the list is bounded by the length of a block.
     hours = F.collect_set("step").alias("steps")
-    edges = materialize(rows.groupBy("orig_id", "dest_id").agg(hours))
-    degrees = edges.select(F.explode(F.array("orig_id", "dest_id"))).groupBy("col").count()
-    ranked = lookup_join(edges, degrees.toDF("orig_id", "orig_degree"), "orig_id")
-    ranked = lookup_join(ranked, degrees.toDF("dest_id", "dest_degree"), "dest_id")
+    edges = materialize(rows.groupBy("block", "orig_id", "dest_id").agg(hours))
+    ends = edges.select("block", F.explode(F.array("orig_id", "dest_id")).alias("account"))
+    degrees, ranked = ends.groupBy("block", "account").count(), edges
+    for side in ("orig", "dest"):
+        named = degrees.toDF("block", f"{side}_id", f"{side}_degree")
+        ranked = lookup_join(ranked, named, [f"{side}_id", "block"])
     sender, receiver = (
         F.struct(F.col(f"{side}_degree").alias("degree"), F.col(f"{side}_id").alias("id"))
         for side in ("orig", "dest")
     )
-    leaving = ranked.where(sender < receiver).select(*edges.columns).toDF("a", "b", "a_steps")
-    arriving = ranked.where(sender > receiver).select(*edges.columns).toDF("c", "a", "c_steps")
-    open_paths = lookup_join(leaving, arriving, "a", where=F.col("b") != F.col("c"))
-    return lookup_join(open_paths, edges.toDF("b", "c", "b_steps"), ["b", "c"]).select(
+    leaving = ranked.where(sender < receiver).select(*edges.columns)
+    arriving = ranked.where(sender > receiver).select(*edges.columns)
+    open_paths = lookup_join(
+        leaving.toDF("block", "a", "b", "a_steps"),
+        arriving.toDF("block", "c", "a", "c_steps"),
+        ["a", "block"],
+        where=F.col("b") != F.col("c"),
+    )
+    closing = edges.toDF("block", "b", "c", "b_steps")
+    return lookup_join(open_paths, closing, ["b", "c", "block"]).select(
+        "block",
         F.array("a", "b", "c").alias("senders"),
         F.array("a_steps", "b_steps", "c_steps").alias("steps"),
     )
@@ -69,6 +84,7 @@ def _account_cycles(rows: DataFrame) -> DataFrame:
 def _timed_cycles(cycles: DataFrame, within_hours: int) -> DataFrame:
     """Every start account and rising choice of steps with which a cycle closes in time."""
     rotated = cycles.withColumn("start", F.explode(F.lit([0, 1, 2]))).select(
+        "block",
         *(
             F.col(column)[(F.col("start") + offset) % 3].alias(f"{leg}_{name}")
             for offset, leg in enumerate(LEGS)
