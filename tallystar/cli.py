@@ -14,12 +14,14 @@ from pyspark.sql import SparkSession
 
 from tallystar.errors import TallystarError
 from tallystar.jobs import JOBS, Job, summary
+from tallystar.plans.loading.mixed_files import load_stage
 from tallystar.session import build_session
 from tallystar.sources.scratch import scratch_scope
 from tallystar.sources.warehouse import Warehouse, write_parquet
 
 FOLDERS = {"source": "folder of the input tables", "target": "warehouse folder to write to"}
 PREVIEW_ROWS = 50
+COMMANDS = JOBS | {"load_stage": load_stage}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -27,8 +29,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     spark = spark or build_session(f"tallystar {options.command}")
     try:
-        if options.command in JOBS:
-            _run_job(spark, JOBS[options.command], options)
+        if options.command in COMMANDS:
+            _run_job(spark, COMMANDS[options.command], options)
         elif options.command == "compact":
             Warehouse(spark, options.target).compact(options.table)
         else:
@@ -49,7 +51,8 @@ def _run_job(spark: SparkSession, job: Job, options: argparse.Namespace) -> None
     with scratch_scope():
         result = job(spark, **settings)
         if options.output:
-            print(f"wrote {write_parquet(result, options.output)} rows to {options.output}")
+            written = write_parquet(result, options.output)
+            print(f"wrote {written['rows']} rows to {options.output}")
         else:
             result.show(PREVIEW_ROWS, truncate=40)
 
@@ -62,7 +65,7 @@ def _parameters(job: Job) -> dict[str, type]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallystar", description="A payments and fraud warehouse.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         command = commands.add_parser(
             name,
             help=summary(job).replace("%", "%%"),

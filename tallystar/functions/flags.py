@@ -18,6 +18,12 @@ def holds(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for whole numbers, sent to Spark in one piece instead of one call for each."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 

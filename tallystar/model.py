@@ -35,6 +35,21 @@ LOAD_TIME = "dw_load_ts"
 OPEN_END = date(9999, 12, 31)
 UNKNOWN_LOCATION = -1
 
+# What jobs remember beside the star about its facts. A full refresh starts these afresh.
+REJECTED = "rejected"
+APPLIED_CORRECTIONS = "applied_corrections"
+UNMATCHED_CORRECTIONS = "unmatched_corrections"
+VOIDED_FACTS = "voided_facts"
+SIDE_TABLES = (REJECTED, APPLIED_CORRECTIONS, UNMATCHED_CORRECTIONS, VOIDED_FACTS)
+
+
+@dataclass(frozen=True)
+class DayLayout:
+    """A folder for each ``day``, an SQL expression that is never null, with rows in ``order``."""
+
+    day: str
+    order: tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -46,7 +61,7 @@ class TableSpec:
     optional: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     checks: Mapping[str, str] = field(default_factory=dict)
-    cluster_by: tuple[str, ...] = ()
+    layout: DayLayout | None = None
 
     @property
     def columns(self) -> dict[str, DataType]:
@@ -61,6 +76,10 @@ class TableSpec:
     def required(self) -> list[str]:
         return [name for name in self.columns if name not in self.optional]
 
+    @property
+    def rules(self) -> list[str]:
+        return ["primary_key", "not_null", *self.checks]
+
     def columns_of(self, kind: DataType) -> list[str]:
         return [name for name, own in self.columns.items() if own == kind]
 
@@ -120,10 +139,10 @@ DIM_ACCOUNT = TableSpec(
         "account_class": TEXT,
         "first_seen_step": INT,
         "last_seen_step": INT,
-        "total_txn_count": INT,
+        "total_txn_count": BIGINT,
         "total_txn_amount": MONEY,
-        "sent_txn_count": INT,
-        "received_txn_count": INT,
+        "sent_txn_count": BIGINT,
+        "received_txn_count": BIGINT,
         "activity_band": TEXT,
         "effective_from_date": DATE,
         "effective_to_date": DATE,
@@ -195,7 +214,7 @@ FACT_TRANSACTION = TableSpec(
     optional=("balance_drain_ratio",),
     defaults={"location_key": str(UNKNOWN_LOCATION)},
     checks={"chk_amount": "transaction_amount >= 0"},
-    cluster_by=("date_key", "transaction_key"),
+    layout=DayLayout("coalesce(date_key div 100, 0)", ("date_key", "transaction_key")),
 )
 
 FACT_DAILY_ACTIVITY = TableSpec(
@@ -224,11 +243,11 @@ FACT_MERCHANT_REVENUE = TableSpec(
     {
         "activity_date_key": BIGINT,
         "merchant_account_key": BIGINT,
-        "payment_count": INT,
+        "payment_count": BIGINT,
         "gross_revenue": MONEY,
         "avg_ticket_value": MONEY,
         "max_ticket_value": MONEY,
-        "distinct_payers": INT,
+        "distinct_payers": BIGINT,
     },
     key=("activity_date_key", "merchant_account_key"),
 )

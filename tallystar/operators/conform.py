@@ -1,8 +1,9 @@
 """Fitting staged data to a warehouse table by column name."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,12 @@ def lower_case_names(staged: DataFrame) -> DataFrame:
     return staged if names == staged.columns else staged.toDF(*names)
 
 
+def missing_columns(staged: DataFrame, spec: TableSpec) -> list[str]:
+    return [name for name in spec.required if name not in staged.columns and not spec.default(name)]
+
+
 def require_columns(staged: DataFrame, spec: TableSpec) -> None:
-    missing = [n for n in spec.required if n not in staged.columns and not spec.default(n)]
-    if missing:
+    if missing := missing_columns(staged, spec):
         raise SchemaError(f"{spec.name} needs the columns {', '.join(missing)}")
 
 
@@ -60,6 +64,27 @@ def conform(
     return staged.select(*keep, *(value(*item).alias(item[0]) for item in spec.columns.items()))
 
 
+def conform_all(
+    parts: Iterable[DataFrame],
+    spec: TableSpec,
+    load_ts: datetime | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The union of frames whose columns differ, each conformed by its own."""
+    return reduce(DataFrame.union, (conform(part, spec, load_ts, keep) for part in parts))
+
+
+def split_misfits(
+    parts: Iterable[DataFrame], spec: TableSpec
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Of each frame, with its names in lower case, the rows that fit and those that do not."""
+    parts = list(map(lower_case_names, parts))
+    return (
+        [part.where(~has_misfit(part, spec)) for part in parts],
+        [part.where(has_misfit(part, spec)) for part in parts],
+    )
+
+
 def has_misfit(staged: DataFrame, spec: TableSpec) -> Column:
     """True for the rows on which ``conform`` would fail. Names must already be in lower case."""
     given = _types(staged)

@@ -103,22 +103,30 @@ def missing_unknown_location(dim_location: DataFrame) -> DataFrame:
     return member.join(dim_location.select("location_key"), "location_key", "left_anti")
 
 
-def first_account_versions(transactions: DataFrame, cuts: BandCuts) -> DataFrame:
+def first_account_versions(
+    transactions: DataFrame, cuts: BandCuts, known: DataFrame | None = None
+) -> DataFrame:
     """Profile every account over both its roles, as an open first version still without a key.
 
     ``transactions`` holds each ledger transaction once. A self-transfer counts in both roles.
+    The accounts in ``known`` are left out, before their totals have to fit a column.
     """
     sides = transactions.select("step", "amount", both_sides(account_id=("orig_id", "dest_id")))
     totals = sides.groupBy("account_id").agg(
         F.min("step").alias("first_seen_step"),
         F.max("step").alias("last_seen_step"),
-        F.count("*").cast("int").alias("total_txn_count"),
-        F.sum("amount").cast(MONEY).alias("total_txn_amount"),
-        F.count_if(~F.col("is_receiver")).cast("int").alias("sent_txn_count"),
-        F.count_if("is_receiver").cast("int").alias("received_txn_count"),
+        F.count("*").alias("total_txn_count"),
+        F.sum("amount").alias("total_txn_amount"),
+        F.count_if(~F.col("is_receiver")).alias("sent_txn_count"),
+        F.count_if("is_receiver").alias("received_txn_count"),
     )
+    if known is not None:
+        # Spark would push an anti-join below the aggregation, where a hot account is many rows.
+        totals = totals.join(known.select("account_id", F.lit(1).alias("n")), "account_id", "left")
+        totals = totals.where(F.isnull("n")).drop("n")
     return totals.withColumns(
         {
+            "total_txn_amount": F.col("total_txn_amount").cast(MONEY),
             "account_class": account_class("account_id"),
             "activity_band": activity_band(F.col("total_txn_count"), cuts),
             "effective_from_date": steps.step_date("first_seen_step"),

@@ -12,7 +12,7 @@ from tallystar.functions.signals import (
     stored_signal_mask,
 )
 from tallystar.functions.steps import date_key, step_date, step_hour
-from tallystar.model import MONEY, RATIO, UNKNOWN_LOCATION
+from tallystar.model import FACT_TRANSACTION, MONEY, RATIO, UNKNOWN_LOCATION
 
 FACT_NAMES = {
     "amount": "transaction_amount",
@@ -80,6 +80,11 @@ def with_calendar_date(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     return facts.join(dim_date.select("date_key", "calendar_date"), "date_key")
 
 
+def days_of(rows: DataFrame) -> set[int]:
+    """The days whose folders hold facts with the ``date_key`` of some row."""
+    return {day for (day,) in rows.selectExpr(FACT_TRANSACTION.layout.day).distinct().collect()}
+
+
 def of_types_with(facts: DataFrame, dim_type: DataFrame, flag: str) -> DataFrame:
     """The facts whose transaction type has ``flag`` set."""
     types = dim_type.where(is_set(flag)).select("transaction_type_key")

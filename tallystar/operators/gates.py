@@ -3,14 +3,18 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.errors import GateError
 from tallystar.functions.decimals import count_sum
-from tallystar.functions.flags import how_many
-from tallystar.model import TableSpec
-from tallystar.sources.warehouse import Warehouse
+from tallystar.functions.flags import any_of, how_many
+from tallystar.model import BASE_TABLES, TableSpec
+from tallystar.operators.joins import lookup_join, within_span_of
+from tallystar.sources.warehouse import Draft, Warehouse
+
+BROKEN = "broken_rules"
+GATES = ("primary_key", "not_null", "any_check")
 
 
 def table_gates(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -49,3 +53,43 @@ def require_pass(report: DataFrame) -> None:
     failures = failed_gates(report)
     if failures:
         raise GateError(f"quality gates failed: {'; '.join(failures)}")
+
+
+def with_broken_rules(
+    offered: DataFrame, spec: TableSpec, published: Warehouse | None
+) -> DataFrame:
+    """Add ``broken_rules``. A key is broken if another offered or a ``published`` row has it."""
+    keys = offered.select(*spec.key)
+    if published is not None and spec.name in published:
+        stored = within_span_of(published[spec.name], offered, spec.key[0]).select(*spec.key)
+        keys = keys.union(lookup_join(stored, keys.distinct(), spec.key, "semi"))
+    contested = keys.groupBy(*spec.key).agg(F.count("*").alias("_uses")).where("_uses > 1")
+    tests = [
+        F.isnotnull("_uses"),
+        any_of(map(F.isnull, spec.required)),
+        *(~F.expr(check) for check in spec.checks.values()),
+    ]
+    broken = F.array_compact(F.array(*map(F.when, tests, spec.rules)))
+    counted = lookup_join(offered, contested, spec.key, "left")
+    return counted.withColumn(BROKEN, broken).drop("_uses")
+
+
+def break_counts(spec: TableSpec) -> dict[str, Column]:
+    """Aggregates of ``with_broken_rules``: the rows offered, and those that break each rule."""
+    breaks = {rule: F.array_contains(BROKEN, rule) for rule in spec.rules}
+    breaks["any_check"] = any_of(breaks[rule] for rule in spec.checks)
+    return {"offered": F.count("*")} | {rule: F.count_if(test) for rule, test in breaks.items()}
+
+
+def require_unbroken(drafts: Iterable[Draft], published: Warehouse | None = None) -> None:
+    """Raise ``GateError`` if a new row of a base table breaks a rule. Older faults do not count."""
+    offered = {draft.name: draft for draft in drafts}
+    breaks = (
+        with_broken_rules(offered[spec.name].rows, spec, published).select(
+            F.lit(spec.name).alias("table_name"), F.explode(BROKEN).alias("rule")
+        )
+        for spec in BASE_TABLES
+        if spec.name in offered
+    )
+    counts = reduce(DataFrame.union, breaks).groupBy("table_name", "rule")
+    require_pass(counts.agg(F.count("*").alias("violations"), F.lit(False).alias("passed")))

@@ -6,7 +6,6 @@ from pyspark.sql.types import DecimalType
 
 from tallystar.functions.decimals import fine_percent, money_sum, percent, rounded_quotient
 from tallystar.functions.flags import is_set
-from tallystar.model import MONEY
 from tallystar.operators.facts import fact_totals, with_calendar_date
 from tallystar.operators.summaries import DAY_KEY, revenue_by_merchant_version
 from tallystar.sources.warehouse import Warehouse
@@ -56,7 +55,7 @@ def top_days(tables: Warehouse, top: int = 10, from_summary: bool = False) -> Da
         .groupBy("calendar_date", "transaction_type_key")
         .agg(
             F.sum("transaction_count").alias("transaction_count"),
-            money_sum("total_amount").cast(MONEY).alias("total_amount"),
+            money_sum("total_amount").alias("total_amount"),
         )
         .join(tables["dim_transaction_type"], "transaction_type_key")
         .withColumn("amount_rank", F.rank().over(Window.orderBy(F.desc("total_amount"))))

@@ -1,21 +1,36 @@
 """The two summary facts: activity by day and type, and revenue by day and merchant."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.decimals import money_sum, percent, rounded_quotient
-from tallystar.functions.flags import is_set
-from tallystar.model import FACT_DAILY_ACTIVITY, FACT_MERCHANT_REVENUE, MONEY, RATIO, TableSpec
+from tallystar.functions.flags import is_among, is_set
+from tallystar.model import (
+    FACT_DAILY_ACTIVITY,
+    FACT_MERCHANT_REVENUE,
+    FACT_TRANSACTION,
+    MONEY,
+    RATIO,
+    SUMMARY_TABLES,
+    DayLayout,
+    TableSpec,
+)
 from tallystar.operators.conform import conform
 from tallystar.operators.facts import of_types_with, with_calendar_date
 from tallystar.operators.ordering import order_statistics
-from tallystar.sources.warehouse import Draft, Warehouse
+from tallystar.session import run_together
+from tallystar.sources.scratch import materialize
+from tallystar.sources.warehouse import Draft, Progress, Warehouse, cast_like
 
 DAY_KEY = "activity_date_key"
 AMOUNT = "transaction_amount"
+# A summary is built in one piece, and split by day when it is first refreshed.
+SUMMARY_BY_DAY = DayLayout(f"coalesce({DAY_KEY} div 100, 0)", (DAY_KEY,))
 
 
 def _with_day_key(summary: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -28,14 +43,11 @@ def _mean_amount() -> Column:
     return rounded_quotient(F.sum(AMOUNT), F.count(AMOUNT), MONEY)
 
 
-def _median_amounts(facts: DataFrame, group: list[str]) -> DataFrame:
-    histogram = (
-        facts.where(F.col(AMOUNT).isNotNull())
-        .groupBy(*group, F.col(AMOUNT).alias("value"))
-        .agg(F.count("*").alias("weight"))
-    )
+def _median_amounts(histogram: DataFrame, group: list[str]) -> DataFrame:
     middles = order_statistics(
-        histogram, group, lambda size: [F.shiftright(size + 1, 1), F.shiftright(size, 1) + 1]
+        histogram.where(F.isnotnull("value")).select(*group, "value", "weight"),
+        group,
+        lambda size: [F.shiftright(size + 1, 1), F.shiftright(size, 1) + 1],
     )
     median = rounded_quotient(F.col("picked")[0] + F.col("picked")[1], F.lit(2), MONEY)
     return middles.select(*group, median.alias("median_amount"))
@@ -44,21 +56,29 @@ def _median_amounts(facts: DataFrame, group: list[str]) -> DataFrame:
 def daily_activity(facts: DataFrame, tables: Warehouse) -> DataFrame:
     """Summarise ``facts`` by day and type, with an exact median and exact distinct parties.
 
-    The groups are few and huge. Distinct counts are shuffled by account and the median is read
-    from a histogram, so no group is ever gathered in one task.
+    The groups are few and huge. Distinct counts are shuffled by account and all else is read from a
+    histogram of the amounts, so the facts are scanned twice and no group is gathered in one task.
     """
     dim_date = tables["dim_date"]
     dated = with_calendar_date(facts, dim_date)
     group = ["calendar_date", "transaction_type_key"]
-    is_fraud = is_set("is_fraud")
-    measures = dated.groupBy(*group).agg(
-        F.count("*").alias("transaction_count"),
-        money_sum(AMOUNT).cast(MONEY).alias("total_amount"),
-        _mean_amount().alias("avg_amount"),
-        F.max(AMOUNT).alias("max_amount"),
-        F.count_if(is_fraud).alias("fraud_count"),
-        money_sum(AMOUNT, is_fraud).cast(MONEY).alias("fraud_amount"),
-        F.count_if(is_set("is_flagged_fraud")).alias("flagged_count"),
+    histogram = materialize(
+        dated.groupBy(*group, F.col(AMOUNT).alias("value")).agg(
+            F.count("*").alias("weight"),
+            F.count_if(is_set("is_fraud")).alias("frauds"),
+            F.count_if(is_set("is_flagged_fraud")).alias("flagged"),
+        )
+    )
+    value, weight = F.col("value"), F.col("weight")
+    total, with_amount = money_sum(value * weight), F.sum(F.when(value.isNotNull(), weight))
+    measures = histogram.groupBy(*group).agg(
+        F.sum(weight).alias("transaction_count"),
+        total.alias("total_amount"),
+        rounded_quotient(total, with_amount, MONEY).alias("avg_amount"),
+        F.max(value).alias("max_amount"),
+        F.sum("frauds").alias("fraud_count"),
+        money_sum(value * F.col("frauds")).alias("fraud_amount"),
+        F.sum("flagged").alias("flagged_count"),
     )
     # Apart from the other measures, which would otherwise be shuffled along with every account.
     parties = dated.groupBy(*group).agg(
@@ -67,7 +87,7 @@ def daily_activity(facts: DataFrame, tables: Warehouse) -> DataFrame:
     )
     summary = (
         measures.join(parties, group)
-        .join(_median_amounts(dated, group), group, "left")
+        .join(_median_amounts(histogram, group), group, "left")
         .withColumn("fraud_rate_pct", percent("fraud_count", "transaction_count", RATIO))
     )
     return _with_day_key(summary, dim_date).select(*FACT_DAILY_ACTIVITY.attributes)
@@ -110,9 +130,7 @@ def merchant_revenue(facts: DataFrame, tables: Warehouse) -> DataFrame:
         F.max(AMOUNT).alias("max_ticket_value"),
         F.count_distinct("orig_account_key").alias("distinct_payers"),
     )
-    return _with_day_key(summary, tables["dim_date"]).select(
-        *(F.col(name).cast(kind) for name, kind in FACT_MERCHANT_REVENUE.attributes.items())
-    )
+    return _with_day_key(summary, tables["dim_date"]).select(*FACT_MERCHANT_REVENUE.attributes)
 
 
 _BUILDERS: dict[str, Callable[[DataFrame, Warehouse], DataFrame]] = {
@@ -135,14 +153,50 @@ def stage_refresh(
 ) -> Draft:
     """Recompute, from ``tables``, the days of a summary in ``target`` that changed facts touch.
 
-    Medians and distinct counts cannot be patched, so a touched day is rebuilt whole. The touched
-    date keys reach the scan of the clustered fact, and other days keep their files.
+    Medians and distinct counts cannot be patched, so a touched day is rebuilt whole. Only those
+    days of the fact are read, and the summary's other days keep their files.
     """
     dim_date = tables["dim_date"]
     days = with_calendar_date(changed_facts.select("date_key").distinct(), dim_date)
     hours = dim_date.join(days.select("calendar_date"), "calendar_date", "left_semi")
     # At most 24 keys per day of the calendar.
-    date_keys = [row.date_key for row in hours.select("date_key").collect()]
-    facts = tables["fact_transaction"].where(F.col("date_key").isin(date_keys))
-    rows = conform(_BUILDERS[spec.name](facts, tables), spec, load_ts)
-    return target.stage_partitions(spec.name, rows, DAY_KEY, date_keys)
+    day_by_key = dict(hours.selectExpr("date_key", FACT_TRANSACTION.layout.day).collect())
+    folders = set(day_by_key.values())
+    nearby = tables.files("fact_transaction").around(folders).read(tables.spark)
+    facts = nearby.where(is_among("date_key", day_by_key))
+    part = replace(target.files(spec.name).around(folders), layout=SUMMARY_BY_DAY)
+    as_stored = replace(spec, attributes={n: part.schema[n].dataType for n in spec.attributes})
+    rows = conform(_BUILDERS[spec.name](facts, tables), as_stored, load_ts)
+    others = part.read(target.spark).where(~is_among(DAY_KEY, day_by_key) | F.isnull(DAY_KEY))
+    return target.stage_instead(spec.name, part, others.union(cast_like(rows, part.schema)))
+
+
+def stage_summaries(
+    star: Warehouse, load_ts: datetime | None = None, specs: Sequence[TableSpec] = SUMMARY_TABLES
+) -> list[Draft]:
+    """Build summaries anew from the tables of a warehouse or of its preview."""
+
+    def stage(spec: TableSpec) -> Draft:
+        return star.stage(spec.name, summary_table(star, spec, load_ts))
+
+    return run_together(star.spark, (partial(stage, spec) for spec in specs))
+
+
+def publish_with_summaries(
+    warehouse: Warehouse,
+    drafts: Sequence[Draft],
+    touched: DataFrame | None = None,
+    load_ts: datetime | None = None,
+    progress: Progress | None = None,
+) -> None:
+    """Publish changes to the star in one commit with the summaries that the warehouse stores.
+
+    These are refreshed for the days of each ``date_key`` in ``touched``, or without it rebuilt.
+    """
+    star, stored = warehouse.preview(*drafts), [s for s in SUMMARY_TABLES if s.name in warehouse]
+    if touched is None:
+        summaries = stage_summaries(star, load_ts, stored)
+    else:
+        refreshes = (partial(stage_refresh, star, star, s, touched, load_ts) for s in stored)
+        summaries = run_together(star.spark, refreshes) if stored and touched.head() else []
+    warehouse.publish(*drafts, *summaries, progress=progress)

@@ -1,27 +1,34 @@
 """Three ways to load staged backfill files into the transaction fact.
 
-A file or a transaction key can be very large, so verdicts are aggregated first and joined back
-with a splittable join instead of being spread by a window.
+Each Parquet file is bound to the fact by its own columns. A file or a transaction key can be very
+large, so verdicts are aggregated first and joined back with a splittable join instead of being
+spread by a window.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.flags import any_of, first_that_holds, names_that_hold
 from tallystar.model import FACT_TRANSACTION, FLAG, LOAD_TIME, MONEY_TOTAL
 from tallystar.operators.conform import (
-    conform,
+    conform_all,
     has_misfit,
     load_time,
     lower_case_names,
-    require_columns,
+    missing_columns,
+    split_misfits,
 )
-from tallystar.operators.facts import fact_totals
-from tallystar.operators.joins import lookup_join
+from tallystar.operators.facts import days_of, fact_totals
+from tallystar.operators.joins import lookup_join, within_span_of
+from tallystar.operators.summaries import publish_with_summaries
+from tallystar.session import run_together
 from tallystar.sources.scratch import materialize
-from tallystar.sources.warehouse import Warehouse, cast_like, open_target
+from tallystar.sources.staging import staged_parts, union_as_given
+from tallystar.sources.warehouse import Warehouse, cast_like, open_target, open_working_copy
 
 FACTS = FACT_TRANSACTION.name
 HISTORY = "load_history"
@@ -37,17 +44,17 @@ def load_by_name(
     nothing and is named in the table ``failed_files``. The result is the loaded rows, each with the
     ``staged_id`` that it came from.
     """
-    staged = lower_case_names(Warehouse(spark, source)["staged_facts"])
+    parts = staged_parts(Warehouse(spark, source), "staged_facts")
     warehouse = open_target(spark, target)
-    misfit = has_misfit(staged, FACT_TRANSACTION)
-    typed = conform(staged.where(~misfit), FACT_TRANSACTION, load_ts, keep=LINEAGE)
+    fitting, misfits = split_misfits(parts, FACT_TRANSACTION)
+    typed = conform_all(fitting, FACT_TRANSACTION, load_ts, keep=LINEAGE)
     failed = warehouse.stage(
         "failed_files",
-        staged.where(misfit).groupBy("source_file").agg(F.count("*").alias("misfit_rows")),
+        union_as_given(misfits).groupBy("source_file").agg(F.count("*").alias("misfit_rows")),
     )
     loadable = lookup_join(typed, failed.rows, "source_file", "left_anti").drop("source_file")
     facts = warehouse.stage(FACTS, loadable).hiding("staged_id")
-    warehouse.publish(facts, failed)
+    publish_with_summaries(warehouse, [facts, failed], load_ts=load_ts)
     return facts.rows
 
 
@@ -56,42 +63,45 @@ def staged_file_load(
 ) -> DataFrame:
     """Append each staged file to the transaction fact whole or not at all, and never twice.
 
-    A file fails if a row lacks a required value, overflows a column or has a negative amount; those
-    rows go to ``bad_staged_rows``. The table ``load_history`` is published together with the facts.
-    A loaded file is skipped when it is offered again, while a failed one is judged afresh. The
-    result is the history.
+    A file fails if it lacks a required column, or if a row lacks a required value, overflows a
+    column or has a negative amount; those rows go to ``bad_staged_rows``. The table
+    ``load_history`` is published together with the facts. A loaded file is skipped when it is
+    offered again, while a failed one is judged afresh. The result is the history.
     """
-    staged = lower_case_names(Warehouse(spark, source)["staged_facts"])
+    parts = [_with_reasons(p) for p in staged_parts(Warehouse(spark, source), "staged_facts")]
     warehouse = open_target(spark, target)
-    require_columns(staged, FACT_TRANSACTION)
     if HISTORY in warehouse:
         done = warehouse[HISTORY].where(F.col("status") == "LOADED")
-        staged = lookup_join(staged, done, "source_file", "left_anti")
+        parts = [lookup_join(part, done, "source_file", "left_anti") for part in parts]
 
-    judged, is_bad = _with_reasons(staged), F.isnotnull("reasons")
+    judged, is_bad = union_as_given(parts), F.isnotnull("reasons")
     files = materialize(
         judged.groupBy("source_file").agg(
             F.count("*").alias("staged_rows"), F.count_if(is_bad).alias("bad_rows")
         )
     )
-    typed = conform(judged.where(~is_bad), FACT_TRANSACTION, load_ts, keep=LINEAGE)
+    typed = conform_all((part.where(~is_bad) for part in parts), FACT_TRANSACTION, load_ts, LINEAGE)
     failed = files.where(F.col("bad_rows") > 0)
     facts = warehouse.stage_append(FACTS, lookup_join(typed, failed, "source_file", "left_anti"))
 
     def beside_other_files(name: str, rows: DataFrame) -> DataFrame:
         others = lookup_join(warehouse.get(name, rows.schema), files, "source_file", "left_anti")
-        return others.unionByName(rows, allowMissingColumns=True)
+        return union_as_given([others, rows])
 
     history = _file_history(files, facts.rows).withColumn(LOAD_TIME, load_time(load_ts))
     entries = {HISTORY: history, "bad_staged_rows": judged.where(is_bad)}
     logs = warehouse.stage_all({name: beside_other_files(name, entries[name]) for name in entries})
-    warehouse.publish(facts.hiding(*LINEAGE), *logs)
+    publish_with_summaries(warehouse, [facts.hiding(*LINEAGE), *logs], facts.rows, load_ts)
     return warehouse[HISTORY].drop(LOAD_TIME)
 
 
 def _with_reasons(staged: DataFrame) -> DataFrame:
+    staged = lower_case_names(staged)
     required = [name for name in FACT_TRANSACTION.required if name in staged.columns]
+    missing = missing_columns(staged, FACT_TRANSACTION)
+    staged = staged.withColumns({n: F.lit(None).cast(FACT_TRANSACTION.columns[n]) for n in missing})
     faults = {
+        "MISSING_COLUMN": F.lit(bool(missing)),
         "NULL_REQUIRED": any_of(map(F.isnull, required)),
         "OUT_OF_RANGE": has_misfit(staged, FACT_TRANSACTION),
         "NEGATIVE_AMOUNT": F.col("transaction_amount").try_cast(MONEY_TOTAL) < 0,
@@ -117,51 +127,65 @@ def staged_fact_upsert(
 
     That row replaces all stored rows of its key or is inserted. An update keeps the stored values
     of columns that the backfill lacks, and an unchanged row also keeps its load time, so merging
-    again changes nothing. Rows with a value that does not fit go to ``set_aside_staged_rows``. The
-    fact is taken from ``target`` if it has one already, and otherwise from ``source``.
-    """
-    stored, warehouse = Warehouse(spark, source), open_target(spark, target)
-    facts = (warehouse if FACTS in warehouse else stored)[FACTS]
-    staged = lower_case_names(stored["staged_facts"])
-    misfit = has_misfit(staged, FACT_TRANSACTION)
-    typed = conform(staged.where(~misfit), FACT_TRANSACTION, load_ts, keep=["staged_id"])
-    given = [name for name in FACT_TRANSACTION.attributes if name in staged.columns]
-    plan = materialize(_merge_plan(typed, facts, given))
+    again changes nothing. Rows with a value that does not fit go to ``set_aside_staged_rows``.
 
-    changes = plan.where(F.col("merge_action") != "UNCHANGED")
-    untouched = lookup_join(facts, changes, "transaction_key", "left_anti")
-    merged, set_aside = warehouse.stage_all(
-        {
-            FACTS: untouched.union(cast_like(changes, facts.schema)),
-            "set_aside_staged_rows": staged.where(misfit),
-        }
-    )
-    warehouse.publish(merged, set_aside)
-    outcome = merged.rows.select(
-        "transaction_key", "transaction_amount", F.col("is_fraud").cast(FLAG)
-    )
-    actions = plan.select("transaction_key", "staged_id", "stored_rows", "merge_action")
+    The fact is that of ``target``, which starts as a working copy of ``source``. Only the days that
+    lose or gain a row are rewritten, together with their summaries.
+    """
+    stored = Warehouse(spark, source)
+    parts, warehouse = staged_parts(stored, "staged_facts"), open_working_copy(stored, target)
+    actions = upsert_staged(parts, warehouse, load_ts)
+    outcome = within_span_of(warehouse[FACTS], actions, "transaction_key")
     return lookup_join(outcome, actions, "transaction_key").select(
-        *actions.columns, "transaction_amount", "is_fraud"
+        *actions.columns, "transaction_amount", F.col("is_fraud").cast(FLAG)
     )
 
 
-def _merge_plan(typed: DataFrame, facts: DataFrame, given: list[str]) -> DataFrame:
-    """The row that each staged key ends with, its number of ``stored_rows`` and the action."""
-    winners = typed.groupBy("transaction_key").agg(
-        F.max_by(F.struct(*typed.columns), "staged_id").alias("winner")
-    )
-    winner = F.col("winner")
-    kinds = FACT_TRANSACTION.attributes
-    differs = any_of(~F.col(name).cast(kinds[name]).eqNullSafe(winner[name]) for name in given)
-    inherited = [name for name in kinds if name not in given]
+def upsert_staged(
+    parts: Sequence[DataFrame], warehouse: Warehouse, load_ts: datetime | None = None
+) -> DataFrame:
+    """Publish the fact with staged rows merged in, and return what each winning row did."""
+    fitting, misfits = split_misfits(parts, FACT_TRANSACTION)
+    marked = (part.withColumn("absent", _absent_columns(part)) for part in fitting)
+    typed = conform_all(marked, FACT_TRANSACTION, load_ts, keep=["staged_id", "absent"])
+    plan = materialize(_merge_plan(typed, warehouse[FACTS]))
+
+    changes = plan.where(F.col("merge_action") != "UNCHANGED")
+    touched = changes.select("date_key").union(changes.select(F.explode("stored_hours")))
+    # Rows without a date key are not among the stored hours, and lie under day 0.
+    part = warehouse.files(FACTS).around({0, *days_of(touched)})
+    untouched = lookup_join(part.read(warehouse.spark), changes, "transaction_key", "left_anti")
+    merged = untouched.union(cast_like(changes, part.schema))
+    writes = [
+        partial(warehouse.stage_instead, FACTS, part, merged),
+        partial(warehouse.stage, "set_aside_staged_rows", union_as_given(misfits)),
+    ]
+    publish_with_summaries(warehouse, run_together(warehouse.spark, writes), touched, load_ts)
+    return plan.select("transaction_key", "staged_id", "stored_rows", "merge_action")
+
+
+def _absent_columns(staged: DataFrame) -> Column:
+    absent = [name for name in FACT_TRANSACTION.attributes if name not in staged.columns]
+    return F.lit(absent).cast("array<string>")
+
+
+def _merge_plan(typed: DataFrame, facts: DataFrame) -> DataFrame:
+    """The row that each staged key ends with, its ``stored_rows`` and hours, and the action."""
+    winner, kinds = F.col("winner"), FACT_TRANSACTION.attributes
+    last = F.max_by(F.struct(*typed.columns), "staged_id")
+    winners = materialize(typed.groupBy("transaction_key").agg(last.alias("winner")))
+    dispensable = [*FACT_TRANSACTION.optional, *FACT_TRANSACTION.defaults]
+    is_given = dict.fromkeys(kinds, F.lit(True))
+    is_given |= {name: ~F.array_contains(winner["absent"], name) for name in dispensable}
+    differs = any_of(is_given[n] & ~F.col(n).cast(kinds[n]).eqNullSafe(winner[n]) for n in kinds)
     matches = (
-        lookup_join(facts, winners, "transaction_key")
+        lookup_join(within_span_of(facts, winners, "transaction_key"), winners, "transaction_key")
         .groupBy("transaction_key")
         .agg(
             F.count("*").alias("stored_rows"),
+            F.collect_set("date_key").alias("stored_hours"),
             F.bool_or(differs).alias("differs"),
-            F.max(F.struct(LOAD_TIME, *inherited)).alias("latest"),
+            F.max(F.struct(LOAD_TIME, *dispensable)).alias("latest"),
         )
     )
     is_new = F.col("stored_rows").isNull()
@@ -169,10 +193,12 @@ def _merge_plan(typed: DataFrame, facts: DataFrame, given: list[str]) -> DataFra
         {"INSERT": is_new, "UPDATE": (F.col("stored_rows") > 1) | F.col("differs")}, "UNCHANGED"
     )
     values = {name: winner[name] for name in typed.columns} | {
-        name: F.when(is_new, winner[name]).otherwise(F.col("latest")[name]) for name in inherited
+        name: F.when(is_new | is_given[name], winner[name]).otherwise(F.col("latest")[name])
+        for name in dispensable
     }
     return winners.join(matches, "transaction_key", "left").select(
         *(value.alias(name) for name, value in values.items()),
         F.zeroifnull("stored_rows").alias("stored_rows"),
+        "stored_hours",
         action.alias("merge_action"),
     )

@@ -1,8 +1,9 @@
 """Building a whole warehouse from the raw ledger."""
 
+import json
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +11,20 @@ from pyspark.sql import functions as F
 from tallystar import model
 from tallystar.functions.accounts import BandCuts
 from tallystar.functions.decimals import money_sum
+from tallystar.functions.flags import any_of
 from tallystar.functions.signals import Thresholds
 from tallystar.operators import dimensions
 from tallystar.operators.conform import conform
-from tallystar.operators.facts import derive_facts, with_signal_key
+from tallystar.operators.facts import FACT_NAMES, balance_measures, derive_facts, with_signal_key
 from tallystar.operators.gates import gate_report, require_pass
 from tallystar.operators.joins import lookup_join
 from tallystar.operators.ledger import screen_for_warehouse
 from tallystar.operators.summaries import summary_table
 from tallystar.session import run_together
+from tallystar.sources.literals import literal_rows
 from tallystar.sources.scratch import snapshot
 from tallystar.sources.warehouse import Draft, Warehouse, open_target
 
-REJECTED = "rejected"
 CONTROL_COLUMNS = {
     "dim_account": "total_txn_amount",
     "fact_transaction": "transaction_amount",
@@ -36,6 +38,7 @@ def warehouse_build(
     source: str,
     target: str | None = None,
     *,
+    database: str | None = None,
     thresholds: Thresholds = Thresholds(),
     bands: BandCuts = BandCuts(),
     load_ts: datetime | None = None,
@@ -44,30 +47,36 @@ def warehouse_build(
 
     Transactions that cannot become a complete fact go to the table ``rejected`` with a reason. If
     a gate fails, ``GateError`` is raised and the target stays as it was. The load time defaults to
-    the ledger's latest arrival, so building again gives the very same rows. The result has the rows
-    and the control total of each written table.
+    the ledger's latest arrival, so building again gives the very same rows. The tables are shown in
+    ``database`` if one is given. The result has the rows and control total of each written table.
     """
-    given, warehouse = Warehouse(spark, source), open_target(spark, target)
+    given, warehouse = Warehouse(spark, source), open_target(spark, target, database)
+    is_accepted = F.col("reject_reason").isNull()
     screened = snapshot(
-        screen_for_warehouse(given["ledger"], given["dim_transaction_type"]),
+        _screened(given),
         latest_arrival=F.max("received_ts"),
+        first_step=F.min(F.when(is_accepted, F.col("step"))),
+        last_step=F.max(F.when(is_accepted, F.col("step"))),
+        # Accepted codes are mapped ones, so they are few.
+        codes=F.to_json(F.collect_set(F.when(is_accepted, F.col("type_code")))),
     )
     load_ts = load_ts or screened.figures["latest_arrival"]
-    is_accepted = F.col("reject_reason").isNull()
     accepted = screened.rows.where(is_accepted)
 
     def stage(spec: model.TableSpec, build: Callable[..., DataFrame], *inputs) -> Draft:
-        return warehouse.stage(spec.name, conform(build(*inputs), spec, load_ts))
+        control = CONTROL_COLUMNS.get(spec.name)
+        figures = {"total": money_sum(control)} if control else {}
+        return warehouse.stage(spec.name, conform(build(*inputs), spec, load_ts), **figures)
 
     drafts = run_together(
         spark,
         [
             partial(stage, model.DIM_ACCOUNT, _accounts, accepted, bands),
-            partial(stage, model.DIM_DATE, _calendar, accepted),
-            partial(stage, model.DIM_TRANSACTION_TYPE, _types_in_use, accepted, given),
+            partial(stage, model.DIM_DATE, _calendar, spark, screened.figures),
+            partial(stage, model.DIM_TRANSACTION_TYPE, _types_in_use, given, screened.figures),
             partial(stage, model.DIM_RISK_SIGNAL, dimensions.risk_signals, spark),
             partial(stage, model.DIM_LOCATION, _locations, given),
-            partial(warehouse.stage, REJECTED, screened.rows.where(~is_accepted)),
+            partial(warehouse.stage, model.REJECTED, screened.rows.where(~is_accepted)),
         ],
     )
     star = warehouse.preview(*drafts)
@@ -80,8 +89,23 @@ def warehouse_build(
     screened.discard()
 
     require_pass(gate_report(warehouse.preview(*drafts), model.TABLES.values()))
-    warehouse.publish(*drafts)
-    return reduce(DataFrame.union, map(_control_row, drafts))
+    warehouse.publish_afresh(*drafts)
+    totals = [(draft.name, draft.figures["rows"], draft.figures.get("total")) for draft in drafts]
+    columns = "table_name string, row_count bigint, total_amount decimal(28,2)"
+    return literal_rows(spark, totals, columns)
+
+
+def _screened(given: Warehouse) -> DataFrame:
+    """Besides the usual faults, a delta or variance too large for its column rejects a row."""
+    types = given["dim_transaction_type"]
+    judged = screen_for_warehouse(given["ledger"], types)
+    overflows = any_of(m.try_cast(model.MONEY).isNull() for m in balance_measures().values())
+    return (
+        judged.join(types.select("type_code", "fund_direction"), "type_code", "left")
+        .withColumns({fact: F.col(name) for name, fact in FACT_NAMES.items()})
+        .withColumn("reject_reason", F.coalesce("reject_reason", F.when(overflows, "OUT_OF_RANGE")))
+        .select(*judged.columns)
+    )
 
 
 def _accounts(accepted: DataFrame, bands: BandCuts) -> DataFrame:
@@ -89,13 +113,14 @@ def _accounts(accepted: DataFrame, bands: BandCuts) -> DataFrame:
     return dimensions.with_new_account_keys(versions, ["account_id"])
 
 
-def _calendar(accepted: DataFrame) -> DataFrame:
-    return dimensions.calendar_hours(dimensions.ledger_days(accepted))
+def _calendar(spark: SparkSession, figures: dict) -> DataFrame:
+    ends = literal_rows(spark, [(figures["first_step"],), (figures["last_step"],)], "step int")
+    return dimensions.calendar_hours(dimensions.ledger_days(ends))
 
 
-def _types_in_use(accepted: DataFrame, given: Warehouse) -> DataFrame:
-    codes = accepted.select("type_code").distinct()
-    return given["dim_transaction_type"].drop(model.LOAD_TIME).join(codes, "type_code", "left_semi")
+def _types_in_use(given: Warehouse, figures: dict) -> DataFrame:
+    is_used = F.col("type_code").isin(json.loads(figures["codes"]))
+    return given["dim_transaction_type"].drop(model.LOAD_TIME).where(is_used)
 
 
 def _locations(given: Warehouse) -> DataFrame:
@@ -112,13 +137,3 @@ def _facts(accepted: DataFrame, star: Warehouse, thresholds: Thresholds) -> Data
         )
         rows = lookup_join(rows, keys, f"{side}_id")
     return derive_facts(rows, star["dim_transaction_type"], star["dim_location"])
-
-
-def _control_row(draft: Draft) -> DataFrame:
-    amount = CONTROL_COLUMNS.get(draft.name)
-    total = money_sum(amount) if amount else F.lit(None).cast(model.MONEY_TOTAL)
-    return draft.rows.agg(
-        F.lit(draft.name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        total.alias("total_amount"),
-    )

@@ -1,49 +1,99 @@
 """Applying later amendments and voids to stored transactions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.flags import holds
-from tallystar.model import FLAG
+from tallystar import model
+from tallystar.functions.flags import any_of, holds
+from tallystar.model import FACT_TRANSACTION, FLAG, VOIDED_FACTS
 from tallystar.operators.corrections import net_changes
-from tallystar.operators.joins import lookup_join
-from tallystar.sources.warehouse import Warehouse, open_target
+from tallystar.operators.facts import days_of
+from tallystar.operators.joins import lookup_join, within_span_of
+from tallystar.operators.summaries import publish_with_summaries
+from tallystar.session import run_together
+from tallystar.sources.scratch import materialize
+from tallystar.sources.warehouse import Warehouse, cast_like, open_working_copy
+
+FACTS, KEY = FACT_TRANSACTION.name, "transaction_key"
+APPLIED, UNMATCHED = model.APPLIED_CORRECTIONS, model.UNMATCHED_CORRECTIONS
 
 
 def fact_corrections_merge(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Write the transaction fact with amended amounts and labels, and without voided transactions.
+    """Amend amounts and labels in the transaction fact, and take voided transactions out of it.
+
+    The fact is that of ``target``, which starts as a working copy of ``source``. Only the days on
+    which a row changes are rewritten, together with their summaries. Corrections are logged and
+    voided rows wait in ``voided_facts``, so it does not matter which run brings a correction, and a
+    later amendment undoes a void. Corrections of unknown transactions wait in
+    ``unmatched_corrections`` and are tried again by the next run.
 
-    The merge always starts from the fact in ``source``, because a later amendment can undo a void.
     Nothing else in a row changes, so ``derived_measure_audit`` will show variances that a new
-    amount has outdated. Corrections of unknown transactions go to ``unmatched_corrections``. The
-    result is the merged fact, with the number of corrections behind each row.
+    amount has outdated. The result is the merged fact, with the corrections behind each row.
     """
-    tables, warehouse = Warehouse(spark, source), open_target(spark, target)
-    facts, corrections = tables["fact_transaction"], tables["fact_corrections"]
-    new_label = F.col("new_is_fraud").cast(FLAG).cast(facts.schema["is_fraud"].dataType)
-    merged = (
-        lookup_join(facts, net_changes(corrections), "transaction_key", "left")
-        .where(~holds(F.col("is_void")))
-        .withColumns(
-            {
-                "transaction_amount": F.coalesce("new_amount", "transaction_amount"),
-                "is_fraud": F.coalesce(new_label, "is_fraud"),
-            }
-        )
-        .select(*facts.columns, F.zeroifnull("corrections").alias("corrections"))
-    )
-    known = facts.select("transaction_key").distinct()
-    unmatched = lookup_join(corrections, known, "transaction_key", "left_anti").distinct()
-    fact_draft, aside = warehouse.stage_all(
-        {"fact_transaction": merged, "unmatched_corrections": unmatched}
-    )
-    warehouse.publish(fact_draft.hiding("corrections"), aside)
-    return fact_draft.rows.select(
-        "transaction_key",
+    feeds = Warehouse(spark, source)
+    warehouse = open_working_copy(feeds, target)
+    merge_corrections(feeds["fact_corrections"], warehouse)
+    return lookup_join(warehouse[FACTS], net_changes(warehouse[APPLIED]), KEY, "left").select(
+        KEY,
         "date_key",
         "transaction_amount",
         F.col("is_fraud").cast(FLAG),
-        "corrections",
+        F.zeroifnull("corrections").alias("corrections"),
+    )
+
+
+def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> None:
+    """Publish the fact and its summaries with ``corrections`` applied."""
+    stored = warehouse.files(FACTS)
+    waiting = warehouse.get(UNMATCHED, corrections.schema)
+    offered = materialize(corrections.unionByName(waiting, allowMissingColumns=True).distinct())
+
+    def concerned(rows: DataFrame) -> DataFrame:
+        return lookup_join(within_span_of(rows, offered, KEY), offered.select(KEY), KEY, "semi")
+
+    unnoted = offered.drop("case_note")
+    logged = concerned(warehouse.get(APPLIED, unnoted.schema))
+    changes = materialize(net_changes(unnoted.unionByName(logged)))
+    live = materialize(concerned(warehouse[FACTS]))
+    voided = cast_like(warehouse.get(VOIDED_FACTS, stored.schema), stored.schema)
+    # A transaction that was loaded again after its void no longer needs its old rows.
+    dormant = lookup_join(concerned(voided), live.select(KEY).distinct(), KEY, "anti")
+    known = live.union(dormant)
+
+    is_void, amended = F.col("is_void"), _amended(live)
+    differs = any_of(~F.col(name).eqNullSafe(value) for name, value in amended.items())
+    outdated = lookup_join(live, changes, KEY, "semi", is_void | differs)
+    restored = lookup_join(dormant, changes, KEY, "semi", ~is_void)
+    touched = materialize(outdated.union(restored).select("date_key").distinct())
+    part = stored.around(days_of(touched))
+    merged = (
+        lookup_join(part.read(warehouse.spark).union(restored), changes, KEY, "left")
+        .where(~holds(is_void))
+        .withColumns(amended)
+        .select(*stored.schema.names)
     )
+
+    still_void = lookup_join(voided, changes, KEY, "anti")
+    still_void = still_void.union(lookup_join(known, changes, KEY, "semi", is_void))
+    known_keys = known.select(KEY).distinct()
+    unlogged = lookup_join(unnoted, known_keys, KEY, "semi").subtract(logged)
+    writes = [
+        partial(warehouse.stage_instead, FACTS, part, merged),
+        partial(warehouse.stage, VOIDED_FACTS, still_void),
+        partial(warehouse.stage, UNMATCHED, lookup_join(offered, known_keys, KEY, "anti")),
+        partial(warehouse.stage_append, APPLIED, unlogged),
+    ]
+    publish_with_summaries(warehouse, run_together(warehouse.spark, writes), touched)
+
+
+def _amended(facts: DataFrame) -> dict[str, Column]:
+    new_label = F.col("new_is_fraud").cast(FLAG).cast(facts.schema["is_fraud"].dataType)
+    new_amount = F.col("new_amount").cast(facts.schema["transaction_amount"].dataType)
+    return {
+        "transaction_amount": F.coalesce(new_amount, "transaction_amount"),
+        "is_fraud": F.coalesce(new_label, "is_fraud"),
+    }

@@ -1,7 +1,7 @@
 """Appending new ledger transactions to a stored warehouse."""
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +13,18 @@ from tallystar.functions.decimals import money_sum
 from tallystar.functions.flags import first_that_holds
 from tallystar.functions.signals import Thresholds
 from tallystar.functions.steps import step_date
+from tallystar.model import REJECTED
 from tallystar.operators import dimensions
 from tallystar.operators.conform import conform
 from tallystar.operators.facts import derive_facts, with_signal_key
+from tallystar.operators.gates import require_unbroken
 from tallystar.operators.history import START, version_timeline, with_version
 from tallystar.operators.joins import within_span_of
 from tallystar.operators.ledger import screen_for_warehouse
-from tallystar.operators.summaries import stage_refresh
-from tallystar.plans.loading.build import REJECTED
+from tallystar.operators.summaries import publish_with_summaries
 from tallystar.session import run_together
-from tallystar.sources.scratch import snapshot
-from tallystar.sources.warehouse import Draft, Warehouse, open_target
+from tallystar.sources.scratch import materialize, snapshot
+from tallystar.sources.warehouse import Draft, Warehouse, open_working_copy
 
 OUTCOMES = ("already_loaded", "rejected", "inserted")
 
@@ -35,6 +36,7 @@ def ledger_incremental_load(
     *,
     thresholds: Thresholds = Thresholds(),
     bands: BandCuts = BandCuts(),
+    gates: bool = False,
     load_ts: datetime | None = None,
 ) -> DataFrame:
     """Append the transactions that the warehouse lacks, with the dimension rows that they need.
@@ -42,74 +44,88 @@ def ledger_incremental_load(
     ``target`` starts as a working copy of the tables in ``source``, without copying a file, and
     only additions are written. Stored summaries are refreshed for the days that gain facts. All of
     it is published at once, so running again after a stop, or with the same ledger, doubles
-    nothing. The result counts each day's outcomes and new accounts.
+    nothing, and a voided transaction does not come back. With ``gates``, a new row that breaks a
+    key, not-null or check rule raises ``GateError`` instead. The result counts each day's outcomes
+    and new accounts.
     """
-    stored, warehouse = Warehouse(spark, source), open_target(spark, target)
-    warehouse.adopt(stored, [*model.TABLES, REJECTED])
+    stored = Warehouse(spark, source)
+    warehouse = open_working_copy(stored, target)
+    return append_ledger(stored["ledger"], warehouse, thresholds, bands, gates, load_ts)
+
+
+def append_ledger(
+    ledger: DataFrame,
+    warehouse: Warehouse,
+    thresholds: Thresholds = Thresholds(),
+    bands: BandCuts = BandCuts(),
+    gates: bool = False,
+    load_ts: datetime | None = None,
+    fill_calendar: bool = True,
+) -> DataFrame:
+    """Publish an increment. With ``fill_calendar``, quiet days inside it get their hours too."""
     judged = snapshot(
-        _with_outcome(stored["ledger"], warehouse),
+        _with_outcome(ledger, warehouse),
         first_day=F.min("calendar_date"),
         last_day=F.max("calendar_date"),
     )
     inserted = judged.rows.where(F.col("outcome") == "inserted")
+    parties = inserted.select(F.explode(F.array("orig_id", "dest_id")).alias("account_id"))
+    known = materialize(warehouse["dim_account"].join(parties.distinct(), "account_id", "semi"))
 
     def append(spec: model.TableSpec, build: Callable[..., DataFrame], *inputs) -> Draft:
         return warehouse.stage_append(spec.name, conform(build(*inputs), spec, load_ts))
 
     signals, places = warehouse["dim_risk_signal"], warehouse["dim_location"]
-    accounts, *others = run_together(
-        spark,
+    accounts, hours, *others = run_together(
+        warehouse.spark,
         [
-            partial(append, model.DIM_ACCOUNT, _new_accounts, inserted, warehouse, bands),
-            partial(append, model.DIM_DATE, _new_hours, inserted, warehouse),
+            partial(append, model.DIM_ACCOUNT, _new_accounts, inserted, known, warehouse, bands),
+            partial(append, model.DIM_DATE, _new_hours, inserted, warehouse, fill_calendar),
             partial(append, model.DIM_RISK_SIGNAL, dimensions.missing_risk_signals, signals),
             partial(append, model.DIM_LOCATION, dimensions.missing_unknown_location, places),
             partial(warehouse.stage_append, REJECTED, _new_rejects(judged.rows, warehouse)),
         ],
     )
-    star = warehouse.preview(accounts, *others)
     span = judged.figures["first_day"], judged.figures["last_day"]
-    facts = append(model.FACT_TRANSACTION, _new_facts, inserted, star, span, thresholds)
-    summaries = run_together(
-        spark,
-        (
-            partial(stage_refresh, star.preview(facts), warehouse, spec, facts.rows, load_ts)
-            for spec in model.SUMMARY_TABLES
-            if spec.name in warehouse and not facts.is_empty
-        ),
-    )
-    warehouse.publish(accounts, *others, facts, *summaries)
+    timeline = version_timeline(known.unionByName(accounts.rows), *span)
+    star = warehouse.preview(*others)
+    facts = append(model.FACT_TRANSACTION, _new_facts, inserted, star, timeline, thresholds)
+    drafts = [accounts, hours, *others, facts]
+    if gates:
+        require_unbroken(drafts, warehouse)
+    # A new hour of the calendar also brings the stored facts of that hour into the summaries.
+    touched = facts.rows.select("date_key").union(hours.rows.select("date_key"))
+    publish_with_summaries(warehouse, drafts, touched, load_ts)
     return _daily_outcomes(judged.rows, accounts.rows)
 
 
 def _with_outcome(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
-    loaded = (
-        within_span_of(warehouse["fact_transaction"], ledger, "transaction_key")
-        .select("transaction_key", F.lit(True).alias("is_loaded"))
-        .distinct()
-    )
+    keys = warehouse["fact_transaction"].select("transaction_key")
+    keys = keys.union(warehouse.get(model.VOIDED_FACTS, keys.schema).select("transaction_key"))
+    loaded = within_span_of(keys, ledger, "transaction_key").distinct()
     outcome = first_that_holds(
         {"already_loaded": F.col("is_loaded"), "rejected": F.col("reject_reason").isNotNull()},
         otherwise="inserted",
     )
     return (
         screen_for_warehouse(ledger, warehouse["dim_transaction_type"])
-        .join(loaded, "transaction_key", "left")
+        .join(loaded.withColumn("is_loaded", F.lit(True)), "transaction_key", "left")
         .withColumns({"outcome": outcome, "calendar_date": step_date()})
         .drop("is_loaded")
     )
 
 
-def _new_accounts(inserted: DataFrame, warehouse: Warehouse, bands: BandCuts) -> DataFrame:
-    known = warehouse["dim_account"]
-    versions = dimensions.first_account_versions(inserted, bands)
-    unknown = versions.join(known.select("account_id"), "account_id", "left_anti")
-    return dimensions.with_new_account_keys(unknown, ["account_id"], known)
+def _new_accounts(
+    inserted: DataFrame, known: DataFrame, warehouse: Warehouse, bands: BandCuts
+) -> DataFrame:
+    versions = dimensions.first_account_versions(inserted, bands, known)
+    return dimensions.with_new_account_keys(versions, ["account_id"], warehouse["dim_account"])
 
 
-def _new_hours(inserted: DataFrame, warehouse: Warehouse) -> DataFrame:
-    hours = dimensions.calendar_hours(dimensions.ledger_days(inserted))
-    return hours.join(warehouse["dim_date"], "date_key", "left_anti")
+def _new_hours(inserted: DataFrame, warehouse: Warehouse, fill_calendar: bool) -> DataFrame:
+    busy_days = inserted.select("calendar_date").distinct()
+    days = dimensions.ledger_days(inserted) if fill_calendar else busy_days
+    return dimensions.calendar_hours(days).join(warehouse["dim_date"], "date_key", "left_anti")
 
 
 def _new_rejects(judged: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -118,10 +134,9 @@ def _new_rejects(judged: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _new_facts(
-    inserted: DataFrame, star: Warehouse, span: tuple[date, date], thresholds: Thresholds
+    inserted: DataFrame, star: Warehouse, timeline: DataFrame, thresholds: Thresholds
 ) -> DataFrame:
     """Where an account's history has a gap, the nearest version is used, so no fact is orphaned."""
-    timeline = version_timeline(star["dim_account"], *span)
     rows = with_signal_key(inserted, star["dim_risk_signal"], thresholds)
     for side in ("orig", "dest"):
         rows = with_version(rows, timeline, f"{side}_id", side)

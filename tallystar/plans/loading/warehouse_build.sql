@@ -3,8 +3,18 @@ WITH judged AS (
         type_code IN (SELECT type_code FROM dim_transaction_type) AND amount >= 0
         AND dest_id IS NOT NULL AND is_fraud IS NOT NULL AND is_flagged_fraud IS NOT NULL
         AND orig_before IS NOT NULL AND orig_after IS NOT NULL
-        AND dest_before IS NOT NULL AND dest_after IS NOT NULL, false) AS is_accepted
-    FROM ledger
+        AND dest_before IS NOT NULL AND dest_after IS NOT NULL
+        AND greatest(
+            abs(orig_delta), abs(dest_delta), abs(orig_delta + moved), abs(dest_delta - moved)
+        ) < 10000000000000000, false) AS is_accepted
+    FROM (
+        SELECT *, orig_after::DECIMAL(28, 2) - orig_before AS orig_delta,
+            dest_after::DECIMAL(28, 2) - dest_before AS dest_delta,
+            if(type_code IN (
+                SELECT type_code FROM dim_transaction_type WHERE fund_direction = 'IN'
+            ), -amount, amount) AS moved
+        FROM ledger
+    )
 ), accepted AS (SELECT * FROM judged WHERE is_accepted)
 SELECT 'fact_transaction' AS table_name, count(*) AS row_count,
     coalesce(sum(amount), 0) AS total_amount

@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import SettingsError
-from tallystar.model import BASE_TABLES, LOAD_TIME, SUMMARY_TABLES
+from tallystar.model import (
+    BASE_TABLES,
+    FACT_TRANSACTION,
+    LOAD_TIME,
+    SUMMARY_TABLES,
+    TABLES,
+    TableSpec,
+)
+from tallystar.operators.conform import load_time
 from tallystar.operators.summaries import summary_table
 from tallystar.session import run_together
 from tallystar.sources.literals import literal_rows
 from tallystar.sources.paths import StoragePath, unique_name
+from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Warehouse, open_target, write_parquet
 
 
@@ -27,11 +36,26 @@ def warehouse_export(spark: SparkSession, source: str, target: str | None = None
         raise SettingsError(f"{output.root} holds a warehouse; export to a folder of its own")
     run = unique_name()
     pending = output.root / f"_pending-{run}"
-    newest_load = tables["fact_transaction"].agg(F.max(LOAD_TIME)).first()[0]
-    contents = {spec.name: tables[spec.name] for spec in BASE_TABLES}
-    contents |= {spec.name: summary_table(tables, spec, newest_load) for spec in SUMMARY_TABLES}
-    manifest = run_together(spark, (partial(_write, *table, pending) for table in contents.items()))
-    for name in contents:
+
+    def copy(spec: TableSpec) -> dict:
+        newest = {"newest_load": F.max(LOAD_TIME)} if spec is FACT_TRANSACTION else {}
+        return write_parquet(tables[spec.name], str(pending / spec.name), **newest)
+
+    def summarise(spec: TableSpec) -> DataFrame:
+        return materialize(summary_table(tables, spec))
+
+    def stamp(spec: TableSpec) -> dict:
+        newest = load_time(done[FACT_TRANSACTION.name]["newest_load"])
+        stamped = done[spec.name].withColumn(LOAD_TIME, newest)
+        return write_parquet(stamped, str(pending / spec.name))
+
+    # The copy finds the newest load time, so the small summaries get theirs afterwards.
+    steps = (partial(copy if spec in BASE_TABLES else summarise, spec) for spec in TABLES.values())
+    done = dict(zip(TABLES, run_together(spark, steps)))
+    written = [done[spec.name] for spec in BASE_TABLES]
+    written += run_together(spark, (partial(stamp, spec) for spec in SUMMARY_TABLES))
+    manifest = [(n, part["rows"], _megabytes(pending / n)) for n, part in zip(TABLES, written)]
+    for name in TABLES:
         folder = output.root / name
         if folder.exists():
             folder.move_to(output.root / f"_superseded/{run}/{name}")
@@ -40,9 +64,6 @@ def warehouse_export(spark: SparkSession, source: str, target: str | None = None
     return literal_rows(spark, manifest, "table_name string, row_count bigint, size_mb double")
 
 
-def _write(name: str, rows: DataFrame, into: StoragePath) -> tuple[str, int, float]:
-    folder = into / name
-    row_count = write_parquet(rows, str(folder))
+def _megabytes(folder: StoragePath) -> float:
     marker = folder / "_SUCCESS"
-    data_bytes = folder.size() - (marker.size() if marker.exists() else 0)
-    return name, row_count, data_bytes / 1e6
+    return (folder.size() - (marker.size() if marker.exists() else 0)) / 1e6

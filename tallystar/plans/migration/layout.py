@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.decimals import money_sum
 from tallystar.functions.flags import is_set
+from tallystar.operators.summaries import publish_with_summaries
 from tallystar.sources.warehouse import Warehouse, open_target
 
 
@@ -31,10 +32,11 @@ def clustered_date_scan(
 ) -> DataFrame:
     """Copy the transaction fact clustered by date key and report a range of hours from the copy.
 
-    The files of the copy hold disjoint, sorted ranges, so the pushed-down filter skips the row
-    groups of all other dates.
+    The copy has a folder per day, whose files hold disjoint, sorted ranges. Other days are not
+    opened, and the pushed-down filter skips the row groups of other hours.
     """
     warehouse = open_target(spark, target)
     copy = warehouse.stage("fact_transaction", Warehouse(spark, source)["fact_transaction"])
-    warehouse.publish(copy)
-    return hourly_totals(copy.rows, first_date_key, last_date_key)
+    publish_with_summaries(warehouse, [copy])
+    days = range(first_date_key // 100, -(-last_date_key // 100) + 1)
+    return hourly_totals(copy.table.around(days).read(spark), first_date_key, last_date_key)

@@ -1,5 +1,6 @@
 """The full refresh of the typed warehouse from staged Parquet."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -10,28 +11,33 @@ from tallystar.errors import SettingsError
 from tallystar.functions.decimals import count_sum
 from tallystar.functions.flags import how_many
 from tallystar.model import BASE_TABLES, FLAG, TABLES, TableSpec
-from tallystar.operators.conform import conform
-from tallystar.sources.catalog import check_database, register_tables
+from tallystar.operators.conform import conform_all
+from tallystar.sources.literals import no_rows
 from tallystar.sources.paths import unique_name
+from tallystar.sources.staging import staged_parts
 from tallystar.sources.warehouse import Draft, Warehouse, open_target
 
 
 def stage_full_refresh(
-    staged: Warehouse, warehouse: Warehouse, load_ts: datetime | None = None
+    staged: Mapping[str, Sequence[DataFrame]], warehouse: Warehouse, load_ts: datetime | None = None
 ) -> list[Draft]:
-    """Draft all eight typed tables from staged ones; a summary that is not staged is left empty.
-
-    Every table's columns are matched before any is written.
-    """
-    missing = [spec.name for spec in BASE_TABLES if spec.name not in staged]
-    if missing:
-        raise SettingsError(f"{staged.root} lacks the staged tables {', '.join(missing)}")
-    typed = {
-        name: conform(staged.get(name, spec.schema), spec, load_ts) for name, spec in TABLES.items()
-    }
+    """Draft typed tables from their staged parts. All columns are matched before any is written."""
+    typed = {name: conform_all(parts, TABLES[name], load_ts) for name, parts in staged.items()}
     return warehouse.stage_all(typed)
 
 
+def open_named_target(
+    spark: SparkSession, source: str, target: str | None, database: str | None
+) -> Warehouse:
+    """A target with a database. Only a trial run may leave out both; it gets a name of its own."""
+    if target is None and database is None:
+        return open_target(spark, None, f"tallystar_trial_{unique_name()}")
+    settings = {"source": source, "target": target, "database": database}
+    if missing := [name for name, value in settings.items() if not value]:
+        raise SettingsError(f"missing settings: {', '.join(missing)}")
+    return open_target(spark, target, database)
+
+
 def warehouse_load(
     spark: SparkSession,
     source: str,
@@ -42,22 +48,17 @@ def warehouse_load(
 ) -> DataFrame:
     """Replace the typed warehouse with the tables staged in ``source``, matching columns by name.
 
-    The tables are stored in ``target`` and shown in the catalog under ``database``. Either all are
-    replaced or none. Nulls, repeats and rule breaks load as they are, for the gates to judge. The
-    result counts the rows, true flags and null cells of each loaded table.
+    Each file is matched by its own columns, and a summary that is not staged is left empty. The
+    tables are stored in ``target`` and shown in the catalog under ``database``, where later jobs
+    keep them current. Either all are replaced or none. Nulls, repeats and rule breaks load as they
+    are, for the gates to judge. The result counts each loaded table's rows, true flags and nulls.
     """
-    if target is None and database is None:
-        database = f"tallystar_trial_{unique_name()}"
-    else:
-        settings = {"source": source, "target": target, "database": database}
-        missing = [name for name, value in settings.items() if not value]
-        if missing:
-            raise SettingsError(f"missing settings: {', '.join(missing)}")
-    check_database(spark, database)
-
-    staged, warehouse = Warehouse(spark, source), open_target(spark, target)
-    warehouse.publish(*stage_full_refresh(staged, warehouse, load_ts))
-    register_tables(warehouse, database)
+    warehouse, stage = open_named_target(spark, source, target, database), Warehouse(spark, source)
+    if missing := [spec.name for spec in BASE_TABLES if spec.name not in stage]:
+        raise SettingsError(f"{stage.root} lacks the staged tables {', '.join(missing)}")
+    staged = {name: staged_parts(stage, name) for name in TABLES if name in stage}
+    blank = {name: [no_rows(spark, spec.schema)] for name, spec in TABLES.items()}
+    warehouse.publish_afresh(*stage_full_refresh(blank | staged, warehouse, load_ts))
     counts = (_count(warehouse[name], spec) for name, spec in TABLES.items() if name in staged)
     return reduce(DataFrame.union, counts)
 

@@ -10,10 +10,10 @@ from tallystar.errors import GateError
 from tallystar.functions.decimals import count_sum
 from tallystar.model import BASE_TABLES, FACT_TRANSACTION, FLAG, MONEY, MONEY_TOTAL, TableSpec
 from tallystar.operators import reports
+from tallystar.operators.gates import require_unbroken
 from tallystar.plans.migration.export import warehouse_export
 from tallystar.plans.migration.load import stage_full_refresh
 from tallystar.session import run_together
-from tallystar.sources.catalog import check_database, register_tables
 from tallystar.sources.warehouse import Draft, Warehouse, open_target
 
 CONTROL_COLUMNS = {"fact_transaction": "transaction_amount", "dim_account": "total_txn_amount"}
@@ -33,22 +33,30 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
 
 
 def warehouse_migration(
-    spark: SparkSession, source: str, target: str | None = None, *, database: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    database: str | None = None,
+    gates: bool = False,
 ) -> DataFrame:
     """Move the warehouse through exported files into typed tables and prove that nothing changed.
 
     The loaded tables are compared with the source row by row, and the fraud scorecard is run on
     both sides. Only if they agree are the tables published, together with the four reports and the
     comparison, which is the result. Otherwise ``GateError`` is raised and the tables in the target
-    stay as they were. Every step replaces its output whole, so a stopped run is just started again.
+    stay as they were; with ``gates``, also if a row breaks a key, not-null or check rule. Every
+    step replaces its output whole, so a stopped run is just started again.
     """
-    if database is not None:
-        check_database(spark, database)
-    original, warehouse = Warehouse(spark, source), open_target(spark, target)
+    original, warehouse = Warehouse(spark, source), open_target(spark, target, database)
     transit = str(warehouse.root / "_export")
-    warehouse_export(spark, source, transit)
+    manifest = warehouse_export(spark, source, transit).collect()
 
-    drafts = stage_full_refresh(Warehouse(spark, transit), warehouse)
+    # One write made each exported folder, so its files have the same columns.
+    exported = Warehouse(spark, transit)
+    drafts = stage_full_refresh({name: [exported[name]] for name, *_ in manifest}, warehouse)
+    if gates:
+        require_unbroken(drafts)
     loaded = warehouse.preview(*drafts)
     checks = [
         partial(_stage_comparison, original, loaded),
@@ -64,16 +72,15 @@ def warehouse_migration(
     if set(scorecard.collect()) != set(expected_scorecard):
         raise GateError("the fraud scorecard differs between source and target")
 
-    warehouse.publish(*drafts, *results, comparison)
-    if database is not None:
-        register_tables(warehouse, database)
+    warehouse.publish_afresh(*drafts, *results, comparison)
     return comparison.rows
 
 
 def compare_table(original: DataFrame, loaded: DataFrame, spec: TableSpec) -> DataFrame:
     """One row of control figures, with the rows of either side that have no equal on the other.
 
-    Both sides are counted per whole row in a single shuffle, so repeats and nulls compare exactly.
+    Both sides are counted per key and SHA-256 of the whole row, so repeats and nulls count, and the
+    one shuffle is narrow however wide the table is.
     """
     sides = (
         _with_boolean_flags(original, spec)
@@ -82,8 +89,9 @@ def compare_table(original: DataFrame, loaded: DataFrame, spec: TableSpec) -> Da
     )
     in_source, in_target = F.col("in_source"), F.col("in_target")
     control = F.col(CONTROL_COLUMNS[spec.name]) if spec.name in CONTROL_COLUMNS else F.lit(None)
+    row = F.to_json(F.array(*(F.col(name).cast("string") for name in spec.columns)))
     return (
-        sides.groupBy(*spec.columns)
+        sides.groupBy(spec.key[0], control.cast(MONEY).alias("control"), F.unhex(F.sha2(row, 256)))
         .agg(
             F.count_if(~F.col("is_target")).alias("in_source"),
             F.count_if("is_target").alias("in_target"),
@@ -93,7 +101,7 @@ def compare_table(original: DataFrame, loaded: DataFrame, spec: TableSpec) -> Da
             count_sum(in_source).alias("source_rows"),
             count_sum(in_target).alias("target_rows"),
             F.count_distinct(F.when(in_target > 0, F.col(spec.key[0]))).alias("distinct_keys"),
-            F.sum(F.when(in_target > 0, control.cast(MONEY) * in_target))
+            F.sum(F.when(in_target > 0, F.col("control") * in_target))
             .cast(MONEY_TOTAL)
             .alias("control_total"),
             count_sum(F.abs(in_source - in_target)).alias("differing_rows"),

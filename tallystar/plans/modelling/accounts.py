@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.accounts import both_sides, side_name
 from tallystar.operators import history
+from tallystar.operators.facts import days_of
 from tallystar.operators.joins import lookup_join
+from tallystar.operators.summaries import publish_with_summaries
 from tallystar.sources.scratch import materialize
-from tallystar.sources.warehouse import Warehouse, open_target
+from tallystar.sources.warehouse import Warehouse, open_for_rewrite, open_target
 
+FACTS = "fact_transaction"
 VERSION_COLUMNS = (
     "account_id",
     history.START,
@@ -55,11 +58,12 @@ def account_history_repair(
     The table ``account_key_map`` leads from each dropped key to its survivor. The result is every
     surviving version, with how many it replaces and whether it changed.
     """
-    warehouse = open_target(spark, target)
-    versions, key_map = history.repair_history(Warehouse(spark, source)["dim_account"])
+    stored = Warehouse(spark, source)
+    warehouse = open_for_rewrite(stored, target, "dim_account")
+    versions, key_map = history.repair_history(stored["dim_account"])
     dimension, mapping = warehouse.stage_all({"dim_account": versions, "account_key_map": key_map})
     audit = ("merged_versions", "was_changed")
-    warehouse.publish(dimension.hiding(*audit), mapping)
+    publish_with_summaries(warehouse, [dimension.hiding(*audit), mapping])
     return dimension.rows.select(*VERSION_COLUMNS, "total_txn_count", *audit)
 
 
@@ -67,10 +71,11 @@ def fact_account_rekey(spark: SparkSession, source: str, target: str | None = No
     """Write the transaction fact with each account key moved to the version valid on its day.
 
     A key stays as it is if it is unknown, or if the fact has no date or the account no valid
-    version. The result has one row for each key that was moved.
+    version. Only days on which a key moves are rewritten. The result has a row for each such key.
     """
-    tables, warehouse = Warehouse(spark, source), open_target(spark, target)
-    facts, dim_account = tables["fact_transaction"], tables["dim_account"]
+    tables = Warehouse(spark, source)
+    warehouse, dim_account = open_for_rewrite(tables, target, FACTS), tables["dim_account"]
+    warehouse.adopt(tables, [FACTS])
     days = tables["dim_date"].select("date_key", "calendar_date")
     span = days.agg(F.min("calendar_date"), F.max("calendar_date")).first()
     periods = history.version_timeline(dim_account, *span).where("is_valid")
@@ -80,16 +85,21 @@ def fact_account_rekey(spark: SparkSession, source: str, target: str | None = No
         .where(F.col("account_key") != F.col("valid_key"))
     )
 
-    rows = facts.join(days, "date_key", "left")
-    for side in ("orig", "dest"):
-        key, stored, valid = f"{side}_account_key", f"{side}_stored", f"{side}_valid"
-        lookup = redirects.toDF(key, valid, *history.PERIOD)
-        rows = lookup_join(rows, lookup, key, "left", history.in_period()).drop(*history.PERIOD)
-        moved_from = F.when(F.col(valid).isNotNull(), F.col(key))
-        rows = rows.withColumns({stored: moved_from, key: F.coalesce(valid, key)})
-    trace = ("calendar_date", "orig_stored", "dest_stored")
-    rekeyed = warehouse.stage("fact_transaction", rows.select(*facts.columns, *trace))
-    warehouse.publish(rekeyed.hiding(*trace))
+    def with_valid_keys(facts: DataFrame) -> DataFrame:
+        rows = facts.join(days, "date_key", "left")
+        for side in ("orig", "dest"):
+            key, stored, valid = f"{side}_account_key", f"{side}_stored", f"{side}_valid"
+            lookup = redirects.toDF(key, valid, *history.PERIOD)
+            rows = lookup_join(rows, lookup, key, "left", history.in_period()).drop(*history.PERIOD)
+            moved_from = F.when(F.col(valid).isNotNull(), F.col(key))
+            rows = rows.withColumns({stored: moved_from, key: F.coalesce(valid, key)})
+        return rows.select(*facts.columns, "calendar_date", "orig_stored", "dest_stored")
+
+    moves = F.isnotnull("orig_stored") | F.isnotnull("dest_stored")
+    touched = materialize(with_valid_keys(tables[FACTS]).where(moves).select("date_key").distinct())
+    part = warehouse.files(FACTS).around(days_of(touched))
+    rekeyed = warehouse.stage_instead(FACTS, part, with_valid_keys(part.read(spark)))
+    publish_with_summaries(warehouse, [rekeyed], touched)
 
     keys = {
         "stored_account_key": ("orig_stored", "dest_stored"),

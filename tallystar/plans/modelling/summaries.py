@@ -10,7 +10,13 @@ from tallystar.functions.steps import wall_clock
 from tallystar.model import FACT_DAILY_ACTIVITY, FACT_MERCHANT_REVENUE, LOAD_TIME, TableSpec
 from tallystar.operators.conform import conform
 from tallystar.operators.facts import with_calendar_date
-from tallystar.operators.summaries import DAY_KEY, daily_activity, stage_refresh, summary_table
+from tallystar.operators.summaries import (
+    DAY_KEY,
+    SUMMARY_BY_DAY,
+    daily_activity,
+    stage_refresh,
+    summary_table,
+)
 from tallystar.sources.warehouse import Warehouse, open_target
 
 REFRESHED = "daily_activity_refreshed_until"
@@ -61,7 +67,7 @@ def daily_activity_refresh(
     facts, is_new = tables["fact_transaction"], F.col(LOAD_TIME) >= wall_clock(cutoff)
     if spec.name not in warehouse:
         starting = conform(daily_activity(facts.where(~is_new), tables), spec, load_ts)
-        warehouse.publish(warehouse.stage(spec.name, starting, partition_by=DAY_KEY))
+        warehouse.publish(warehouse.stage(spec.name, starting, layout=SUMMARY_BY_DAY))
 
     before = warehouse[spec.name].select(*spec.key, F.col("transaction_count").alias("counted"))
     latest_load = facts.where(is_new).agg(F.max(LOAD_TIME)).first()[0] or cutoff

@@ -19,6 +19,7 @@ from tallystar.plans.quality.profiles import (
     feed_lateness_report,
 )
 from tallystar.plans.quality.reconciliation import ledger_fact_reconciliation, load_column_diff
+from tallystar.plans.quality.repair import warehouse_repair
 
 __all__ = [
     "account_history_check",
@@ -36,4 +37,5 @@ __all__ = [
     "orphan_key_audit",
     "quality_report",
     "report_coverage",
+    "warehouse_repair",
 ]

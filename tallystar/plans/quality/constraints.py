@@ -9,8 +9,9 @@ from tallystar.operators.facts import repeated_keys
 from tallystar.operators.gates import gate_report, require_pass
 from tallystar.operators.history import history_faults
 from tallystar.operators.joins import lookup_join
+from tallystar.operators.summaries import publish_with_summaries
 from tallystar.sources.scratch import materialize
-from tallystar.sources.warehouse import Warehouse, open_target
+from tallystar.sources.warehouse import Warehouse, open_for_rewrite
 
 FACTS = FACT_TRANSACTION.name
 
@@ -45,8 +46,8 @@ def fact_deduplication(spark: SparkSession, source: str, target: str | None = No
     and ``variants``; more than one variant means conflicting loads rather than mere repeats. Only
     the rows of repeated keys are compared, and a row's place in its file tells equal copies apart.
     """
-    facts = Warehouse(spark, source)[FACTS]
-    warehouse = open_target(spark, target)
+    stored = Warehouse(spark, source)
+    facts, warehouse = stored[FACTS], open_for_rewrite(stored, target, FACTS)
     place = F.struct("_metadata.file_path", "_metadata.row_index")
     placed = facts.withColumn("claim", F.struct(LOAD_TIME, "transaction_amount", place))
     contests = (
@@ -68,7 +69,8 @@ def fact_deduplication(spark: SparkSession, source: str, target: str | None = No
         .fillna(1, counts)
     )
     survivors, surplus = warehouse.stage_split(FACTS, judged, F.col("survives"), "surplus_facts")
-    warehouse.publish(survivors.hiding(*counts, "survives"), surplus.hiding(*counts, "survives"))
+    drafts = [draft.hiding(*counts, "survives") for draft in (survivors, surplus)]
+    publish_with_summaries(warehouse, drafts, touched=surplus.rows)
     return survivors.rows.select("transaction_key", LOAD_TIME, "transaction_amount", *counts)
 
 
@@ -78,8 +80,8 @@ def fact_quarantine(spark: SparkSession, source: str, target: str | None = None)
     All copies of a repeated key are held back. The result lists each quarantined row with all of
     its reasons and its null columns.
     """
-    facts = Warehouse(spark, source)[FACTS]
-    warehouse = open_target(spark, target)
+    stored = Warehouse(spark, source)
+    facts, warehouse = stored[FACTS], open_for_rewrite(stored, target, FACTS)
     nulls = {name: F.isnull(name) for name in FACT_TRANSACTION.required}
     faults = {
         "DUPLICATE_KEY": F.col("copies").isNotNull(),
@@ -91,5 +93,5 @@ def fact_quarantine(spark: SparkSession, source: str, target: str | None = None)
     clean, quarantine = warehouse.stage_split(
         FACTS, judged.withColumns(verdict).drop("copies"), F.isnull("reasons"), "quarantined_facts"
     )
-    warehouse.publish(clean.hiding(*verdict), quarantine)
+    publish_with_summaries(warehouse, [clean.hiding(*verdict), quarantine], touched=quarantine.rows)
     return quarantine.rows.select("transaction_key", LOAD_TIME, "transaction_amount", *verdict)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.model import MONEY
 from tallystar.operators.reports import band_exposure, compare_models, revenue_trend, top_days
 from tallystar.sources.warehouse import Warehouse
 
@@ -23,7 +24,8 @@ def top_value_days(
 
     With ``from_summary`` the stored daily summary answers instead of the transaction fact.
     """
-    return top_days(Warehouse(spark, source), top, from_summary)
+    ranked = top_days(Warehouse(spark, source), top, from_summary)
+    return ranked.withColumn("total_amount", ranked["total_amount"].cast(MONEY))
 
 
 def merchant_revenue_trend(

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keys and money compress so well that a megabyte of shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A table has a folder per day, and a few hundred are listed faster without a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Iterative jobs repeat the same stage, which can then reuse its compiled and warmed-up class.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -1,40 +1,65 @@
 """Showing a warehouse in Spark's catalog, so that its tables can be queried by name in SQL."""
 
+from __future__ import annotations
+
 import re
+from typing import TYPE_CHECKING
 
 from pyspark.sql import SparkSession
 
 from tallystar.errors import SettingsError
 from tallystar.model import TABLES, TableSpec
-from tallystar.sources.warehouse import Warehouse
+from tallystar.sources.paths import any_of_paths
+
+if TYPE_CHECKING:
+    from tallystar.sources.warehouse import TableFiles, Warehouse
+
+_VIEW_COMMENT = "Kept current by tallystar"
 
 
 def check_database(spark: SparkSession, database: str) -> None:
-    """Refuse a name that is not a plain identifier, or whose tables own their data."""
+    """Refuse a name that is not a plain identifier, or one whose tables could not be remade."""
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
         raise SettingsError(f"{database!r} is not a valid database name")
     if spark.catalog.databaseExists(database):
         for table in spark.catalog.listTables(database):
-            if table.name in TABLES and not table.isTemporary and table.tableType != "EXTERNAL":
+            is_pointer = table.tableType == "EXTERNAL" or table.description == _VIEW_COMMENT
+            if table.name in TABLES and not table.isTemporary and not is_pointer:
                 raise SettingsError(f"{database}.{table.name} exists and is not an external table")
 
 
-def register_tables(warehouse: Warehouse, database: str) -> None:
-    """Create the database if it is missing and point its eight typed tables at a fresh load.
+def register_table(warehouse: Warehouse, spec: TableSpec) -> None:
+    """Point a name in the warehouse's database, which is created if missing, at the table's files.
 
-    The tables are external, so replacing one changes the catalog and deletes no file.
+    A table that lies in one folder becomes an external table with its defaults. While appends and
+    merges have spread it over several, it is a view. Replacing either deletes no file.
     """
-    spark = warehouse.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quote(str(warehouse.root))}")
-    for spec in TABLES.values():
-        (folder,) = warehouse.files(spec.name).folders
-        table, location = f"`{database}`.{spec.name}", f"LOCATION {_quote(folder)}"
-        if spark.catalog.tableExists(table):
-            if spark.table(table).schema.simpleString() == spec.schema.simpleString():
-                spark.sql(f"ALTER TABLE {table} SET {location}")
-                continue
-            spark.sql(f"DROP TABLE {table}")
-        spark.sql(f"CREATE TABLE {table} ({_column_list(spec)}) USING parquet {location}")
+    spark, files = warehouse.spark, warehouse.files(spec.name)
+    database, folder = f"`{warehouse.database}`", _only_folder(warehouse, spec.name)
+    name = f"{database}.{spec.name}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quote(str(warehouse.root))}")
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if kind not in (None, "EXTERNAL", "VIEW"):
+        raise SettingsError(f"{name} exists and is not an external table")
+    if kind == "EXTERNAL":
+        columns = [tuple(row[:2]) for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
+        if folder and columns == [(f.name, f.dataType.simpleString()) for f in files.schema]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(folder)}")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    if folder is None:
+        pattern = any_of_paths(files.folders).replace("`", "``")
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {name} COMMENT {_quote(_VIEW_COMMENT)} "
+            f"AS SELECT {', '.join(files.schema.names)} FROM parquet.`{pattern}`"
+        )
+        return
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({_column_list(files, spec)}) USING parquet "
+        f"OPTIONS (recursiveFileLookup true) LOCATION {_quote(folder)}"
+    )
 
 
 def create_views(warehouse: Warehouse) -> None:
@@ -44,11 +69,21 @@ def create_views(warehouse: Warehouse) -> None:
             warehouse[name].createOrReplaceTempView(name)
 
 
-def _column_list(spec: TableSpec) -> str:
+def _only_folder(warehouse: Warehouse, name: str) -> str | None:
+    """A folder that holds the table's files and no others, if there is one."""
+    folders = warehouse.files(name).folders
+    if len(folders) <= 1:
+        return folders[0] if folders else f"{warehouse.root}/tables/{name}/empty"
+    parent = folders[0].rpartition("/")[0]
+    return parent if set((warehouse.root / parent).matches("*=*")) == set(folders) else None
+
+
+def _column_list(files: TableFiles, spec: TableSpec) -> str:
     definitions = []
-    for name, kind in spec.columns.items():
-        default = f" DEFAULT {spec.default(name)}" if spec.default(name) else ""
-        definitions.append(f"{name} {kind.simpleString()}{default}")
+    for field in files.schema:
+        default = spec.columns.get(field.name) == field.dataType and spec.default(field.name)
+        suffix = f" DEFAULT {default}" if default else ""
+        definitions.append(f"{field.name} {field.dataType.simpleString()}{suffix}")
     return ", ".join(definitions)
 
 

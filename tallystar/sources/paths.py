@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import os.path
 import uuid
 from collections.abc import Sequence
 
@@ -16,6 +17,14 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def any_of_paths(locations: Sequence[str]) -> str:
+    """One glob pattern for some locations of a file system, for readers that take only one."""
+    if len(locations) == 1:
+        return locations[0]
+    common = os.path.commonprefix(locations)
+    return f"{common}{{{','.join(location.removeprefix(common) for location in locations)}}}"
+
+
 class StoragePath:
     """A path on any file system that the session can reach: local, HDFS or an object store."""
 
@@ -37,6 +46,9 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def modified(self) -> int:
         return self._files.getFileStatus(self._path).getModificationTime()
 

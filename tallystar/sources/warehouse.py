@@ -3,7 +3,7 @@
 Jobs write drafts into new folders under ``tables``, which no reader knows yet, and then publish any
 number of drafts by creating one small file under ``_commits`` that lists every table's folders. A
 run that stops anywhere therefore leaves either all of the old tables or all of the new ones, which
-Spark's overwrite mode cannot promise, and no data file is ever overwritten or deleted.
+Spark's overwrite mode cannot promise, and no data file is ever overwritten.
 
 A folder without commits is read as it lies: table ``t`` is ``t.parquet`` or ``t``.
 """
@@ -12,27 +12,36 @@ from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
 from functools import lru_cache, partial, reduce
 from itertools import groupby
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallystar.errors import SettingsError
-from tallystar.model import TABLES
+from tallystar.errors import PublishError, SettingsError
+from tallystar.model import BASE_TABLES, FACT_TRANSACTION, SIDE_TABLES, TABLES, DayLayout
 from tallystar.session import run_together
+from tallystar.sources.catalog import check_database, register_table
 from tallystar.sources.literals import no_rows
 from tallystar.sources.paths import StoragePath, unique_name
 from tallystar.sources.scratch import scratch_folder
 
+# A writer keeps this many of its commit files, for readers that are just opening one.
+KEPT_COMMITS = 8
+# Appends may spread a table, or a day of it, over this many folders before some are gathered.
+MAX_FOLDERS = 32
+
 # Named like a partition, so that Spark can prune the real partitions of several drafts at once.
 _DRAFT_PREFIX = "/draft=d"
+_DAY = "on_day"
 
 # How far each stream or incremental job has come, under a name of its choosing.
-Progress = dict[str, int | str]
+Progress = dict[str, int | str | list[str]]
 
 
 @dataclass(frozen=True)
@@ -42,6 +51,7 @@ class TableFiles:
     schema: StructType
     folders: tuple[str, ...]
     partition_by: str | None = None
+    layout: DayLayout | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.folders:
@@ -54,6 +64,11 @@ class TableFiles:
         )
         return reduce(DataFrame.union, (scan.select(*self.schema.names) for scan in scans))
 
+    def around(self, days: Container[int]) -> TableFiles:
+        """The folders that may hold rows of ``days``: theirs, and any that belong to no day."""
+        wanted = (f for f in self.folders if (day := _day_of(f)) is None or day in days)
+        return replace(self, folders=tuple(wanted))
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -61,13 +76,17 @@ class Draft:
 
     name: str
     table: TableFiles
-    is_empty: bool
+    figures: dict[str, Any]
     _read: Callable[[], DataFrame]
 
     @property
     def rows(self) -> DataFrame:
         return self._read()
 
+    @property
+    def is_empty(self) -> bool:
+        return self.figures["rows"] == 0
+
     def hiding(self, *columns: str) -> Draft:
         """Keep audit columns in the files and in ``rows``, but out of the published table."""
         fields = [field for field in self.table.schema if field.name not in columns]
@@ -75,20 +94,30 @@ class Draft:
 
 
 class Warehouse:
-    """The tables of one folder, as of its latest commit. It expects one writer at a time."""
+    """The tables of one folder, as of its latest commit. It expects one writer at a time.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Once it has a ``database``, every publish also brings the star tables in that one up to date.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = StoragePath(spark, root)
         self.version = 0
         self.progress: Progress = {}
+        self.database: str | None = None
         self._tables: dict[str, TableFiles] = {}
+        self._registered: dict[str, TableFiles] = {}
+        self._own_drafts: list[str] = []
+        self._own_commits: list[StoragePath] = []
         latest = self.root.last_match("_commits/*.json")
         if latest is not None:
             self._restore(json.loads(latest.read_text()))
+        if database is not None:
+            check_database(spark, database)
+            self.database = database
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables or self.plain_path(name) is not None
+        return self.is_published(name) or self.plain_path(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.files(name).read(self.spark)
@@ -97,8 +126,11 @@ class Warehouse:
         """The table, or no rows of ``schema`` if it does not exist yet."""
         return self[name] if name in self else no_rows(self.spark, schema)
 
+    def is_published(self, name: str) -> bool:
+        return name in self._tables
+
     def files(self, name: str) -> TableFiles:
-        if name in self._tables:
+        if self.is_published(name):
             return self._tables[name]
         path = self.plain_path(name)
         if path is None:
@@ -116,61 +148,73 @@ class Warehouse:
                 return path
         return None
 
-    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Draft:
-        """Write ``rows`` as the next content of a table, clustered if its model says so."""
-        rows = rows.hint("rebalance", partition_by) if partition_by else _clustered(rows, name)
-        folder = self._new_folder(name)
-        row_count = write_parquet(rows, folder, partition_by)
-        return self._draft(name, TableFiles(rows.schema, (folder,), partition_by), row_count == 0)
+    def stage(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        layout: DayLayout | None = None,
+        **figures: Column,
+    ) -> Draft:
+        """Write ``rows`` as the next content of a table, by day if its model says so.
+
+        The aggregates in ``figures`` are measured on the written rows and cost no pass.
+        """
+        folder, layout = self._new_folder(name), layout or _model_layout(name)
+        if layout is not None:
+            measured = write_parquet(_by_day(rows, layout), folder, _DAY, **figures)
+            days = tuple((self.root / folder).matches(f"{_DAY}=*"))
+            return self._draft(name, TableFiles(rows.schema, days, layout=layout), measured)
+        if partition_by is None:
+            measured = write_parquet(rows, folder, **figures)
+        else:
+            balanced = rows.hint("rebalance", partition_by)
+            measured = write_parquet(balanced, folder, partition_by, **figures)
+        return self._draft(name, TableFiles(rows.schema, (folder,), partition_by), measured)
 
     def stage_split(
         self, name: str, rows: DataFrame, keep: Column, others: str
     ) -> tuple[Draft, Draft]:
         """Stage the rows to ``keep`` as one table and the rest as ``others``, in a single pass."""
-        folder = self._new_folder(name)
-        marked = rows.withColumn("_kept", keep.eqNullSafe(True))
-        write_parquet(_clustered(marked, name, "_kept"), folder, "_kept")
-        kept, rest = ((self.root / folder).matches(f"_kept={side}") for side in ("true", "false"))
-        return (
-            self._draft(name, TableFiles(rows.schema, tuple(kept)), not kept),
-            self._draft(others, TableFiles(rows.schema, tuple(rest)), not rest),
-        )
+        folder, layout = self._new_folder(name), _model_layout(name)
+        marked, levels = rows.withColumn("_kept", keep.eqNullSafe(True)), ["_kept"]
+        if layout is not None:
+            marked, levels = _by_day(marked, layout, "_kept"), ["_kept", _DAY]
+        counts = write_parquet(marked, folder, *levels, kept=F.count_if("_kept"))
+
+        def side(table: str, value: str, count: int) -> Draft:
+            found = (self.root / folder).matches(f"_kept={value}" + "/*=*" * (len(levels) - 1))
+            written = TableFiles(rows.schema, tuple(found), layout=layout)
+            return self._draft(table, written, {"rows": count})
+
+        rest = counts["rows"] - counts["kept"]
+        return side(name, "true", counts["kept"]), side(others, "false", rest)
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> list[Draft]:
         """Stage several independent tables at the same time."""
         return run_together(self.spark, (partial(self.stage, *table) for table in tables.items()))
 
-    def stage_append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Draft:
+    def stage_append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        layout: DayLayout | None = None,
+    ) -> Draft:
         """Write ``rows`` as an addition to a table, which keeps the columns and types it has."""
         if name not in self:
-            return self.stage(name, rows, partition_by)
+            return self.stage(name, rows, partition_by, layout)
         stored = self.files(name)
         typed = {field.name: F.col(field.name).cast(field.dataType) for field in stored.schema}
-        draft = self.stage(name, rows.withColumns(typed), stored.partition_by)
+        draft = self.stage(name, rows.withColumns(typed), stored.partition_by, stored.layout)
         added = () if draft.is_empty else draft.table.folders
         return replace(draft, table=replace(stored, folders=stored.folders + added))
 
-    def stage_partitions(
-        self, name: str, rows: DataFrame, column: str, values: Collection[int]
-    ) -> Draft:
-        """Write ``rows`` in place of the partitions with the given values; others keep their files.
-
-        A table that is not yet partitioned by ``column`` is rewritten once so that it is.
-        """
-        stored = self.files(name)
-        rows = cast_like(rows, stored.schema)
-        if stored.partition_by != column:
-            untouched = self[name].where(~F.col(column).isin(list(values)))
-            return self.stage(name, untouched.union(rows), column)
-        draft = self.stage(name, rows, column)
-        replaced = {f"{column}={value}" for value in values}
-        kept = tuple(
-            partition
-            for folder in stored.folders
-            for partition in (self.root / folder).matches(f"{column}=*") or [folder]
-            if partition.rpartition("/")[2] not in replaced
-        )
-        return replace(draft, table=replace(stored, folders=kept + draft.table.folders))
+    def stage_instead(self, name: str, part: TableFiles, rows: DataFrame) -> Draft:
+        """Write ``rows`` in place of some folders of a table; the others keep their files."""
+        draft, replaced = self.stage(name, rows, part.partition_by, part.layout), set(part.folders)
+        kept = tuple(folder for folder in self.files(name).folders if folder not in replaced)
+        return replace(draft, table=replace(part, folders=kept + draft.table.folders))
 
     def preview(self, *drafts: Draft) -> Warehouse:
         """The tables as they would be after publishing, for audits and dependent tables."""
@@ -182,69 +226,147 @@ class Warehouse:
         """Make all the drafts visible at once, together with the job's progress."""
         self._commit({draft.name: draft.table for draft in drafts}, progress or {})
 
+    def publish_afresh(self, *drafts: Draft) -> None:
+        """Publish a whole new star, and forget what jobs remembered about the facts before it."""
+        self._tables = {name: self._tables[name] for name in self._tables.keys() - SIDE_TABLES}
+        self.publish(*drafts)
+
     def adopt(self, other: Warehouse, names: Iterable[str]) -> None:
         """Become a working copy of ``other`` by listing its files for the tables missing here."""
-        missing = {name: other.files(name) for name in names if name in other and name not in self}
+        missing = {name: other.files(name) for name in names if name not in self and name in other}
         if missing:
             self._commit(missing, {})
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have scattered, which also restores its clustering."""
-        self.publish(self.stage(name, self[name], self.files(name).partition_by))
+    def compact(self, *names: str) -> None:
+        """Rewrite tables that many appends have scattered, which also restores their clustering."""
+        rewrites = (partial(self._stage_again, name, self.files(name).folders) for name in names)
+        self.publish(*run_together(self.spark, rewrites))
+
+    def gather_small_folders(self, name: str) -> None:
+        """Keep the list of a growing table's folders short, without rewriting its large ones."""
+        by_day = defaultdict(list)
+        for folder in self.files(name).folders:
+            by_day[_day_of(folder)].append(folder)
+        small = []
+        for folders in (folders for folders in by_day.values() if len(folders) > MAX_FOLDERS):
+            folders.sort(key=lambda folder: (self.root / folder).size(), reverse=True)
+            small += folders[MAX_FOLDERS // 2 :]
+        if small:
+            self.publish(self._stage_again(name, small))
 
     def unused_folders(self) -> list[str]:
-        """Draft folders that the latest commit does not list: superseded or never published."""
+        """Folders that neither the latest commit nor the database reads any more."""
+        self._register_changes()
         listed = {folder for table in self._tables.values() for folder in table.folders}
-        used = listed | {folder.rpartition("/")[0] for folder in listed}
-        return sorted(set(self.root.matches(f"tables/*{_DRAFT_PREFIX}*")) - used)
+        holding = {folder.rsplit("/", up)[0] for folder in listed for up in (1, 2)}
+
+        def unused(folders: Iterable[str]) -> Iterator[str]:
+            for folder in set(folders) - listed:
+                inner = (self.root / folder).matches("*=*") if folder in holding else None
+                yield from [folder] if inner is None else unused(inner)
+
+        return sorted(unused(self.root.matches(f"tables/*{_DRAFT_PREFIX}*")))
+
+    def free_own_unused_folders(self) -> None:
+        """Delete the drafts that this very object wrote and has superseded since."""
+        for folder in set(self._own_drafts) & set(self.unused_folders()):
+            (self.root / folder).remove()
 
     def _new_folder(self, name: str) -> str:
-        return f"{self.root}/tables/{name}{_DRAFT_PREFIX}{unique_name()}"
+        folder = f"{self.root}/tables/{name}{_DRAFT_PREFIX}{unique_name()}"
+        self._own_drafts.append(folder)
+        return folder
+
+    def _draft(self, name: str, written: TableFiles, figures: dict[str, Any]) -> Draft:
+        return Draft(name, written, figures, partial(written.read, self.spark))
 
-    def _draft(self, name: str, written: TableFiles, is_empty: bool) -> Draft:
-        return Draft(name, written, is_empty, partial(written.read, self.spark))
+    def _stage_again(self, name: str, folders: Sequence[str]) -> Draft:
+        part = replace(self.files(name), folders=tuple(folders))
+        return self.stage_instead(name, part, part.read(self.spark))
 
     def _commit(self, changes: dict[str, TableFiles], progress: Progress) -> None:
         own = f"{self.root}/"
         commit = {
             "version": self.version + 1,
             "progress": self.progress | progress,
+            # By location, so that a copy of the folder does not take over the original's database.
+            "databases": {own: self.database} if self.database else {},
             "tables": {
                 name: {
                     "schema": table.schema.jsonValue(),
                     "folders": [folder.removeprefix(own) for folder in table.folders],
                     "partition_by": table.partition_by,
+                    "layout": table.layout and astuple(table.layout),
                 }
                 for name, table in (self._tables | changes).items()
             },
         }
-        (self.root / f"_commits/{commit['version']:012d}.json").create_text(json.dumps(commit))
+        file = self.root / f"_commits/{commit['version']:012d}.json"
+        if str(self.root.last_match("_commits/*.json") or "") >= str(file):
+            raise PublishError(f"another writer has changed {self.root}")
+        file.create_text(json.dumps(commit))
         self._restore(commit)
+        self._own_commits.append(file)
+        if len(self._own_commits) > KEPT_COMMITS:
+            self._own_commits.pop(0).remove()
+        self._register_changes()
 
     def _restore(self, commit: dict) -> None:
         own = f"{self.root}/"
         self.version, self.progress = commit["version"], commit["progress"]
+        self.database = commit.get("databases", {}).get(own)
         self._tables = {
             name: TableFiles(
                 StructType.fromJson(table["schema"]),
                 tuple(folder if ":/" in folder else own + folder for folder in table["folders"]),
                 table["partition_by"],
+                table.get("layout") and DayLayout(table["layout"][0], tuple(table["layout"][1])),
             )
             for name, table in commit["tables"].items()
         }
 
+    def _register_changes(self) -> None:
+        """At first this covers every table, in case an earlier run stopped after its commit."""
+        for name, files in self._tables.items():
+            if self.database and name in TABLES and self._registered.get(name) != files:
+                register_table(self, TABLES[name])
+                self._registered[name] = files
 
-def open_target(spark: SparkSession, target: str | None) -> Warehouse:
+
+def open_target(spark: SparkSession, target: str | None, database: str | None = None) -> Warehouse:
     """The warehouse that a job writes to. Without a target, a trial run goes to scratch space."""
-    return Warehouse(spark, scratch_folder(spark) if target is None else target)
+    return Warehouse(spark, scratch_folder(spark) if target is None else target, database)
+
 
+def open_working_copy(source: Warehouse, target: str | None) -> Warehouse:
+    """The target of a job that changes stored tables. Those it lacks are taken from ``source``.
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> int:
-    """Write ZSTD-compressed Parquet into a new folder and return the number of rows."""
+    Summaries and the tables beside the star describe a fact, so they only come along with it.
+    """
+    warehouse = open_target(source.spark, target)
+    has_facts, base = FACT_TRANSACTION.name in warehouse, [spec.name for spec in BASE_TABLES]
+    warehouse.adopt(source, base if has_facts else [*TABLES, *SIDE_TABLES])
+    return warehouse
+
+
+def open_for_rewrite(source: Warehouse, target: str | None, name: str) -> Warehouse:
+    """The target for a new form of a source's table: that source, or one without the table."""
+    warehouse = open_target(source.spark, target)
+    is_elsewhere = name in warehouse and str(warehouse.root) != str(source.root)
+    if is_elsewhere and warehouse.files(name).folders != source.files(name).folders:
+        raise SettingsError(f"{warehouse.root} has its own {name}, which this job would replace")
+    return warehouse
+
+
+def write_parquet(
+    rows: DataFrame, folder: str, *partition_by: str, **figures: Column
+) -> dict[str, Any]:
+    """Write ZSTD-compressed Parquet into a new folder and return ``rows`` and the ``figures``."""
     observation = Observation()
-    observed = rows.observe(observation, F.count("*").alias("rows"))
-    observed.write.parquet(folder, partitionBy=partition_by, compression="zstd")
-    return observation.get["rows"]
+    measures = (figure.alias(name) for name, figure in figures.items())
+    observed = rows.observe(observation, F.count("*").alias("rows"), *measures)
+    observed.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
+    return observation.get
 
 
 def cast_like(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -252,19 +374,26 @@ def cast_like(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
-def _clustered(rows: DataFrame, table: str, *first: str) -> DataFrame:
+def _model_layout(table: str) -> DayLayout | None:
+    return TABLES[table].layout if table in TABLES else None
+
+
+def _day_of(folder: str) -> int | None:
+    name, _, value = folder.rpartition("/")[2].partition("=")
+    return int(value) if name == _DAY else None
+
+
+def _by_day(rows: DataFrame, layout: DayLayout, *first: str) -> DataFrame:
     """Sort rows into disjoint ranges, so that Parquet statistics let a range read skip files.
 
     The input partition is the last range column: it spreads even a flood of identical rows.
     """
-    columns = TABLES[table].cluster_by if table in TABLES else ()
-    if not columns:
-        return rows
+    order = [*first, _DAY, *layout.order]
     return (
-        rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(*first, *columns, "_input")
+        rows.withColumns({_DAY: F.expr(layout.day), "_input": F.spark_partition_id()})
+        .repartitionByRange(*order, "_input")
         .drop("_input")
-        .sortWithinPartitions(*first, *columns)
+        .sortWithinPartitions(*order)
     )
 
 

@@ -1,5 +1,7 @@
 """Alerts that are appended as soon as the ledger stream gives cause."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from tallystar.functions.steps import hour_block
 from tallystar.operators.history import of_latest_version
 from tallystar.operators.joins import lookup_join
 from tallystar.operators.ledger import movements
+from tallystar.session import run_together
+from tallystar.sources.literals import no_rows
 from tallystar.sources.warehouse import Draft, Warehouse, open_target
-from tallystar.streaming.runner import StreamOptions, first_deliveries, read_feed, run_stream
+from tallystar.streaming.logs import KEY, LedgerLog
+from tallystar.streaming.runner import StreamOptions, read_feed, run_stream
 
 ALERTS, MULE_PAIRS = "fraud_alerts", "transfer_cash_outs"
 
@@ -27,22 +32,27 @@ def stream_fraud_alerts(
     """Append one alert to ``fraud_alerts`` for each arriving transaction that the scorecard flags.
 
     Only flagged transactions are remembered against repeats. The sender's band comes from its
-    current version in the account dimension, which is read afresh for each batch.
+    current version in the account dimension, where each batch looks up just its own senders.
     """
     warehouse, mask = open_target(spark, target), F.col("mask")
-    ledger = read_feed(spark, source, "ledger", options).withColumn("mask", signal_mask(thresholds))
-    flagged = ledger.where(F.bit_count(mask) >= min_signals)
-    transactions = first_deliveries(flagged, options, "orig_id", "amount", mask)
+    log = LedgerLog(warehouse, "flagged_transactions", "orig_id")
+    flagged = (
+        read_feed(spark, source, "ledger", options)
+        .select(KEY, "step", "orig_id", "amount", signal_mask(thresholds).alias("mask"))
+        .where(F.bit_count(mask) >= min_signals)
+    )
 
     def describe(rows: DataFrame) -> DataFrame:
         bands = (
             Warehouse(spark, source)["dim_account"]
             .where(is_set("is_current_row"))
-            .groupBy(F.col("account_id").alias("orig_id"))
+            .withColumnRenamed("account_id", "orig_id")
+            .join(rows.select("orig_id").distinct(), "orig_id", "semi")
+            .groupBy("orig_id")
             .agg(of_latest_version("activity_band").alias("activity_band"))
         )
         return lookup_join(rows, bands, "orig_id", "left").select(
-            "transaction_key",
+            KEY,
             "orig_id",
             "amount",
             F.bit_count(mask).alias("signal_count"),
@@ -51,10 +61,15 @@ def stream_fraud_alerts(
         )
 
     def append(batch: DataFrame, batch_id: int) -> list[Draft]:
-        return [warehouse.stage_append(ALERTS, describe(batch))]
+        new = log.unseen(batch)
+        writes = [
+            partial(warehouse.stage_append, ALERTS, describe(new)),
+            partial(log.stage, new.select(KEY, "cell")),
+        ]
+        return run_together(spark, writes)
 
-    run_stream(ALERTS, transactions, warehouse, append, options)
-    return warehouse.get(ALERTS, describe(transactions).schema)
+    run_stream(ALERTS, flagged, warehouse, append, options)
+    return warehouse.get(ALERTS, describe(no_rows(spark, flagged.schema)).schema)
 
 
 def stream_transfer_cash_out(
@@ -67,37 +82,52 @@ def stream_transfer_cash_out(
 ) -> DataFrame:
     """Append to ``transfer_cash_outs`` each transfer whose receiver soon cashes out that amount.
 
-    Both sides wait in the join's state, so a pair is found whichever comes first and however late.
-    The join key includes a block of hours, so an arriving row is compared with its account's rows
-    of the same amount and about the same time, not with its whole history.
+    Both sides are logged by day and account, so a pair is found whichever comes first and however
+    late. A batch is joined with the days around its own rows, and a busy account's share of that
+    join is split over many tasks.
     """
-    warehouse = open_target(spark, target)
-    ledger = read_feed(spark, source, "ledger", options).where(F.col("amount") > 0)
-    # Blocks are several windows long, so that most transfers wait in just one of them.
-    block_hours = 4 * max(within_hours, 1)
-    block = hour_block(F.col("step"), block_hours)
-    last_block = hour_block(F.col("step") + within_hours, block_hours)
-    transfers = (
-        first_deliveries(
-            movements(ledger, "TRANSFER"), options, "orig_id", "dest_id", "amount", "step"
-        )
-        .withColumn("block", F.explode(F.sequence(block, last_block)))
-        .toDF("transfer_key", "source_id", "mule_id", "amount", "transfer_step", "block")
-    )
-    cash_outs = (
-        first_deliveries(movements(ledger, "CASH_OUT"), options, "orig_id", "amount", "step")
-        .withColumn("block", block)
-        .toDF("cash_out_key", "mule_id", "amount", "cash_out_step", "block")
-    )
-    pairs = (
-        transfers.join(cash_outs, ["mule_id", "amount", "block"])
-        .withColumn("elapsed_hours", F.col("cash_out_step") - F.col("transfer_step"))
-        .where(F.col("elapsed_hours").between(0, within_hours))
-        .select("transfer_key", "cash_out_key", "source_id", "mule_id", "amount", "elapsed_hours")
+    warehouse, step, is_transfer = open_target(spark, target), F.col("step"), F.col("is_transfer")
+    log = LedgerLog(warehouse, "mule_movements", "mule_id")
+    sides = (
+        movements(read_feed(spark, source, "ledger", options), "TRANSFER", "CASH_OUT")
+        .where(F.col("amount") > 0)
+        .withColumn("is_transfer", F.col("type_code") == "TRANSFER")
+        .withColumn("mule_id", F.when(is_transfer, F.col("dest_id")).otherwise(F.col("orig_id")))
+        .select(KEY, step, "orig_id", "mule_id", "amount", is_transfer)
     )
 
     def append(batch: DataFrame, batch_id: int) -> list[Draft]:
-        return [warehouse.stage_append(MULE_PAIRS, batch)]
+        new, hour = log.unseen(batch), step.cast("bigint")
+        first = F.when(is_transfer, hour).otherwise(hour - within_hours)
+        logged = log.during(new, first, first + within_hours, like=new)
+        found = mule_pairs(new, new.unionByName(logged), within_hours)
+        found = found.union(mule_pairs(logged, new, within_hours))
+        writes = [partial(warehouse.stage_append, MULE_PAIRS, found), partial(log.stage, new)]
+        return run_together(spark, writes)
+
+    run_stream(MULE_PAIRS, sides, warehouse, append, options)
+    nothing = no_rows(spark, sides.schema)
+    return warehouse.get(MULE_PAIRS, mule_pairs(nothing, nothing, within_hours).schema)
 
-    run_stream(MULE_PAIRS, pairs, warehouse, append, options)
-    return warehouse.get(MULE_PAIRS, pairs.schema)
+
+def mule_pairs(sending: DataFrame, cashing: DataFrame, within_hours: int) -> DataFrame:
+    """The transfers among some rows, each with its cash-outs among others."""
+    step, hours = F.col("step").cast("bigint"), max(within_hours, 1)
+    blocks = F.explode(F.sequence(hour_block(step, hours), hour_block(step + within_hours, hours)))
+    transfers, cash_outs = sending.where("is_transfer"), cashing.where(~F.col("is_transfer"))
+    transfers = transfers.select(KEY, "orig_id", "mule_id", "amount", step, blocks)
+    cash_outs = cash_outs.select(KEY, "mule_id", "amount", step, hour_block(step, hours))
+    elapsed = F.col("cash_out_step") - F.col("transfer_step")
+    return lookup_join(
+        transfers.toDF("transfer_key", "source_id", "mule_id", "amount", "transfer_step", "block"),
+        cash_outs.toDF("cash_out_key", "mule_id", "amount", "cash_out_step", "block"),
+        ["mule_id", "amount", "block"],
+        where=elapsed.between(0, within_hours),
+    ).select(
+        "transfer_key",
+        "cash_out_key",
+        "source_id",
+        "mule_id",
+        "amount",
+        elapsed.cast("int").alias("elapsed_hours"),
+    )

@@ -9,9 +9,9 @@ from tallystar.functions.flags import first_that_holds
 from tallystar.functions.steps import delivery_delay, step_date
 from tallystar.operators.ledger import with_type_check
 from tallystar.session import run_together
-from tallystar.sources.scratch import snapshot
 from tallystar.sources.warehouse import Draft, Warehouse, open_target
-from tallystar.streaming.runner import StreamOptions, first_deliveries, read_feed, run_stream
+from tallystar.streaming.logs import KEY, LedgerLog
+from tallystar.streaming.runner import StreamOptions, read_feed, run_stream
 
 ACCEPTED, QUARANTINE = "ledger_accepted", "ledger_quarantine"
 
@@ -31,7 +31,7 @@ def stream_ledger_ingest(
     """
     warehouse = open_target(spark, target)
     ledger = read_feed(spark, source, "ledger", options)
-    transactions = first_deliveries(ledger, options, *ledger.drop("transaction_key").columns)
+    log = LedgerLog(warehouse, "landed_keys", "orig_id")
     faults = {
         "UNMAPPED_TYPE": ~F.col("is_mapped"),
         "BAD_AMOUNT": F.col("amount").isNull() | (F.col("amount") < 0),
@@ -48,19 +48,16 @@ def stream_ledger_ingest(
         return checked.withColumns(verdict).drop("is_mapped")
 
     def land(batch: DataFrame, batch_id: int) -> list[Draft]:
-        judged, is_accepted = snapshot(judge(batch)), F.col("outcome") == "ACCEPTED"
-        accepted, refused = judged.rows.where(is_accepted), judged.rows.where(~is_accepted)
-        drafts = run_together(
-            spark,
-            [
-                partial(warehouse.stage_append, ACCEPTED, accepted, partition_by="calendar_date"),
-                partial(warehouse.stage_append, QUARANTINE, refused),
-            ],
-        )
-        judged.discard()
-        return drafts
-
-    run_stream("ledger_ingest", transactions, warehouse, land, options)
-    schema = judge(transactions).schema
+        new, is_accepted = log.unseen(batch), F.col("outcome") == "ACCEPTED"
+        judged = judge(new.drop("cell"))
+        writes = [
+            partial(warehouse.stage_append, ACCEPTED, judged.where(is_accepted), "calendar_date"),
+            partial(warehouse.stage_append, QUARANTINE, judged.where(~is_accepted)),
+            partial(log.stage, new.select(KEY, "cell")),
+        ]
+        return run_together(spark, writes)
+
+    run_stream("ledger_ingest", ledger, warehouse, land, options)
+    schema = judge(ledger).schema
     landed = warehouse.get(ACCEPTED, schema).unionByName(warehouse.get(QUARANTINE, schema))
     return landed.select("transaction_key", *verdict, "amount", "memo")

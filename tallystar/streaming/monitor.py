@@ -13,7 +13,7 @@ from tallystar.operators.facts import with_calendar_date
 from tallystar.operators.joins import lookup_join, within_span_of
 from tallystar.session import run_together
 from tallystar.sources.warehouse import Draft, Warehouse, open_target
-from tallystar.streaming.runner import StreamOptions, read_feed, run_stream
+from tallystar.streaming.runner import StreamOptions, read_feed, require_only_appends, run_stream
 
 FACTS, VERDICTS, DAYS = "monitored_facts", "fraud_verdicts", "scorecard_days"
 COUNTS = ("alerts", "total_frauds", "true_positives")
@@ -28,6 +28,7 @@ def stream_scorecard_monitor(
     target: str | None = None,
     *,
     min_signals: int = 1,
+    verdict_source: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep each day's scorecard recall and precision current while verdicts revise the labels.
@@ -35,13 +36,17 @@ def stream_scorecard_monitor(
     A fact's label is the last verdict on its transaction, whichever of the two arrived first, or
     else its own. Both streams are logged. A batch adds its new facts to ``scorecard_days`` and
     corrects the days of the older facts whose label it changed; nothing else is recounted.
+
+    The facts may be those of a published warehouse, as long as it only gains rows between runs.
+    The corrections are then read from the folder ``verdict_source``.
     """
     warehouse = open_target(spark, target)
+    require_only_appends(Warehouse(spark, source), "fact_transaction", warehouse)
     facts = read_feed(spark, source, "fact_transaction", options).select(
         "transaction_key", "date_key", "risk_signal_key", _label("is_fraud")
     )
     verdicts = (
-        read_feed(spark, source, "fact_corrections", options)
+        read_feed(spark, verdict_source or source, "fact_corrections", options)
         .where((F.col("change_kind") == "AMEND") & F.col("new_is_fraud").isNotNull())
         .select("transaction_key", "corrected_ts", "correction_id", _label("new_is_fraud"))
     )

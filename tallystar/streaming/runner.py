@@ -1,16 +1,16 @@
 """Reading arriving files as a stream, and publishing each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import SettingsError
 from tallystar.session import is_local, scoped_settings
 from tallystar.sources.feeds import FEED_SCHEMAS
+from tallystar.sources.paths import any_of_paths
+from tallystar.sources.scratch import scratch_scope
 from tallystar.sources.warehouse import Draft, Warehouse
 
 BYTES_PER_CORE = 128 * 2**20
@@ -34,61 +34,57 @@ class StreamOptions:
     Without an ``interval``, such as "1 minute", it takes what has arrived and ends; the next run
     continues from there. A batch is ``files_per_batch`` files, or else 128 MB for each core.
 
-    Every transaction key is remembered, so a repeat is dropped however late it comes. If the feed
-    delivers new rows within ``max_disorder``, such as "2 days", of the order of their
-    ``received_ts``, setting that lets older keys be forgotten. New rows that break it are lost.
+    No option changes a result: a new row counts and a repeat does not, however late either comes.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    max_disorder: str | None = None
 
 
 def read_feed(spark: SparkSession, source: str, name: str, options: StreamOptions) -> DataFrame:
-    """The Parquet files of a feed as they arrive, under its declared schema."""
+    """The Parquet files of a feed as they arrive, under its declared schema.
+
+    A published table is read under the schema of its commit, as far as it reaches at the start.
+    """
     tables = Warehouse(spark, source)
-    path = tables.plain_path(name)
-    if path is None:
+    if tables.is_published(name):
+        files = tables.files(name)
+        schema, locations = files.schema, files.folders or [f"{tables.root}/tables/{name}/empty"]
+    elif path := tables.plain_path(name):
+        schema, locations = FEED_SCHEMAS[name], [str(path)]
+    else:
         raise SettingsError(f"{tables.root} holds no feed {name}")
-    reader = spark.readStream.schema(FEED_SCHEMAS[name])
+    # By default, Spark would pass over an arriving file that is a week older than the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if options.files_per_batch:
         reader.option("maxFilesPerTrigger", options.files_per_batch)
     else:
         reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    if len(locations) > 1 or (tables.root / locations[0]).is_folder():
+        return reader.parquet(any_of_paths(locations))
     # A stream takes only folders and patterns, so a feed of one file is named by a pattern.
-    folder, _, leaf = str(path).rpartition("/")
-    return reader.parquet(f"{folder}/{{{leaf}}}" if path.is_file() else str(path))
+    folder, _, leaf = locations[0].rpartition("/")
+    return reader.parquet(f"{folder}/{{{leaf}}}")
 
 
-def first_deliveries(
-    ledger: DataFrame, options: StreamOptions, *columns: Column | str
-) -> DataFrame:
-    """Each transaction of a ledger stream once, with its key and ``columns``."""
-    key = "transaction_key"
-    if options.max_disorder is None:
-        return thin_out_repeats(ledger.select(key, *columns), key).dropDuplicates([key])
-    # A repeat carries the time of its first arrival, so once its key is forgotten it is too late.
-    arrival = F.col("received_ts").cast("timestamp").alias("_arrival")
-    return (
-        thin_out_repeats(ledger.select(key, *columns, arrival), key)
-        .withWatermark("_arrival", options.max_disorder)
-        .dropDuplicates([key, "_arrival"])
-        .drop("_arrival")
-    )
-
-
-def thin_out_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key within each Arrow batch of some thousand rows, without a shuffle.
-
-    Unlike a batch ``distinct``, a stream's ``dropDuplicates`` combines nothing before it shuffles,
-    so a flood of copies of one row would otherwise all land in one task.
-    """
+def require_only_appends(tables: Warehouse, name: str, reader: Warehouse) -> None:
+    """Refuse to resume on a published table whose rows have moved to files that would look new."""
+    if tables.is_published(name):
+        mark, folders = f"folders_of_{name}", list(tables.files(name).folders)
+        if not set(reader.progress.get(mark, [])) <= set(folders):
+            raise SettingsError(f"{name} was rewritten since the last run; use a new target")
+        reader.publish(progress={mark: folders})
+
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+def first_deliveries(ledger: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each transaction of a ledger stream once, with its key and ``columns``, for aggregation.
 
-    return rows.mapInArrow(first_of_each, rows.schema)
+    A stream's ``dropDuplicates`` combines nothing before it shuffles. So a flood of copies is first
+    thinned to one per input partition, spread over all tasks, and only those meet in one.
+    """
+    key = "transaction_key"
+    rows = ledger.select(key, *columns, F.spark_partition_id().alias("_input"))
+    return rows.dropDuplicates([key, "_input"]).drop("_input").dropDuplicates([key])
 
 
 def run_stream(
@@ -115,8 +111,12 @@ def run_stream(
             batch.write.format("noop").mode("append").save()
             return
         # Streams switch adaptive execution off, but the batch's joins need it against skew.
-        with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            warehouse.publish(*step(batch, batch_id), progress={name: batch_id})
+        adaptive = scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, scratch_scope():
+            drafts = step(batch, batch_id)
+            warehouse.publish(*drafts, progress={name: batch_id})
+        for draft in drafts:
+            warehouse.gather_small_folders(draft.name)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     with scoped_settings(spark, STATE_SETTINGS | _state_sizing(spark)):

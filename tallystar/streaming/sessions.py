@@ -2,7 +2,7 @@
 
 Spark's session windows emit a session only once a watermark has closed it, and cannot count
 distinct values. Here open sessions are visible and any late row may still join two of them, so each
-batch rebuilds just the sessions that its rows touch from a log of hourly activity.
+batch rebuilds just the sessions that its rows touch from a log of the transactions.
 """
 
 from functools import partial
@@ -16,9 +16,11 @@ from tallystar.functions.flags import holds
 from tallystar.model import BIGINT, INT, MONEY_TOTAL, TEXT
 from tallystar.operators.joins import lookup_join
 from tallystar.operators.ledger import movements
-from tallystar.sources.scratch import snapshot
+from tallystar.session import run_together
+from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Draft, open_target
-from tallystar.streaming.runner import StreamOptions, first_deliveries, read_feed, run_stream
+from tallystar.streaming.logs import BUCKETS, LedgerLog, bucket
+from tallystar.streaming.runner import StreamOptions, read_feed, run_stream
 from tallystar.streaming.upserts import UpsertTable
 
 ACTIVITY, SESSIONS = "sender_activity", "sender_sessions"
@@ -48,39 +50,40 @@ def stream_sender_sessions(
     """
     warehouse = open_target(spark, target)
     sessions = UpsertTable(warehouse, SESSIONS, SESSION_SCHEMA, ["orig_id", "first_step"])
+    log = LedgerLog(warehouse, ACTIVITY, "orig_id")
     ledger = movements(read_feed(spark, source, "ledger", options))
 
     def update(batch: DataFrame, batch_id: int) -> list[Draft]:
-        arrivals = warehouse.stage_append(
-            ACTIVITY,
-            batch.groupBy("orig_id", "step", "dest_id").agg(
-                F.count("*").alias("transactions"), money_sum("amount").alias("amount")
-            ),
-        )
-        stored = sessions.current(partial(_within_reach, arrivals.rows, max_gap_hours))
-        spans = snapshot(
-            _touched_spans(arrivals.rows, stored, max_gap_hours), earliest=F.min("session_start")
-        )
-        activity = warehouse.preview(arrivals)[ACTIVITY]
-        recent = activity.where(F.col("step") >= F.lit(spans.figures["earliest"]))
-        absorbed = spans.rows.where(
-            F.col("is_stored") & (F.col("first_step") != F.col("session_start"))
-        )
+        new, first = log.unseen(batch), F.col("first_step")
+        stored = sessions.current(partial(_within_reach, new, max_gap_hours))
+        spans = materialize(_touched_spans(new, stored, max_gap_hours))
+        reopened = spans.where("is_stored")
+        activity = new.unionByName(log.during(reopened, first, F.col("last_step"), like=new))
+        absorbed = reopened.where(first != F.col("session_start"))
         deleted = absorbed.select(*sessions.key, "last_step")
-        changes = sessions.stage(_rebuild(spans.rows, recent), batch_id, deleted)
-        spans.discard()
-        return [arrivals, changes]
+        writes = [
+            partial(sessions.stage, _rebuild(spans, activity), batch_id, deleted),
+            partial(log.stage, new),
+        ]
+        return run_together(spark, writes)
 
-    transactions = first_deliveries(ledger, options, "orig_id", "step", "dest_id", "amount")
+    transactions = ledger.select("transaction_key", "orig_id", "step", "dest_id", "amount")
     run_stream(SESSIONS, transactions, warehouse, update, options)
     return sessions.current()
 
 
 def _within_reach(arrivals: DataFrame, max_gap: int, sessions: DataFrame) -> DataFrame:
-    """Sessions of the arriving senders that had not ended too early. A session's end only rises."""
-    earliest = F.lit(arrivals.agg(F.min("step") - max_gap).first()[0])
-    senders = arrivals.select("orig_id").distinct()
-    return sessions.where(F.col("last_step") >= earliest).join(senders, "orig_id", "left_semi")
+    """Sessions that had not ended too early for their sender's arrivals. An end only ever rises.
+
+    Before the join, a late row holds back only the sessions of its own bucket of senders.
+    """
+    ended, since = F.col("last_step"), F.col("since")
+    earliest = (F.min("step").cast("bigint") - max_gap).alias("since")
+    by_bucket = dict(arrivals.groupBy(bucket("orig_id")).agg(earliest).collect())
+    bucket_since = F.lit([by_bucket.get(number) for number in range(BUCKETS)])[bucket("orig_id")]
+    recent = sessions.where((ended >= min(by_bucket.values(), default=0)) & (ended >= bucket_since))
+    senders = arrivals.groupBy("orig_id").agg(earliest)
+    return lookup_join(recent, senders, "orig_id", "semi", ended >= since)
 
 
 def _touched_spans(arrivals: DataFrame, stored: DataFrame, max_gap: int) -> DataFrame:
@@ -113,7 +116,7 @@ def _rebuild(spans: DataFrame, activity: DataFrame) -> DataFrame:
         .groupBy("orig_id", F.col("session_start").alias("first_step"))
         .agg(
             F.max("step").alias("last_step"),
-            F.sum("transactions").alias("transaction_count"),
+            F.count("*").alias("transaction_count"),
             money_sum("amount").alias("total_amount"),
             F.count_distinct("dest_id").alias("receivers"),
         )

@@ -28,7 +28,7 @@ def stream_daily_activity(
     day, flags = step_date().alias("calendar_date"), ("is_fraud", "is_flagged_fraud")
     key = ["calendar_date", "type_code"]
     activity = (
-        first_deliveries(ledger, options, day, "type_code", "amount", *flags)
+        first_deliveries(ledger, day, "type_code", "amount", *flags)
         .groupBy(*key)
         .agg(
             F.count("*").alias("transaction_count"),
@@ -54,7 +54,7 @@ def stream_merchant_sliding_revenue(
     moment = hour_start(step_date(), step_hour()).alias("moment")
     key = ["merchant_id", "window_start"]
     windows = (
-        first_deliveries(payments, options, "merchant_id", moment, "amount")
+        first_deliveries(payments, "merchant_id", moment, "amount")
         .withColumn("window_start", F.window("moment", "24 hours", "6 hours")["start"])
         .groupBy(*key)
         .agg(
@@ -82,7 +82,7 @@ def stream_account_state(
     ids, balances = ("orig_id", "dest_id"), ("orig_after", "dest_after")
     last = F.max(F.struct("step", "transaction_key", "is_receiver", "balance"))
     accounts = (
-        first_deliveries(ledger, options, "step", "amount", *ids, *balances)
+        first_deliveries(ledger, "step", "amount", *ids, *balances)
         .select("step", "transaction_key", "amount", both_sides(account_id=ids, balance=balances))
         .groupBy("account_id")
         .agg(

@@ -7,10 +7,12 @@ from tallystar.errors import GateError, SchemaError
 from tallystar.operators.summaries import summary_table
 from tallystar.plans import loading
 from tallystar.plans.quality import orphan_key_audit
+from tallystar.session import scoped_settings
 from tallystar.sources.warehouse import Warehouse
 from tests import tables
 from tests.awkward import LARGEST
 from tests.compare import assert_rows, bag
+from tests.measure import recorded_tasks
 from tests.tables import correction, entry, fact, staged, version
 
 
@@ -33,15 +35,43 @@ def test_build_is_repeatable_and_a_failed_gate_replaces_nothing(spark, awkward,
     reasons = {reason for (reason,) in bag(built["rejected"], "reject_reason")}
     assert reasons == {"UNMAPPED_TYPE", "NEGATIVE_AMOUNT", "NULL_REQUIRED"}
 
-    overflowing = entry(1, orig_before=LARGEST, orig_after=f"-{LARGEST}")
-    with pytest.raises(GateError, match="fact_transaction.not_null"):
-        loading.warehouse_build(spark, tables.write_tables(source, ledger=[overflowing]), target)
+    doubled = tables.write_tables(source, dim_location=tables.LOCATIONS * 2)
+    with pytest.raises(GateError, match="dim_location.primary_key"):
+        loading.warehouse_build(spark, doubled, target)
     assert Warehouse(spark, target).version == built.version
 
     loading.warehouse_build(spark, awkward, target)
     assert contents(spark, target, *first) == first
 
 
+def test_build_rejects_a_row_whose_delta_or_variance_overflows(spark, source, target):
+    ledger = [
+        entry(1, orig_before=LARGEST, orig_after=f"-{LARGEST}"),
+        entry(2, orig_before=0, orig_after=LARGEST),
+        entry(3, type_code="CASH_IN", orig_before=0, orig_after=LARGEST),
+    ]
+    loading.warehouse_build(spark, tables.write_tables(source, ledger=ledger), target)
+    expected = [(1, "OUT_OF_RANGE"), (2, "OUT_OF_RANGE")]
+    assert_rows(Warehouse(spark, target)["rejected"], "transaction_key reject_reason", expected)
+
+
+def test_huge_totals_of_known_accounts_load_without_broadcasts(spark, source):
+    ledger = [entry(key, amount=6 * 10**15) for key in (1, 2)]
+    accounts = [version(1, "C1"), version(2, "C2")]
+    folder = tables.write_tables(source, ledger=ledger, dim_account=accounts)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        outcomes = loading.ledger_incremental_load(spark, folder)
+    assert_rows(outcomes, "inserted new_accounts", [(2, 0)])
+
+
+def test_an_increment_shuffles_only_its_own_accounts(spark, source, tmp_path):
+    accounts = [version(key, f"C{key}") for key in range(5000)]
+    folder = tables.write_tables(source, ledger=[entry(1)], dim_account=accounts)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        loading.ledger_incremental_load(spark, folder)
+    assert 0 < sum(task.rows_shuffled for task in tasks) < 100
+
+
 def test_incremental_load_adds_missing_dimension_rows_once(spark, source, target, stop_at_publish):
     folder = tables.write_tables(
         source,
@@ -109,9 +139,11 @@ def test_load_by_name_names_failed_files_whatever_the_case_of_columns(spark, sou
     assert loaded["failed_files"].collect() == [("bad", 1)]
 
     folder = tables.write_tables(source, staged_facts=files.drop_columns("transaction_amount"))
-    for job in (loading.load_by_name, loading.staged_file_load, loading.staged_fact_upsert):
+    for job in (loading.load_by_name, loading.staged_fact_upsert):
         with pytest.raises(SchemaError, match="transaction_amount"):
             job(spark, folder, target)
+    history = loading.staged_file_load(spark, folder, target)
+    assert_rows(history, "status rows_loaded", [("FAILED", 0)] * 2)
 
 
 def test_no_staged_file_loads_twice_and_a_mended_one_loads(spark, source, target, stop_at_publish):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallystar import model
 from tallystar.errors import GateError, SchemaError, SettingsError
 from tallystar.jobs import JOBS
-from tallystar.operators.conform import conform
+from tallystar.operators.conform import conform, conform_all
 from tallystar.plans import migration
 from tallystar.plans.migration import load
 from tallystar.plans.migration.migrate import REPORTS, compare_table
@@ -126,7 +126,7 @@ def test_a_stopped_migration_is_run_again(spark, sample, target, stop_at_publish
 
 def test_a_faulty_load_is_caught_and_not_published(spark, source, target, monkeypatch):
     folder = tables.write_tables(source, fact_transaction=[tables.fact(1)] * 2)
-    monkeypatch.setattr(load, "conform", lambda *arguments: conform(*arguments).distinct())
+    monkeypatch.setattr(load, "conform_all", lambda *arguments: conform_all(*arguments).distinct())
     with pytest.raises(GateError, match="fact_transaction"):
         migration.warehouse_migration(spark, folder, target)
     assert "dim_date" not in Warehouse(spark, target)

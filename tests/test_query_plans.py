@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.jobs import JOBS
 from tallystar.operators.joins import lookup_join, within_span_of
 from tallystar.session import scoped_settings
+from tallystar.streaming.alerts import mule_pairs
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SKEW_AT_SMALL_SIZE = {
@@ -42,6 +43,19 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, final_plan, h
         assert sorted(splittable.collect()) == sorted(plain.collect())
 
 
+def test_a_busy_mule_with_one_amount_is_split(spark, final_plan):
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS transaction_key",
+        "1 + int(id % 24) AS step",
+        "string(id) AS orig_id",
+        "if(id % 3 = 0, 'busy', string(id)) AS mule_id",
+        "id % 3 AS amount",
+        "id <> 21 AS is_transfer",
+    )
+    with scoped_settings(spark, SKEW_AT_SMALL_SIZE):
+        assert "skew=true" in final_plan(mule_pairs(rows, rows, 24))
+
+
 def test_the_scorecard_reads_three_fact_columns_once(spark, sample, final_plan):
     plan = final_plan(JOBS["fraud_scorecard"](spark, sample))
     assert plan.count("FileScan") == 2

@@ -12,13 +12,16 @@ import pytest
 from tallystar import streaming
 from tallystar.errors import SettingsError
 from tallystar.jobs import JOBS
+from tallystar.plans import migration
 from tallystar.session import scoped_settings
+from tallystar.sources import warehouse
 from tallystar.sources.warehouse import Warehouse
 from tallystar.streaming import upserts
-from tallystar.streaming.runner import StreamOptions, thin_out_repeats
+from tallystar.streaming.runner import StreamOptions
 from tests import tables
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import entry
+from tests.measure import recorded_tasks
+from tests.tables import correction, entry, fact
 
 FEEDS = ("ledger", "fact_transaction", "fact_corrections")
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
@@ -58,6 +61,7 @@ def test_batches_and_stops_change_nothing(
         return JOBS[name](spark, str(inbox), target, options=FILE_BY_FILE)
 
     monkeypatch.setattr(upserts, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(warehouse, "MAX_FOLDERS", 2)
     assert run().isEmpty()
     deliver_third(0)
     deliver_third(1)
@@ -100,22 +104,52 @@ def test_accepted_rows_land_whole_in_folders_by_day(spark, inbox, target):
     assert_rows(landed["ledger_quarantine"], "transaction_key outcome", [(3, "BAD_AMOUNT")])
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
-    flooded = spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS key")
-    kept = [row.key for row in thin_out_repeats(flooded, "key").collect()]
-    assert len(set(kept)) == 40_001 and kept.count(-1) < 10
+def test_a_flood_of_copies_over_many_files_counts_once(spark, inbox, target):
+    for key in range(2, 6):
+        deliver(inbox, [*[entry(1)] * 5000, entry(key)])
+    activity = streaming.stream_daily_activity(spark, str(inbox), target)
+    assert_rows(activity, "transaction_count", [(5,)])
 
 
-def test_forgetting_old_keys_lets_no_repeat_through(spark, inbox, target):
-    first = entry(1, 1)
-    late_but_new = entry(5, 2, received_ts=tables.moment(401))
-    for rows in ([first], [entry(2, 200)], [entry(3, 400)], [first, late_but_new]):
+def test_a_new_row_counts_and_a_repeat_does_not_however_late(spark, inbox, target):
+    for rows in ([entry(1, 1)], [entry(2, 2000)], [entry(3, 4000)], [entry(1, 1), entry(5, 2)]):
         deliver(inbox, rows)
-    options = StreamOptions(files_per_batch=1, max_disorder="1 day")
-    activity = streaming.stream_daily_activity(spark, str(inbox), target, options=options)
+    activity = streaming.stream_daily_activity(spark, str(inbox), target, options=FILE_BY_FILE)
     assert_rows(activity, "transaction_count", [(2,), (1,), (1,)])
 
 
+@pytest.mark.parametrize("name", ["fraud_alerts", "sender_sessions", "transfer_cash_out"])
+def test_one_late_row_shuffles_neither_the_dimension_nor_the_history(spark, inbox, target, name):
+    accounts = [tables.version(key, f"C{key}") for key in range(4000)]
+    pq.write_table(tables.arrow_table("dim_account", accounts), inbox / "dim_account.parquet")
+    history = [entry(n, 1 + n % 90, "TRANSFER", 200, f"C{n}", f"C{n + 1}") for n in range(4000)]
+    deliver(inbox, history)
+    before = JOBS[f"stream_{name}"](spark, str(inbox), target).count()
+    deliver(inbox, [entry(9000, 9, "CASH_OUT", 200)])
+    with recorded_tasks(spark, inbox) as tasks:
+        after = JOBS[f"stream_{name}"](spark, str(inbox), target)
+    assert after.count() == before + 1 and 0 < sum(task.rows_shuffled for task in tasks) < 50
+
+
+def test_the_monitor_follows_a_published_warehouse_while_it_only_grows(spark, source, tmp_path):
+    verdicts = [correction(1, 2, 1, new_is_fraud=1)]
+    facts = [fact(1, is_fraud=1, risk_signal_key=101), fact(2, step=30)]
+    folder = tables.write_tables(source, fact_transaction=facts, fact_corrections=verdicts)
+    migration.warehouse_load(spark, folder, f"{tmp_path}/star", database="monitored")
+    star = Warehouse(spark, f"{tmp_path}/star")
+
+    def monitor():
+        job = streaming.stream_scorecard_monitor
+        return job(spark, f"{tmp_path}/star", f"{tmp_path}/days", verdict_source=folder)
+
+    assert_rows(monitor(), "total_frauds true_positives", [(1, 1), (1, 0)])
+    star.publish(star.stage_append("fact_transaction", star["fact_transaction"].where("is_fraud")))
+    assert_rows(monitor(), "total_frauds true_positives", [(2, 2), (1, 0)])
+    star.compact("fact_transaction")
+    with pytest.raises(SettingsError, match="was rewritten"):
+        monitor()
+
+
 def test_a_running_stream_alerts_without_waiting_for_more_input(spark, inbox, target):
     options = StreamOptions(interval="100 milliseconds")
     with ThreadPoolExecutor(1) as pool:

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.errors import PublishError, SettingsError
+from tallystar.model import DayLayout
 from tallystar.session import run_together, scoped_settings
 from tallystar.sources.catalog import create_views
 from tallystar.sources.scratch import materialize, scratch_folder, scratch_scope
-from tallystar.sources.warehouse import Warehouse
+from tallystar.sources.warehouse import KEPT_COMMITS, Warehouse
 from tests import tables
 
 
@@ -46,11 +47,14 @@ def test_a_plain_folder_can_be_updated_in_place_without_being_touched(spark, tar
     assert ids(spark.read.parquet(f"{target}/t")) == [0, 1]
 
 
-def test_the_latest_of_many_commits_counts(spark, target):
-    warehouse = Warehouse(spark, target)
+def test_the_latest_of_many_commits_counts_and_old_ones_go(spark, target):
+    warehouse, overtaken = Warehouse(spark, target), Warehouse(spark, target)
     for batch in range(25):
         warehouse.publish(progress={"stream": batch})
     assert Warehouse(spark, target).progress == {"stream": 24}
+    assert len(list(Path(target).glob("_commits/*.json"))) == KEPT_COMMITS
+    with pytest.raises(PublishError):
+        overtaken.publish()
 
 
 def test_the_second_of_two_writers_is_refused(spark, target):
@@ -61,15 +65,15 @@ def test_the_second_of_two_writers_is_refused(spark, target):
     assert ids(Warehouse(spark, target)["t"]) == [0]
 
 
-def test_replacing_partitions_keeps_the_files_of_the_others(spark, target):
-    def days(first, last):
-        return spark.range(first, last).withColumn("day", F.col("id") % 3)
+def test_replacing_days_keeps_the_files_of_the_others(spark, target):
+    def replace_days(days: set[int], rows) -> None:
+        warehouse.publish(warehouse.stage_instead("t", warehouse.files("t").around(days), rows))
 
     warehouse = Warehouse(spark, target)
-    warehouse.publish(warehouse.stage("t", days(0, 3)))
-    warehouse.publish(warehouse.stage_partitions("t", days(3, 4), "day", [0]))
+    warehouse.publish(warehouse.stage("t", spark.range(3), layout=DayLayout("id % 3", ("id",))))
+    replace_days({0}, spark.range(3, 4))
     kept = [file for file in warehouse["t"].inputFiles() if "day=0" in file]
-    warehouse.publish(warehouse.stage_partitions("t", days(4, 5), "day", [1, 2]))
+    replace_days({1, 2}, spark.range(4, 5))
     assert ids(warehouse["t"]) == [3, 4]
     assert kept and set(kept) < set(warehouse["t"].inputFiles())
 
@@ -105,6 +109,16 @@ def test_compaction_gathers_appends(spark, target):
     assert len(warehouse.files("t").folders) == 1 and ids(warehouse["t"]) == [0, 0, 1]
 
 
+def test_small_folders_are_gathered_and_large_ones_left(spark, target, monkeypatch):
+    monkeypatch.setattr("tallystar.sources.warehouse.MAX_FOLDERS", 3)
+    warehouse = Warehouse(spark, target)
+    for size in (1, 5000, 1, 1):
+        warehouse.publish(warehouse.stage_append("t", spark.range(size, numPartitions=1)))
+    large = warehouse.files("t").folders[1]
+    warehouse.gather_small_folders("t")
+    assert warehouse.files("t").folders[:-1] == (large,) and warehouse["t"].count() == 5003
+
+
 def test_a_missing_table_is_named(spark, target):
     with pytest.raises(SettingsError, match="no table ledger"):
         Warehouse(spark, target)["ledger"]
