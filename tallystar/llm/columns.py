@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallystar.functions.flags import any_of
+
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 LAST_ID = 2**63 - 1
 
@@ -13,11 +15,17 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def plain_spaces(text: Column | str) -> Column:
+    """A text with a space for all ASCII white space but the line break. Null counts as empty."""
+    # Most texts have no other white space, and then need no regular expression.
+    text = or_empty(text)
+    has_other = any_of(text.contains(space) for space in "\t\v\f\r")
+    return F.when(has_other, F.regexp_replace(text, r"[\x09\x0B-\x0D]", " ")).otherwise(text)
+
+
 def words(text: Column | str) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    # Splitting on one plain character bypasses the regular expression engine.
-    spaced = F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " ")
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(F.replace(plain_spaces(text), F.lit("\n"), F.lit(" ")), " "), "")
 
 
 def lines(text: Column | str) -> Column:

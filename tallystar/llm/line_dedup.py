@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.errors import SettingsError
-from tallystar.llm.columns import bind, document_key, has_word, lines, words
+from tallystar.llm.columns import bind, document_key, has_word, lines, plain_spaces, words
 from tallystar.llm.steps import discard, settle
 from tallystar.operators.joins import lookup_join
+from tallystar.session import scoped_settings
 from tallystar.sources.scratch import Snapshot, read_together
 
 # A token is a word's frequency class, the bit length of its count, above 56 bits of its hash.
@@ -20,7 +21,13 @@ _HASH_BITS = 56
 # Tokens counted 128 times or more may be shared by a large group of similar lines.
 _CROWDED_TOKENS = 8 << _HASH_BITS
 _DOCUMENT = ["doc", "revision"]
-_OUTLINE = ["id", "size", "even_bits", "odd_bits"]
+_OUTLINE = ["id", "size", "bits", "half_bits"]
+# From this size on 64 bits filter too little, and a second bitmap of half the tokens makes 128.
+_LONG_LINE = 64
+# The class table is a subquery that refers to nothing outside it, which is safe inside a lambda.
+_TABLE_IN_LAMBDA = {
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"
+}
 
 
 def dedup_lines(
@@ -35,8 +42,8 @@ def dedup_lines(
     1. All words are counted, in 2 ** ``counter_bits`` hashed counters, and each line's words are
        ordered from rare to common. Words that share a counter cost time, but lose no match.
     2. Lines with the same words collapse into the first of them.
-    3. Lines with a crowded token try the first line that has it. This settles most of a large group
-       of similar lines with one comparison each, instead of one for every pair.
+    3. Lines whose prefix is mostly crowded tokens try the first such line under each of them. This
+       settles most of a large group of similar lines with one comparison each, not one per pair.
     4. The rest meet all earlier lines that share a token of their prefix and pass the length,
        positional and bitmap filters. Tokens take turns in ``passes``, to need less disk at once.
     5. Candidates are verified on their real words.
@@ -50,50 +57,58 @@ def dedup_lines(
         raise SettingsError("line dedup needs a threshold in (0, 1], 1 to 26 bits and a pass")
     least = Fraction(threshold).limit_denominator(1_000_000)
     texts = documents.select(*document_key(), "text")
-    sets = settle(_distinct_sets(texts, _frequency_classes(texts, counter_bits), least))
+    classes = settle(_class_table(texts, counter_bits))
+    with scoped_settings(documents.sparkSession, _TABLE_IN_LAMBDA):
+        sets = settle(_distinct_sets(texts, classes.rows.scalar(), counter_bits, least))
     settled = _verified(_first_line_candidates(sets.rows, least), sets.rows, texts, least)
 
-    undecided = settle(sets.rows.join(settled.rows, "id", "anti"))
-    found = [
-        settle(_prefix_candidates(undecided.rows, sets.rows, least, turn, passes))
-        for turn in range(passes)
-    ]
+    marked = sets.rows.join(settled.rows.withColumn("is_settled", F.lit(True)), "id", "left")
+    marked = marked.withColumn("is_settled", F.isnotnull("is_settled"))
+    found = [settle(_prefix_candidates(marked, least, turn, passes)) for turn in range(passes)]
     matched = _verified(read_together(found).distinct(), sets.rows, texts, least)
     kept = settle(
-        undecided.rows.join(matched.rows, "id", "anti")
+        sets.rows.join(read_together([settled, matched]), "id", "anti")
         .groupBy(*_DOCUMENT)
         .agg(F.collect_list("number").alias("kept"))
     )
-    discard(sets, settled, undecided, matched, *found)
+    discard(classes, sets, settled, matched, *found)
     return _rewritten(documents, kept.rows)
 
 
-def _frequency_classes(texts: DataFrame, counter_bits: int) -> bytes:
-    """One byte per counter, however large the corpus: the bit length of its count."""
-    classes = bytearray(1 << counter_bits)
-    by_class = (
+def _class_table(texts: DataFrame, counter_bits: int) -> DataFrame:
+    """One row with a fixed number of entries: for each counter, its frequency class as high bits.
+
+    Sixteen counters share a row of the aggregation, which keeps its hash table small and fast.
+    """
+    lane_bits = min(counter_bits, 4)
+    counter, lanes = F.col("counter"), range(1 << lane_bits)
+    counts = F.array(*(F.count_if(counter.bitwiseAND(lanes[-1]) == lane) for lane in lanes))
+    counted = (
         texts.select(F.explode(words("text")).alias("word"))
-        .groupBy(F.xxhash64("word").bitwiseAND(len(classes) - 1).cast("int").alias("counter"))
-        .count()
-        .groupBy(F.length(F.bin("count")))
-        .agg(F.collect_list("counter"))
+        .select(_counter(F.xxhash64("word"), counter_bits).alias("counter"))
+        .groupBy(F.shiftright(counter, lane_bits).alias("id"))
+        .agg(counts.alias("counts"))
     )
-    counted = settle(by_class.toDF("bit_length", "counters"))
-    for bit_length, counters in counted.rows.collect():
-        for counter in counters:
-            classes[counter] = bit_length
-    counted.discard()
-    return bytes(classes)
+    every_row = texts.sparkSession.range(1 << counter_bits >> lane_bits).join(counted, "id", "left")
+    filled = F.coalesce("counts", F.array_repeat(F.lit(0), len(lanes))).alias("counts")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("id", filled)))["counts"])
+    return every_row.agg(
+        F.transform(in_order, lambda n: F.shiftleft(F.length(F.bin(n)).cast("long"), _HASH_BITS))
+    ).toDF("classes")
+
 
+def _counter(word_hash: Column, counter_bits: int) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - counter_bits)
 
-def _distinct_sets(texts: DataFrame, classes: bytes, least: Fraction) -> DataFrame:
+
+def _distinct_sets(
+    texts: DataFrame, classes: Column, counter_bits: int, least: Fraction
+) -> DataFrame:
     """The first line with each set of words: its place, outline and prefix. Ids rise with place."""
 
     def token(word_hash: Column) -> Column:
-        counter = word_hash.bitwiseAND(len(classes) - 1).cast("int")
-        rarity = F.ascii(F.substring(F.lit(classes), counter + 1, 1)).cast("long")
-        rest = F.shiftrightunsigned(word_hash, 64 - _HASH_BITS)
-        return F.shiftleft(rarity, _HASH_BITS).bitwiseOR(rest)
+        rest = word_hash.bitwiseAND((1 << _HASH_BITS) - 1)
+        return classes[_counter(word_hash, counter_bits)].bitwiseOR(rest)
 
     def parities(tokens: Column) -> Column:
         def flip(bits: Column, one: Column) -> Column:
@@ -102,24 +117,24 @@ def _distinct_sets(texts: DataFrame, classes: bytes, least: Fraction) -> DataFra
 
         return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
-    hashes = F.array_distinct(F.transform(words("line"), lambda word: F.xxhash64(word)))
+    hashes = F.transform(F.array_remove(F.split("line", " "), ""), lambda word: F.xxhash64(word))
     tokens, size = F.col("tokens"), F.size("tokens")
+    half = F.filter(tokens, lambda one: one.bitwiseAND(64) == 0)
     spare = F.floor(size.cast("long") * (least.denominator - least.numerator) / least.denominator)
     place = [*_DOCUMENT, "number"]
     return (
-        texts.select(*_DOCUMENT, F.posexplode(lines("text")).alias("number", "line"))
+        texts.select(*_DOCUMENT, F.posexplode(lines(plain_spaces("text"))).alias("number", "line"))
         .where(has_word(F.col("line")))
-        .select(*place, F.transform(hashes, token).alias("tokens"))
-        .select(*place, F.sort_array(tokens).alias("tokens"))
+        .select(*place, F.sort_array(F.array_distinct(F.transform(hashes, token))).alias("tokens"))
         .groupBy(
             F.xxhash64(tokens).alias("fingerprint"),
             size.alias("size"),
-            parities(F.filter(tokens, lambda one: one.bitwiseAND(64) == 0)).alias("even_bits"),
-            parities(F.filter(tokens, lambda one: one.bitwiseAND(64) != 0)).alias("odd_bits"),
+            parities(tokens).alias("bits"),
+            F.when(size >= _LONG_LINE, parities(half)).alias("half_bits"),
             F.slice(tokens, 1, spare.cast("int") + 1).alias("prefix"),
         )
         .agg(F.min(F.struct(*place)).alias("first"))
-        .select("first.*", "size", "even_bits", "odd_bits", "prefix")
+        .select("first.*", "size", "bits", "half_bits", "prefix")
         .orderBy(*place)
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -133,56 +148,52 @@ def _reaches(overlap: Column, sizes: Column, least: Fraction) -> Column:
 
 def _may_match(least: Fraction) -> Column:
     """The length and bitmap filters. Every bit that differs stands for a word only one line has."""
-    size, other = F.col("size"), F.col("earlier_size")
-    even, odd = (F.bit_count(F.col(b).bitwiseXOR(F.col(f"earlier_{b}"))) for b in _OUTLINE[2:])
-    return _reaches(F.least(size, other), size + other, least) & _reaches(
-        F.shiftright(size + other - even - odd, 1), size + other, least
-    )
+    size, other = F.col("size"), F.col("other_size")
+    whole, half = (F.col(bits).bitwiseXOR(F.col(f"other_{bits}")) for bits in _OUTLINE[2:])
+    in_halves = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
+    by_bits = F.shiftright(size + other - F.coalesce(in_halves, F.bit_count(whole)), 1)
+    return _reaches(F.least(size, other, by_bits), size + other, least)
 
 
 def _first_line_candidates(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Pair lines with the first of any size, and the first of their size, under a crowded token."""
-    crowded = F.filter("prefix", lambda token: token >= _CROWDED_TOKENS)
-    buckets = F.array("token", F.xxhash64("token", "size"))
-    entries = sets.select(*_OUTLINE, F.explode(crowded).alias("token")).select(
-        *_OUTLINE, F.explode(buckets).alias("bucket")
+    """All the words that a large group shares are crowded, and a member has few others."""
+    middle = F.col("prefix")[F.shiftright(F.size("prefix"), 1)].alias("middle")
+    entries = sets.select(*_OUTLINE, middle, F.explode("prefix").alias("token"))
+    entries = entries.where(F.least("token", "middle") >= _CROWDED_TOKENS)
+    firsts = entries.groupBy("token").agg(
+        *(F.min_by(name, "id").alias(f"other_{name}") for name in _OUTLINE)
     )
-    firsts = entries.groupBy("bucket").agg(
-        *(F.min_by(name, "id").alias(f"earlier_{name}") for name in _OUTLINE)
-    )
-    promising = (F.col("earlier_id") < F.col("id")) & _may_match(least)
-    pairs = lookup_join(entries, firsts, "bucket", where=promising)
-    return pairs.select("id", "earlier_id").distinct()
+    promising = (F.col("other_id") < F.col("id")) & _may_match(least)
+    pairs = lookup_join(entries, firsts, "token", where=promising)
+    return pairs.select("id", F.col("other_id").alias("earlier_id")).distinct()
 
 
-def _prefix_candidates(
-    undecided: DataFrame, sets: DataFrame, least: Fraction, turn: int, passes: int
-) -> DataFrame:
-    """The pairs that pass all filters on one of this turn's tokens.
+def _prefix_candidates(sets: DataFrame, least: Fraction, turn: int, passes: int) -> DataFrame:
+    """The pairs that pass all filters on one of this turn's tokens, if the later is not settled.
 
     Similar lines have their first common token in both prefixes. They can share no more than that
-    token and the ``rest`` behind it, which is the positional filter.
+    token and the ``rest`` behind it, which is the positional filter. Of two open lines the longer
+    looks for the shorter, so the index needs only about half of an open line's prefix.
     """
-
-    def entries(rows: DataFrame) -> DataFrame:
-        return (
-            rows.select(*_OUTLINE, F.posexplode("prefix").alias("position", "token"))
-            .where(F.col("token") % passes == turn)
-            .select(
-                F.hash("token").alias("token"),
-                *_OUTLINE,
-                (F.col("size") - F.col("position")).alias("rest"),
-            )
-        )
-
-    earlier = entries(sets).withColumnsRenamed({n: f"earlier_{n}" for n in [*_OUTLINE, "rest"]})
-    sizes = F.col("size") + F.col("earlier_size")
+    size, rest, is_settled = F.col("size"), F.col("rest"), F.col("is_settled")
+    entries = (
+        sets.select(*_OUTLINE, is_settled, F.posexplode("prefix").alias("position", "token"))
+        .where(F.col("token") % passes == turn)
+        .withColumns({"token": F.hash("token"), "rest": size - F.col("position")})
+        .drop("position")
+    )
+    index = entries.where(is_settled | _reaches(rest, 2 * size, least))
+    index = index.withColumnsRenamed({name: f"other_{name}" for name in [*_OUTLINE, "rest"]})
+    is_later, other_size = F.col("id") > F.col("other_id"), F.col("other_size")
+    is_longer = (size > other_size) | ((size == other_size) & is_later)
     return (
-        entries(undecided)
-        .join(earlier, "token")
-        .where(F.col("earlier_id") < F.col("id"))
-        .where(_reaches(F.least("rest", "earlier_rest"), sizes, least) & _may_match(least))
-        .select("id", "earlier_id")
+        entries.where(~is_settled)
+        .drop("is_settled")
+        .join(index, "token")
+        .where(F.when(is_settled, is_later).otherwise(is_longer))
+        .where(_reaches(F.least(rest, "other_rest"), size + other_size, least) & _may_match(least))
+        .select(F.greatest("id", "other_id"), F.least("id", "other_id"))
+        .toDF("id", "earlier_id")
         .distinct()
     )
 
@@ -200,8 +211,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, least: Fracti
     def picked(found: Column) -> Column:
         return F.transform("wanted", lambda one: F.struct(one["id"], found[one["number"]]))
 
+    # The wanted lines grow with the corpus, so they are joined the same way at every size.
     fetched = settle(
-        texts.join(wanted.rows, _DOCUMENT)
+        texts.join(wanted.rows.hint("merge"), _DOCUMENT)
         .select(F.inline(bind(lines("text"), picked)).alias("id", "line"))
         .distinct()
     )
@@ -238,4 +250,4 @@ def _rewritten(documents: DataFrame, kept: DataFrame) -> DataFrame:
     row = F.col("row")
     rows = documents.drop("removed_lines").select(*document_key(), F.struct("*").alias("row"))
     rewritten = bind(lines(row["text"]), rewrite)
-    return rows.join(kept, _DOCUMENT, "left").select(F.inline(F.array(rewritten)))
+    return rows.join(kept.hint("merge"), _DOCUMENT, "left").select(F.inline(F.array(rewritten)))

@@ -8,13 +8,17 @@ from tallystar.session import scoped_settings
 from tallystar.sources.scratch import Snapshot, snapshot
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block in which each write frees the shuffle files that led to it.
+_STEP_SETTINGS = {
+    # Left to garbage collection, the shuffles of all steps would fill the disks together.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join need not sort if every partition of one side turns out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
-    Left to garbage collection, the shuffles of all steps would fill the executors' disks together.
-    """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    return scoped_settings(spark, {setting: "true"})
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each write frees the shuffle files that led to it."""
+    return scoped_settings(spark, _STEP_SETTINGS)
 
 
 def settle(rows: DataFrame, **figures: Column) -> Snapshot:
