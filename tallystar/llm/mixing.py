@@ -113,7 +113,9 @@ def mix_sources(
         "shard", "kind", F.explode(F.sequence(first, first + count - 1)).alias("draw")
     )
     turn = F.xxhash64("lot", "epoch", "kind", "middle").alias("turn")
-    draws = _block_draws(rows, sources.rows, block_size, seed).join(dealt, ["kind", "draw"])
+    # The tree grows out of one row, so Spark would take it for small and broadcast it at any size.
+    draws = _block_draws(rows, sources.rows, block_size, seed)
+    draws = draws.join(dealt.hint("merge"), ["kind", "draw"])
     return Mix(rows, sources.rows, settle(draws.select("number", "epoch", "shard", turn)).rows)
 
 
