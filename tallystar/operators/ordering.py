@@ -99,7 +99,7 @@ def order_statistics(
 ) -> DataFrame:
     """The exact values at some positions of each group's ascending order, counting from 1.
 
-    ``histogram`` has one row per group and ``value``, none null, with its ``weight`` in rows.
+    ``histogram`` gives each ``value`` of a group its ``weight`` in rows, which is 0 for null.
     ``positions`` turns a group's size into the wanted positions. The result has one row per group
     with the sorted array ``picked``.
 
@@ -130,7 +130,8 @@ def order_statistics(
         .select(*group, "bucket", "wanted")
     )
 
-    reached = F.sum("weight").over(Window.partitionBy(*group, "bucket").orderBy("value"))
+    by_value = Window.partitionBy(*group, "bucket").orderBy("value")
+    reached = F.sum("weight").over(by_value.rowsBetween(Window.unboundedPreceding, 0))
     return (
         bucketed.join(targets, [*group, "bucket"])
         .withColumn("reached", reached)

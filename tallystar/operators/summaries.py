@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.decimals import money_sum, percent, rounded_quotient
+from tallystar.functions.decimals import count_sum, money_sum, percent, rounded_quotient
 from tallystar.functions.flags import is_among, is_set
 from tallystar.model import (
     FACT_DAILY_ACTIVITY,
@@ -24,7 +24,6 @@ from tallystar.operators.conform import conform
 from tallystar.operators.facts import of_types_with, with_calendar_date
 from tallystar.operators.ordering import order_statistics
 from tallystar.session import run_together
-from tallystar.sources.scratch import materialize
 from tallystar.sources.warehouse import Draft, Progress, Warehouse, cast_like
 
 DAY_KEY = "activity_date_key"
@@ -45,9 +44,7 @@ def _mean_amount() -> Column:
 
 def _median_amounts(histogram: DataFrame, group: list[str]) -> DataFrame:
     middles = order_statistics(
-        histogram.where(F.isnotnull("value")).select(*group, "value", "weight"),
-        group,
-        lambda size: [F.shiftright(size + 1, 1), F.shiftright(size, 1) + 1],
+        histogram, group, lambda size: [F.shiftright(size + 1, 1), F.shiftright(size, 1) + 1]
     )
     median = rounded_quotient(F.col("picked")[0] + F.col("picked")[1], F.lit(2), MONEY)
     return middles.select(*group, median.alias("median_amount"))
@@ -62,23 +59,22 @@ def daily_activity(facts: DataFrame, tables: Warehouse) -> DataFrame:
     dim_date = tables["dim_date"]
     dated = with_calendar_date(facts, dim_date)
     group = ["calendar_date", "transaction_type_key"]
-    histogram = materialize(
-        dated.groupBy(*group, F.col(AMOUNT).alias("value")).agg(
-            F.count("*").alias("weight"),
-            F.count_if(is_set("is_fraud")).alias("frauds"),
-            F.count_if(is_set("is_flagged_fraud")).alias("flagged"),
-        )
+    # As keys, the flags cannot be pruned for one reader, so all readers share one shuffle.
+    value, rows, is_fraud = F.col("value"), F.col("count"), F.col("is_fraud")
+    flags = (is_set(flag).alias(flag) for flag in ("is_fraud", "is_flagged_fraud"))
+    histogram = (
+        dated.groupBy(*group, F.col(AMOUNT).alias("value"), *flags)
+        .count()
+        .withColumn("weight", F.when(value.isNotNull(), rows).otherwise(0))
     )
-    value, weight = F.col("value"), F.col("weight")
-    total, with_amount = money_sum(value * weight), F.sum(F.when(value.isNotNull(), weight))
     measures = histogram.groupBy(*group).agg(
-        F.sum(weight).alias("transaction_count"),
-        total.alias("total_amount"),
-        rounded_quotient(total, with_amount, MONEY).alias("avg_amount"),
+        F.sum(rows).alias("transaction_count"),
+        money_sum(value * rows).alias("total_amount"),
+        rounded_quotient(money_sum(value * rows), F.sum("weight"), MONEY).alias("avg_amount"),
         F.max(value).alias("max_amount"),
-        F.sum("frauds").alias("fraud_count"),
-        money_sum(value * F.col("frauds")).alias("fraud_amount"),
-        F.sum("flagged").alias("flagged_count"),
+        count_sum(rows, is_fraud).alias("fraud_count"),
+        money_sum(value * rows, is_fraud).alias("fraud_amount"),
+        count_sum(rows, F.col("is_flagged_fraud")).alias("flagged_count"),
     )
     # Apart from the other measures, which would otherwise be shuffled along with every account.
     parties = dated.groupBy(*group).agg(
