@@ -103,7 +103,7 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
         n_words = F.size(found)
         figures = {
             "n_words": n_words,
-            "word_chars": statistics.word_characters(found),
+            "word_chars": statistics.characters(found),
             "n_symbols": statistics.symbols(text),
             "n_dup_lines": statistics.duplicate_lines(text),
             "n_repeat_words": repeated,

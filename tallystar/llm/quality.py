@@ -43,7 +43,7 @@ def _share_of_lines(text: Column, pattern: str) -> Column:
 
 
 def _mean_word_length(words: Column) -> Column:
-    return F.try_divide(statistics.word_characters(words), F.size(words))
+    return F.try_divide(statistics.characters(words), F.size(words))
 
 
 MIN_WORDS = 50
@@ -66,11 +66,7 @@ STYLE_RULES = (
         lambda text, words: _matches(text, r"(?<!\S)[^\s\p{L}]++(?!\S)") > 0.2 * F.size(words),
     ),
     Rule("shouting", lambda text, words: _matches(text, r"\p{Lu}{2,}+") > 0.3 * F.size(words)),
-    Rule(
-        "repeated_lines",
-        lambda text, words: statistics.duplicate_lines(text)
-        > 0.3 * F.size(statistics.worded_lines(text)),
-    ),
+    Rule("repeated_lines", lambda text, words: statistics.duplicate_line_share(text) > 0.2),
     Rule("cut_off_lines", lambda text, words: _share_of_lines(text, r"(\.\.\.|…)\s*+$") > 0.3),
     Rule("bullet_lines", lambda text, words: _share_of_lines(text, r"^\s*+[-*•‣◦]") > 0.9),
 )

@@ -10,8 +10,8 @@ from tallystar.llm.columns import bind, has_word, lines
 SYMBOL = "[#*$%&|<>]"
 
 
-def word_characters(words: Column) -> Column:
-    return F.length(F.array_join(words, ""))
+def characters(strings: Column) -> Column:
+    return F.length(F.array_join(strings, ""))
 
 
 def symbols(text: Column) -> Column:
@@ -27,6 +27,15 @@ def duplicate_lines(text: Column) -> Column:
     return bind(worded_lines(text), lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
+def duplicate_line_share(text: Column) -> Column:
+    """The share that those lines have of the characters in lines with a word; null without any."""
+
+    def share(found: Column) -> Column:
+        return 1 - F.try_divide(characters(F.array_distinct(found)), characters(found))
+
+    return bind(worded_lines(text), share)
+
+
 def repeated_words(words: Column, width: int = 3) -> Column:
     """How many words lie in a window of ``width`` words that the text holds twice or more.
 

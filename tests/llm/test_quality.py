@@ -53,11 +53,12 @@ def test_each_rule_catches_its_own_kind_of_junk(spark, plans):
         "symbols": "$ ".join(words),
         "words_without_letters": " 1234 ".join(words),
         "shouting": " ".join(words).upper(),
-        "repeated_lines": "\n".join(lines + ["again"] * 7),
+        "repeated_lines": "\n".join(lines + lines[:1] * 4),
         "cut_off_lines": "...\n".join(lines),
         "bullet_lines": "\n".join(f"-{line}" for line in lines),
     }
     rows = [*cases.items(), ("too_short", None), ("too_short", ""), ("too_short", "")]
+    rows.append((None, f"menu\n{' '.join(words)}\nmenu"))
     documents = frame(spark, rows, "expected string, text string")
     judged = apply_quality_rules(documents.selectExpr("*", "'x' AS kept", "0 AS words"))
     expected = Counter((name, name, name is None) for name, _ in rows)
