@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallystar.errors import SettingsError
 from tallystar.llm.steps import settle
+from tallystar.session import scoped_settings
 
 UNDETERMINED = "und"
 FEATURES = 1 << 16
@@ -91,12 +92,11 @@ def fit_language_model(
     if sample_size < languages or centroids_per_language < 1:
         raise SettingsError(f"each of {languages} languages needs a sampled row and a centroid")
     place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = settle(
-        rows.select("lang", "draw")
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= sample_size // max(languages, 1))
-    )
+    ranked = rows.select("lang", "draw").distinct().withColumn("place", place)
+    # Up to this rank, each task passes on only its own best rows instead of a whole language.
+    early_limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(sample_size)}
+    with scoped_settings(labelled.sparkSession, early_limit):
+        chosen = settle(ranked.where(F.col("place") <= sample_size // max(languages, 1)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -207,7 +207,10 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     """A group is one record, so it is no larger than the row that it becomes."""
     fields, parts = F.col("fields"), F.col("parts")
     number = fields["warc-segment-number"].try_cast("int").alias("number")
-    gathered, numbers = F.collect_list(F.struct(number, "block")), F.array_distinct(parts["number"])
+    # As strings, equal segments combine before the shuffle and all are joined in one pass. Casts to
+    # and from a string leave the bytes as they are.
+    segment = F.struct(number, F.col("block").cast("string").alias("block"))
+    numbers = F.array_distinct(parts["number"])
     is_complete = numbers.eqNullSafe(F.sequence(F.lit(1), F.size(numbers))) & F.isnotnull("total")
     problem = (
         F.when(~is_complete, "missing_segment")
@@ -218,11 +221,10 @@ def _reassembled(segments: DataFrame) -> DataFrame:
         segments.groupBy(F.coalesce(fields["warc-segment-origin-id"], fields["warc-record-id"]))
         .agg(
             F.min_by(F.struct("file", fields), number).alias("first"),
-            F.sort_array(F.array_distinct(gathered)).alias("parts"),
+            F.sort_array(F.collect_set(segment)).alias("parts"),
             F.max(fields["warc-segment-total-length"].try_cast("long")).alias("total"),
         )
-        # Strings are joined in one pass, and casts to and from them leave the bytes as they are.
-        .withColumn("block", F.array_join(parts["block"].cast("array<string>"), "").cast("binary"))
+        .withColumn("block", F.array_join(parts["block"], "").cast("binary"))
         .withColumn("problem", problem)
         .select("first.*", F.when(F.isnull("problem"), F.col("block")).alias("block"), "problem")
     )
