@@ -47,6 +47,8 @@ class Mix:
         return (
             self.rows.select("number", "row")
             .join(self.draws, "number")
+            .repartition("shard")
+            .sortWithinPartitions("shard", "turn", "number")
             .withColumn("position", position)
             .select(*(F.col("row")[name].alias(name) for name in own), *added)
         )

@@ -96,6 +96,8 @@ def test_shards_are_mixed_shuffled_and_independent_of_partitioning(spark, plans)
         assert [row["position"] for row in own] == list(range(len(own)))
         assert len(own) == pytest.approx(500, abs=6)
         assert 30 < sum(row["source"] == "rare" for row in own[:100]) < 70
+    # A reader that leaves out the shard and the position still gets the rows in their order.
+    assert first.select("doc_id").collect() == [(row["doc_id"],) for row in records(first)]
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans(first))
 
 
