@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -42,6 +42,5 @@ def summary(job: Job) -> str:
 
 def equivalent_sql(job: Job) -> str | None:
     """The job's result under its default settings in DuckDB's SQL, where SQL can state it."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -28,6 +28,7 @@ from tallystar.sources.warehouse import Draft, Progress, Warehouse, cast_like
 
 DAY_KEY = "activity_date_key"
 AMOUNT = "transaction_amount"
+_SUMMARISED = ("fact_transaction", "dim_date", "dim_transaction_type", "dim_account")
 # A summary is built in one piece, and split by day when it is first refreshed.
 SUMMARY_BY_DAY = DayLayout(f"coalesce({DAY_KEY} div 100, 0)", (DAY_KEY,))
 
@@ -187,9 +188,12 @@ def publish_with_summaries(
 ) -> None:
     """Publish changes to the star in one commit with the summaries that the warehouse stores.
 
-    These are refreshed for the days of each ``date_key`` in ``touched``, or without it rebuilt.
+    These are refreshed for the days of each ``date_key`` in ``touched``, or without it rebuilt. A
+    summary that lies apart from the tables it was made from describes another warehouse, and stays.
     """
     star, stored = warehouse.preview(*drafts), [s for s in SUMMARY_TABLES if s.name in warehouse]
+    if stored and not all(name in star for name in _SUMMARISED):
+        stored = []
     if touched is None:
         summaries = stage_summaries(star, load_ts, stored)
     else:

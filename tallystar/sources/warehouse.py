@@ -268,9 +268,11 @@ class Warehouse:
         return sorted(unused(self.root.matches(f"tables/*{_DRAFT_PREFIX}*")))
 
     def free_own_unused_folders(self) -> None:
-        """Delete the drafts that this very object wrote and has superseded since."""
-        for folder in set(self._own_drafts) & set(self.unused_folders()):
-            (self.root / folder).remove()
+        """Delete the folders that this very object wrote and has superseded since."""
+        own = tuple(f"{draft}/" for draft in self._own_drafts)
+        for folder in self.unused_folders():
+            if f"{folder}/".startswith(own):
+                (self.root / folder).remove()
 
     def _new_folder(self, name: str) -> str:
         folder = f"{self.root}/tables/{name}{_DRAFT_PREFIX}{unique_name()}"

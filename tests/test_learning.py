@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -64,6 +66,12 @@ def test_anomaly_scores_find_fraud_without_labels_even_where_no_signal_fires(spa
     assert bag(blind.drop("is_fraud")) == bag(scores.drop("is_fraud"))
 
 
+def test_anomaly_scores_hold_on_a_ledger_that_did_not_shape_them(spark, sample):
+    other_ledger = str(Path(sample).with_name("sf0.001"))
+    rows = records(learning.transaction_anomaly_scores(spark, other_ledger))
+    assert area_under_roc(rows, "anomaly_score") > 0.85
+
+
 @pytest.mark.parametrize("place", [4, 1025])
 def test_a_stored_anomaly_model_explains_what_it_has_never_seen(spark, source, target, place):
     usual = [tables.entry(key, 10 + 24 * key, orig_before=10**6) for key in range(30)]
