@@ -7,7 +7,8 @@ import pytest
 
 from tallystar import model
 from tallystar.errors import GateError, SettingsError
-from tallystar.operators.summaries import summary_table
+from tallystar.operators.reports import top_days
+from tallystar.operators.summaries import daily_activity, merchant_revenue
 from tallystar.plans import loading, migration, modelling, quality, reports
 from tallystar.sources.warehouse import Warehouse
 from tests import tables
@@ -163,7 +164,7 @@ def test_a_stopped_cycle_is_run_again_and_frees_only_its_own_files(
     star = Warehouse(spark, target)
     assert {Path(folder).name for folder in star.unused_folders()} == earlier
     assert spark.table("cycle.fact_transaction").count() == final.fact_rows
-    for spec in model.SUMMARY_TABLES:
+    for spec, rebuild in zip(model.SUMMARY_TABLES, (daily_activity, merchant_revenue)):
         named = bag(spark.table(f"cycle.{spec.name}"), *spec.attributes)
-        assert named == bag(summary_table(star, spec), *spec.attributes)
-    assert bag(star["report_top_value_days"]) == bag(reports.top_value_days(spark, target))
+        assert named == bag(rebuild(star["fact_transaction"], star))
+    assert bag(star["report_top_value_days"]) == bag(top_days(star))
