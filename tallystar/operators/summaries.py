@@ -58,8 +58,10 @@ def daily_activity(facts: DataFrame, tables: Warehouse) -> DataFrame:
     histogram of the amounts, so the facts are scanned twice and no group is gathered in one task.
     """
     dim_date = tables["dim_date"]
-    dated = with_calendar_date(facts, dim_date)
-    group = ["calendar_date", "transaction_type_key"]
+    # A backfill can bring facts without a type. They form a group too, which joins must not drop.
+    key = "transaction_type_key"
+    typed = {"type_key": F.zeroifnull(key), "has_type": F.isnotnull(key)}
+    dated, group = with_calendar_date(facts, dim_date).withColumns(typed), ["calendar_date", *typed]
     # As keys, the flags cannot be pruned for one reader, so all readers share one shuffle.
     value, rows, is_fraud = F.col("value"), F.col("count"), F.col("is_fraud")
     flags = (is_set(flag).alias(flag) for flag in ("is_fraud", "is_flagged_fraud"))
@@ -86,6 +88,7 @@ def daily_activity(facts: DataFrame, tables: Warehouse) -> DataFrame:
         measures.join(parties, group)
         .join(_median_amounts(histogram, group), group, "left")
         .withColumn("fraud_rate_pct", percent("fraud_count", "transaction_count", RATIO))
+        .withColumn(key, F.when(F.col("has_type"), F.col("type_key")))
     )
     return _with_day_key(summary, dim_date).select(*FACT_DAILY_ACTIVITY.attributes)
 

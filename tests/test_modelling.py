@@ -85,6 +85,14 @@ def test_rekeying_moves_only_keys_that_have_a_valid_version(spark, source, targe
     assert bag(Warehouse(spark, target)["fact_transaction"]) == bag(expected)
 
 
+def test_facts_without_a_type_are_summarised_apart(spark, source):
+    facts = [fact(n, amount=n, transaction_type_key=None if n else 0) for n in range(4)]
+    folder = tables.write_tables(source, fact_transaction=facts)
+    summary = modelling.daily_financial_activity(spark, folder)
+    expected = [(0, 0, 0), (None, 6, 2)]
+    assert_rows(summary, "transaction_type_key total_amount median_amount", expected)
+
+
 def test_refresh_rewrites_only_the_touched_days(spark, source, target, stop_at_publish):
     old = {"dw_load_ts": datetime(2024, 1, 5)}
     facts = [fact(1, 5, **old), fact(2, 30, **old), fact(3, 60, **old), fact(4, 6), fact(5, 80)]

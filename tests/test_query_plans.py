@@ -9,6 +9,7 @@ from tallystar.jobs import JOBS
 from tallystar.operators.joins import lookup_join, within_span_of
 from tallystar.session import scoped_settings
 from tallystar.streaming.alerts import mule_pairs
+from tests.measure import recorded_tasks
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SKEW_AT_SMALL_SIZE = {
@@ -68,6 +69,13 @@ def test_rank_limits_apply_before_the_shuffle(spark, sample, final_plan, name):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
 
 
+def test_the_daily_summary_scans_the_facts_twice(spark, sample, tmp_path):
+    facts = pq.read_metadata(f"{sample}/fact_transaction.parquet").num_rows
+    with recorded_tasks(spark, tmp_path) as tasks:
+        JOBS["daily_financial_activity"](spark, sample)
+    assert sum(task.rows_read for task in tasks) // facts == 2
+
+
 def test_a_date_range_reaches_the_scan(spark, sample, final_plan):
     plan = final_plan(JOBS["clustered_date_scan"](spark, sample))
     assert "GreaterThanOrEqual(date_key,2024011500)" in plan
