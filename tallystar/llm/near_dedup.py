@@ -138,7 +138,9 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     load = (1 + F.col("shingles") / _SHINGLES_PER_PLACE) / similarity.tile_size
     described = nodes.select("node", *_DOCUMENT, F.least(load, F.lit(1.0)).alias("load"))
     members = settle(_homes(entries.rows).join(described, "node"))
-    fetched = settle(texts.join(members.rows, _DOCUMENT).select("node", "text").distinct())
+    # The candidates grow with the corpus, so they are joined the same way at every size.
+    wanted = members.rows.hint("merge")
+    fetched = settle(texts.join(wanted, _DOCUMENT).select("node", "text").distinct())
 
     at_home = settle(_verified(_home_tiles(members.rows), fetched.rows, similarity))
     is_settled = F.col("root").eqNullSafe(F.col("home"))
