@@ -7,13 +7,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallystar.errors import SettingsError
 from tallystar.llm.steps import settle
-from tallystar.session import scoped_settings
 
 UNDETERMINED = "und"
 FEATURES = 1 << 16
@@ -89,14 +88,11 @@ def fit_language_model(
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     rows = labelled.where(usable).select("lang", F.xxhash64("text").alias("draw"), "text")
     languages = labelled.select("lang").dropna().distinct().count()
-    if sample_size < languages or centroids_per_language < 1:
+    if sample_size < max(languages, 1) or centroids_per_language < 1:
         raise SettingsError(f"each of {languages} languages needs a sampled row and a centroid")
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = rows.select("lang", "draw").distinct().withColumn("place", place)
-    # Up to this rank, each task passes on only its own best rows instead of a whole language.
-    early_limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(sample_size)}
-    with scoped_settings(labelled.sparkSession, early_limit):
-        chosen = settle(ranked.where(F.col("place") <= sample_size // max(languages, 1)))
+    # Each language has so many seats, and the smallest hash that asks for a seat gets it.
+    seat = F.pmod("draw", F.lit(sample_size // max(languages, 1))).alias("seat")
+    chosen = settle(rows.groupBy("lang", seat).agg(F.min("draw").alias("draw")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
