@@ -38,8 +38,16 @@ def rounded_quotient(
     scaled = _column(numerator).cast(MONEY_TOTAL) * F.lit(Decimal(halves_in_one))
     divisor = _column(denominator).cast(MONEY_TOTAL)
     halves = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
-    half_unit = F.lit(Decimal(1) / halves_in_one)
-    return (halves.try_cast(DecimalType(30, 0)) * half_unit).try_cast(result)
+    # Dividing decimals is slow, so it is left to the few values whose cents do not fit a bigint.
+    above, below = (
+        (_column(side).cast(MONEY_TOTAL) * 100).try_cast("bigint")
+        for side in (numerator, denominator)
+    )
+    largest = (2**63 - 1) // halves_in_one
+    is_small = above.between(-largest, largest) & (below != 0)
+    whole = F.call_function("div", above * halves_in_one, below)
+    halves = F.when(is_small, whole).otherwise(halves.try_cast(DecimalType(30, 0)))
+    return (halves * F.lit(Decimal(1) / halves_in_one)).try_cast(result)
 
 
 def percent(

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.sources.scratch import Snapshot, materialize
+
+# A key filter has 16 bits for each key, in words of 64 bits, until it reaches 8 MB.
+MAX_FILTER_WORDS = 1 << 20
+
 
 def lookup_join(
     rows: DataFrame,
@@ -34,6 +39,25 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
 
 
+def may_be_among(keys: Snapshot, key: str) -> Column:
+    """True for every row whose whole-number ``key`` is in ``keys``, and for few others. Never null.
+
+    This Bloom filter keeps the rows that cannot match out of a join's shuffle, and the join still
+    decides on the rest. Its size is bounded, so very many keys only let more rows through.
+    """
+    size = min(keys.row_count // 4 + 1, MAX_FILTER_WORDS)
+    hashed, one = F.xxhash64(F.col(key).try_cast("long")), F.lit(1).cast("long")
+    word = (F.shiftrightunsigned(hashed, 18) % size).cast("int")
+    places = (F.shiftright(hashed, by).bitwiseAND(63).cast("int") for by in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    blank = keys.rows.sparkSession.range(size, numPartitions=1).withColumn("bits", F.lit(0))
+    marks = blank.union(keys.rows.select(word, bits))
+    words = marks.groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]
+    return materialize(words.agg(in_order.alias("words"))).scalar()[word].bitwiseAND(bits) == bits
+
+
 def within_span_of(history: DataFrame, increment: DataFrame, key: str) -> DataFrame:
     """The part of a long ``history`` that can match a small ``increment`` on ``key``.
 

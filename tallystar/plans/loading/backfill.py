@@ -23,10 +23,10 @@ from tallystar.operators.conform import (
     split_misfits,
 )
 from tallystar.operators.facts import days_of, fact_totals
-from tallystar.operators.joins import lookup_join, within_span_of
+from tallystar.operators.joins import lookup_join, may_be_among, within_span_of
 from tallystar.operators.summaries import publish_with_summaries
 from tallystar.session import run_together
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, snapshot
 from tallystar.sources.staging import staged_parts, union_as_given
 from tallystar.sources.warehouse import Warehouse, cast_like, open_target, open_working_copy
 
@@ -148,14 +148,18 @@ def upsert_staged(
     fitting, misfits = split_misfits(parts, FACT_TRANSACTION)
     marked = (part.withColumn("absent", _absent_columns(part)) for part in fitting)
     typed = conform_all(marked, FACT_TRANSACTION, load_ts, keep=["staged_id", "absent"])
-    plan = materialize(_merge_plan(typed, warehouse[FACTS]))
+    last = F.max_by(F.struct(*typed.columns), "staged_id")
+    winners = snapshot(typed.groupBy("transaction_key").agg(last.alias("winner")))
+    may_match = may_be_among(winners, "transaction_key")
+    plan = materialize(_merge_plan(winners.rows, warehouse[FACTS].where(may_match)))
 
     changes = plan.where(F.col("merge_action") != "UNCHANGED")
     touched = changes.select("date_key").union(changes.select(F.explode("stored_hours")))
     # Rows without a date key are not among the stored hours, and lie under day 0.
     part = warehouse.files(FACTS).around({0, *days_of(touched)})
-    untouched = lookup_join(part.read(warehouse.spark), changes, "transaction_key", "left_anti")
-    merged = untouched.union(cast_like(changes, part.schema))
+    stored = part.read(warehouse.spark)
+    untouched = lookup_join(stored.where(may_match), changes, "transaction_key", "left_anti")
+    merged = stored.where(~may_match).union(untouched).union(cast_like(changes, part.schema))
     writes = [
         partial(warehouse.stage_instead, FACTS, part, merged),
         partial(warehouse.stage, "set_aside_staged_rows", union_as_given(misfits)),
@@ -169,11 +173,9 @@ def _absent_columns(staged: DataFrame) -> Column:
     return F.lit(absent).cast("array<string>")
 
 
-def _merge_plan(typed: DataFrame, facts: DataFrame) -> DataFrame:
+def _merge_plan(winners: DataFrame, facts: DataFrame) -> DataFrame:
     """The row that each staged key ends with, its ``stored_rows`` and hours, and the action."""
     winner, kinds = F.col("winner"), FACT_TRANSACTION.attributes
-    last = F.max_by(F.struct(*typed.columns), "staged_id")
-    winners = materialize(typed.groupBy("transaction_key").agg(last.alias("winner")))
     dispensable = [*FACT_TRANSACTION.optional, *FACT_TRANSACTION.defaults]
     is_given = dict.fromkeys(kinds, F.lit(True))
     is_given |= {name: ~F.array_contains(winner["absent"], name) for name in dispensable}
@@ -192,7 +194,7 @@ def _merge_plan(typed: DataFrame, facts: DataFrame) -> DataFrame:
     action = first_that_holds(
         {"INSERT": is_new, "UPDATE": (F.col("stored_rows") > 1) | F.col("differs")}, "UNCHANGED"
     )
-    values = {name: winner[name] for name in typed.columns} | {
+    values = {name: winner[name] for name in winners.schema["winner"].dataType.names} | {
         name: F.when(is_new | is_given[name], winner[name]).otherwise(F.col("latest")[name])
         for name in dispensable
     }

@@ -10,10 +10,10 @@ from tallystar.functions.flags import any_of, holds
 from tallystar.model import FACT_TRANSACTION, FLAG, VOIDED_FACTS
 from tallystar.operators.corrections import net_changes
 from tallystar.operators.facts import days_of
-from tallystar.operators.joins import lookup_join, within_span_of
+from tallystar.operators.joins import lookup_join, may_be_among, within_span_of
 from tallystar.operators.summaries import publish_with_summaries
 from tallystar.session import run_together
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, snapshot
 from tallystar.sources.warehouse import Warehouse, cast_like, open_working_copy
 
 FACTS, KEY = FACT_TRANSACTION.name, "transaction_key"
@@ -50,10 +50,12 @@ def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> None:
     """Publish the fact and its summaries with ``corrections`` applied."""
     stored = warehouse.files(FACTS)
     waiting = warehouse.get(UNMATCHED, corrections.schema)
-    offered = materialize(corrections.unionByName(waiting, allowMissingColumns=True).distinct())
+    pending = snapshot(corrections.unionByName(waiting, allowMissingColumns=True).distinct())
+    offered, may_match = pending.rows, may_be_among(pending, KEY)
 
     def concerned(rows: DataFrame) -> DataFrame:
-        return lookup_join(within_span_of(rows, offered, KEY), offered.select(KEY), KEY, "semi")
+        likely = within_span_of(rows, offered, KEY).where(may_match)
+        return lookup_join(likely, offered.select(KEY), KEY, "semi")
 
     unnoted = offered.drop("case_note")
     logged = concerned(warehouse.get(APPLIED, unnoted.schema))
@@ -70,11 +72,13 @@ def merge_corrections(corrections: DataFrame, warehouse: Warehouse) -> None:
     restored = lookup_join(dormant, changes, KEY, "semi", ~is_void)
     touched = materialize(outdated.union(restored).select("date_key").distinct())
     part = stored.around(days_of(touched))
+    nearby = part.read(warehouse.spark)
     merged = (
-        lookup_join(part.read(warehouse.spark).union(restored), changes, KEY, "left")
+        lookup_join(nearby.where(may_match).union(restored), changes, KEY, "left")
         .where(~holds(is_void))
         .withColumns(amended)
         .select(*stored.schema.names)
+        .union(nearby.where(~may_match))
     )
 
     still_void = lookup_join(voided, changes, KEY, "anti")

@@ -21,7 +21,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from tallystar.errors import PublishError, SettingsError
 from tallystar.model import BASE_TABLES, FACT_TRANSACTION, SIDE_TABLES, TABLES, DayLayout
@@ -154,15 +154,20 @@ class Warehouse:
         rows: DataFrame,
         partition_by: str | None = None,
         layout: DayLayout | None = None,
+        disjoint: bool = True,
         **figures: Column,
     ) -> Draft:
         """Write ``rows`` as the next content of a table, by day if its model says so.
 
+        The sorted files of a large day hold ``disjoint`` ranges, for which ``rows`` are computed
+        twice. Appends and merges do without that, and leave it to the next compaction.
+
         The aggregates in ``figures`` are measured on the written rows and cost no pass.
         """
         folder, layout = self._new_folder(name), layout or _model_layout(name)
         if layout is not None:
-            measured = write_parquet(_by_day(rows, layout), folder, _DAY, **figures)
+            arranged = _by_day(rows, layout) if disjoint else _by_day_in_one_pass(rows, layout)
+            measured = write_parquet(arranged, folder, _DAY, **figures)
             days = tuple((self.root / folder).matches(f"{_DAY}=*"))
             return self._draft(name, TableFiles(rows.schema, days, layout=layout), measured)
         if partition_by is None:
@@ -206,13 +211,17 @@ class Warehouse:
             return self.stage(name, rows, partition_by, layout)
         stored = self.files(name)
         typed = {field.name: F.col(field.name).cast(field.dataType) for field in stored.schema}
-        draft = self.stage(name, rows.withColumns(typed), stored.partition_by, stored.layout)
+        rows = rows.withColumns(typed)
+        draft = self.stage(name, rows, stored.partition_by, stored.layout, disjoint=False)
         added = () if draft.is_empty else draft.table.folders
         return replace(draft, table=replace(stored, folders=stored.folders + added))
 
-    def stage_instead(self, name: str, part: TableFiles, rows: DataFrame) -> Draft:
+    def stage_instead(
+        self, name: str, part: TableFiles, rows: DataFrame, disjoint: bool = False
+    ) -> Draft:
         """Write ``rows`` in place of some folders of a table; the others keep their files."""
-        draft, replaced = self.stage(name, rows, part.partition_by, part.layout), set(part.folders)
+        draft = self.stage(name, rows, part.partition_by, part.layout, disjoint)
+        replaced = set(part.folders)
         kept = tuple(folder for folder in self.files(name).folders if folder not in replaced)
         return replace(draft, table=replace(part, folders=kept + draft.table.folders))
 
@@ -284,7 +293,7 @@ class Warehouse:
 
     def _stage_again(self, name: str, folders: Sequence[str]) -> Draft:
         part = replace(self.files(name), folders=tuple(folders))
-        return self.stage_instead(name, part, part.read(self.spark))
+        return self.stage_instead(name, part, part.read(self.spark), disjoint=True)
 
     def _commit(self, changes: dict[str, TableFiles], progress: Progress) -> None:
         own = f"{self.root}/"
@@ -367,7 +376,12 @@ def write_parquet(
     observation = Observation()
     measures = (figure.alias(name) for name, figure in figures.items())
     observed = rows.observe(observation, F.count("*").alias("rows"), *measures)
-    observed.write.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
+    writer = observed.write
+    if _DAY in partition_by:
+        # Amounts seldom repeat within a day, so a dictionary of them costs time and saves no space.
+        amounts = (field.name for field in rows.schema if isinstance(field.dataType, DecimalType))
+        writer = writer.options(**{f"parquet.enable.dictionary#{name}": False for name in amounts})
+    writer.parquet(folder, partitionBy=list(partition_by) or None, compression="zstd")
     return observation.get
 
 
@@ -399,6 +413,12 @@ def _by_day(rows: DataFrame, layout: DayLayout, *first: str) -> DataFrame:
     )
 
 
+def _by_day_in_one_pass(rows: DataFrame, layout: DayLayout) -> DataFrame:
+    """Gather and sort each day's rows. Adaptive execution cuts a large day into several tasks."""
+    days = rows.withColumn(_DAY, F.expr(layout.day)).hint("rebalance", _DAY)
+    return days.sortWithinPartitions(_DAY, *layout.order)
+
+
 @lru_cache(maxsize=256)
 def _file_schema(spark: SparkSession, path: str, revision: tuple[int, int]) -> StructType:
     """Reading a schema takes a Spark job, so it is remembered until the file changes."""

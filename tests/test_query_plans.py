@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.jobs import JOBS
-from tallystar.operators.joins import lookup_join, within_span_of
+from tallystar.operators.joins import lookup_join, may_be_among, within_span_of
 from tallystar.session import scoped_settings
+from tallystar.sources.scratch import snapshot
 from tallystar.streaming.alerts import mule_pairs
+from tests import tables
 from tests.measure import recorded_tasks
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -93,6 +95,30 @@ def test_history_outside_an_increment_is_not_read(spark, tmp_path):
     assert within_span_of(spark.read.parquet(str(tmp_path)), increment, "key").count() == 10
 
 
+@pytest.mark.parametrize(("words", "most"), [(1000, 700), (1, 10_000)])
+def test_a_key_filter_loses_no_key_even_when_it_is_full(spark, monkeypatch, words, most):
+    monkeypatch.setattr("tallystar.operators.joins.MAX_FILTER_WORDS", words)
+    keys = snapshot(spark.range(-5000, 5000, 20).select(F.col("id").cast("int")))
+    rows = spark.range(-5000, 5000).select(F.nullif("id", F.lit(1)).alias("id"))
+    verdicts = dict(rows.select("id", may_be_among(keys, "id")).collect())
+    assert all(verdicts[key] for key in range(-5000, 5000, 20))
+    assert None not in verdicts.values() and sum(verdicts.values()) <= most
+
+
+@pytest.mark.parametrize("name", ["staged_fact_upsert", "fact_corrections_merge"])
+def test_a_merge_shuffles_untouched_facts_only_to_write_them(spark, source, tmp_path, name):
+    folder = tables.write_tables(
+        source,
+        fact_transaction=[tables.fact(key) for key in range(1, 2001)],
+        staged_facts=[tables.staged(key, "f", key, amount=5) for key in (1, 2000)],
+        fact_corrections=[tables.correction(key, key, 1, new_amount=5) for key in (1, 2000)],
+    )
+    with scoped_settings(spark, NO_BROADCAST), recorded_tasks(spark, tmp_path) as tasks:
+        merged = JOBS[name](spark, folder)
+    assert sum(task.rows_shuffled for task in tasks) // 2000 == 1
+    assert merged.where("transaction_amount = 5").count() == 2
+
+
 def test_velocity_deduplicates_the_ledger_once_and_without_memos(spark, sample, final_plan):
     plan = final_plan(JOBS["sender_velocity"](spark, sample))
     assert plan.count("FileScan parquet [transaction_key") == 1 and "memo" not in plan

@@ -13,6 +13,7 @@ from tallystar.sources.catalog import create_views
 from tallystar.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallystar.sources.warehouse import KEPT_COMMITS, Warehouse
 from tests import tables
+from tests.measure import recorded_tasks
 
 
 def ids(rows) -> list[int]:
@@ -78,6 +79,15 @@ def test_replacing_days_keeps_the_files_of_the_others(spark, target):
     assert kept and set(kept) < set(warehouse["t"].inputFiles())
 
 
+def test_an_append_by_day_computes_its_rows_once(spark, target, tmp_path):
+    warehouse = Warehouse(spark, target)
+    warehouse.publish(warehouse.stage("t", spark.range(3), layout=DayLayout("id % 3", ("id",))))
+    with recorded_tasks(spark, tmp_path) as tasks:
+        warehouse.publish(warehouse.stage_append("t", spark.range(3, 1003)))
+    assert sum(task.rows_read for task in tasks) == 1000
+    assert ids(warehouse.files("t").around({1}).read(spark)) == list(range(1, 1003, 3))
+
+
 def test_a_working_copy_appends_without_touching_its_origin_and_can_move(spark, source, tmp_path):
     origin = Warehouse(spark, tables.write_tables(source, fact_transaction=[tables.fact(1)]))
     copy = Warehouse(spark, str(tmp_path / "a copy"))
