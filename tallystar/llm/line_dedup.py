@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallystar.errors import SettingsError
 from tallystar.llm.columns import bind, document_key, has_word, lines, plain_spaces, words
 from tallystar.llm.steps import discard, settle
-from tallystar.operators.joins import lookup_join
+from tallystar.operators.joins import lookup_join, may_be_among
 from tallystar.session import scoped_settings
 from tallystar.sources.scratch import Snapshot, read_together
 
@@ -108,7 +108,8 @@ def _distinct_sets(
 
     def token(word_hash: Column) -> Column:
         rest = word_hash.bitwiseAND((1 << _HASH_BITS) - 1)
-        return classes[_counter(word_hash, counter_bits)].bitwiseOR(rest)
+        # Spark sorts an array without boxing its numbers only if it knows that none is null.
+        return F.coalesce(classes[_counter(word_hash, counter_bits)].bitwiseOR(rest), F.lit(0))
 
     def parities(tokens: Column) -> Column:
         def flip(bits: Column, one: Column) -> Column:
@@ -117,15 +118,16 @@ def _distinct_sets(
 
         return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
-    hashes = F.transform(F.array_remove(F.split("line", " "), ""), lambda word: F.xxhash64(word))
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
     tokens, size = F.col("tokens"), F.size("tokens")
     half = F.filter(tokens, lambda one: one.bitwiseAND(64) == 0)
     spare = F.floor(size.cast("long") * (least.denominator - least.numerator) / least.denominator)
     place = [*_DOCUMENT, "number"]
     return (
         texts.select(*_DOCUMENT, F.posexplode(lines(plain_spaces("text"))).alias("number", "line"))
-        .where(has_word(F.col("line")))
-        .select(*place, F.sort_array(F.array_distinct(F.transform(hashes, token))).alias("tokens"))
+        .where(F.octet_length(F.ltrim("line")) > 0)
+        .select(*place, F.sort_array(F.transform(hashes, token)).alias("tokens"))
         .groupBy(
             F.xxhash64(tokens).alias("fingerprint"),
             size.alias("size"),
@@ -157,9 +159,10 @@ def _may_match(least: Fraction) -> Column:
 
 def _first_line_candidates(sets: DataFrame, least: Fraction) -> DataFrame:
     """All the words that a large group shares are crowded, and a member has few others."""
-    middle = F.col("prefix")[F.shiftright(F.size("prefix"), 1)].alias("middle")
-    entries = sets.select(*_OUTLINE, middle, F.explode("prefix").alias("token"))
-    entries = entries.where(F.least("token", "middle") >= _CROWDED_TOKENS)
+    middle = F.col("prefix")[F.shiftright(F.size("prefix"), 1)]
+    crowded = sets.where(middle >= _CROWDED_TOKENS)
+    entries = crowded.select(*_OUTLINE, F.explode("prefix").alias("token"))
+    entries = entries.where(F.col("token") >= _CROWDED_TOKENS)
     firsts = entries.groupBy("token").agg(
         *(F.min_by(name, "id").alias(f"other_{name}") for name in _OUTLINE)
     )
@@ -213,7 +216,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, least: Fracti
 
     # The wanted lines grow with the corpus, so they are joined the same way at every size.
     fetched = settle(
-        texts.join(wanted.rows.hint("merge"), _DOCUMENT)
+        texts.where(may_be_among(wanted, "doc"))
+        .join(wanted.rows.hint("merge"), _DOCUMENT)
         .select(F.inline(bind(lines("text"), picked)).alias("id", "line"))
         .distinct()
     )
@@ -238,14 +242,14 @@ def _rewritten(documents: DataFrame, kept: DataFrame) -> DataFrame:
 
     def rewrite(found: Column) -> Column:
         numbers = F.transform(found, lambda _, number: number)
-        worded = F.filter(numbers, lambda number: has_word(found[number]))
+        unlisted = F.array_except(numbers, F.coalesce("kept", F.array()))
 
         def without(removed: Column) -> Column:
             left = F.transform(F.array_except(numbers, removed), lambda number: found[number])
             text = F.when(F.size(removed) > 0, F.array_join(left, "\n")).otherwise(row["text"])
             return row.withField("text", text).withField("removed_lines", removed)
 
-        return bind(F.array_except(worded, F.coalesce("kept", F.array())), without)
+        return bind(F.filter(unlisted, lambda number: has_word(found[number])), without)
 
     row = F.col("row")
     rows = documents.drop("removed_lines").select(*document_key(), F.struct("*").alias("row"))

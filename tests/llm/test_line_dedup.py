@@ -8,6 +8,7 @@ import pytest
 from tallystar.llm.line_dedup import dedup_lines
 from tests.compare import records
 from tests.llm.corpus import edited, frame, prose
+from tests.measure import recorded_tasks
 
 
 def brute_force(texts: list[str], threshold: str) -> list[tuple[str, list[int]]]:
@@ -61,5 +62,17 @@ def test_odd_documents(spark, plans):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans(result))
 
 
+def test_only_texts_with_a_candidate_are_shuffled_for_verification(spark, tmp_path):
+    # Made up for the test: each text is one long random word, which a shuffle cannot compress.
+    rng = random.Random(3)
+    texts = ["a b c d", "a b c d e", *(rng.randbytes(10_000).hex() for _ in range(200))]
+    documents = frame(spark, list(enumerate(texts)))
+    with recorded_tasks(spark, tmp_path) as tasks:
+        result = dedup_lines(documents)
+    assert sum(task.bytes_shuffled for task in tasks) < sum(map(len, texts)) / 2
+    changed = result.where("size(removed_lines) > 0")
+    assert [(row["doc_id"], row["text"]) for row in records(changed)] == [(1, "")]
+
+
 def test_no_documents(spark):
     assert dedup_lines(frame(spark, [])).isEmpty()
