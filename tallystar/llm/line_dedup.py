@@ -18,8 +18,8 @@ from tallystar.sources.scratch import Snapshot, read_together
 
 # A token is a word's frequency class, the bit length of its count, above 56 bits of its hash.
 _HASH_BITS = 56
-# Tokens counted 128 times or more may be shared by a large group of similar lines.
-_CROWDED_TOKENS = 8 << _HASH_BITS
+# So many lines with the same two tokens side by side may be a large group of similar lines.
+_CROWD = 128
 _DOCUMENT = ["doc", "revision"]
 _OUTLINE = ["id", "size", "bits", "half_bits"]
 # From this size on 64 bits filter too little, and a second bitmap of half the tokens makes 128.
@@ -42,8 +42,8 @@ def dedup_lines(
     1. All words are counted, in 2 ** ``counter_bits`` hashed counters, and each line's words are
        ordered from rare to common. Words that share a counter cost time, but lose no match.
     2. Lines with the same words collapse into the first of them.
-    3. Lines whose prefix is mostly crowded tokens try the first such line under each of them. This
-       settles most of a large group of similar lines with one comparison each, not one per pair.
+    3. Where many prefixes have the same two tokens side by side, each of those lines tries the
+       first. This settles most of a large group with a few comparisons each, not one per pair.
     4. The rest meet all earlier lines that share a token of their prefix and pass the length,
        positional and bitmap filters. Tokens take turns in ``passes``, to need less disk at once.
     5. Candidates are verified on their real words.
@@ -60,7 +60,8 @@ def dedup_lines(
     classes = settle(_class_table(texts, counter_bits))
     with scoped_settings(documents.sparkSession, _TABLE_IN_LAMBDA):
         sets = settle(_distinct_sets(texts, classes.rows.scalar(), counter_bits, least))
-    settled = _verified(_first_line_candidates(sets.rows, least), sets.rows, texts, least)
+    crowded = _crowded_entries(sets.rows)
+    settled = _verified(_first_line_candidates(crowded.rows, least), sets.rows, texts, least)
 
     marked = sets.rows.join(settled.rows.withColumn("is_settled", F.lit(True)), "id", "left")
     marked = marked.withColumn("is_settled", F.isnotnull("is_settled"))
@@ -71,7 +72,7 @@ def dedup_lines(
         .groupBy(*_DOCUMENT)
         .agg(F.collect_list("number").alias("kept"))
     )
-    discard(classes, sets, settled, matched, *found)
+    discard(classes, sets, crowded, settled, matched, *found)
     return _rewritten(documents, kept.rows)
 
 
@@ -134,9 +135,10 @@ def _distinct_sets(
             parities(tokens).alias("bits"),
             F.when(size >= _LONG_LINE, parities(half)).alias("half_bits"),
             F.slice(tokens, 1, spare.cast("int") + 1).alias("prefix"),
+            F.get(tokens, spare.cast("int") + 1).alias("after_prefix"),
         )
         .agg(F.min(F.struct(*place)).alias("first"))
-        .select("first.*", "size", "bits", "half_bits", "prefix")
+        .select("first.*", "size", "bits", "half_bits", "prefix", "after_prefix")
         .orderBy(*place)
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -157,17 +159,40 @@ def _may_match(least: Fraction) -> Column:
     return _reaches(F.least(size, other, by_bits), size + other, least)
 
 
-def _first_line_candidates(sets: DataFrame, least: Fraction) -> DataFrame:
-    """All the words that a large group shares are crowded, and a member has few others."""
-    middle = F.col("prefix")[F.shiftright(F.size("prefix"), 1)]
-    crowded = sets.where(middle >= _CROWDED_TOKENS)
-    entries = crowded.select(*_OUTLINE, F.explode("prefix").alias("token"))
-    entries = entries.where(F.col("token") >= _CROWDED_TOKENS)
-    firsts = entries.groupBy("token").agg(
+def _crowded_entries(sets: DataFrame) -> Snapshot:
+    """A line's outline under each ``couple``, a prefix token and the next, that many lines have.
+
+    Any word gets frequent as a corpus grows, but unrelated lines still seldom share a couple. To
+    estimate how many do with one row per line, a line counts one of its couples for all of them.
+    A couple that is missed costs time, but loses no match.
+    """
+
+    def couple(position: Column) -> Column:
+        following = F.coalesce(F.get("prefix", position + 1), "after_prefix")
+        return F.xxhash64(F.get("prefix", position), following).alias("couple")
+
+    length = F.size("prefix")
+    crowded = settle(
+        sets.groupBy(couple(F.pmod(F.hash("id"), length)))
+        .agg(F.sum(length).alias("lines"))
+        .where(F.col("lines") >= _CROWD)
+    )
+    entries = settle(
+        sets.select("*", F.posexplode("prefix").alias("position", "token"))
+        .select(*_OUTLINE, couple(F.col("position")))
+        .where(may_be_among(crowded, "couple"))
+    )
+    discard(crowded)
+    return entries
+
+
+def _first_line_candidates(entries: DataFrame, least: Fraction) -> DataFrame:
+    """Each line with the first line under each of its couples, if they pass the filters."""
+    firsts = entries.groupBy("couple").agg(
         *(F.min_by(name, "id").alias(f"other_{name}") for name in _OUTLINE)
     )
     promising = (F.col("other_id") < F.col("id")) & _may_match(least)
-    pairs = lookup_join(entries, firsts, "token", where=promising)
+    pairs = lookup_join(entries, firsts, "couple", where=promising)
     return pairs.select("id", F.col("other_id").alias("earlier_id")).distinct()
 
 

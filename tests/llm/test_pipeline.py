@@ -5,6 +5,7 @@ import corpus_pipeline
 from tallystar.sources.scratch import materialize
 from tests.compare import bag
 from tests.llm.corpus import frame, prose
+from tests.measure import recorded_tasks
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -35,6 +36,16 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert bag(pieces.where("start = 0"), "doc_id") == bag(docs, "doc_id")
 
 
+def test_similar_lines_are_not_all_paired_when_their_words_came_earlier(spark, tmp_path):
+    shared, members = prose(random.Random(13), 20), 1000
+    texts = [*shared, *(" ".join([*shared, str(n)]) for n in range(members))]
+    docs = frame(spark, [(n, text, "xx", "a", len(text)) for n, text in enumerate(texts)], COLUMNS)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        kept = corpus_pipeline.remove_similar_lines(spark, docs, "unused").collect()
+    assert sorted((row.doc_id, row.text) for row in kept) == list(enumerate(texts[:21]))
+    assert sum(task.rows_shuffled for task in tasks) < 100 * members
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     frame(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
