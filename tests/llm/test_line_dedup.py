@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 
 from tallystar.llm.line_dedup import dedup_lines
+from tallystar.session import scoped_settings
 from tests.compare import records
 from tests.llm.corpus import edited, frame, prose
 from tests.measure import recorded_tasks
@@ -74,5 +75,28 @@ def test_only_texts_with_a_candidate_are_shuffled_for_verification(spark, tmp_pa
     assert [(row["doc_id"], row["text"]) for row in records(changed)] == [(1, "")]
 
 
+def test_work_keeps_in_proportion_as_a_fixed_vocabulary_grows_common(spark, tmp_path):
+    rng, shuffled = random.Random(7), []
+    vocabulary, no_broadcast = prose(rng, 1000), {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for count in 1500, 7500:
+        texts = [" ".join(rng.sample(vocabulary, 30)) for _ in range(count)]
+        with scoped_settings(spark, no_broadcast), recorded_tasks(spark, tmp_path) as tasks:
+            result = dedup_lines(frame(spark, list(enumerate(texts))), counter_bits=14)
+        shuffled.append(sum(task.rows_shuffled for task in tasks) / count)
+        assert result.where("size(removed_lines) > 0").isEmpty()
+    assert shuffled[1] < 1.1 * shuffled[0]
+
+
+def test_edits_of_one_line_are_not_paired_with_each_other(spark, tmp_path):
+    # Each edit is like the original, and most fall just short of being like each other.
+    rng = random.Random(9)
+    original = prose(rng, 150)
+    texts = [" ".join(edited(rng, original, edits)) for edits in [0, *[10] * 1000]]
+    with recorded_tasks(spark, tmp_path) as tasks:
+        result = dedup_lines(frame(spark, list(enumerate(texts))))
+    assert sum(task.rows_shuffled for task in tasks) < 150 * len(texts)
+    assert [row["doc_id"] for row in records(result.where("text <> ''"))] == [0]
+
+
 def test_no_documents(spark):
     assert dedup_lines(frame(spark, [])).isEmpty()
