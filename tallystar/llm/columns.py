@@ -17,9 +17,11 @@ def or_empty(text: Column | str) -> Column:
 
 def plain_spaces(text: Column | str) -> Column:
     """A text with a space for all ASCII white space but the line break. Null counts as empty."""
-    # Most texts have no other white space, and then need no regular expression.
+    # Most texts have no other white space, and then need no regular expression. Spark searches
+    # bytes several times faster than strings.
     text = or_empty(text)
-    has_other = any_of(text.contains(space) for space in "\t\v\f\r")
+    raw = text.cast("binary")
+    has_other = any_of(F.contains(raw, F.lit(space.encode())) for space in "\t\v\f\r")
     return F.when(has_other, F.regexp_replace(text, r"[\x09\x0B-\x0D]", " ")).otherwise(text)
 
 

@@ -16,15 +16,16 @@ from tallystar.operators.joins import lookup_join, may_be_among
 from tallystar.session import scoped_settings
 from tallystar.sources.scratch import Snapshot, read_together
 
-# A token is a word's frequency class, the bit length of its count, above 56 bits of its hash.
-_HASH_BITS = 56
 # So many lines with the same two tokens side by side may be a large group of similar lines.
 _CROWD = 128
 _DOCUMENT = ["doc", "revision"]
+_PLACE = [*_DOCUMENT, "number"]
 _OUTLINE = ["id", "size", "bits", "half_bits"]
 # From this size on 64 bits filter too little, and a second bitmap of half the tokens makes 128.
 _LONG_LINE = 64
-# The class table is a subquery that refers to nothing outside it, which is safe inside a lambda.
+# Hashes seldom repeat, so a dictionary of them would be built only to be thrown away.
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+# The rank table is a subquery that refers to nothing outside it, which is safe inside a lambda.
 _TABLE_IN_LAMBDA = {
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"
 }
@@ -57,60 +58,76 @@ def dedup_lines(
         raise SettingsError("line dedup needs a threshold in (0, 1], 1 to 26 bits and a pass")
     least = Fraction(threshold).limit_denominator(1_000_000)
     texts = documents.select(*document_key(), "text")
-    classes = settle(_class_table(texts, counter_bits))
-    with scoped_settings(documents.sparkSession, _TABLE_IN_LAMBDA):
-        sets = settle(_distinct_sets(texts, classes.rows.scalar(), counter_bits, least))
+    with scoped_settings(documents.sparkSession, _TABLE_IN_LAMBDA | _NO_DICTIONARY):
+        ranks = settle(_rank_table(texts, counter_bits))
+        sets = settle(_distinct_sets(texts, ranks.rows.scalar(), counter_bits, least))
     crowded = _crowded_entries(sets.rows)
     settled = _verified(_first_line_candidates(crowded.rows, least), sets.rows, texts, least)
 
-    marked = sets.rows.join(settled.rows.withColumn("is_settled", F.lit(True)), "id", "left")
+    marks = settled.rows.select("id", F.lit(True).alias("is_settled"))
+    marked = sets.rows.join(marks, "id", "left")
     marked = marked.withColumn("is_settled", F.isnotnull("is_settled"))
     found = [settle(_prefix_candidates(marked, least, turn, passes)) for turn in range(passes)]
     matched = _verified(read_together(found).distinct(), sets.rows, texts, least)
-    kept = settle(
-        sets.rows.join(read_together([settled, matched]), "id", "anti")
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_list("number").alias("kept"))
-    )
-    discard(classes, sets, crowded, settled, matched, *found)
+    kept = settle(_kept_numbers(sets.rows, read_together([settled, matched])))
+    discard(ranks, sets, crowded, settled, matched, *found)
     return _rewritten(documents, kept.rows)
 
 
-def _class_table(texts: DataFrame, counter_bits: int) -> DataFrame:
-    """One row with a fixed number of entries: for each counter, its frequency class as high bits.
+def _rank_table(texts: DataFrame, counter_bits: int) -> DataFrame:
+    """One row with a mask for each counter, which turns a word's hash into its token by XOR.
+
+    The high bits of a hash name its counter. The token has that counter's rank by count in their
+    place, so tokens sort from rare to common and differ whenever their hashes do.
 
     Sixteen counters share a row of the aggregation, which keeps its hash table small and fast.
     """
-    lane_bits = min(counter_bits, 4)
+    lane_bits, last = min(counter_bits, 4), (1 << counter_bits) - 1
     counter, lanes = F.col("counter"), range(1 << lane_bits)
     counts = F.array(*(F.count_if(counter.bitwiseAND(lanes[-1]) == lane) for lane in lanes))
+    # A count above its counter makes one number, which sorts much faster than a struct.
+    count_above = F.shiftleft(F.least("count", F.lit(1 << 62 >> counter_bits)), counter_bits)
     counted = (
         texts.select(F.explode(words("text")).alias("word"))
         .select(_counter(F.xxhash64("word"), counter_bits).alias("counter"))
-        .groupBy(F.shiftright(counter, lane_bits).alias("id"))
+        .groupBy(F.shiftright(counter, lane_bits).alias("row"))
         .agg(counts.alias("counts"))
+        .select("row", F.posexplode("counts").alias("lane", "count"))
+        .agg(F.collect_list(count_above + F.shiftleft("row", lane_bits) + F.col("lane")))
+        .toDF("counted")
     )
-    every_row = texts.sparkSession.range(1 << counter_bits >> lane_bits).join(counted, "id", "left")
-    filled = F.coalesce("counts", F.array_repeat(F.lit(0), len(lanes))).alias("counts")
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("id", filled)))["counts"])
-    return every_row.agg(
-        F.transform(in_order, lambda n: F.shiftleft(F.length(F.bin(n)).cast("long"), _HASH_BITS))
-    ).toDF("classes")
+
+    def above_rank(one: Column, rank: Column) -> Column:
+        return _never_null(F.shiftleft(one, counter_bits) + rank)
+
+    def mask(ranked: Column, one: Column) -> Column:
+        signed_rank = ranked.bitwiseAND(last) - (last + 1) // 2
+        return F.shiftleft(signed_rank.bitwiseXOR(one), 64 - counter_bits)
+
+    in_use = F.transform(F.sort_array("counted"), lambda one: one.bitwiseAND(last))
+    # Bound, so that the optimizer does not write all these numbers into the plan.
+    every = bind(F.lit(last).cast("long"), lambda end: F.sequence(F.lit(0), end))
+    by_rank = F.array_union(in_use, every)
+    by_counter = F.sort_array(F.transform(by_rank, above_rank))
+    return counted.select(F.transform(by_counter, mask).alias("masks"))
 
 
 def _counter(word_hash: Column, counter_bits: int) -> Column:
     return F.shiftrightunsigned(word_hash, 64 - counter_bits)
 
 
+def _never_null(number: Column) -> Column:
+    """Spark sorts an array without boxing its numbers only if it knows that none is null."""
+    return F.coalesce(number, F.lit(0))
+
+
 def _distinct_sets(
-    texts: DataFrame, classes: Column, counter_bits: int, least: Fraction
+    texts: DataFrame, masks: Column, counter_bits: int, least: Fraction
 ) -> DataFrame:
-    """The first line with each set of words: its place, outline and prefix. Ids rise with place."""
+    """The first line with each set of words: its place, outline and prefix. Ids have no order."""
 
     def token(word_hash: Column) -> Column:
-        rest = word_hash.bitwiseAND((1 << _HASH_BITS) - 1)
-        # Spark sorts an array without boxing its numbers only if it knows that none is null.
-        return F.coalesce(classes[_counter(word_hash, counter_bits)].bitwiseOR(rest), F.lit(0))
+        return _never_null(masks[_counter(word_hash, counter_bits)].bitwiseXOR(word_hash))
 
     def parities(tokens: Column) -> Column:
         def flip(bits: Column, one: Column) -> Column:
@@ -120,26 +137,29 @@ def _distinct_sets(
         return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
     hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
-    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
-    tokens, size = F.col("tokens"), F.size("tokens")
+    tokens, size = F.col("tokens"), F.col("size")
     half = F.filter(tokens, lambda one: one.bitwiseAND(64) == 0)
     spare = F.floor(size.cast("long") * (least.denominator - least.numerator) / least.denominator)
-    place = [*_DOCUMENT, "number"]
     return (
         texts.select(*_DOCUMENT, F.posexplode(lines(plain_spaces("text"))).alias("number", "line"))
         .where(F.octet_length(F.ltrim("line")) > 0)
-        .select(*place, F.sort_array(F.transform(hashes, token)).alias("tokens"))
+        # As a column of its own this is compiled; as the argument of a lambda it would not be.
+        .select(*_PLACE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+        .select(
+            *_PLACE,
+            F.size("hashes").alias("size"),
+            F.sort_array(F.transform("hashes", token)).alias("tokens"),
+        )
         .groupBy(
             F.xxhash64(tokens).alias("fingerprint"),
-            size.alias("size"),
+            size,
             parities(tokens).alias("bits"),
             F.when(size >= _LONG_LINE, parities(half)).alias("half_bits"),
             F.slice(tokens, 1, spare.cast("int") + 1).alias("prefix"),
             F.get(tokens, spare.cast("int") + 1).alias("after_prefix"),
         )
-        .agg(F.min(F.struct(*place)).alias("first"))
+        .agg(F.min(F.struct(*_PLACE)).alias("first"))
         .select("first.*", "size", "bits", "half_bits", "prefix", "after_prefix")
-        .orderBy(*place)
         .withColumn("id", F.monotonically_increasing_id())
     )
 
@@ -179,7 +199,8 @@ def _crowded_entries(sets: DataFrame) -> Snapshot:
     )
     entries = settle(
         sets.select("*", F.posexplode("prefix").alias("position", "token"))
-        .select(*_OUTLINE, couple(F.col("position")))
+        # Exploding the one value keeps the filter from computing it again for every mention.
+        .select(*_PLACE, *_OUTLINE, F.explode(F.array(couple(F.col("position")))).alias("couple"))
         .where(may_be_among(crowded, "couple"))
     )
     discard(crowded)
@@ -188,12 +209,13 @@ def _crowded_entries(sets: DataFrame) -> Snapshot:
 
 def _first_line_candidates(entries: DataFrame, least: Fraction) -> DataFrame:
     """Each line with the first line under each of its couples, if they pass the filters."""
+    first = F.min(F.struct(*_PLACE, *_OUTLINE))
     firsts = entries.groupBy("couple").agg(
-        *(F.min_by(name, "id").alias(f"other_{name}") for name in _OUTLINE)
+        *(first[name].alias(f"other_{name}") for name in _OUTLINE)
     )
-    promising = (F.col("other_id") < F.col("id")) & _may_match(least)
+    promising = (F.col("other_id") != F.col("id")) & _may_match(least)
     pairs = lookup_join(entries, firsts, "couple", where=promising)
-    return pairs.select("id", F.col("other_id").alias("earlier_id")).distinct()
+    return pairs.select("id", "other_id").distinct()
 
 
 def _prefix_candidates(sets: DataFrame, least: Fraction, turn: int, passes: int) -> DataFrame:
@@ -201,35 +223,36 @@ def _prefix_candidates(sets: DataFrame, least: Fraction, turn: int, passes: int)
 
     Similar lines have their first common token in both prefixes. They can share no more than that
     token and the ``rest`` behind it, which is the positional filter. Of two open lines the longer
-    looks for the shorter, so the index needs only about half of an open line's prefix.
+    looks for the shorter, so the index needs only about half of an open line's prefix. Only a
+    settled line has its ``doc`` in the index, so that lines of earlier documents pass it by.
     """
     size, rest, is_settled = F.col("size"), F.col("rest"), F.col("is_settled")
     entries = (
-        sets.select(*_OUTLINE, is_settled, F.posexplode("prefix").alias("position", "token"))
-        .where(F.col("token") % passes == turn)
+        sets.select("doc", *_OUTLINE, is_settled, F.posexplode("prefix").alias("position", "token"))
+        .where(F.pmod("token", F.lit(passes)) == turn)
         .withColumns({"token": F.hash("token"), "rest": size - F.col("position")})
         .drop("position")
     )
     index = entries.where(is_settled | _reaches(rest, 2 * size, least))
-    index = index.withColumnsRenamed({name: f"other_{name}" for name in [*_OUTLINE, "rest"]})
-    is_later, other_size = F.col("id") > F.col("other_id"), F.col("other_size")
-    is_longer = (size > other_size) | ((size == other_size) & is_later)
+    index = index.withColumn("doc", F.when(is_settled, F.col("doc"))).drop("is_settled")
+    index = index.withColumnsRenamed({name: f"other_{name}" for name in ["doc", *_OUTLINE, "rest"]})
+    may_be_later, other_size = F.col("doc") >= F.col("other_doc"), F.col("other_size")
+    is_longer = (size > other_size) | ((size == other_size) & (F.col("id") > F.col("other_id")))
     return (
         entries.where(~is_settled)
         .drop("is_settled")
         .join(index, "token")
-        .where(F.when(is_settled, is_later).otherwise(is_longer))
         .where(_reaches(F.least(rest, "other_rest"), size + other_size, least) & _may_match(least))
-        .select(F.greatest("id", "other_id"), F.least("id", "other_id"))
-        .toDF("id", "earlier_id")
+        .where(F.coalesce(may_be_later, is_longer))
+        .select("id", "other_id")
         .distinct()
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, least: Fraction) -> Snapshot:
-    """The ``id`` of each line that really is like one of the earlier lines it is paired with."""
+    """The ``id`` and place of the later line of each pair whose lines really are alike."""
     candidates = settle(pairs)
-    involved = candidates.rows.select(F.explode(F.array("id", "earlier_id")).alias("id"))
+    involved = candidates.rows.select(F.explode(F.array("id", "other_id")).alias("id"))
     wanted = settle(
         sets.join(involved.distinct(), "id")
         .groupBy(*_DOCUMENT)
@@ -237,31 +260,41 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, least: Fracti
     )
 
     def picked(found: Column) -> Column:
-        return F.transform("wanted", lambda one: F.struct(one["id"], found[one["number"]]))
+        return F.transform("wanted", lambda one: one.withField("line", found[one["number"]]))
 
     # The wanted lines grow with the corpus, so they are joined the same way at every size.
     fetched = settle(
         texts.where(may_be_among(wanted, "doc"))
         .join(wanted.rows.hint("merge"), _DOCUMENT)
-        .select(F.inline(bind(lines("text"), picked)).alias("id", "line"))
+        .select(*_DOCUMENT, F.inline(bind(lines("text"), picked)))
         .distinct()
+        .select("id", F.struct(*_PLACE, "id"), F.array_join(F.array_distinct(words("line")), " "))
+        .toDF("id", "place", "words")
     )
-    own, other = F.array_distinct(words("line")), F.array_distinct(words("earlier_line"))
-    is_alike = bind(
-        F.struct(own.alias("own"), other.alias("other")),
-        lambda both: _reaches(
-            F.size(F.array_intersect(both["own"], both["other"])),
-            F.size(both["own"]) + F.size(both["other"]),
-            least,
-        ),
-    )
-    compared = lookup_join(candidates.rows, fetched.rows, "id")
-    compared = lookup_join(compared, fetched.rows.toDF("earlier_id", "earlier_line"), "earlier_id")
-    matched = settle(compared.where(is_alike).select("id").distinct())
+    others = fetched.rows.toDF("other_id", "other_place", "other_words")
+    compared = lookup_join(lookup_join(candidates.rows, fetched.rows, "id"), others, "other_id")
+    both = F.split(F.concat_ws(" ", "words", "other_words"), " ")
+    is_alike = _reaches(F.size(both) - F.size(F.array_distinct(both)), F.size(both), least)
+    later = F.greatest("place", "other_place").alias("later")
+    # An aggregate splits each line once, where a filter would do so for every mention of it.
+    verdicts = compared.groupBy(later).agg(F.bool_or(is_alike).alias("is_alike"))
+    matched = settle(verdicts.where("is_alike").select("later.*"))
     discard(candidates, wanted, fetched)
     return matched
 
 
+def _kept_numbers(sets: DataFrame, removed: DataFrame) -> DataFrame:
+    """For each document, its lines that are the first with their words and are not ``removed``."""
+    firsts = sets.select(*_DOCUMENT, F.col("number").alias("first"))
+    return (
+        firsts.unionByName(removed.select(*_PLACE), allowMissingColumns=True)
+        # A document's lines are scattered, so collecting them before the shuffle saves nothing.
+        .repartition(*_DOCUMENT)
+        .groupBy(*_DOCUMENT)
+        .agg(F.array_except(F.collect_list("first"), F.collect_list("number")).alias("kept"))
+    )
+
+
 def _rewritten(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """Keep of each text the lines listed in ``kept`` and those without a word."""
 

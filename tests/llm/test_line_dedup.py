@@ -98,5 +98,24 @@ def test_edits_of_one_line_are_not_paired_with_each_other(spark, tmp_path):
     assert [row["doc_id"] for row in records(result.where("text <> ''"))] == [0]
 
 
+def test_sets_need_no_global_sort_and_lose_their_repeats_outside_a_lambda(spark, plans):
+    result = dedup_lines(frame(spark, [(2, "a b c d a"), (1, "a b c d e")]))
+    explained = plans(result)
+    assert "rangepartitioning" not in explained
+    assert "array_remove(array_distinct(" in explained
+    assert "transform(array_remove(" not in explained
+    assert [row["text"] for row in records(result.orderBy("doc_id"))] == ["a b c d e", ""]
+
+
+def test_a_large_group_within_one_document_keeps_its_earliest_lines(spark):
+    # The lines lie on both sides of the length at which a second bitmap begins.
+    rng = random.Random(11)
+    passage = prose(rng, 70)
+    lines = [edited(rng, passage, rng.randrange(12))[rng.randrange(10) :] for _ in range(400)]
+    text = "\n".join(map(" ".join, lines))
+    found = records(dedup_lines(frame(spark, [(-3, text)])))
+    assert [(row["text"], row["removed_lines"]) for row in found] == brute_force([text], "0.8")
+
+
 def test_no_documents(spark):
     assert dedup_lines(frame(spark, [])).isEmpty()
