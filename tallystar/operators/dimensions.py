@@ -103,16 +103,13 @@ def missing_unknown_location(dim_location: DataFrame) -> DataFrame:
     return member.join(dim_location.select("location_key"), "location_key", "left_anti")
 
 
-def first_account_versions(
-    transactions: DataFrame, cuts: BandCuts, known: DataFrame | None = None
-) -> DataFrame:
-    """Profile every account over both its roles, as an open first version still without a key.
+def account_totals(transactions: DataFrame) -> DataFrame:
+    """One row per account, with its activity over both its roles.
 
     ``transactions`` holds each ledger transaction once. A self-transfer counts in both roles.
-    The accounts in ``known`` are left out, before their totals have to fit a column.
     """
     sides = transactions.select("step", "amount", both_sides(account_id=("orig_id", "dest_id")))
-    totals = sides.groupBy("account_id").agg(
+    return sides.groupBy("account_id").agg(
         F.min("step").alias("first_seen_step"),
         F.max("step").alias("last_seen_step"),
         F.count("*").alias("total_txn_count"),
@@ -120,6 +117,15 @@ def first_account_versions(
         F.count_if(~F.col("is_receiver")).alias("sent_txn_count"),
         F.count_if("is_receiver").alias("received_txn_count"),
     )
+
+
+def first_account_versions(
+    totals: DataFrame, cuts: BandCuts, known: DataFrame | None = None
+) -> DataFrame:
+    """Profile every account of ``account_totals``, as an open first version still without a key.
+
+    The accounts in ``known`` are left out, before their totals have to fit a column.
+    """
     if known is not None:
         # Spark would push an anti-join below the aggregation, where a hot account is many rows.
         totals = totals.join(known.select("account_id", F.lit(1).alias("n")), "account_id", "left")

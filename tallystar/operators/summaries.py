@@ -1,6 +1,6 @@
 """The two summary facts: activity by day and type, and revenue by day and merchant."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -144,23 +144,26 @@ def summary_table(tables: Warehouse, spec: TableSpec, load_ts: datetime | None =
     return conform(_BUILDERS[spec.name](tables["fact_transaction"], tables), spec, load_ts)
 
 
+def hours_to_refresh(changed_facts: DataFrame, dim_date: DataFrame) -> dict[int, int]:
+    """Every ``date_key`` of the days that changed facts touch, with the day of its folder."""
+    days = with_calendar_date(changed_facts.select("date_key").distinct(), dim_date)
+    hours = dim_date.join(days.select("calendar_date"), "calendar_date", "left_semi")
+    # At most 24 keys per day of the calendar.
+    return dict(hours.selectExpr("date_key", FACT_TRANSACTION.layout.day).collect())
+
+
 def stage_refresh(
     tables: Warehouse,
     target: Warehouse,
     spec: TableSpec,
-    changed_facts: DataFrame,
+    day_by_key: Mapping[int, int],
     load_ts: datetime | None = None,
 ) -> Draft:
-    """Recompute, from ``tables``, the days of a summary in ``target`` that changed facts touch.
+    """Recompute, from ``tables``, the days of a summary in ``target`` that ``day_by_key`` lists.
 
     Medians and distinct counts cannot be patched, so a touched day is rebuilt whole. Only those
     days of the fact are read, and the summary's other days keep their files.
     """
-    dim_date = tables["dim_date"]
-    days = with_calendar_date(changed_facts.select("date_key").distinct(), dim_date)
-    hours = dim_date.join(days.select("calendar_date"), "calendar_date", "left_semi")
-    # At most 24 keys per day of the calendar.
-    day_by_key = dict(hours.selectExpr("date_key", FACT_TRANSACTION.layout.day).collect())
     folders = set(day_by_key.values())
     nearby = tables.files("fact_transaction").around(folders).read(tables.spark)
     facts = nearby.where(is_among("date_key", day_by_key))
@@ -199,7 +202,10 @@ def publish_with_summaries(
         stored = []
     if touched is None:
         summaries = stage_summaries(star, load_ts, stored)
+    elif stored and touched.head():
+        hours = hours_to_refresh(touched, star["dim_date"])
+        refreshes = (partial(stage_refresh, star, star, s, hours, load_ts) for s in stored)
+        summaries = run_together(star.spark, refreshes)
     else:
-        refreshes = (partial(stage_refresh, star, star, s, touched, load_ts) for s in stored)
-        summaries = run_together(star.spark, refreshes) if stored and touched.head() else []
+        summaries = []
     warehouse.publish(*drafts, *summaries, progress=progress)

@@ -109,7 +109,7 @@ def _screened(given: Warehouse) -> DataFrame:
 
 
 def _accounts(accepted: DataFrame, bands: BandCuts) -> DataFrame:
-    versions = dimensions.first_account_versions(accepted, bands)
+    versions = dimensions.first_account_versions(dimensions.account_totals(accepted), bands)
     return dimensions.with_new_account_keys(versions, ["account_id"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.decimals import count_sum, money_sum
-from tallystar.model import BASE_TABLES, MONEY_TOTAL, SUMMARY_TABLES, TABLES, TableSpec
+from tallystar.model import BASE_TABLES, MONEY_TOTAL, SUMMARY_TABLES, TableSpec
 from tallystar.operators.summaries import stage_summaries
 from tallystar.plans.loading.backfill import upsert_staged
 from tallystar.plans.loading.corrections import merge_corrections
@@ -49,20 +49,25 @@ def warehouse_update_cycle(
 
     reports = {name: report(warehouse) for name, report in REPORTS.items()}
     warehouse.publish(*warehouse.stage_all(reports))
-    scattered = [name for name in TABLES if len(warehouse.files(name).folders) > 1]
     # A refresh replaces a summary's days whole, so it never scatters them.
-    warehouse.compact(*(name for name in scattered if TABLES[name] not in SUMMARY_TABLES))
+    warehouse.compact(*(spec.name for spec in BASE_TABLES if _is_scattered(warehouse, spec)))
     warehouse.free_own_unused_folders()
     return literal_rows(spark, figures, FIGURES)
 
 
 def _load(stored: Warehouse, warehouse: Warehouse) -> None:
     staged = {spec.name: staged_parts(stored, spec.name) for spec in BASE_TABLES}
-    drafts = stage_full_refresh(staged, warehouse)
+    # The closing compaction cuts the fact into disjoint ranges, so they are not sampled here too.
+    drafts = stage_full_refresh(staged, warehouse, disjoint=False)
     specs = list(map(_with_wide_totals, SUMMARY_TABLES))
     warehouse.publish_afresh(*drafts, *stage_summaries(warehouse.preview(*drafts), specs=specs))
 
 
+def _is_scattered(warehouse: Warehouse, spec: TableSpec) -> bool:
+    """The files of a table that is stored by day may overlap even within a single folder."""
+    return spec.layout is not None or len(warehouse.files(spec.name).folders) > 1
+
+
 def _with_wide_totals(spec: TableSpec) -> TableSpec:
     """A backfill may bring any amount that fits a fact, and its day's total must not stop it."""
     totals = spec.attributes.keys() & {"total_amount", "fraud_amount", "gross_revenue"}

@@ -12,7 +12,7 @@ from tallystar.functions.accounts import BandCuts
 from tallystar.functions.decimals import money_sum
 from tallystar.functions.flags import first_that_holds
 from tallystar.functions.signals import Thresholds
-from tallystar.functions.steps import step_date
+from tallystar.functions.steps import date_key, step_date, step_hour
 from tallystar.model import REJECTED
 from tallystar.operators import dimensions
 from tallystar.operators.conform import conform
@@ -23,7 +23,7 @@ from tallystar.operators.joins import within_span_of
 from tallystar.operators.ledger import screen_for_warehouse
 from tallystar.operators.summaries import publish_with_summaries
 from tallystar.session import run_together
-from tallystar.sources.scratch import materialize, snapshot
+from tallystar.sources.scratch import materialize, split_snapshot
 from tallystar.sources.warehouse import Draft, Warehouse, open_working_copy
 
 OUTCOMES = ("already_loaded", "rejected", "inserted")
@@ -63,14 +63,19 @@ def append_ledger(
     fill_calendar: bool = True,
 ) -> DataFrame:
     """Publish an increment. With ``fill_calendar``, quiet days inside it get their hours too."""
-    judged = snapshot(
+    is_inserted = F.col("outcome") == "inserted"
+    judged = split_snapshot(
         _with_outcome(ledger, warehouse),
+        "outcome",
         first_day=F.min("calendar_date"),
         last_day=F.max("calendar_date"),
+        # At most 24 steps per day of the calendar.
+        steps=F.to_json(F.collect_set(F.when(is_inserted, F.col("step").cast("bigint")))),
     )
-    inserted = judged.rows.where(F.col("outcome") == "inserted")
-    parties = inserted.select(F.explode(F.array("orig_id", "dest_id")).alias("account_id"))
-    known = materialize(warehouse["dim_account"].join(parties.distinct(), "account_id", "semi"))
+    inserted = judged.rows.where(is_inserted)
+    busy_hours = _hours_of(warehouse.spark, judged.figures["steps"])
+    totals = materialize(dimensions.account_totals(inserted))
+    known = materialize(warehouse["dim_account"].join(totals, "account_id", "semi"))
 
     def append(spec: model.TableSpec, build: Callable[..., DataFrame], *inputs) -> Draft:
         return warehouse.stage_append(spec.name, conform(build(*inputs), spec, load_ts))
@@ -79,8 +84,8 @@ def append_ledger(
     accounts, hours, *others = run_together(
         warehouse.spark,
         [
-            partial(append, model.DIM_ACCOUNT, _new_accounts, inserted, known, warehouse, bands),
-            partial(append, model.DIM_DATE, _new_hours, inserted, warehouse, fill_calendar),
+            partial(append, model.DIM_ACCOUNT, _new_accounts, totals, known, warehouse, bands),
+            partial(append, model.DIM_DATE, _new_hours, busy_hours, warehouse, fill_calendar),
             partial(append, model.DIM_RISK_SIGNAL, dimensions.missing_risk_signals, signals),
             partial(append, model.DIM_LOCATION, dimensions.missing_unknown_location, places),
             partial(warehouse.stage_append, REJECTED, _new_rejects(judged.rows, warehouse)),
@@ -94,7 +99,7 @@ def append_ledger(
     if gates:
         require_unbroken(drafts, warehouse)
     # A new hour of the calendar also brings the stored facts of that hour into the summaries.
-    touched = facts.rows.select("date_key").union(hours.rows.select("date_key"))
+    touched = busy_hours.select("date_key").union(hours.rows.select("date_key"))
     publish_with_summaries(warehouse, drafts, touched, load_ts)
     return _daily_outcomes(judged.rows, accounts.rows)
 
@@ -116,15 +121,22 @@ def _with_outcome(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _new_accounts(
-    inserted: DataFrame, known: DataFrame, warehouse: Warehouse, bands: BandCuts
+    totals: DataFrame, known: DataFrame, warehouse: Warehouse, bands: BandCuts
 ) -> DataFrame:
-    versions = dimensions.first_account_versions(inserted, bands, known)
+    versions = dimensions.first_account_versions(totals, bands, known)
     return dimensions.with_new_account_keys(versions, ["account_id"], warehouse["dim_account"])
 
 
-def _new_hours(inserted: DataFrame, warehouse: Warehouse, fill_calendar: bool) -> DataFrame:
-    busy_days = inserted.select("calendar_date").distinct()
-    days = dimensions.ledger_days(inserted) if fill_calendar else busy_days
+def _hours_of(spark: SparkSession, steps: str) -> DataFrame:
+    """Each ``step`` of a JSON list, with its ``calendar_date`` and ``date_key``."""
+    hours = spark.tvf.explode(F.from_json(F.lit(steps), "array<bigint>")).toDF("step")
+    day = step_date()
+    return hours.withColumns({"calendar_date": day, "date_key": date_key(day, step_hour())})
+
+
+def _new_hours(busy_hours: DataFrame, warehouse: Warehouse, fill_calendar: bool) -> DataFrame:
+    busy_days = busy_hours.select("calendar_date").distinct()
+    days = dimensions.ledger_days(busy_hours) if fill_calendar else busy_days
     return dimensions.calendar_hours(days).join(warehouse["dim_date"], "date_key", "left_anti")
 
 

@@ -19,11 +19,14 @@ from tallystar.sources.warehouse import Draft, Warehouse, open_target
 
 
 def stage_full_refresh(
-    staged: Mapping[str, Sequence[DataFrame]], warehouse: Warehouse, load_ts: datetime | None = None
+    staged: Mapping[str, Sequence[DataFrame]],
+    warehouse: Warehouse,
+    load_ts: datetime | None = None,
+    disjoint: bool = True,
 ) -> list[Draft]:
     """Draft typed tables from their staged parts. All columns are matched before any is written."""
     typed = {name: conform_all(parts, TABLES[name], load_ts) for name, parts in staged.items()}
-    return warehouse.stage_all(typed)
+    return warehouse.stage_all(typed, disjoint)
 
 
 def open_named_target(

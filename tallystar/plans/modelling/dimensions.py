@@ -53,7 +53,7 @@ def account_profiles(
     """A new account dimension from the ledger: totals over both roles, class and activity band."""
     ledger = movements(Warehouse(spark, source)["ledger"])
     transactions = each_once(ledger, "step", "amount", "orig_id", "dest_id")
-    versions = dimensions.first_account_versions(transactions, bands)
+    versions = dimensions.first_account_versions(dimensions.account_totals(transactions), bands)
     others = [name for name in DIM_ACCOUNT.attributes if name != "account_id"]
     return dimensions.with_new_account_keys(versions, ["account_id"]).select("account_id", *others)
 

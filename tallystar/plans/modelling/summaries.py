@@ -14,6 +14,7 @@ from tallystar.operators.summaries import (
     DAY_KEY,
     SUMMARY_BY_DAY,
     daily_activity,
+    hours_to_refresh,
     stage_refresh,
     summary_table,
 )
@@ -71,8 +72,9 @@ def daily_activity_refresh(
 
     before = warehouse[spec.name].select(*spec.key, F.col("transaction_count").alias("counted"))
     latest_load = facts.where(is_new).agg(F.max(LOAD_TIME)).first()[0] or cutoff
+    hours = hours_to_refresh(facts.where(is_new), tables["dim_date"])
     warehouse.publish(
-        stage_refresh(tables, warehouse, spec, facts.where(is_new), load_ts),
+        stage_refresh(tables, warehouse, spec, hours, load_ts),
         progress={REFRESHED: latest_load.isoformat()},
     )
 

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import SettingsError
-from tallystar.session import is_local
+from tallystar.session import is_local, scoped_settings
 from tallystar.sources.paths import StoragePath, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# With a file open for each part of a split, a task need not sort its rows to write them.
+_UNSORTED_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -100,6 +102,25 @@ def snapshot(rows: DataFrame, **figures: Column) -> Snapshot:
     return taken
 
 
+def split_snapshot(rows: DataFrame, verdict: str, **figures: Column) -> Snapshot:
+    """A snapshot with a folder for each of the two or three values of the column ``verdict``.
+
+    A reader that filters on the verdict does not open the files of the other rows.
+    """
+    spark, observation = rows.sparkSession, Observation()
+    folder = scratch_folder(spark)
+    measures = (figure.alias(name) for name, figure in figures.items())
+    observed = rows.observe(observation, F.count("*").alias("row_count"), *measures)
+    with scoped_settings(spark, _UNSORTED_PARTS):
+        observed.write.parquet(folder, partitionBy=verdict)
+    measured = observation.get
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    taken = Snapshot(stored, measured.pop("row_count"), measured, folder)
+    if scope := _scope.get():
+        scope.taken.append(taken)
+    return taken
+
+
 def advance(earlier: Snapshot | None, rows: DataFrame, **figures: Column) -> Snapshot:
     """Write the next state of an iteration and free the one that it was computed from."""
     later = snapshot(rows, **figures)

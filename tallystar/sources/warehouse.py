@@ -195,9 +195,10 @@ class Warehouse:
         rest = counts["rows"] - counts["kept"]
         return side(name, "true", counts["kept"]), side(others, "false", rest)
 
-    def stage_all(self, tables: Mapping[str, DataFrame]) -> list[Draft]:
+    def stage_all(self, tables: Mapping[str, DataFrame], disjoint: bool = True) -> list[Draft]:
         """Stage several independent tables at the same time."""
-        return run_together(self.spark, (partial(self.stage, *table) for table in tables.items()))
+        writes = (partial(self.stage, *table, disjoint=disjoint) for table in tables.items())
+        return run_together(self.spark, writes)
 
     def stage_append(
         self,

@@ -72,6 +72,23 @@ def test_an_increment_shuffles_only_its_own_accounts(spark, source, tmp_path):
     assert 0 < sum(task.rows_shuffled for task in tasks) < 100
 
 
+def test_an_increment_does_not_reread_its_rows_for_rejects_hours_or_parties(
+    spark, source, target, tmp_path
+):
+    ledger = [entry(key, step=24 * 20 + key % 30) for key in range(5000)]
+    ledger += [ledger[0], entry(-1, step=24 * 40, dest_id=None), entry(-2, amount=None)]
+    folder = tables.write_tables(source, ledger=ledger, dim_account=[version(1, "C1")])
+    with recorded_tasks(spark, tmp_path) as tasks:
+        loading.ledger_incremental_load(spark, folder, target)
+    # The span of the keys, the screening, the account totals and the facts.
+    assert sum(task.rows_read for task in tasks) // 5000 == 4
+    loaded = Warehouse(spark, target)
+    assert_rows(loaded["fact_transaction"], "orig_account_key dest_account_key", [(1, 2)] * 5000)
+    assert_rows(loaded["dim_account"], "account_id total_txn_count", [("C1", 1), ("C2", 5000)])
+    assert_rows(loaded["rejected"], "transaction_key", [(-1,), (-2,)])
+    assert loaded["dim_date"].count() == 24 * (14 + 3)
+
+
 def test_incremental_load_adds_missing_dimension_rows_once(spark, source, target, stop_at_publish):
     folder = tables.write_tables(
         source,

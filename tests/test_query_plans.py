@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallystar.jobs import JOBS
 from tallystar.operators.joins import lookup_join, may_be_among, within_span_of
+from tallystar.operators.summaries import publish_with_summaries, stage_summaries
 from tallystar.session import scoped_settings
 from tallystar.sources.scratch import snapshot
+from tallystar.sources.warehouse import Warehouse
 from tallystar.streaming.alerts import mule_pairs
 from tests import tables
 from tests.measure import recorded_tasks
@@ -78,6 +80,18 @@ def test_the_daily_summary_scans_the_facts_twice(spark, sample, tmp_path):
     assert sum(task.rows_read for task in tasks) // facts == 2
 
 
+def test_both_summaries_share_one_search_for_the_touched_days(spark, source, tmp_path):
+    folder = tables.write_tables(source, fact_transaction=[tables.fact(1)])
+    warehouse = Warehouse(spark, folder)
+    warehouse.publish(*stage_summaries(warehouse))
+    hour = F.when(F.col("id") > 0, tables.date_key(10))
+    touched = spark.range(100_000, numPartitions=1).select(hour.alias("date_key"))
+    with recorded_tasks(spark, tmp_path) as tasks:
+        publish_with_summaries(warehouse, [], touched)
+    assert sum(task.rows_read for task in tasks) // 100_000 == 1
+    assert warehouse["fact_daily_financial_activity"].count() == 1
+
+
 def test_a_date_range_reaches_the_scan(spark, sample, final_plan):
     plan = final_plan(JOBS["clustered_date_scan"](spark, sample))
     assert "GreaterThanOrEqual(date_key,2024011500)" in plan

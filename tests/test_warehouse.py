@@ -10,7 +10,7 @@ from tallystar.errors import PublishError, SettingsError
 from tallystar.model import DayLayout
 from tallystar.session import run_together, scoped_settings
 from tallystar.sources.catalog import create_views
-from tallystar.sources.scratch import materialize, scratch_folder, scratch_scope
+from tallystar.sources.scratch import materialize, scratch_folder, scratch_scope, split_snapshot
 from tallystar.sources.warehouse import KEPT_COMMITS, Warehouse
 from tests import tables
 from tests.measure import recorded_tasks
@@ -154,6 +154,18 @@ def test_a_scratch_scope_frees_its_own_snapshots_only(spark):
     assert not Path(urlparse(inside.inputFiles()[0]).path).exists()
 
 
+@pytest.mark.parametrize("size", [0, 1000])
+def test_a_split_snapshot_reads_only_the_part_that_is_asked_for(spark, tmp_path, size):
+    rows = spark.range(size).selectExpr("nullif(id, 0) < 10 AS is_small", "id")
+    with scratch_scope():
+        taken = split_snapshot(rows, "is_small")
+        with recorded_tasks(spark, tmp_path) as tasks:
+            small = ids(taken.rows.where("is_small"))
+        assert small == list(range(size))[1:10]
+        assert sum(task.rows_read for task in tasks) == len(small)
+        assert taken.row_count == size and ids(taken.rows) == list(range(size))
+
+
 def test_scoped_settings_are_put_back(spark):
     names = ("spark.sql.shuffle.partitions", "spark.sql.ansi.enabled")
     with scoped_settings(spark, dict(zip(names, ("3", "false")))):
