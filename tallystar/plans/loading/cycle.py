@@ -14,7 +14,9 @@ from tallystar.plans.loading.corrections import merge_corrections
 from tallystar.plans.loading.incremental import append_ledger
 from tallystar.plans.migration.load import open_named_target, stage_full_refresh
 from tallystar.plans.migration.migrate import REPORTS
+from tallystar.session import scoped_settings
 from tallystar.sources.literals import literal_rows
+from tallystar.sources.scratch import scratch_scope
 from tallystar.sources.staging import staged_parts
 from tallystar.sources.warehouse import Warehouse
 
@@ -22,6 +24,8 @@ FIGURES = (
     "stage string, fact_rows bigint, total_amount decimal(28,2), fraud_count bigint, "
     "summary_amount decimal(28,2), summary_frauds bigint"
 )
+# No query of a cycle runs twice, so its shuffle files need not wait for a garbage collection.
+FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def warehouse_update_cycle(
@@ -43,14 +47,16 @@ def warehouse_update_cycle(
         "CORRECT": partial(merge_corrections, feeds["fact_corrections"], warehouse),
     }
     figures = []
-    for name, stage in stages.items():
-        stage()
-        figures.append((name, *_control_figures(spark, warehouse.database)))
-
-    reports = {name: report(warehouse) for name, report in REPORTS.items()}
-    warehouse.publish(*warehouse.stage_all(reports))
-    # A refresh replaces a summary's days whole, so it never scatters them.
-    warehouse.compact(*(spec.name for spec in BASE_TABLES if _is_scattered(warehouse, spec)))
+    with scoped_settings(spark, FREE_SHUFFLES_AT_ONCE):
+        for name, stage in stages.items():
+            with scratch_scope():
+                stage()
+            figures.append((name, *_control_figures(spark, warehouse.database)))
+
+        reports = {name: report(warehouse) for name, report in REPORTS.items()}
+        warehouse.publish(*warehouse.stage_all(reports))
+        # A refresh replaces a summary's days whole, so it never scatters them.
+        warehouse.compact(*(spec.name for spec in BASE_TABLES if _is_scattered(warehouse, spec)))
     warehouse.free_own_unused_folders()
     return literal_rows(spark, figures, FIGURES)
 

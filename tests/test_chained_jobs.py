@@ -154,6 +154,15 @@ def test_a_repair_keeps_each_row_on_one_side_and_is_stable(spark, source, target
     assert bag(quality.warehouse_repair(spark, target, target)) == bag(kept)
 
 
+def test_a_cycle_leaves_no_scratch_files(spark, source, target, tmp_path, monkeypatch):
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("tallystar.sources.scratch._shared_folder", lambda _: str(scratch))
+    folder = tables.write_tables(source, fact_transaction=[fact(1)] * 2, ledger=[entry(2)] * 2)
+    figures = loading.warehouse_update_cycle(spark, folder, target, database="tidy")
+    assert_rows(figures, "fact_rows", [(2,), (3,), (3,), (3,)])
+    assert scratch.is_dir() and not list(scratch.rglob("*.parquet"))
+
+
 def test_a_stopped_cycle_is_run_again_and_frees_only_its_own_files(
     spark, awkward, target, stop_at_publish
 ):
