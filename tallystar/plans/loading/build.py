@@ -22,7 +22,7 @@ from tallystar.operators.ledger import screen_for_warehouse
 from tallystar.operators.summaries import summary_table
 from tallystar.session import run_together
 from tallystar.sources.literals import literal_rows
-from tallystar.sources.scratch import snapshot
+from tallystar.sources.scratch import split_snapshot
 from tallystar.sources.warehouse import Draft, Warehouse, open_target
 
 CONTROL_COLUMNS = {
@@ -51,9 +51,10 @@ def warehouse_build(
     ``database`` if one is given. The result has the rows and control total of each written table.
     """
     given, warehouse = Warehouse(spark, source), open_target(spark, target, database)
-    is_accepted = F.col("reject_reason").isNull()
-    screened = snapshot(
-        _screened(given),
+    is_accepted = F.col("is_accepted")
+    screened = split_snapshot(
+        _screened(given).withColumn("is_accepted", F.isnull("reject_reason")),
+        "is_accepted",
         latest_arrival=F.max("received_ts"),
         first_step=F.min(F.when(is_accepted, F.col("step"))),
         last_step=F.max(F.when(is_accepted, F.col("step"))),
@@ -62,6 +63,7 @@ def warehouse_build(
     )
     load_ts = load_ts or screened.figures["latest_arrival"]
     accepted = screened.rows.where(is_accepted)
+    rejected = screened.rows.where(~is_accepted).drop("is_accepted")
 
     def stage(spec: model.TableSpec, build: Callable[..., DataFrame], *inputs) -> Draft:
         control = CONTROL_COLUMNS.get(spec.name)
@@ -76,7 +78,7 @@ def warehouse_build(
             partial(stage, model.DIM_TRANSACTION_TYPE, _types_in_use, given, screened.figures),
             partial(stage, model.DIM_RISK_SIGNAL, dimensions.risk_signals, spark),
             partial(stage, model.DIM_LOCATION, _locations, given),
-            partial(warehouse.stage, model.REJECTED, screened.rows.where(~is_accepted)),
+            partial(warehouse.stage, model.REJECTED, rejected),
         ],
     )
     star = warehouse.preview(*drafts)

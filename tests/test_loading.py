@@ -55,6 +55,20 @@ def test_build_rejects_a_row_whose_delta_or_variance_overflows(spark, source, ta
     assert_rows(Warehouse(spark, target)["rejected"], "transaction_key reject_reason", expected)
 
 
+def test_build_does_not_read_accepted_rows_to_find_the_rejected(spark, source, target, tmp_path):
+    ledger = [entry(key, type_code="PAYMENT", dest_id="M1") for key in range(5000)]
+    ledger += [ledger[0], *[entry(-1, dest_id=None, memo="kept")] * 2]
+    folder = tables.write_tables(source, ledger=ledger)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        loading.warehouse_build(spark, folder, target)
+    # Screening, accounts, the fact's range bounds and its rows, three for summaries, and gates.
+    assert sum(task.rows_read for task in tasks) // 5000 <= 8
+    built = Warehouse(spark, target)
+    assert built["fact_transaction"].count() == 5000
+    assert set(built["rejected"].columns) == {*ledger[0], "reject_reason"}
+    assert_rows(built["rejected"], "reject_reason memo", [("NULL_REQUIRED", "kept")])
+
+
 def test_huge_totals_of_known_accounts_load_without_broadcasts(spark, source):
     ledger = [entry(key, amount=6 * 10**15) for key in (1, 2)]
     accounts = [version(1, "C1"), version(2, "C2")]
