warehouse_repair: decide on doubtful facts without reading the rest

Symptom: All facts were read again and joined three times to decide on the few that are faulty or share a key.
Evidence: At ten times sf0.1, the 1,211,587 looked-up facts were scanned five times, although only 16,937 were set aside.
Fix: Repeated keys are found first, from the key column alone. Valid facts with a key of their own are written apart and go straight to the new table; only the others are compared and joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 843 -> 877 s, shuffle 3.66 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.59 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 2866 -> 2888 s, shuffle 22.41 -> 22.36 GB, spill 0.00 -> 0.00 GB, read 22.38 -> 15.36 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 816 -> 860 s, shuffle 3.57 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.63 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar import model
@@ -12,9 +12,9 @@ from tallystar.operators import dimensions, history
 from tallystar.operators.conform import conform
 from tallystar.operators.facts import repeated_keys
 from tallystar.operators.gates import require_pass, table_gates
-from tallystar.operators.joins import lookup_join
+from tallystar.operators.joins import lookup_join, may_be_among
 from tallystar.operators.summaries import stage_summaries
-from tallystar.sources.scratch import materialize, snapshot
+from tallystar.sources.scratch import Snapshot, materialize, snapshot, split_snapshot
 from tallystar.sources.warehouse import Warehouse, open_target
 
 FACTS, KEY = FACT_TRANSACTION.name, "transaction_key"
@@ -42,11 +42,12 @@ def warehouse_repair(
     drafts = warehouse.stage_all(typed | {"account_key_map": key_map})
 
     columns = stored[FACTS].columns
-    checked = snapshot(_with_faults(stored, warehouse.preview(*drafts)))
-    judged = _with_contests_decided(checked.rows, columns)
+    checked, is_clear = _checked(stored, warehouse.preview(*drafts))
+    judged = _with_contests_decided(checked.rows.where(~is_clear), columns)
+    winners = judged.where(F.isnull("reasons")).select(*checked.rows.columns)
     moved = {f"{side}_account_key": F.col(f"{side}_version") for side in SIDES}
     moved["location_key"] = F.coalesce("known_location_key", F.lit(model.UNKNOWN_LOCATION))
-    kept = judged.where(F.isnull("reasons")).withColumns(moved)
+    kept = checked.rows.where(is_clear).union(winners).withColumns(moved)
     facts, aside = warehouse.stage_all(
         {
             FACTS: conform(kept, FACT_TRANSACTION),
@@ -61,6 +62,21 @@ def warehouse_repair(
     return facts.rows
 
 
+def _checked(stored: Warehouse, star: Warehouse) -> tuple[Snapshot, Column]:
+    """The facts with their faults, and a test for the clear ones: valid, with a key of their own.
+
+    Those lie apart, so that deciding on the others neither reads nor shuffles them.
+    """
+    scan = Observation()
+    keys = stored[FACTS].select(KEY).observe(scan, F.count("*").alias("facts"))
+    may_repeat = may_be_among(snapshot(repeated_keys(keys)), KEY)
+    marked = _with_faults(stored, star).withColumn("is_clear", F.isnull("reasons") & ~may_repeat)
+    checked = split_snapshot(marked, "is_clear")
+    # A dimension that repeats a key also repeats the facts that look it up. Then none is clear.
+    has_grown = checked.row_count > 0 and checked.row_count != scan.get["facts"]
+    return checked, F.lit(False) if has_grown else F.col("is_clear")
+
+
 def _with_faults(stored: Warehouse, star: Warehouse) -> DataFrame:
     """Number the stored facts, look up their keys, and add the ``reasons`` that rule one out."""
     days = star["dim_date"].select("date_key", "calendar_date")

@@ -14,6 +14,7 @@ from tallystar.sources.warehouse import Warehouse
 from tests import tables
 from tests.awkward import LARGEST
 from tests.compare import assert_rows, bag
+from tests.measure import recorded_tasks
 from tests.tables import correction, entry, fact, staged, version
 
 ACCOUNTS = [version(1, "C1"), version(2, "M1")]
@@ -154,6 +155,30 @@ def test_a_repair_keeps_each_row_on_one_side_and_is_stable(spark, source, target
     assert bag(quality.warehouse_repair(spark, target, target)) == bag(kept)
 
 
+def test_a_repair_decides_on_doubtful_facts_without_reading_the_rest(
+    spark, source, target, tmp_path
+):
+    facts = [*map(fact, range(5000)), fact(1), fact(2, amount=None), *[fact(None)] * 2]
+    folder = tables.write_tables(source, dim_account=ACCOUNTS, fact_transaction=facts)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        kept = quality.warehouse_repair(spark, folder, target)
+    # Repeated keys, faults, the fact's range bounds and its rows, gates, and three for summaries.
+    assert sum(task.rows_read for task in tasks) // 5000 <= 8
+    assert_rows(kept, "transaction_key", [(key,) for key in range(5000)])
+    assert_rows(
+        Warehouse(spark, target)["set_aside_facts"],
+        "transaction_key reasons",
+        [(1, "REPEATED"), (2, "NULL_REQUIRED"), *[(None, "NULL_REQUIRED")] * 2],
+    )
+
+
+def test_a_repair_keeps_a_fact_once_if_a_dimension_repeats_its_key(spark, source, target):
+    rows = {"dim_account": ACCOUNTS, "dim_location": tables.LOCATIONS * 2}
+    folder = tables.write_tables(source, fact_transaction=[fact(1)], **rows)
+    assert_rows(quality.warehouse_repair(spark, folder, target), "transaction_key", [(1,)])
+    assert_rows(Warehouse(spark, target)["set_aside_facts"], "reasons", [("REPEATED",)])
+
+
 def test_a_cycle_leaves_no_scratch_files(spark, source, target, tmp_path, monkeypatch):
     scratch = tmp_path / "scratch"
     monkeypatch.setattr("tallystar.sources.scratch._shared_folder", lambda _: str(scratch))
